@@ -9,6 +9,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
+BINARY = T.BinaryType()
 DATE = T.DateType()
 MOMENT = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)

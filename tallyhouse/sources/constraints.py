@@ -13,16 +13,14 @@ class ConstraintError(ValueError):
 def check_constraints(rows: DataFrame, spec: TableSpec, whole_table: bool = True) -> None:
     """Raise ConstraintError naming every broken constraint. All are tested in one pass.
 
-    In a part of a table the serial column must be without gaps, but may start anywhere.
+    The serial column can only be judged on the whole table.
     """
     count = F.count("*")
     holds = {f"{name} has nulls": F.count(name) == count for name in spec.required + spec.unique}
     holds |= {f"{name} repeats": F.count_distinct(name) == F.count(name) for name in spec.unique}
-    if spec.serial:
-        first, last = F.min(spec.serial), F.max(spec.serial)
-        holds[f"{spec.serial} has gaps"] = (count == 0) | (last - first + 1 == count)
-        if whole_table:
-            holds[f"{spec.serial} doesn't start at 1"] = (count == 0) | (first == 1)
+    if spec.serial and whole_table:
+        spans_all = (F.min(spec.serial) == 1) & (F.max(spec.serial) == count)
+        holds[f"{spec.serial} doesn't run from 1 to the row count"] = (count == 0) | spans_all
     if not holds:
         return
     outcomes = rows.agg(*holds.values()).collect()[0]

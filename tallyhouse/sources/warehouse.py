@@ -86,6 +86,11 @@ class Table:
         """Make `rows` the whole content of the table, and return them as stored."""
         return self._load(rows, label, is_full=True)
 
+    def create_if_absent(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Load the table unless it exists. Returns its initial rows, without those of deltas."""
+        loads = self._live_loads()
+        return self._scan(loads[:1], self.spec) if loads else self.replace(build())
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a load of this label is already part of the table.
 
@@ -157,7 +162,7 @@ class Warehouse:
         self.root = str(root).rstrip("/")
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+    def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """The warehouse at `root`, or without one a new one that lasts for this application."""
         return cls(spark, root or scratch_folder(spark))
 

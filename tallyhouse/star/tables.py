@@ -62,7 +62,11 @@ def fact_rows(transactions: DataFrame) -> DataFrame:
     return transactions.withColumnRenamed("mcc", "mcc_id").select(SRC_ORDER, *columns)
 
 
-def fact_table(transactions: DataFrame, start: int = 1) -> DataFrame:
-    """One fact per clean transaction, numbered from `start` in order of id, then source order."""
-    numbered = number_rows(fact_rows(transactions), ["id", SRC_ORDER], FACTS.serial, start)
-    return numbered.drop(SRC_ORDER)
+def number_facts(facts: DataFrame, start: int = 1) -> DataFrame:
+    """Add `transaction_key`, without gaps in order of id and then of source order."""
+    return number_rows(facts, ["id", SRC_ORDER], FACTS.serial, start).drop(SRC_ORDER)
+
+
+def fact_table(transactions: DataFrame) -> DataFrame:
+    """One numbered fact per clean transaction, whether or not its ids match a dimension."""
+    return number_facts(fact_rows(transactions))
