@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import month_index, month_start
 from tallyhouse.functions.measures import is_purchase, mean_of, or_zero, percent, total_or_zero
 from tallyhouse.marts import customer
 from tallyhouse.operators.dedup import top_per_group
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.scratch import materialize
@@ -16,9 +17,9 @@ from tallyhouse.sources.scratch import materialize
 RFM_LEVELS = 5
 
 
-def only_known(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+def only_known(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows whose `user_id` is in the customer dimension."""
-    return per_customer.join(customers.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    return lookup_join(rows, customers.select(F.col("id").alias("user_id")), "user_id")
 
 
 def dated_purchases(facts: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Rows are sorted into blocks of even size, and a hot key simply spans several blo
 is processed alone; what it needs from the blocks before it is one summary row per block.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
@@ -26,7 +26,7 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ordered.withColumns({"_block": F.spark_partition_id(), "_position": position}))
 
 
-def _before(partition: Sequence[str], order: str):
+def _before(partition: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -40,54 +40,55 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return blocks.join(F.broadcast(offsets), "_block").select(number.alias(name), *rows.columns)
 
 
-def _fold_earlier(
+def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    values: Mapping[str, Column],
-    fold: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
+    sums: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    blocks = _sorted_blocks(rows.withColumns(dict(values)), [*keys, *order])
+    """Add to each row what the earlier rows of its key amount to.
+
+    Each of `sums` is summed over them, starting from 0. Each of `latest` is taken from the last
+    of them in which it is not null, which gives a lag or an as-of join. Keys must not be null,
+    and `order` must have no ties within a key.
+    """
+    sums, latest = dict(sums or {}), dict(latest or {})
+    blocks = _sorted_blocks(rows.withColumns(sums | latest), [*keys, *order])
     piece = ["_block", *keys]
 
-    # Only a block's last key can go on in the next block, so both broadcasts hold at most two
-    # rows per shuffle partition.
-    ends = F.array(F.min_by(F.struct(*keys), "_position"), F.max_by(F.struct(*keys), "_position"))
-    borders = blocks.groupBy("_block").agg(F.array_distinct(ends).alias("ends"))
+    def folded(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.sum(name).over(window) for name in sums} | {
+            name: F.last(name, ignorenulls=True).over(window) for name in latest
+        }
+
+    # Only the first and last key of a block can have rows in other blocks, so both broadcasts
+    # hold at most two rows per shuffle partition.
+    first_key = F.struct(*(F.min_by(key, "_position").alias(key) for key in keys))
+    last_key = F.struct(*(F.max_by(key, "_position").alias(key) for key in keys))
+    borders = blocks.groupBy("_block").agg(F.inline(F.array(first_key, last_key)))
     border_pieces = (
-        blocks.join(F.broadcast(borders.select("_block", F.inline("ends"))), piece, "left_semi")
+        blocks.join(F.broadcast(borders), piece, "left_semi")
         .groupBy(*piece)
-        .agg(*(fold(name).alias(name) for name in values))
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            *(
+                F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_position"))).alias(name)
+                for name in latest
+            ),
+        )
+    )
+    carried = border_pieces.withColumns(folded(_before(keys, "_block"))).select(
+        *piece, F.struct(*sums, *latest).alias("_carried")
     )
-    carry = F.struct(*(fold(name).over(_before(keys, "_block")).alias(name) for name in values))
-    carried = border_pieces.select(*piece, carry.alias("_carry"))
 
-    in_block = _before(piece, "_position")
-    folded = {name: combine(F.col("_carry")[name], fold(name).over(in_block)) for name in values}
+    own, carry = folded(_before(piece, "_position")), F.col("_carried")
     return (
-        blocks.join(F.broadcast(carried), piece, "left")
-        .withColumns(folded)
-        .drop("_block", "_position", "_carry")
+        blocks.withColumns(own)
+        .join(F.broadcast(carried), piece, "left")
+        .select(
+            *rows.columns,
+            *((or_zero(name) + or_zero(carry[name])).alias(name) for name in sums),
+            *(F.coalesce(name, carry[name]).alias(name) for name in latest),
+        )
     )
-
-
-def sum_of_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
-) -> DataFrame:
-    """Add each of `values` summed over the key's earlier rows; 0 for its first row.
-
-    Keys must not be null, and `order` must have no ties within a key.
-    """
-    return _fold_earlier(rows, keys, order, values, F.sum, lambda a, b: or_zero(a) + or_zero(b))
-
-
-def max_of_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
-) -> DataFrame:
-    """Add the greatest of each of `values` among the key's earlier rows; null if there is none.
-
-    For a struct that starts with the `order` columns, this is the latest earlier row that has
-    one: a lag, or an as-of join. Keys must not be null, and `order` must have no ties.
-    """
-    return _fold_earlier(rows, keys, order, values, F.max, F.greatest)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import epoch_second
 from tallyhouse.functions.measures import as_flag, is_purchase, total_or_zero
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ordered import max_of_earlier
+from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import SRC_ORDER, TOTAL
 from tallyhouse.sources.scratch import materialize
 
@@ -35,8 +35,8 @@ def match_refunds(transactions: DataFrame, max_days: int = 60) -> DataFrame:
         materialize(refunds.select(*key).distinct()), key, "left_semi"
     )
     purchase = F.when(is_purchase(), F.struct("occurred_at", SRC_ORDER))
-    latest = max_of_earlier(
-        sequence, key, ["occurred_at", "is_refund", SRC_ORDER], {"purchase": purchase}
+    latest = with_earlier(
+        sequence, key, ["occurred_at", "is_refund", SRC_ORDER], latest={"purchase": purchase}
     )
     is_recent = _seconds_since(F.col("purchase.occurred_at")) <= max_days * _DAY_SECONDS
     traced = materialize(
@@ -65,9 +65,9 @@ def double_charges(transactions: DataFrame, max_seconds: int = 300) -> DataFrame
         .select(SRC_ORDER, "id", *key, "occurred_at")
         .dropna()
     )
-    order = ["occurred_at", SRC_ORDER]
+    previous = {"previous": F.struct("occurred_at", "id")}
     return (
-        max_of_earlier(charges, key, order, {"previous": F.struct(*order, "id")})
+        with_earlier(charges, key, ["occurred_at", SRC_ORDER], latest=previous)
         .select(
             *charges.columns,
             F.col("previous.id").alias("previous_id"),

@@ -7,7 +7,7 @@ from tallyhouse.functions.measures import is_purchase, or_zero
 from tallyhouse.functions.moments import MOMENT_COLUMNS, Moments, moments_of, to_cents
 from tallyhouse.marts.customer import OUTLIER_DEVIATIONS, with_risk_score
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ordered import sum_of_earlier
+from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import DATE, DIM_CARDS, INT, LONG, MONEY, SRC_ORDER, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import merged_with_stored, upsert
@@ -36,7 +36,7 @@ SPENDING_HISTORY = TableSpec(
 def _alerts(purchases: DataFrame, histories: DataFrame, cards: DataFrame) -> DataFrame:
     """Judge each purchase by its client's stored history plus the batch's rows before it."""
     cents, history = F.col("value"), Moments.in_columns()
-    in_batch = sum_of_earlier(purchases, ["client_id"], [SRC_ORDER], moments_of(cents))
+    in_batch = with_earlier(purchases, ["client_id"], [SRC_ORDER], sums=moments_of(cents))
     stored = histories.select("client_id", F.struct(*MOMENT_COLUMNS).alias("stored"))
     judged = lookup_join(in_batch, stored, "client_id", "left").withColumns(
         {name: F.col(name) + or_zero(F.col("stored")[name]) for name in MOMENT_COLUMNS}
