@@ -31,7 +31,7 @@ def _whole_part(number: Column, shift: Column | int = 0) -> tuple[Column, Column
     """The signed digits of number * 10^shift before the point, and whether only zeros follow."""
     sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, i) for i in (1, 2, 3, 4))
     digits = F.concat(whole, fraction)
-    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0)) + shift
+    point = F.length(whole) + F.concat(exponent, F.lit(".0")).cast("double") + shift
     width = F.least(F.greatest(point, F.lit(0)), F.length(number) + _MAX_DIGITS).cast("int")
     is_whole = F.length(F.rtrim(digits, F.lit("0"))) <= width
     return F.concat(sign, F.lit("0"), F.rpad(digits, width, "0")), is_whole
