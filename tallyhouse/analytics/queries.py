@@ -60,7 +60,7 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = open_layers(spark, data_dir)
     columns = ("client_id", "card_id", "date", "amount", "is_refund", "use_chip")
     facts = layers.shared(layers.facts().select(*columns))
-    return customers.overview(facts, layers.cards(), layers.numbered_customers())
+    return customers.overview(facts, layers.cards(), layers.numbered_customers("id"))
 
 
 def customer_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:

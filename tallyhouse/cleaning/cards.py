@@ -7,12 +7,13 @@ from tallyhouse.cleaning import vocabulary
 from tallyhouse.cleaning.cleaner import Cleaner
 from tallyhouse.functions import numbers
 from tallyhouse.functions.dates import short_month_label, spelled_day_label
-from tallyhouse.functions.reuse import built_once, let
+from tallyhouse.functions.reuse import built_once
 from tallyhouse.functions.text import (
     contains_any,
     delete,
     drop_float_suffix,
     label_of,
+    null_if_empty,
     null_if_in,
     strip,
     title_case,
@@ -55,24 +56,21 @@ LABEL_RULES = {
 
 def credit_limit(text: Column) -> Column:
     """`$24,295` or `9.5k` as money. A negative limit is null unless it is given in thousands."""
-
-    def read(limit: Column) -> Column:
-        thousands = numbers.to_scaled_money(F.left(limit, F.length(limit) - 1), 3)
-        return F.when(limit.endswith("k"), thousands).when(
-            ~numbers.is_negative(limit), numbers.to_money(limit)
-        )
-
-    return let(numbers.without_currency(F.lower(strip(text))), read)
+    limit = numbers.without_currency(F.lower(strip(text)))
+    thousands = numbers.thousands_to_money(F.left(limit, F.length(limit) - 1))
+    return F.when(limit.endswith("k"), thousands).when(
+        ~numbers.is_negative(limit), numbers.to_money(text)
+    )
 
 
 def expiry_month(text: Column) -> Column:
     """`Dec-27` as `12/2027`. Other text passes through stripped, and blank text is null."""
-    return F.coalesce(short_month_label(text), null_if_in(strip(text), [""]))
+    return F.coalesce(short_month_label(text), null_if_empty(strip(text)))
 
 
 def opening_month(text: Column) -> Column:
     """`Sep-98` or `Sep 3 1998` as `09/1998`. Everything else is null, even MM/YYYY itself."""
-    return let(strip(text), lambda day: F.coalesce(short_month_label(day), spelled_day_label(day)))
+    return F.coalesce(short_month_label(strip(text)), spelled_day_label(strip(text)))
 
 
 def issuer(name: Column, state: Column) -> dict[str, Column]:

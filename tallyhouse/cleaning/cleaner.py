@@ -1,33 +1,29 @@
 """The steps that all four tables share: parse, drop unreadable keys, keep the first repeat."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.reuse import with_costly_columns
 from tallyhouse.operators.dedup import keep_first
-from tallyhouse.schemas import SRC_ORDER, TableSpec
+from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Give every core some rows to parse. An input with enough splits is left as it is."""
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.select(SRC_ORDER).rdd.getNumPartitions() * 2 > cores:
-        return raw
-    return raw.repartition(cores, SRC_ORDER)
-
-
 @dataclass(frozen=True)
 class Cleaner:
     """The cleaning rules of one table.
 
     `rules` gives an expression over the raw columns for each column that changes. A row is
     dropped if one of its `keys` is unreadable. Rows equal in all `identity` columns are repeats.
+    `by_products` are further columns that fall out of parsing the identity.
     """
 
     source: TableSpec
@@ -35,25 +31,36 @@ class Cleaner:
     rules: Callable[[], Mapping[str, Column]]
     keys: tuple[str, ...]
     identity: tuple[str, ...]
+    by_products: tuple[str, ...] = ()
 
-    def parse(self, raw: DataFrame, *extra: Column | str) -> DataFrame:
+    def parse(self, raw: DataFrame, *extra: str) -> DataFrame:
         """Every raw row with its cleaned values and any `extra` columns; none is dropped."""
-        return raw.withColumns(dict(self.rules())).select(*self.target.columns, *extra)
+        return self._apply(raw, self.rules()).select(*self.target.columns, *extra)
 
     def has_keys(self) -> Column:
         """Whether a parsed row's keys were all readable."""
-        readable = F.lit(True)
-        for key in self.keys:
-            readable &= F.col(key).isNotNull()
-        return readable
+        return reduce(and_, (F.isnotnull(key) for key in self.keys))
+
+    def identify(self, raw: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+        """The rows with readable keys, parsed only as far as it takes to tell repeats apart."""
+        return self._apply(raw, self._identifying(identity)).where(self.has_keys())
+
+    def finish(self, identified: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+        """Parse the other columns of rows from `identify`."""
+        parsed = self._apply(identified, self.rules().keys() - self._identifying(identity))
+        return parsed.select(*dict.fromkeys([*self.target.columns, *(identity or ())]))
 
     def readable(self, raw: DataFrame) -> DataFrame:
         """The parsed rows whose keys are readable, repeats included."""
-        return self.parse(spread(raw)).where(self.has_keys())
+        return self.parse(raw).where(self.has_keys())
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """The clean table: of the rows with readable keys, the first of each identity."""
-        return keep_first(self.readable(raw), self.identity)
+    def clean(self, raw: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+        """The clean table: of the rows with readable keys, the first of each identity.
+
+        Another `identity` may also name further columns of `raw`, such as a delivery date.
+        """
+        first = keep_first(self.identify(raw, identity), identity or self.identity)
+        return self.finish(first, identity)
 
     def store(self, raw: DataFrame, warehouse: Warehouse, label: str = "load") -> DataFrame:
         """Replace the stored clean table, log what was dropped, and return it as stored."""
@@ -61,3 +68,10 @@ class Cleaner:
         read, kept = raw.count(), stored.count()
         log.info("%s: %d rows read, %d kept, %d dropped", self.target, read, kept, read - kept)
         return stored
+
+    def _apply(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        chosen = {name: rule for name, rule in self.rules().items() if name in columns}
+        return with_costly_columns(rows, chosen)
+
+    def _identifying(self, identity: Sequence[str] | None) -> set[str]:
+        return {*self.keys, *(identity or self.identity), *self.by_products}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
+from tallyhouse import schemas
 from tallyhouse.cleaning import vocabulary
 from tallyhouse.functions.sql import (
     SPACE,
@@ -68,6 +69,36 @@ _OCCURRED_AT = let(
             ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d', '%m/%d/%Y %H:%M', '%m/%d/%Y'])
     END""",
 )
+_CREDIT_LIMIT = let(
+    "written",
+    f"lower({_without_currency(strip('credit_limit'))})",
+    f"""CASE WHEN suffix(written, 'k') THEN {to_money("written[:-2]", 3)}
+        WHEN {to_double("written")} >= 0 THEN {to_money("written")} END""",
+)
+
+# Per raw table, how each column that doesn't stay text is read.
+TYPED_VALUES = {
+    "transactions_data": {
+        "id": to_key("id"),
+        "date": _OCCURRED_AT,
+        **{name: to_integer(name) for name in ("client_id", "card_id", "merchant_id", "mcc")},
+        "amount": to_money(_without_currency("amount")),
+    },
+    "cards_data": {
+        **{name: to_key(name) for name in ("id", "client_id")},
+        **{name: to_integer(name) for name in ("num_cards_issued", "year_pin_last_changed")},
+        "credit_limit": _CREDIT_LIMIT,
+    },
+    "users_data": {
+        "id": to_key("id"),
+        **{name: to_integer(name) for name in ("current_age", "retirement_age", "birth_year")},
+        **{name: to_integer(name) for name in ("birth_month", "credit_score", "num_credit_cards")},
+        **{name: to_double(name) for name in ("latitude", "longitude")},
+        **{name: _dollars(name) for name in ("per_capita_income", "yearly_income", "total_debt")},
+    },
+    "mcc_data": {"code": to_key("""regexp_replace(trim(code, '"'), '^MCC', '')""")},
+}
+
 _STATE = f"upper({strip('r.merchant_state')})"
 _TOWN = strip(r"regexp_replace(merchant_city, '\bCounty\b', '', 'g')")
 _LOCATION = f"""
@@ -80,13 +111,12 @@ _LOCATION = f"""
 """
 
 PARSE_TRANSACTION_VALUES = over(
-    "SELECT *, coalesce(amount < 0, false) AS is_refund FROM typed WHERE id IS NOT NULL",
+    """
+    SELECT * RENAME (date AS occurred_at), coalesce(amount < 0, false) AS is_refund
+    FROM typed WHERE id IS NOT NULL
+    """,
     typed=f"""
-    SELECT src_order, {to_key("id")} AS id, {_OCCURRED_AT} AS occurred_at,
-        {to_integer("client_id")} AS client_id, {to_integer("card_id")} AS card_id,
-        {to_integer("merchant_id")} AS merchant_id, {to_integer("mcc")} AS mcc,
-        {to_money(_without_currency("amount"))} AS amount
-    FROM transactions_data
+    SELECT src_order, {_as_columns(TYPED_VALUES["transactions_data"])} FROM transactions_data
     """,
 )
 
@@ -157,10 +187,7 @@ REPAIR_CARD_ISSUERS = f"""
 """
 
 PARSE_CARD_TERMS = f"""
-    SELECT src_order,
-        CASE WHEN suffix(written_limit, 'k') THEN {to_money("written_limit[:-2]", 3)}
-            WHEN {to_double("written_limit")} >= 0 THEN {to_money("written_limit")}
-        END AS credit_limit,
+    SELECT src_order, {_CREDIT_LIMIT} AS credit_limit,
         coalesce(
             {_month("expires", "[A-Za-z]{3}-[0-9]{2}", "%b-%y")}, nullif({strip("expires")}, '')
         ) AS expires,
@@ -168,11 +195,7 @@ PARSE_CARD_TERMS = f"""
             {_month("opened", "[A-Za-z]{3}-[0-9]{2}", "%b-%y")},
             {_month("opened", "[A-Za-z]{3} [0-9]{1,2} [0-9]{4}", "%b %d %Y")}
         ) AS acct_open_date
-    FROM (
-        SELECT src_order, expires, {strip("acct_open_date")} AS opened,
-            lower({_without_currency(strip("credit_limit"))}) AS written_limit
-        FROM cards_data
-    )
+    FROM (SELECT *, {strip("acct_open_date")} AS opened FROM cards_data)
 """
 
 READABLE_CARDS = over(
@@ -180,17 +203,15 @@ READABLE_CARDS = over(
     SELECT src_order, id, client_id, card_brand, card_type, card_number, expires, cvv, has_chip,
         num_cards_issued, credit_limit, acct_open_date, year_pin_last_changed, card_on_dark_web,
         issuer_bank_name, issuer_bank_state, issuer_bank_type, issuer_risk_rating
-    FROM typed JOIN terms USING (src_order)
+    FROM typed JOIN (SELECT * EXCLUDE (credit_limit) FROM terms) USING (src_order)
     WHERE id IS NOT NULL AND client_id IS NOT NULL
     """,
     terms=PARSE_CARD_TERMS,
     typed=f"""
-    SELECT src_order, {to_key("id")} AS id, {to_key("client_id")} AS client_id, cvv,
+    SELECT src_order, {_as_columns(TYPED_VALUES["cards_data"])}, cvv,
         {_without_float_suffix("card_number")} AS card_number,
         {title_case(strip("has_chip"))} AS has_chip,
         {title_case(strip("card_on_dark_web"))} AS card_on_dark_web,
-        {to_integer("num_cards_issued")} AS num_cards_issued,
-        {to_integer("year_pin_last_changed")} AS year_pin_last_changed,
         {_as_columns(_CARD_LABELS | _ISSUER)}
     FROM cards_data r
     """,
@@ -213,31 +234,23 @@ _USER_LABELS = {
 NORMALIZE_USER_LABELS = _spellings("users_data", _USER_LABELS)
 
 READABLE_USERS = over(
-    "SELECT * FROM typed WHERE id IS NOT NULL",
+    f"SELECT {', '.join(schemas.CLEAN_USERS.columns)} FROM typed WHERE id IS NOT NULL",
     typed=f"""
-    SELECT src_order, {to_key("id")} AS id,
-        {to_integer("current_age")} AS current_age,
-        {to_integer("retirement_age")} AS retirement_age,
-        {to_integer("birth_year")} AS birth_year, {to_integer("birth_month")} AS birth_month,
-        {title_case(strip("gender"))} AS gender, {strip("address")} AS address,
-        {to_double("latitude")} AS latitude, {to_double("longitude")} AS longitude,
-        {_dollars("per_capita_income")} AS per_capita_income,
-        {_dollars("yearly_income")} AS yearly_income, {_dollars("total_debt")} AS total_debt,
-        {to_integer("credit_score")} AS credit_score,
-        {to_integer("num_credit_cards")} AS num_credit_cards, {_as_columns(_USER_LABELS)}
+    SELECT src_order, {_as_columns(TYPED_VALUES["users_data"] | _USER_LABELS)},
+        {title_case(strip("gender"))} AS gender, {strip("address")} AS address
     FROM users_data
     """,
 )
 
 CLEAN_USERS = _distinct(READABLE_USERS)
 
-_CODE = """regexp_replace(trim(code, '"'), '^MCC', '')"""
 _DESCRIPTION = """replace(coalesce(description, ''), '"', '')"""
 
 READABLE_MCC = over(
     "SELECT * FROM typed WHERE code IS NOT NULL",
     typed=f"""
-    SELECT src_order, {to_key(_CODE)} AS code, {title_case(strip(_DESCRIPTION))} AS description,
+    SELECT src_order, {_as_columns(TYPED_VALUES["mcc_data"])},
+        {title_case(strip(_DESCRIPTION))} AS description,
         {strip("coalesce(notes, 'N/A')")} AS notes,
         lower({strip("coalesce(updated_by, 'unknown')")}) AS updated_by
     FROM mcc_data

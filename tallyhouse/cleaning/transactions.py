@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import vocabulary
 from tallyhouse.cleaning.cleaner import Cleaner
 from tallyhouse.functions.dates import to_moment
-from tallyhouse.functions.numbers import to_integer, to_key, to_money, without_currency
+from tallyhouse.functions.numbers import to_integer, to_key, to_money
 from tallyhouse.functions.reuse import built_once
-from tallyhouse.functions.text import delete, drop_float_suffix, null_if_in, strip, title_case
+from tallyhouse.functions.text import (
+    delete,
+    drop_float_suffix,
+    null_if_empty,
+    null_if_in,
+    strip,
+    title_case,
+)
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.schemas import RAW_TRANSACTIONS, TIMED_TRANSACTIONS
 
+_PLAIN_WORDS = r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z"
 _COUNTY_WORD = r"County(?<![\p{L}\p{N}_]County)(?![\p{L}\p{N}_])"
 
 
@@ -22,8 +30,11 @@ def channel(use_chip: Column) -> Column:
 
 def county(city: Column) -> Column:
     """The town or county in title case, without the word `County`; `Unknown` for null."""
-    name = title_case(strip(F.regexp_replace(city, _COUNTY_WORD, "")))
-    return F.coalesce(name, F.lit(vocabulary.UNKNOWN))
+    return (
+        F.when(city.isNull(), vocabulary.UNKNOWN)
+        .when(city.rlike(_PLAIN_WORDS) & ~city.contains("County"), F.initcap(city))
+        .otherwise(title_case(strip(F.regexp_replace(city, _COUNTY_WORD, ""))))
+    )
 
 
 def location(city: Column, state: Column, zip_code: Column) -> dict[str, Column]:
@@ -35,14 +46,14 @@ def location(city: Column, state: Column, zip_code: Column) -> dict[str, Column]
         "merchant_county": county(city),
         "merchant_state": F.when(in_usa, place),
         "merchant_country": F.when(in_usa, "USA").otherwise(abroad),
-        "zip": null_if_in(drop_float_suffix(zip_code), [""]),
+        "zip": null_if_empty(drop_float_suffix(zip_code)),
     }
 
 
 @built_once
 def _rules() -> dict[str, Column]:
     occurred_at = to_moment(F.col("date"))
-    amount = to_money(without_currency(F.col("amount")))
+    amount = to_money(F.col("amount"))
     integers = ("client_id", "card_id", "merchant_id", "mcc")
     return {
         "id": to_key(F.col("id")),
@@ -64,14 +75,5 @@ TRANSACTIONS = Cleaner(
     rules=_rules,
     keys=("id",),
     identity=("id", "date", "client_id", "card_id", "merchant_id"),
+    by_products=("occurred_at",),
 )
-
-
-def first_per_merchant(raw: DataFrame) -> DataFrame:
-    """Each merchant's first clean transaction, found without cleaning the others.
-
-    Repeats share their merchant, so a merchant's first readable row is never a repeat.
-    """
-    rules = _rules()
-    readable = raw.where(rules["id"].isNotNull()).withColumn("_merchant", rules["merchant_id"])
-    return TRANSACTIONS.parse(keep_first(readable, ["_merchant"]))

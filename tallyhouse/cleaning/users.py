@@ -23,9 +23,8 @@ _MONEY_COLUMNS = ("per_capita_income", "yearly_income", "total_debt")
 
 def dollars(text: Column) -> Column:
     """An income or debt as money. A `k` anywhere means thousands; negatives stay."""
-    number = numbers.without_currency(text)
-    thousands = numbers.to_scaled_money(delete(number, "k", "K"), 3)
-    return F.when(text.rlike("[kK]"), thousands).otherwise(numbers.to_money(number))
+    thousands = numbers.thousands_to_money(delete(text, "k", "K"))
+    return F.when(text.rlike("[kK]"), thousands).otherwise(numbers.to_money(text))
 
 
 def employment_status(text: Column) -> Column:

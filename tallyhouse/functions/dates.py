@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.reuse import let
 from tallyhouse.functions.text import label_of, strip
 from tallyhouse.schemas import MOMENT
 
@@ -21,14 +20,13 @@ _SPELLED_DAY = r"\A[A-Za-z]{3} (\d\d?) (?!0000)\d{4}\z"
 
 def to_moment(text: Column) -> Column:
     """Read `yyyy-MM-dd[ HH:mm[:ss]]` (also with a `T`) or `M/d/yyyy[ H:mm]`; else null."""
-
-    def as_iso(stripped: Column) -> Column:
-        return F.when(stripped.rlike(_ISO_MOMENT), stripped).when(
-            stripped.rlike(_US_MOMENT), F.regexp_replace(stripped, _US_MOMENT, "$3-$1-$2$4")
-        )
-
-    iso = F.when(text.rlike(_ISO_MOMENT), text).otherwise(let(strip(text), as_iso))
-    return iso.try_cast(MOMENT)
+    stripped = strip(text)
+    return (
+        F.when(text.rlike(_ISO_MOMENT), text)
+        .when(stripped.rlike(_ISO_MOMENT), stripped)
+        .when(stripped.rlike(_US_MOMENT), F.regexp_replace(stripped, _US_MOMENT, "$3-$1-$2$4"))
+        .try_cast(MOMENT)
+    )
 
 
 def _leading_month(text: Column) -> Column:

@@ -4,67 +4,62 @@ A number is ASCII digits with an optional sign, decimal point and exponent, and
 space around. Anything else, or a value beyond the output type, gives null. Ids have up to 18
 digits, so nothing passes through a binary float.
 
-Each reader casts the everyday form directly and keeps digit shifting for the rare rest.
+Casts only see text that a pattern has accepted: they are more lenient than this rule, and one
+that fails costs an exception. The everyday form of an id or an amount takes a short cut.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tallyhouse.functions.reuse import let
-from tallyhouse.functions.text import delete, strip
+from tallyhouse.functions.text import WHITE_SPACE_CLASS, delete, strip
 from tallyhouse.schemas import MONEY
 
-# Groups: sign, whole digits, fraction digits, exponent.
-_NUMBER = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
+_PADDING = WHITE_SPACE_CLASS + "*+"
+_NUMBER = rf"\A{_PADDING}[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?\d++)?{_PADDING}\z"
 _PLAIN_INTEGER = r"\A\d{1,18}+(?:\.0)?\z"
-_PLAIN_MONEY = r"\A-?\d{1,15}+(?:\.\d{1,9}+)?\z"
-_MAX_DIGITS = 40
+_PLAIN_DOLLARS = r"\A\$-?\d{1,16}+(?:\.\d\d)?\z"
+
 
+def _rounded(number: Column, kind: DecimalType) -> Column:
+    """A number rounded half away from zero, or null if it is too large.
 
-def _if_number(text: Column, read: Callable[[Column], Column]) -> Column:
-    return let(strip(text), lambda number: F.when(number.rlike(_NUMBER), read(number)))
+    The exponent of a zero is dropped and any other is cut to five digits. That changes no result,
+    but the cast would refuse `0e99` and spend minutes on `1e-99999999`.
+    """
+    surplus = r"(\A[^1-9eE]++)[eE][+-]?\d++|([eE][+-]?0*+\d{5})\d++"
+    return strip(F.regexp_replace(number, surplus, "$1$2")).try_cast(kind)
 
 
-def _whole_part(number: Column, shift: Column | int = 0) -> tuple[Column, Column]:
-    """The signed digits of number * 10^shift before the point, and whether only zeros follow."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, i) for i in (1, 2, 3, 4))
-    digits = F.concat(whole, fraction)
-    point = F.length(whole) + F.concat(exponent, F.lit(".0")).cast("double") + shift
-    width = F.least(F.greatest(point, F.lit(0)), F.length(number) + _MAX_DIGITS).cast("int")
-    is_whole = F.length(F.rtrim(digits, F.lit("0"))) <= width
-    return F.concat(sign, F.lit("0"), F.rpad(digits, width, "0")), is_whole
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE].*+|\D", ""), F.lit("0"))
 
 
-def _to_long(text: Column, read: Callable[[Column], Column]) -> Column:
+def _to_long(text: Column, number: Column) -> Column:
     plain = F.substring_index(text, ".", 1).cast("long")
-    return F.when(text.rlike(_PLAIN_INTEGER), plain).otherwise(_if_number(text, read))
+    return F.when(text.rlike(_PLAIN_INTEGER), plain).when(
+        text.rlike(_NUMBER), number.try_cast("long")
+    )
 
 
 def to_key(text: Column) -> Column:
     """Read a row's own id, cutting any fraction toward zero: `12.7` gives 12."""
-    return _to_long(text, lambda number: _whole_part(number)[0].try_cast("long"))
+    # Zeros end a long run of nines, which would otherwise be rounded up to the next id.
+    shortened = F.regexp_replace(text, r"(?<=[9.]{19})\d", "0")
+    return _to_long(text, _rounded(shortened, DecimalType(38, 19)))
 
 
 def to_integer(text: Column) -> Column:
     """Read a whole number: `7.0` and `7e0` give 7, but `7.5` gives null."""
-
-    def read(number: Column) -> Column:
-        digits, is_whole = _whole_part(number)
-        return F.when(is_whole, digits.try_cast("long"))
-
-    return _to_long(text, read)
+    rounded = _rounded(text, DecimalType(19, 0))
+    is_whole = F.btrim(rounded.cast("string"), F.lit("-0")) == _significant_digits(text)
+    return _to_long(text, F.when(is_whole, rounded))
 
 
 def to_double(text: Column) -> Column:
     """Read a finite double. Unlike a cast, it refuses `nan`, `inf` and `5f`."""
-
-    def read(number: Column) -> Column:
-        value = number.cast("double")
-        return F.when(F.abs(value) < float("inf"), value)
-
-    return _if_number(text, read)
+    value = strip(text).try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def without_currency(text: Column) -> Column:
@@ -72,21 +67,21 @@ def without_currency(text: Column) -> Column:
     return delete(text, "$", ",")
 
 
-def to_scaled_money(text: Column, power_of_ten: int) -> Column:
-    """Read number * 10^power_of_ten, rounded once to cents, half away from zero."""
-
-    def read(number: Column) -> Column:
-        tenths_of_cents = _whole_part(number, power_of_ten + 3)[0].try_cast("decimal(20,0)")
-        return (tenths_of_cents / 1000).try_cast(MONEY)
-
-    return _if_number(text, read)
+def to_money(text: Column) -> Column:
+    """Read dollars such as `$-1,234.50`, rounded once to cents, half away from zero."""
+    plain, number = F.substr(text, F.lit(2)).cast(MONEY), without_currency(text)
+    return F.when(text.rlike(_PLAIN_DOLLARS), plain).when(
+        number.rlike(_NUMBER), _rounded(number, MONEY)
+    )
 
 
-def to_money(text: Column) -> Column:
-    """Read a number rounded once to cents, half away from zero."""
-    return F.when(text.rlike(_PLAIN_MONEY), text.cast(MONEY)).otherwise(to_scaled_money(text, 0))
+def thousands_to_money(text: Column) -> Column:
+    """Read thousands of dollars, rounded once to cents, half away from zero."""
+    number = without_currency(text)
+    thousands = _rounded(number, DecimalType(MONEY.precision, MONEY.scale + 3))
+    return F.when(number.rlike(_NUMBER), (thousands * 1000).cast(MONEY))
 
 
 def is_negative(text: Column) -> Column:
     """Whether a number is below zero before rounding: true for `-0.001`, false for `-0`."""
-    return strip(text).rlike(r"\A-[0.]*+[1-9]")
+    return text.rlike(rf"\A{_PADDING}-[0.]*+[1-9]")

@@ -1,10 +1,11 @@
-"""Reusing large column expressions."""
+"""Building and evaluating large column expressions no more than once."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
@@ -21,10 +22,14 @@ def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
     return get
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `body` uses it.
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`withColumns` for large expressions, which Spark's defaults would slow down in two ways.
 
-    It also keeps `body` out of the generated code, where rare branches would otherwise make the
-    method too large for the JIT compiler.
+    It inlines them into one method, soon too large for the JVM to compile; an expression that
+    occurs twice is evaluated once, in a method of its own. And it copies them into later filters
+    to push those down; filters stop at an observed metric, while unused columns are still pruned.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    if not columns:
+        return rows
+    computed = rows.withColumns({name: F.greatest(value, value) for name, value in columns.items()})
+    return computed.observe(f"rows-{uuid.uuid4().hex}", F.count(F.lit(1)))

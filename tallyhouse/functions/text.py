@@ -40,14 +40,24 @@ def title_case(text: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
+def null_if_empty(text: Column) -> Column:
+    """Turn empty text into null."""
+    return F.nullif(text, F.lit(""))
+
+
 def null_if_in(text: Column, values: Iterable[str]) -> Column:
     """Turn the given placeholder values into null."""
     return F.when(~text.isin(*values), text)
 
 
+def without_suffix(text: Column, suffix: str) -> Column:
+    """Remove one final `suffix`, if the text has it."""
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
+
+
 def drop_float_suffix(text: Column) -> Column:
     """Remove the final `.0` that spreadsheets add to digit strings, then strip."""
-    return strip(F.regexp_replace(text, r"\.0\z", ""))
+    return strip(without_suffix(text, ".0"))
 
 
 def contains_any(text: Column, pieces: Iterable[str]) -> Column:

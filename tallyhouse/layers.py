@@ -1,10 +1,11 @@
 """The tables that reports read, from a built warehouse or straight from raw Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.cleaning import CARDS, CATEGORIES, TRANSACTIONS, USERS, Cleaner
-from tallyhouse.cleaning.transactions import first_per_merchant
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize
@@ -12,6 +13,10 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.star import tables
 
 
+def _narrowed(rows: DataFrame, needed: Sequence[str], *order: str) -> DataFrame:
+    return rows.select(*dict.fromkeys([*order, *needed])) if needed else rows
+
+
 class Layers:
     """Clean and curated tables derived on demand from a folder of `<raw table>.parquet`.
 
@@ -39,21 +44,24 @@ class Layers:
         """The facts for reports that don't need `transaction_key`, which takes a global sort."""
         return tables.fact_rows(self.transactions())
 
-    def numbered_facts(self) -> DataFrame:
-        return tables.fact_table(self.transactions())
+    def numbered_facts(self, *needed: str) -> DataFrame:
+        """The facts with `transaction_key`. Naming the columns needed spares parsing the others."""
+        return tables.number_facts(_narrowed(self.facts(), needed, "id", schemas.SRC_ORDER))
 
     def customers(self) -> DataFrame:
         """The customer dimension for reports that don't need `user_key`."""
-        return tables.customer_rows(USERS.readable(self.raw(USERS.source)))
+        return tables.customer_rows(USERS.clean(self.raw(USERS.source), ["id"]))
 
-    def numbered_customers(self) -> DataFrame:
-        return tables.number_customers(self.customers())
+    def numbered_customers(self, *needed: str) -> DataFrame:
+        """The customers with `user_key`. Naming the columns needed spares parsing the others."""
+        return tables.number_customers(_narrowed(self.customers(), needed, "id"))
 
     def cards(self) -> DataFrame:
         return tables.card_dimension(self.clean(CARDS))
 
     def merchants(self) -> DataFrame:
-        first = first_per_merchant(self.raw(schemas.RAW_TRANSACTIONS))
+        # Repeats share their merchant, so a merchant's first readable row is never a repeat.
+        first = TRANSACTIONS.clean(self.raw(TRANSACTIONS.source), ["merchant_id"])
         return tables.merchant_dimension(first, self.categories())
 
     def shared(self, rows: DataFrame) -> DataFrame:
@@ -77,13 +85,13 @@ class StoredLayers(Layers):
     def facts(self) -> DataFrame:
         return self.numbered_facts()
 
-    def numbered_facts(self) -> DataFrame:
+    def numbered_facts(self, *needed: str) -> DataFrame:
         return self.warehouse.read(schemas.FACTS)
 
     def customers(self) -> DataFrame:
         return self.numbered_customers().drop(schemas.DIM_USERS.serial)
 
-    def numbered_customers(self) -> DataFrame:
+    def numbered_customers(self, *needed: str) -> DataFrame:
         return self.warehouse.read(schemas.DIM_USERS)
 
     def cards(self) -> DataFrame:

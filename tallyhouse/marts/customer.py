@@ -19,14 +19,11 @@ from tallyhouse.operators.joins import lookup_join
 # A purchase is an outlier above the customer's mean plus this many standard deviations.
 OUTLIER_DEVIATIONS = 2
 
+LTV_ATTRIBUTES = ("gender", "employment_status", "education_level", "credit_score", "yearly_income")
 LTV_COLUMNS = (
     "user_key",
     "user_id",
-    "gender",
-    "employment_status",
-    "education_level",
-    "credit_score",
-    "yearly_income",
+    *LTV_ATTRIBUTES,
     "total_transactions",
     "lifetime_spend",
     "total_refunded",

@@ -32,25 +32,28 @@ def finance_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime spend, refunds and active period of each customer."""
     layers = open_layers(spark, data_dir)
-    return customer.lifetime_value(layers.facts(), layers.numbered_customers())
+    customers = layers.numbered_customers(*customer.LTV_ATTRIBUTES)
+    return customer.lifetime_value(layers.facts(), customers)
 
 
 def customer_channel_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each customer's purchases divide among online, chip and swipe."""
     layers = open_layers(spark, data_dir)
-    return customer.channel_behaviour(layers.facts(), layers.numbered_customers())
+    return customer.channel_behaviour(layers.facts(), layers.numbered_customers("id"))
 
 
 def customer_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used, safe and compromised cards per owner, beside the number reported."""
     layers = open_layers(spark, data_dir)
-    return customer.active_cards(layers.facts(), layers.cards(), layers.numbered_customers())
+    customers = layers.numbered_customers("num_credit_cards")
+    return customer.active_cards(layers.facts(), layers.cards(), customers)
 
 
 def customer_suspicious_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase scored for an unusual amount and a compromised card."""
     layers = open_layers(spark, data_dir)
-    return customer.suspicious_transactions(layers.numbered_facts(), layers.cards())
+    needed = ("client_id", "card_id", "merchant_id", "date", "amount", "is_refund")
+    return customer.suspicious_transactions(layers.numbered_facts(*needed), layers.cards())
 
 
 def merchant_volume(spark: SparkSession, data_dir: str) -> DataFrame:

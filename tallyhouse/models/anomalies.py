@@ -1,46 +1,56 @@
 """Scoring purchases without labels, by how unlike the customer's other purchases they are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import is_compromised, is_purchase
+from tallyhouse.functions.measures import is_compromised, is_purchase, or_zero
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import SRC_ORDER
 from tallyhouse.sources.scratch import materialize
 
 # In a customer's profile, the habits of everybody weigh as much as this many own purchases.
 PRIOR_PURCHASES = 20
+# The values of an aspect are hashed to this many traits, which bounds the size of any profile.
+TRAITS_PER_ASPECT = 4096
 
 
-def _aspects() -> dict[str, Column]:
-    """What is compared: amounts in doublings, times in three-hour spans, the rest as they are."""
-    return {
+def _traits() -> dict[str, Column]:
+    """Per aspect, the number of a purchase's trait, or null where the value is unknown.
+
+    Amounts are compared in doublings, times in three-hour spans, and the rest as they are.
+    """
+    values = {
         "amount": F.floor(F.log2(F.col("amount") + 1)),
         "hour": F.floor(F.hour("occurred_at") / 3),
         "place": F.coalesce("merchant_state", "merchant_country"),
         "channel": F.col("use_chip"),
         "category": F.col("mcc"),
     }
+    size = F.lit(TRAITS_PER_ASPECT)
+    return {
+        aspect: F.when(value.isNotNull(), index * size + F.pmod(F.hash(value), size))
+        for index, (aspect, value) in enumerate(values.items())
+    }
 
 
-def _surprises(traits: DataFrame) -> DataFrame:
-    """Per client, aspect and value, the bits of `surprise` beyond what is usual for the client."""
-    counts = materialize(traits.groupBy("client_id", "aspect", "value").count())
-
-    def with_sum(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        return lookup_join(rows, counts.groupBy(*keys).agg(F.sum("count").alias(name)), keys)
+def _profiles(traits: DataFrame) -> DataFrame:
+    """Per client, a map from each trait seen to its bits of surprise beyond the client's usual."""
+    counts = materialize(traits.groupBy("client_id", "trait").count())
+    count, aspect = F.col("count"), F.floor(F.col("trait") / TRAITS_PER_ASPECT)
+    share = F.sum(count) / F.sum(F.sum(count)).over(Window.partitionBy(aspect))
+    overall = counts.groupBy("trait").agg(share.alias("share"))
 
-    rows = with_sum(counts, "all_with_value", "aspect", "value")
-    rows = with_sum(with_sum(rows, "all", "aspect"), "own", "client_id", "aspect")
+    own = Window.partitionBy("client_id", aspect)
+    purchases = F.sum(count).over(own)
     # The purchase itself is left out, so that a first occurrence can't vouch for itself.
-    prior = PRIOR_PURCHASES * F.col("all_with_value") / F.col("all")
-    chance = (F.col("count") - 1 + prior) / (F.col("own") - 1 + PRIOR_PURCHASES)
-    bits = materialize(rows.select(*counts.columns, (-F.log2(chance)).alias("bits")))
-    usual = bits.groupBy("client_id", "aspect").agg(
-        (F.sum(F.col("bits") * F.col("count")) / F.sum("count")).alias("usual_bits")
-    )
-    return lookup_join(bits, usual, ["client_id", "aspect"]).select(
-        "client_id", "aspect", "value", (F.col("bits") - F.col("usual_bits")).alias("surprise")
+    chance = (count - 1 + PRIOR_PURCHASES * F.col("share")) / (purchases - 1 + PRIOR_PURCHASES)
+    return (
+        counts.join(F.broadcast(overall), "trait")
+        .repartition("client_id")
+        .withColumn("bits", -F.log2(chance))
+        .withColumn("surprise", F.col("bits") - F.sum(F.col("bits") * count).over(own) / purchases)
+        .groupBy("client_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("trait", "surprise"))).alias("profile"))
     )
 
 
@@ -51,28 +61,25 @@ def anomaly_scores(transactions: DataFrame, cards: DataFrame, customers: DataFra
     place, channel and category are for this client: 0 is typical, and 10 a thousand times rarer.
     An unknown value adds nothing. Two flags give context without affecting the score.
     """
-    aspects = _aspects()
+    traits = _traits()
     columns = (SRC_ORDER, "id", "client_id", "card_id", "occurred_at", "amount")
-    values = F.array(*(value.cast("string") for value in aspects.values())).alias("values")
+    packed = F.struct(*(trait.alias(aspect) for aspect, trait in traits.items())).alias("traits")
     purchases = materialize(
-        transactions.where(is_purchase() & F.col("client_id").isNotNull()).select(*columns, values)
-    )
-    traits = purchases.select(
-        SRC_ORDER, "client_id", F.posexplode("values").alias("aspect", "value")
-    ).dropna()
-    scores = (
-        lookup_join(traits, _surprises(traits), ["client_id", "aspect", "value"])
-        .groupBy(SRC_ORDER)
-        .agg(
-            F.round(F.sum("surprise"), 6).alias("anomaly_score"),
-            F.lit(list(aspects))[F.max_by("aspect", "surprise")].alias("main_reason"),
-        )
+        transactions.where(is_purchase() & F.col("client_id").isNotNull()).select(*columns, packed)
     )
-    flags = cards.select(F.col("id").alias("card_id"), is_compromised().alias("compromised_card"))
+    seen = purchases.select("client_id", F.explode(F.array("traits.*")).alias("trait")).dropna()
+
     known = customers.select(F.col("id").alias("client_id"), F.lit(True).alias("known_customer"))
-    scored = purchases.join(scores, SRC_ORDER, "left")
-    return (
-        lookup_join(lookup_join(scored, flags, "card_id", "left"), known, "client_id", "left")
-        .select(*columns, "anomaly_score", "main_reason", "compromised_card", "known_customer")
-        .fillna({"anomaly_score": 0.0, "compromised_card": False, "known_customer": False})
+    clients = materialize(_profiles(seen).join(known, "client_id", "left"))
+    surprises = {aspect: F.col("profile")[F.col("traits")[aspect]] for aspect in traits}
+    highest = F.greatest(*surprises.values())
+    reasons = (F.when(surprise == highest, aspect) for aspect, surprise in surprises.items())
+    scored = purchases.join(clients, "client_id").select(
+        *columns,
+        F.round(sum(map(or_zero, surprises.values())), 6).alias("anomaly_score"),
+        F.coalesce(*reasons).alias("main_reason"),
+        "known_customer",
     )
+    flags = cards.select(F.col("id").alias("card_id"), is_compromised().alias("compromised_card"))
+    flagged = lookup_join(scored, flags, "card_id", "left")
+    return flagged.select(*scored.columns, "compromised_card").fillna(False)

@@ -43,8 +43,12 @@ def _features() -> dict[str, Column]:
     }
 
 
-def purchase_features(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Each dated purchase with `features` from itself, its card and the card's earlier purchases."""
+def _with_features(evidence: DataFrame, *kept: str) -> DataFrame:
+    return evidence.select(SRC_ORDER, "id", *kept, classifier.feature_array(_features()))
+
+
+def purchase_evidence(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each dated purchase with what is known of its card and of the card's earlier purchases."""
     has_card = F.col("card_id").isNotNull()
     purchases = transactions.where(is_purchase() & F.col("date").isNotNull()).select(
         *(SRC_ORDER, "id", "card_id", "occurred_at", "amount", "use_chip", "merchant_country"),
@@ -64,9 +68,7 @@ def purchase_features(transactions: DataFrame, cards: DataFrame) -> DataFrame:
         latest={"previous_at": F.col("occurred_at")},
     )
     flags = cards.select(F.col("id").alias("card_id"), is_compromised().alias("compromised"))
-    return lookup_join(with_history, flags, "card_id", "left").select(
-        SRC_ORDER, "id", F.year("occurred_at").alias("year"), classifier.feature_array(_features())
-    )
+    return lookup_join(with_history, flags.where("compromised"), "card_id", "left")
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
@@ -84,16 +86,16 @@ def train_fraud_model(
     A verdict is given per id, so an id that also occurs in the held-out year is not learned from.
     """
     purchases = materialize(
-        lookup_join(purchase_features(transactions, cards), verdicts(reviews), "id", "left")
+        lookup_join(purchase_evidence(transactions, cards), verdicts(reviews), "id", "left")
     )
-    last_year = purchases.agg(F.max("year")).first()[0]
-    is_held_out = F.col("year") == F.lit(last_year)
+    last_year = purchases.agg(F.year(F.max("occurred_at"))).first()[0]
+    is_held_out = F.year("occurred_at") == F.lit(last_year)
     labelled = purchases.where(F.col("label").isNotNull())
     held_out_ids = labelled.where(is_held_out).select("id").distinct()
     examples = lookup_join(labelled.where(~is_held_out), held_out_ids, "id", "left_anti")
 
-    model = classifier.fit_classifier(examples, len(_features()))
-    held_out = purchases.where(is_held_out).select(SRC_ORDER, "id", "label", "features")
+    model = classifier.fit_classifier(_with_features(examples, "label"), len(_features()))
+    held_out = _with_features(purchases.where(is_held_out), "label")
     scores = classifier.with_probability(held_out, model, "fraud_probability")
     area = classifier.area_under_roc(scores, "label", "fraud_probability")
     log.info("Fraud model: area under the ROC curve in held-out %s is %s", last_year, area)
@@ -109,5 +111,5 @@ def score_purchases(transactions: DataFrame, cards: DataFrame, warehouse: Wareho
     """The `fraud_probability` of each dated purchase, by the model stored in the warehouse."""
     folder = warehouse.read(FRAUD_MODEL).first().folder
     model = LogisticRegressionModel.load(f"{warehouse.root}/{folder}")
-    features = purchase_features(transactions, cards).drop("year")
+    features = _with_features(purchase_evidence(transactions, cards))
     return classifier.with_probability(features, model, "fraud_probability")

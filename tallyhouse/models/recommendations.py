@@ -14,6 +14,7 @@ PRIOR_CUSTOMERS = 10
 
 # The name of the ranking over all towns. No town's name is empty.
 _EVERYWHERE = ""
+_PAGE = 10_000
 
 
 def yearly_visits(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -59,6 +60,14 @@ def _rankings(used: DataFrame, profiles: DataFrame) -> DataFrame:
     return number_rows(scores, ["town", "best_first", "merchant_id"], "position")
 
 
+def _positions(reaches: DataFrame) -> DataFrame:
+    """Each `position` from `first` to `last`, in pages that spread a long reach over tasks."""
+    page = F.explode(F.sequence("first", "last", F.lit(_PAGE))).alias("first")
+    pages = reaches.select("user_id", page, "last").repartition("user_id", "first")
+    in_page = F.sequence("first", F.least("last", F.col("first") + _PAGE - 1))
+    return pages.select("user_id", F.explode(in_page).alias("position"))
+
+
 def recommend_merchants(visits: DataFrame, count: int = 10) -> DataFrame:
     """The `count` best unused merchants for each customer of the given `yearly_visits`.
 
@@ -75,11 +84,10 @@ def recommend_merchants(visits: DataFrame, count: int = 10) -> DataFrame:
     )
     consulted = profiles.withColumn("town", F.explode(F.array("town", F.lit(_EVERYWHERE))))
     deepest = F.least("last", F.col("first") + F.col("merchants_used") + count - 1)
-    positions = lookup_join(consulted, extents, "town").select(
-        "user_id", F.explode(F.sequence("first", deepest)).alias("position")
-    )
+    reaches = lookup_join(consulted, extents, "town").withColumn("last", deepest)
     candidates = (
-        positions.join(rankings, "position")
+        _positions(reaches)
+        .join(rankings, "position")
         .groupBy("user_id", "merchant_id")
         .agg(F.max("score").alias("score"))
         .join(used, ["user_id", "merchant_id"], "left_anti")

@@ -6,6 +6,7 @@ is processed alone; what it needs from the blocks before it is one summary row p
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -33,11 +34,11 @@ def _before(partition: Sequence[str], order: str) -> WindowSpec:
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows from `start`, without gaps, in an `order` that has no ties."""
     blocks = _sorted_blocks(rows, order)
-    # One row per shuffle partition, whatever the size of the table.
-    sizes = blocks.groupBy("_block").count()
-    offsets = sizes.select("_block", F.sum("count").over(_before([], "_block")).alias("_offset"))
-    number = or_zero("_offset") + F.col("_position") + start
-    return blocks.join(F.broadcast(offsets), "_block").select(number.alias(name), *rows.columns)
+    # One number per shuffle partition, whatever the size of the table.
+    sizes = dict(blocks.groupBy("_block").count().collect())
+    starts = np.cumsum([start, *(sizes.get(block, 0) for block in range(max(sizes, default=0)))])
+    number = F.lit(starts)[F.col("_block")] + F.col("_position")
+    return blocks.select(number.alias(name), *rows.columns)
 
 
 def with_earlier(
@@ -54,8 +55,8 @@ def with_earlier(
     and `order` must have no ties within a key.
     """
     sums, latest = dict(sums or {}), dict(latest or {})
-    blocks = _sorted_blocks(rows.withColumns(sums | latest), [*keys, *order])
-    piece = ["_block", *keys]
+    blocks = _sorted_blocks(rows, [*keys, *order])
+    piece = [*keys, "_block"]
 
     def folded(window: WindowSpec) -> dict[str, Column]:
         return {name: F.sum(name).over(window) for name in sums} | {
@@ -69,6 +70,7 @@ def with_earlier(
     borders = blocks.groupBy("_block").agg(F.inline(F.array(first_key, last_key)))
     border_pieces = (
         blocks.join(F.broadcast(borders), piece, "left_semi")
+        .withColumns(sums | latest)
         .groupBy(*piece)
         .agg(
             *(F.sum(name).alias(name) for name in sums),
@@ -84,7 +86,10 @@ def with_earlier(
 
     own, carry = folded(_before(piece, "_position")), F.col("_carried")
     return (
-        blocks.withColumns(own)
+        blocks.repartition(*piece)
+        .sortWithinPartitions(*piece, "_position")
+        .withColumns(sums | latest)
+        .withColumns(own)
         .join(F.broadcast(carried), piece, "left")
         .select(
             *rows.columns,

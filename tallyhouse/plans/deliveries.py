@@ -1,6 +1,6 @@
 """Merging later transaction deliveries into a stored warehouse without a full refresh.
 
-A delivery is the raw rows of one `delivered_on`. It becomes one load per table, labelled with
+A delivery is the rows of one `delivered_on`. It becomes one load per table, labelled with
 that date: the labels record what has been applied, and applying a delivery again does nothing.
 """
 
@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning import TRANSACTIONS
+from tallyhouse.cleaning import TRANSACTIONS, Cleaner
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.marts.finance import monthly_revenue
 from tallyhouse.operators.dedup import without_known
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.schemas import DATE, FACTS, INT, LONG, TEXT, TOTAL, TableSpec
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.star.tables import fact_rows, number_facts
 
 _PERIOD = ("year", "month")
@@ -52,22 +52,35 @@ RESTATEMENTS = TableSpec(
 )
 
 
+def _label(day: datetime.date) -> str:
+    return f"delivery-{day.isoformat()}"
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """The raw rows that arrived on one day."""
+    """The rows that arrived on one day, cleaned and without repeats."""
 
     day: datetime.date
-    raw: DataFrame
+    rows: DataFrame
 
     @property
     def label(self) -> str:
-        return f"delivery-{self.day.isoformat()}"
+        return _label(self.day)
 
 
-def split_deliveries(updates: DataFrame) -> list[Delivery]:
-    """The deliveries of an updates table, oldest first. Only their dates are collected."""
-    days = sorted(row.delivered_on for row in updates.select("delivered_on").distinct().collect())
-    return [Delivery(day, updates.where(F.col("delivered_on") == day)) for day in days]
+def pending_deliveries(updates: DataFrame, cleaner: Cleaner, target: Table) -> list[Delivery]:
+    """The deliveries of a raw updates table that `target` hasn't had yet, oldest first.
+
+    They are cleaned in one pass. Each keeps its first row per id if the target is a dimension,
+    and else per identity of the cleaner. Only their dates are collected.
+    """
+    delivered_on, applied = F.col("delivered_on"), target.labels()
+    days = [day for (day,) in updates.select(delivered_on).distinct().collect()]
+    days = sorted(day for day in days if _label(day) not in applied)
+    identity = ["id"] if "id" in target.spec.merge_key else cleaner.identity
+    pending = updates.where(delivered_on.isin(days))
+    rows = materialize(cleaner.clean(pending, ["delivered_on", *identity]))
+    return [Delivery(day, rows.where(delivered_on == day)) for day in days]
 
 
 def merge_facts(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -79,8 +92,7 @@ def merge_facts(warehouse: Warehouse, delivery: Delivery) -> None:
     if delivery.label in table.labels():
         return
     stored = table.read()
-    delivered = materialize(fact_rows(TRANSACTIONS.clean(delivery.raw)))
-    new = without_known(delivered, stored, TRANSACTIONS.identity)
+    new = without_known(fact_rows(delivery.rows), stored, TRANSACTIONS.identity)
     numbered = number_facts(new, start=stored.count() + 1)
     table.append(numbered.withColumn("delivered_on", F.lit(delivery.day)), delivery.label)
 

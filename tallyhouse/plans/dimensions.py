@@ -6,14 +6,13 @@ A delivered row replaces the whole stored row of its id. Only changed rows are w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning import CARDS, USERS
 from tallyhouse.functions.measures import or_zero
+from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.deliveries import Delivery
 from tallyhouse.schemas import BOOLEAN, DATE, DIM_CARDS, DIM_USERS, INT, LONG, TableSpec
 from tallyhouse.sources.constraints import ConstraintError
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
-from tallyhouse.star.tables import card_dimension, customer_rows, number_customers
 
 DELIVERED_CARDS = DIM_CARDS.plus(last_delivered_on=DATE)
 DELIVERED_USERS = DIM_USERS.plus(last_delivered_on=DATE)
@@ -27,28 +26,21 @@ USER_HISTORY = TableSpec(
 )
 
 
-def _newer_than_stored(rows: DataFrame, table: Table, delivery: Delivery, *kept: str) -> DataFrame:
+def _newer_than_stored(delivery: Delivery, table: Table, *kept: str) -> DataFrame:
     """The delivered rows that no later delivery has overtaken, with the stored `kept` columns."""
-    stored = table.read_matching(rows.select("id")).select("id", "last_delivered_on", *kept)
+    stored = table.read_matching(delivery.rows.select("id"))
     stored_day = F.col("last_delivered_on")
     return (
-        rows.join(stored, "id", "left")
+        delivery.rows.join(stored.select("id", stored_day, *kept), "id", "left")
         .where(stored_day.isNull() | (stored_day < delivery.day))
         .withColumn("last_delivered_on", F.lit(delivery.day))
     )
 
 
-def _delivered_customers(delivery: Delivery) -> DataFrame:
-    return materialize(customer_rows(USERS.readable(delivery.raw)))
-
-
 def upsert_cards(warehouse: Warehouse, delivery: Delivery) -> None:
     """Insert or replace the delivered cards. An older delivery never overwrites a newer one."""
     table = warehouse.table(DELIVERED_CARDS)
-    if delivery.label in table.labels():
-        return
-    cards = materialize(card_dimension(CARDS.clean(delivery.raw)))
-    table.append(_newer_than_stored(cards, table, delivery), delivery.label)
+    table.append(_newer_than_stored(delivery, table), delivery.label)
 
 
 def card_changes(current: DataFrame, initial: DataFrame) -> DataFrame:
@@ -71,10 +63,11 @@ def upsert_customers(warehouse: Warehouse, delivery: Delivery) -> None:
     table = warehouse.table(DELIVERED_USERS)
     if delivery.label in table.labels():
         return
-    rows = _newer_than_stored(_delivered_customers(delivery), table, delivery, "user_key")
-    rows, is_new = materialize(rows), F.col("user_key").isNull()
-    new = number_customers(rows.where(is_new).drop("user_key"), start=table.read().count() + 1)
-    table.append(rows.where(~is_new).unionByName(new), delivery.label)
+    rows = _newer_than_stored(delivery, table, "user_key")
+    # New customers have a null key, which sorts first.
+    numbered = number_rows(rows, ["user_key", "id"], "next_key", start=table.read().count() + 1)
+    keyed = numbered.withColumn("user_key", F.coalesce("user_key", "next_key"))
+    table.append(keyed, delivery.label)
 
 
 def _opened(customers: DataFrame, version: Column, valid_from: Column) -> DataFrame:
@@ -98,7 +91,7 @@ def extend_history(warehouse: Warehouse, delivery: Delivery) -> None:
     table = warehouse.table(USER_HISTORY)
     if delivery.label in table.labels():
         return
-    customers = _delivered_customers(delivery)
+    customers = delivery.rows
     current = table.read_matching(customers.select("id")).where("is_current")
     attributes = F.struct(*_ATTRIBUTES)
     changes = materialize(

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cleaning import CARDS, TRANSACTIONS, USERS
 from tallyhouse.layers import StoredLayers, open_layers
 from tallyhouse.marts.finance import monthly_revenue
-from tallyhouse.plans import deliveries, dimensions, refresh, views
-from tallyhouse.plans.deliveries import split_deliveries
+from tallyhouse.plans import deliveries, dimensions, incremental, refresh, views
+from tallyhouse.plans.deliveries import pending_deliveries
 from tallyhouse.schemas import (
     CARD_UPDATES,
+    CURATED_TABLES,
     DIM_CARDS,
     DIM_USERS,
     FACTS,
@@ -31,13 +33,25 @@ def publish_marts(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return views.view_sizes(spark, views.publish_views(StoredLayers(warehouse)))
 
 
+def warehouse_incremental_refresh(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Apply all later deliveries to the star schema, building it first if need be."""
+    layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, out)
+    if not all(warehouse.table(spec).exists() for spec in CURATED_TABLES):
+        refresh.refresh_from_raw(warehouse, layers)
+    incremental.apply_deliveries(warehouse, layers)
+    return refresh.key_ranges(warehouse)
+
+
 def merge_transaction_deliveries(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Store the facts, merge each later delivery into them, and return the final table."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, out)
-    warehouse.table(FACTS).create_if_absent(layers.numbered_facts)
-    for delivery in split_deliveries(layers.raw(TRANSACTION_UPDATES)):
+    facts = warehouse.table(FACTS)
+    facts.create_if_absent(layers.numbered_facts)
+    for delivery in pending_deliveries(layers.raw(TRANSACTION_UPDATES), TRANSACTIONS, facts):
         deliveries.merge_facts(warehouse, delivery)
     return warehouse.read(deliveries.DELIVERED_FACTS)
 
@@ -48,8 +62,9 @@ def restate_monthly_revenue(
     """Keep stored monthly revenue current through the deliveries, and return the change log."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, out)
     facts = warehouse.table(FACTS).create_if_absent(layers.numbered_facts)
-    warehouse.table(deliveries.MONTHLY_REVENUE).create_if_absent(lambda: monthly_revenue(facts))
-    for delivery in split_deliveries(layers.raw(TRANSACTION_UPDATES)):
+    months = warehouse.table(deliveries.MONTHLY_REVENUE)
+    months.create_if_absent(lambda: monthly_revenue(facts))
+    for delivery in pending_deliveries(layers.raw(TRANSACTION_UPDATES), TRANSACTIONS, months):
         deliveries.restate_months(warehouse, delivery)
     return warehouse.table(deliveries.RESTATEMENTS).read()
 
@@ -57,20 +72,22 @@ def restate_monthly_revenue(
 def upsert_dim_cards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the card deliveries to the stored dimension, and return it with what changed."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, out)
-    initial = warehouse.table(DIM_CARDS).create_if_absent(layers.cards)
-    for delivery in split_deliveries(layers.raw(CARD_UPDATES)):
+    cards = warehouse.table(DIM_CARDS)
+    initial = cards.create_if_absent(layers.cards)
+    for delivery in pending_deliveries(layers.raw(CARD_UPDATES), CARDS, cards):
         dimensions.upsert_cards(warehouse, delivery)
-    warehouse.table(DIM_CARDS).verify()
+    cards.verify()
     return dimensions.card_changes(warehouse.read(dimensions.DELIVERED_CARDS), initial)
 
 
 def upsert_dim_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the customer deliveries to the stored dimension, keeping every surrogate key."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, out)
-    warehouse.table(DIM_USERS).create_if_absent(layers.numbered_customers)
-    for delivery in split_deliveries(layers.raw(USER_UPDATES)):
+    customers = warehouse.table(DIM_USERS)
+    customers.create_if_absent(layers.numbered_customers)
+    for delivery in pending_deliveries(layers.raw(USER_UPDATES), USERS, customers):
         dimensions.upsert_customers(warehouse, delivery)
-    warehouse.table(DIM_USERS).verify()
+    customers.verify()
     return warehouse.read(dimensions.DELIVERED_USERS)
 
 
@@ -79,7 +96,7 @@ def dim_users_history(spark: SparkSession, data_dir: str, out: str | None = None
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, out)
     table = warehouse.table(dimensions.USER_HISTORY)
     table.create_if_absent(lambda: dimensions.first_versions(layers.customers()))
-    for delivery in split_deliveries(layers.raw(USER_UPDATES)):
+    for delivery in pending_deliveries(layers.raw(USER_UPDATES), USERS, table):
         dimensions.extend_history(warehouse, delivery)
     dimensions.check_history(table.read())
     return table.read()

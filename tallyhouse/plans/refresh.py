@@ -6,7 +6,6 @@ starting a stopped run again under the same id does only the work that is left.
 
 import logging
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from tallyhouse.cleaning import CARDS, CLEANERS, USERS
 from tallyhouse.functions.dates import year_and_month
 from tallyhouse.functions.measures import total
 from tallyhouse.layers import Layers, StoredLayers
+from tallyhouse.operators.keys import key_range
 from tallyhouse.plans.stages import load_layer
 from tallyhouse.plans.views import publish_views
 from tallyhouse.quality import profiles
@@ -110,20 +110,14 @@ def refresh_warehouse(
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """The layer, name and row count of each of the twelve tables, read back from storage."""
-    counts = (
-        profiles.row_count(warehouse.read(spec)).select(
-            F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name"), "row_count"
-        )
-        for spec in schemas.RAW_TABLES + schemas.CLEAN_TABLES + schemas.CURATED_TABLES
-    )
-    return reduce(DataFrame.unionByName, counts)
+    return profiles.row_counts({spec: warehouse.read(spec) for spec in schemas.CORE_TABLES})
 
 
 def key_ranges(warehouse: Warehouse) -> DataFrame:
     """The rows and the primary keys of each stored curated table."""
     return profiles.by_table(
         {
-            spec.name: profiles.key_range(warehouse.read(spec), spec.unique[0])
+            spec.name: key_range(warehouse.read(spec), spec.unique[0])
             for spec in schemas.CURATED_TABLES
         }
     )

@@ -26,19 +26,18 @@ def _records(dimension: str, readable: str, subject: str) -> str:
     """
 
 
-BUILD_STAR_SCHEMA = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT {key}) AS distinct_keys,
-        min({key}) AS min_key, max({key}) AS max_key
-    FROM ({rows})
-    """
-    for name, key, rows in (
-        ("dim_cards", "id", DIM_CARDS),
-        ("dim_merchant", "id", DIM_MERCHANT),
-        ("dim_users", "user_key", DIM_USERS),
-        ("facts_table", "transaction_key", FACTS_TABLE),
+def _key_ranges(cards: str, merchants: str, customers: str, facts: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{spec.name}' AS table_name, count(*) AS row_count,
+            count(DISTINCT key) AS distinct_keys, min(key) AS min_key, max(key) AS max_key
+        FROM (SELECT {spec.unique[0]} AS key FROM ({rows}))
+        """
+        for spec, rows in zip(schemas.CURATED_TABLES, (cards, merchants, customers, facts))
     )
-)
+
+
+BUILD_STAR_SCHEMA = _key_ranges(DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS_TABLE)
 
 PUBLISH_MARTS = " UNION ALL ".join(
     f"""
@@ -107,6 +106,13 @@ UPSERT_DIM_USERS = f"""
     )
 """
 
+WAREHOUSE_INCREMENTAL_REFRESH = _key_ranges(
+    UPSERT_DIM_CARDS,
+    f"SELECT DISTINCT merchant_id AS id FROM ({MERGED_TRANSACTIONS}) WHERE merchant_id IS NOT NULL",
+    UPSERT_DIM_USERS,
+    MERGE_TRANSACTION_DELIVERIES,
+)
+
 DIM_USERS_HISTORY = f"""
     SELECT id, row_number() OVER versions::INT AS version, delivered_on AS valid_from,
         lead(delivered_on) OVER versions AS valid_to, valid_to IS NULL AS is_current,

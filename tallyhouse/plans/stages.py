@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,8 @@ def load_layer(
             return
         for attempt in range(1, MAX_ATTEMPTS + 1):
             try:
-                load(spec)
+                with scratch_scope():
+                    load(spec)
                 return
             except Exception as error:
                 if attempt == MAX_ATTEMPTS or not is_transient(error):

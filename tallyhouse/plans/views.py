@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layers import Layers
 from tallyhouse.marts import customer, finance, merchant
+from tallyhouse.schemas import CORE_TABLES
+from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +56,12 @@ def publish_views(
     return published
 
 
+def publish_tables(warehouse: Warehouse) -> None:
+    """Create or replace a view of each of the twelve stored tables, under the table's name."""
+    for spec in CORE_TABLES:
+        warehouse.table(spec).read().createOrReplaceTempView(spec.name)
+
+
 def view_sizes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """The columns and rows of each view, found by querying it by name."""
     views = {name: spark.table(name) for name in names}

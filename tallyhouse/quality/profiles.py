@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import Cleaner
-from tallyhouse.cleaning.cleaner import spread
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.schemas import SRC_ORDER
+from tallyhouse.functions.text import strip
+from tallyhouse.schemas import SRC_ORDER, TEXT, TableSpec
 
 
 def by_table(profiles: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,14 +23,13 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
-def key_range(rows: DataFrame, key: str) -> DataFrame:
-    """The number of rows and of distinct keys, and the lowest and highest key."""
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(key).alias("distinct_keys"),
-        F.min(key).alias("min_key"),
-        F.max(key).alias("max_key"),
+def row_counts(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The layer, name and number of rows of each table."""
+    counts = (
+        row_count(rows).select(F.lit(spec.layer), F.lit(spec.name), "row_count")
+        for spec, rows in tables.items()
     )
+    return reduce(DataFrame.union, counts).toDF("layer", "table_name", "row_count")
 
 
 def duplicate_counts(raw: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def duplicate_counts(raw: DataFrame) -> DataFrame:
 
 def dropped_row_counts(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
     """Every raw row accounted for as dropped for its key, dropped as a repeat, or kept."""
-    parsed = cleaner.parse(spread(raw))
+    parsed = cleaner.parse(raw)
     groups = parsed.groupBy(cleaner.has_keys().alias("readable"), *cleaner.identity).count()
     readable, copies = F.col("readable"), F.col("count")
     return groups.agg(
@@ -61,6 +60,24 @@ def dropped_row_counts(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
     )
 
 
+def unreadable_values(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """Per typed column, the shapes of the text that cleaning turns into null, with their rows.
+
+    Missing and blank text isn't listed. A `shape` has a 9 for each run of digits, so that a
+    format that the rules don't know shows as one row. `example` is the shape's lowest value.
+    """
+    kinds = cleaner.target.columns
+    typed = [name for name in cleaner.source.data_columns if kinds.get(name, TEXT) != TEXT]
+    return (
+        cleaner.parse(raw.withColumn("raw", F.struct(*typed)), "raw")
+        .select(*(F.when(F.isnull(name), F.col("raw")[name]).alias(name) for name in typed))
+        .unpivot([], typed, "column_name", "text")
+        .where(strip(F.col("text")) != "")
+        .groupBy("column_name", F.regexp_replace("text", r"\d+", "9").alias("shape"))
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+    )
+
+
 def string_lengths(rows: DataFrame) -> DataFrame:
     """The length in code points of each text column's longest value; null if it has none."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import Cleaner
-from tallyhouse.cleaning.cleaner import spread
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.schemas import LONG, SRC_ORDER, TEXT, TableSpec
 from tallyhouse.sources.scratch import materialize
@@ -29,7 +28,7 @@ def dropped_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(*cleaner.identity, F.lit(True).alias("readable"), "kept_src_order")
     )
-    parsed = cleaner.parse(spread(raw).withColumn("raw", F.struct("*")), "raw")
+    parsed = cleaner.parse(raw.withColumn("raw", F.struct("*")), "raw")
     marked = null_safe_join(
         parsed.withColumn("readable", cleaner.has_keys()),
         materialize(repeated),

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cleaning import CARDS, CLEANERS, USERS, Cleaner
+from tallyhouse import schemas
+from tallyhouse.cleaning import CARDS, CATEGORIES, CLEANERS, TRANSACTIONS, USERS, Cleaner
 from tallyhouse.layers import open_layers
 from tallyhouse.quality import audits, profiles
 from tallyhouse.quality.profiles import by_table
 from tallyhouse.quality.quarantine import store_quarantine
-from tallyhouse.schemas import CLEAN_TRANSACTIONS, RAW_TABLES, RAW_USERS, SRC_ORDER
+from tallyhouse.schemas import RAW_TABLES, RAW_USERS, SRC_ORDER
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -15,6 +16,21 @@ from tallyhouse.sources.warehouse import Warehouse
 MONEY_NOTATION = {"per_capita_income": "[kK]", "total_debt": r"\$", "yearly_income": ","}
 
 
+def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the raw, clean and curated tables, as stored or as a refresh would store them."""
+    layers = open_layers(spark, data_dir)
+    return profiles.row_counts(
+        {
+            **{spec: layers.raw(spec) for spec in RAW_TABLES},
+            **{cleaner.target: layers.clean(cleaner) for cleaner in CLEANERS},
+            schemas.DIM_CARDS: layers.cards(),
+            schemas.DIM_MERCHANT: layers.merchants(),
+            schemas.DIM_USERS: layers.customers(),
+            schemas.FACTS: layers.facts(),
+        }
+    )
+
+
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and surplus identical rows in each raw export."""
     layers = open_layers(spark, data_dir)
@@ -32,6 +48,17 @@ def profile_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms of ids, numbers and dates that cleaning can't read and silently turns into null."""
+    layers = open_layers(spark, data_dir)
+    return by_table(
+        {
+            cleaner.source.name: profiles.unreadable_values(layers.raw(cleaner.source), cleaner)
+            for cleaner in CLEANERS
+        }
+    )
+
+
 def profile_string_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value in each text column of the clean card and customer tables."""
     layers = open_layers(spark, data_dir)
@@ -95,13 +122,12 @@ def fact_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that still have differing rows after cleaning, and the columns that disagree."""
     layers = open_layers(spark, data_dir)
-    tables = {
-        "clean_transactions": (layers.transactions().select(*CLEAN_TRANSACTIONS.columns), "id"),
-        "clean_users": (layers.clean(USERS), "id"),
-        "clean_mcc": (layers.categories(), "code"),
-    }
-    conflicts = run_together(spark, lambda table: audits.id_conflicts(*table), tables.values())
-    return by_table(dict(zip(tables, conflicts)))
+
+    def report(cleaner: Cleaner) -> tuple[str, DataFrame]:
+        conflicts = audits.id_conflicts(layers.raw(cleaner.source), cleaner)
+        return f"clean_{cleaner.target.name}", conflicts
+
+    return by_table(dict(run_together(spark, report, (TRANSACTIONS, USERS, CATEGORIES))))
 
 
 def merchant_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

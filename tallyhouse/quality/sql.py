@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from tallyhouse import schemas
 from tallyhouse.cleaning import sql as cleaning
-from tallyhouse.functions.sql import over, total_or_zero
+from tallyhouse.functions.sql import over, strip, total_or_zero
 from tallyhouse.marts.sql import MARTS
 from tallyhouse.star.sql import DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS_TABLE
 
@@ -56,6 +56,31 @@ def _conflicts(table: str, spec: schemas.TableSpec, key: str) -> str:
     """
 
 
+PROFILE_ROW_COUNTS = _stacked(
+    f"""
+    SELECT '{spec.layer}' AS layer, '{spec.name}' AS table_name, count(*) AS row_count FROM ({rows})
+    """
+    for spec, rows in zip(
+        schemas.CORE_TABLES,
+        (
+            *(f"SELECT * FROM {table}" for table in _READABLE),
+            *_CLEAN.values(),
+            *(DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS_TABLE),
+        ),
+    )
+)
+
+PROFILE_UNREADABLE_VALUES = _stacked(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name,
+        regexp_replace({name}, '[0-9]+', '9', 'g') AS shape, count(*) AS row_count,
+        min({name}) AS example
+    FROM {table} WHERE ({value}) IS NULL AND {strip(name)} <> '' GROUP BY shape
+    """
+    for table, values in cleaning.TYPED_VALUES.items()
+    for name, value in values.items()
+)
+
 PROFILE_DUPLICATES = _stacked(
     f"""
     SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count,

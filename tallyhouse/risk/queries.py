@@ -21,7 +21,8 @@ def _card_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_misuse_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions after a card expired, before its account opened, or not by its owner."""
     layers = open_layers(spark, data_dir)
-    return misuse.misuse_flags(layers.numbered_facts(), layers.cards())
+    facts = layers.numbered_facts("date", "card_id", "client_id", "amount")
+    return misuse.misuse_flags(facts, layers.cards())
 
 
 def refund_purchase_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that are unusual against the customer's previous 90 days."""
-    return outliers.trailing_outliers(open_layers(spark, data_dir).numbered_facts())
+    facts = open_layers(spark, data_dir).numbered_facts("client_id", "date", "amount", "is_refund")
+    return outliers.trailing_outliers(facts)
 
 
 def trimmed_customer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,3 +191,5 @@ FACTS = TableSpec(
     serial="transaction_key",
 )
 CURATED_TABLES = (DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS)
+
+CORE_TABLES = RAW_TABLES + CLEAN_TABLES + CURATED_TABLES

@@ -1,8 +1,12 @@
 """Checking stored rows against their table's declared constraints."""
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keys import key_range
 from tallyhouse.schemas import TableSpec
 
 
@@ -10,20 +14,27 @@ class ConstraintError(ValueError):
     """Rows break a constraint of their table."""
 
 
+def _findings(rows: DataFrame, spec: TableSpec, whole_table: bool) -> Iterator[DataFrame]:
+    """One-row tables, each with a list that has a text for a broken constraint, else a null."""
+    if spec.required:
+        nulls = (F.when(F.bool_or(F.isnull(name)), f"{name} has nulls") for name in spec.required)
+        yield rows.agg(F.array(*nulls))
+    count = F.col("row_count")
+    for name in spec.unique:
+        found = [F.when(F.col("distinct_keys") < count, f"{name} has nulls or repeats")]
+        if whole_table and name == spec.serial:
+            is_off = (F.col("min_key") != 1) | (F.col("max_key") != count)
+            found.append(F.when(is_off, f"{name} doesn't run from 1 to the row count"))
+        yield key_range(rows, name).select(F.array(*found))
+
+
 def check_constraints(rows: DataFrame, spec: TableSpec, whole_table: bool = True) -> None:
-    """Raise ConstraintError naming every broken constraint. All are tested in one pass.
+    """Raise ConstraintError naming every broken constraint.
 
     The serial column can only be judged on the whole table.
     """
-    count = F.count("*")
-    holds = {f"{name} has nulls": F.count(name) == count for name in spec.required + spec.unique}
-    holds |= {f"{name} repeats": F.count_distinct(name) == F.count(name) for name in spec.unique}
-    if spec.serial and whole_table:
-        spans_all = (F.min(spec.serial) == 1) & (F.max(spec.serial) == count)
-        holds[f"{spec.serial} doesn't run from 1 to the row count"] = (count == 0) | spans_all
-    if not holds:
-        return
-    outcomes = rows.agg(*holds.values()).collect()[0]
-    broken = [problem for problem, held in zip(holds, outcomes) if not held]
+    findings = list(_findings(rows, spec, whole_table))
+    outcomes = reduce(DataFrame.union, findings).collect() if findings else []
+    broken = [problem for (problems,) in outcomes for problem in problems if problem]
     if broken:
         raise ConstraintError(f"{spec}: {', '.join(broken)}")

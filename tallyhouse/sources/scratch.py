@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,13 @@ from tallyhouse.sources.files import escape_glob, hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without dictionaries, files are quicker to write and their size is a fair guide for joins.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -20,29 +29,48 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a new, empty folder on shared storage that is removed when the application ends."""
+    """Create a new, empty folder on shared storage.
+
+    It is removed at the end of the enclosing `scratch_scope`, or else with the application.
+    """
     path = f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((file_system, location))
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block itself creates, so long runs don't pile them up."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+    for file_system, location in made:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, write them to a scratch folder and return a scan of it.
 
     This cuts the lineage and lets several readers share one computation. Unlike a checkpoint,
-    the scan reads only the columns asked for, and its true size is known when joins are planned.
+    the scan reads only the columns asked for, and its size is known when joins are planned.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

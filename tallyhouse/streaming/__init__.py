@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
-Transactions can be late by years, so no watermark could ever expire state. The state is therefore
-kept in the warehouse tables themselves rather than on the executors. Each micro-batch writes one
-load per table under the batch's label, which makes a replayed batch harmless.
+Transactions can be late by years, so there are no watermarks: any would lose rows. The keys seen
+so far live in Spark's state store, and running figures in the warehouse tables that show them.
+Each micro-batch writes one load per table under the batch's label, so a replay does no harm.
 """

@@ -5,11 +5,22 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import default_settings
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 # A table that is updated in place is rewritten as one load once it has more than this many.
 COMPACT_BEYOND_LOADS = 20
 
+# State never expires, so it is kept on disk, and a batch saves only its own changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -23,10 +34,16 @@ def for_each_batch(
     Progress is saved inside the warehouse, so batch numbers and table labels can't drift apart.
     With `until_caught_up`, the stream stops by itself after the files that have landed so far.
     """
-    writer = stream.writeStream.option("checkpointLocation", warehouse.progress_folder(name))
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            process(batch, f"{name}-{number}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(run)
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, number: process(batch, f"{name}-{number}")).start()
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.start(checkpointLocation=warehouse.progress_folder(name))
 
 
 def upsert(table: Table, rows: DataFrame, label: str) -> None:

@@ -47,10 +47,7 @@ LIFETIME_VALUE = TableSpec(
     merge_key=("user_id",),
 )
 MERCHANT_DAYS = TableSpec(
-    "live",
-    "merchant_days",
-    dict(merchant_id=LONG, date=DATE, transactions=LONG, errors=LONG),
-    merge_key=("merchant_id", "date"),
+    "live", "merchant_days", dict(merchant_id=LONG, date=DATE, transactions=LONG, errors=LONG)
 )
 ERROR_WINDOWS = TableSpec(
     "live",
@@ -97,44 +94,49 @@ def update_lifetime_value(warehouse: Warehouse, new: DataFrame, label: str) -> N
     upsert(table, customer.with_average_purchase(known), label)
 
 
-def update_error_windows(warehouse: Warehouse, new: DataFrame, label: str) -> None:
-    """Each merchant's error rate in every seven-day window that holds an error.
-
-    Counts are kept per day, not per window, since most windows never see an error. The windows
-    near the batch's days are then summed afresh from those counts.
-    """
-    days_table = warehouse.table(MERCHANT_DAYS)
-    new = new.dropna(subset=["merchant_id", "date"])
-    counts = new.groupBy("merchant_id", "date").agg(
-        F.count("*").alias("transactions"), F.count("errors").alias("errors")
-    )
-    merges = {"transactions": F.sum, "errors": F.sum}
-    upsert(days_table, merged_with_stored(days_table, counts, merges), label)
-
-    # A day's windows start in its own week or the one before, and reach into the one after.
+def _days_around(days: DataFrame, new_days: DataFrame) -> DataFrame:
+    """The rows of `days` from the week before a new day of their merchant to the week after."""
     week = F.floor(F.unix_date("date") / ERROR_WINDOW_DAYS)
+    weeks = new_days.select("merchant_id", F.explode(F.sequence(week - 1, week + 1)).alias("week"))
+    return days.withColumn("week", week).join(weeks.distinct(), weeks.columns, "left_semi")
 
-    def near_batch(rows: DataFrame, *shifts: int) -> DataFrame:
-        weeks = F.explode(F.array(*(week + shift for shift in shifts))).alias("week")
-        touched = new.select("merchant_id", weeks).distinct()
-        return rows.withColumn("week", week).join(touched, touched.columns, "left_semi").drop("week")
 
-    # A day with an error adds an empty row for each earlier day on which one of its windows starts.
+def _changed_windows(days: DataFrame, new_days: DataFrame) -> DataFrame:
+    """The windows that hold both an error and a new day, summed afresh from all daily counts."""
+    marks = new_days.select("merchant_id", "date", F.lit(1).alias("changes"))
+    # The day on which a window starts may have no row. Each error adds empty ones for its windows.
     reach = F.when(F.col("errors") > 0, ERROR_WINDOW_DAYS - 1).otherwise(0)
+    counts = ("transactions", "errors", "changes")
     calendar = (
-        days_table.read(lambda rows: near_batch(rows, -1, 0, 1))
+        _days_around(days, new_days)
+        .unionByName(marks, allowMissingColumns=True)
         .withColumn("back", F.explode(F.sequence(F.lit(0), reach)))
         .groupBy("merchant_id", F.date_sub("date", "back").alias("date"))
-        .agg(*(F.sum(F.when(F.col("back") == 0, F.col(name))).alias(name) for name in merges))
+        .agg(*(F.sum(F.when(F.col("back") == 0, F.col(name))).alias(name) for name in counts))
     )
-    transactions, errors = (
-        sum_between(name, ["merchant_id"], 0, ERROR_WINDOW_DAYS - 1) for name in merges
+    windows = calendar.withColumns(
+        {name: sum_between(name, ["merchant_id"], 0, ERROR_WINDOW_DAYS - 1) for name in counts}
     )
-    windows = calendar.withColumns({"total_transactions": transactions, "error_count": errors})
-    changed = near_batch(windows.where(F.col("error_count") > 0), -1, 0).withColumns(
-        {
-            "window_start": F.col("date"),
-            "error_rate_pct": percent(F.col("error_count"), F.col("total_transactions")),
-        }
+    return windows.where((F.col("errors") > 0) & (F.col("changes") > 0)).select(
+        "merchant_id",
+        F.col("date").alias("window_start"),
+        F.col("transactions").alias("total_transactions"),
+        F.col("errors").alias("error_count"),
+        percent(F.col("errors"), F.col("transactions")).alias("error_rate_pct"),
+    )
+
+
+def update_error_windows(warehouse: Warehouse, new: DataFrame, label: str) -> None:
+    """Each merchant's error rate in every seven-day window that holds an error.
+
+    Most windows never see an error, so a batch stores its counts per day and not per window.
+    """
+    days = warehouse.table(MERCHANT_DAYS)
+    counts = (
+        new.dropna(subset=["merchant_id", "date"])
+        .groupBy("merchant_id", "date")
+        .agg(F.count("*").alias("transactions"), F.count("errors").alias("errors"))
     )
+    days.append(counts, label)
+    changed = _changed_windows(days.read(), days.read_load(label))
     upsert(warehouse.table(ERROR_WINDOWS), changed, label)

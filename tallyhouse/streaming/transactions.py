@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.cleaning import TRANSACTIONS
-from tallyhouse.operators.dedup import without_known
 from tallyhouse.schemas import RAW_TRANSACTIONS
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import for_each_batch
+from tallyhouse.streaming.dedup import ticketed_rows, with_tickets
 
 LIVE_TRANSACTIONS = replace(TRANSACTIONS.target, layer="live")
 
@@ -25,23 +25,6 @@ def landed_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reader.parquet(landing_dir)
 
 
-def add_new_transactions(warehouse: Warehouse, raw: DataFrame, label: str) -> DataFrame:
-    """Append the clean rows of a batch that no earlier batch has brought, and return them."""
-    table = warehouse.table(LIVE_TRANSACTIONS)
-    labels = table.labels()
-    if not labels:
-        table.append(TRANSACTIONS.clean(raw), label)
-    elif label not in labels:
-        clean = TRANSACTIONS.clean(raw).persist()
-        try:
-            # Filling the cache tells the planner whether the batch's keys can be broadcast.
-            clean.count()
-            table.append(without_known(clean, table.read(), TRANSACTIONS.identity), label)
-        finally:
-            clean.unpersist()
-    return table.read_load(label)
-
-
 def process_transactions(
     raw: DataFrame,
     warehouse: Warehouse,
@@ -50,12 +33,20 @@ def process_transactions(
 ) -> StreamingQuery:
     """Keep the live clean table current, and let each updater see every new transaction once.
 
-    Batches must arrive in order of `src_order`; their dates may be in any order. The updaters
-    share one cleaning pass, and must stay the same for the life of the warehouse.
+    Of repeated transactions, the first to arrive stays, and within a batch that with the lowest
+    `src_order`. The updaters share one cleaning pass, and must stay the same for the life of the
+    warehouse.
     """
+    table = warehouse.table(LIVE_TRANSACTIONS)
 
     def process(batch: DataFrame, label: str) -> None:
-        new = add_new_transactions(warehouse, batch, label)
+        if label in table.labels():
+            # The rows are stored, but Spark saves the state only if the batch runs to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(TRANSACTIONS.finish(ticketed_rows(batch, TRANSACTIONS.identity)), label)
+        new = table.read_load(label)
         run_together(warehouse.spark, lambda update: update(warehouse, new, label), updaters)
 
-    return for_each_batch(raw, warehouse, "transactions", process, until_caught_up)
+    stream = with_tickets(TRANSACTIONS.identify(raw), TRANSACTIONS.identity)
+    return for_each_batch(stream, warehouse, "transactions", process, until_caught_up)
