@@ -27,9 +27,11 @@ class Layers:
         self.spark = spark
         self.data_dir = data_dir
 
+    def path_of(self, spec: TableSpec) -> str:
+        return f"{self.data_dir}/{spec.name}.parquet"
+
     def raw(self, spec: TableSpec) -> DataFrame:
-        path = files.escape_glob(f"{self.data_dir}/{spec.name}.parquet")
-        return self.spark.read.schema(spec.schema).parquet(path)
+        return self.spark.read.schema(spec.schema).parquet(files.escape_glob(self.path_of(spec)))
 
     def clean(self, cleaner: Cleaner) -> DataFrame:
         return cleaner.clean(self.raw(cleaner.source))

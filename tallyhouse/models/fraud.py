@@ -14,6 +14,7 @@ from tallyhouse.models import classifier
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import DOUBLE, INT, SRC_ORDER, TEXT, TableSpec
+from tallyhouse.sources.files import escape_glob
 from tallyhouse.sources.scratch import materialize, small_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -110,6 +111,6 @@ def train_fraud_model(
 def score_purchases(transactions: DataFrame, cards: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The `fraud_probability` of each dated purchase, by the model stored in the warehouse."""
     folder = warehouse.read(FRAUD_MODEL).first().folder
-    model = LogisticRegressionModel.load(f"{warehouse.root}/{folder}")
+    model = LogisticRegressionModel.load(escape_glob(f"{warehouse.root}/{folder}"))
     features = _with_features(purchase_evidence(transactions, cards))
     return classifier.with_probability(features, model, "fraud_probability")

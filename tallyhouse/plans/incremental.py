@@ -1,5 +1,7 @@
 """The incremental refresh: bringing a built warehouse up to date from later deliveries."""
 
+import logging
+
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -12,10 +14,13 @@ from tallyhouse.plans.deliveries import Delivery, merge_facts, pending_deliverie
 from tallyhouse.plans.dimensions import upsert_cards, upsert_customers
 from tallyhouse.schemas import SRC_ORDER
 from tallyhouse.session import run_together
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.star.tables import merchant_dimension
 
+log = logging.getLogger(__name__)
+
 
 def merge_transactions(warehouse: Warehouse, delivery: Delivery) -> None:
     """Add a delivery's new transactions to the clean table, the merchants and the facts.
@@ -51,6 +56,9 @@ def apply_deliveries(warehouse: Warehouse, source: Layers) -> None:
 
     def catch_up(target: schemas.TableSpec) -> None:
         updates, cleaner, apply = _SUBJECTS[target]
+        if not files.exists(source.spark, source.path_of(updates)):
+            log.warning("There are no %s in %s", updates.name, source.data_dir)
+            return
         table = warehouse.table(target)
         with scratch_scope():
             for delivery in pending_deliveries(source.raw(updates), cleaner, table):

@@ -42,14 +42,15 @@ def load_raw_layer(
     `multiline`, quoted fields may hold line breaks, and a damaged export fails its load.
     """
     spark, folder = warehouse.spark, files.escape_glob(export_dir)
-    if not files.exists(spark, export_dir):
-        raise FileNotFoundError(export_dir)
+    names = {spec: file_name_of(spec) for spec in schemas.RAW_TABLES}
+    found = [spec for spec, name in names.items() if files.exists(spark, f"{export_dir}/{name}")]
+    if not found:
+        raise FileNotFoundError(f"{export_dir} holds none of {', '.join(names.values())}.")
 
     def load(spec: TableSpec) -> None:
-        is_there = files.exists(spark, f"{export_dir}/{file_name_of(spec)}")
-        if not is_there:
-            log.warning("%s is missing from %s", file_name_of(spec), export_dir)
-        if multiline and is_there:
+        if spec not in found:
+            log.warning("%s is missing from %s", names[spec], export_dir)
+        if multiline and spec in found:
             warehouse.table(with_folder(spec)).replace(read_records(spark, folder, spec), run_id)
         else:
             load_table_with_fallback(warehouse, folder, spec, run_id)

@@ -87,7 +87,7 @@ def _trim_from_top(highest_first: Column, start: Column, deviations: int) -> Col
 def _trim_pass(amounts: DataFrame, deviations: int, amounts_per_pass: int) -> DataFrame:
     """Each client's state after walking down their highest `amounts_per_pass` distinct amounts."""
     parts = moments_of(F.col("value"), F.col("copies"))
-    totals = amounts.groupBy("client_id", "earlier_steps", "earlier_removed").agg(
+    totals = amounts.groupBy("client_id", "earlier_steps", "purchases").agg(
         F.struct(*(F.sum(part).alias(name) for name, part in parts.items())).alias("kept")
     )
     highest = (
@@ -104,7 +104,7 @@ def _trim_pass(amounts: DataFrame, deviations: int, amounts_per_pass: int) -> Da
     )
     state = _trim_from_top(F.col("highest"), start, deviations)
     walked = totals.join(highest, "client_id").withColumn("state", state)
-    purchases = F.col("earlier_removed") + F.col("kept.n")
+    purchases = F.coalesce("purchases", "kept.n")
     return walked.select("client_id", "earlier_steps", purchases.alias("purchases"), "state.*")
 
 
@@ -123,17 +123,13 @@ def trimmed_baselines(
         .dropna(subset=["client_id", "amount"])
         .groupBy("client_id", to_cents(F.col("amount")).alias("value"))
         .agg(F.count("*").alias("copies"))
-    ).withColumns({"earlier_steps": F.lit(0), "earlier_removed": F.lit(0)})
+    ).withColumns({"earlier_steps": F.lit(0), "purchases": F.lit(None).cast("long")})
     kept = Moments.in_struct(F.col("kept"))
     all_steps, all_removed = F.col("earlier_steps") + F.col("steps"), F.col("purchases") - kept.n
     passes = []
     while True:
         passes.append(materialize(_trim_pass(amounts, deviations, amounts_per_pass)))
-        unfinished = (
-            passes[-1]
-            .where(~F.col("done"))
-            .withColumns({"earlier_steps": all_steps, "earlier_removed": all_removed})
-        )
+        unfinished = passes[-1].where(~F.col("done")).withColumn("earlier_steps", all_steps)
         if unfinished.isEmpty():
             break
         is_extreme = Moments.in_struct(F.col("judge")).is_exceeded_by(F.col("value"), deviations)

@@ -41,7 +41,8 @@ def watch_exports(
         # Last, because the source order of this batch is derived from it.
         arrivals.append(lines.groupBy("folder").agg(F.max(SRC_ORDER).alias("last_line")), label)
 
-    text = spark.readStream.text(f"{folders}/{file_name_of(spec)}", lineSep="\n")
+    # The braces make it a pattern even for a single folder, whose file needn't be there yet.
+    text = spark.readStream.text(f"{folders}/{{{file_name_of(spec)}}}", lineSep="\n")
     return for_each_batch(with_origin(text), warehouse, spec.name, load, until_caught_up)
 
 

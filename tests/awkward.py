@@ -18,6 +18,7 @@ DELIVERY_DAYS = (datetime.date(2024, 1, 8), datetime.date(2024, 1, 15))
 _DAYS = (0, 0, 0, 1, 6, 7, 29, 30, 31, 60, 61, 90, 91, 92, 365, 366, 400)
 _SECONDS = (0, 0, 1, 299, 300, 301, 1800, 1801, 3599, 3600, 3601, 5400, 7200, 86399)
 _AMOUNTS = ("$10.00", "$10.00", "$20", "$30", "$-10.00", "-$20", "0", "1.005", "($5)", None)
+_ERRORS = ("nan", " ", "Bad PIN", "Late, Bad PIN,,Late")
 
 
 class _Maker(random.Random):
@@ -52,7 +53,7 @@ class _Maker(random.Random):
             merchant_state=self.pick("NY", " ny", "TX", "PR", "côte d'or", "Unknown", None),
             zip=self.pick("501.0", "501.0 ", "", None),
             mcc=self.id_text(6),
-            errors=self.choices([None, "nan", " ", "Bad PIN", "Late, Bad PIN,,Late"], [16, 1, 1, 1, 1])[0],
+            errors=self.choice(_ERRORS) if self.random() < 0.2 else None,
         )
 
     def card(self) -> dict:

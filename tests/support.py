@@ -1,16 +1,21 @@
 """Building small inputs, and comparing Spark results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import TableSpec
+from tallyhouse.sources.scratch import small_table
+from tallyhouse.sources.warehouse import Table
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -29,14 +34,59 @@ def write_table(folder: Path, spec: TableSpec, rows: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
 
 
+def write_lines(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+class Stopped(Exception):
+    """Stands in for the end of an application."""
+
+
+@contextmanager
+def stop_at_load(spec: TableSpec, label: str = "") -> Iterator[None]:
+    """Stop whatever loads this table under the label, after writing and before publishing."""
+    write_files = Table.write_files
+
+    def write_and_stop(self: Table, rows: DataFrame, path: str) -> None:
+        write_files(self, rows, path)
+        if str(self.spec) == str(spec) and path.endswith(label):
+            raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "write_files", write_and_stop)
+        yield
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table of a folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})
     for path in Path(data_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
+def jobs_with_sql(*pairs: tuple[Callable, str]):
+    """Parametrise a test by `job` and the `sql` that defines its result."""
+    return pytest.mark.parametrize("job, sql", pairs, ids=[job.__name__ for job, _ in pairs])
+
+
+def assert_rule(spark: SparkSession, rule: Callable[[Column], Column], expected: Mapping) -> None:
+    """A rule turns each text into the value given for it."""
+    texts = small_table(spark, zip(expected), "text string").repartition(1)
+    assert dict(texts.select("text", rule(F.col("text"))).collect()) == expected
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it was run, if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
