@@ -102,7 +102,7 @@ def amount_quantiles(facts: DataFrame) -> DataFrame:
     sharp, blurred = groups.where(~F.col("blurred")).drop("blurred"), groups.where("blurred")
     if blurred.isEmpty():
         return sharp
-    amounts = materialize(null_safe_join(purchases, blurred, keys, "left_semi"))
+    amounts = null_safe_join(purchases, blurred, keys, "left_semi")
     exact = exact_quantiles(amounts, keys, "amount", QUANTILES)
     return sharp.unionByName(null_safe_join(blurred.drop("blurred", *QUANTILES), exact, keys))
 

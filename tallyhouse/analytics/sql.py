@@ -174,11 +174,11 @@ CUSTOMER_SEGMENT_CUBE = f"""
 
 CUSTOMER_RFM_SCORES = over(
     """
-    SELECT *,
-        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
-        (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INT AS f_score,
-        (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER ())::INT AS m_score
-    FROM buyers
+    SELECT * EXCLUDE (everybody),
+        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // everybody)::INT AS r_score,
+        (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // everybody)::INT AS f_score,
+        (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // everybody)::INT AS m_score
+    FROM (SELECT *, count(*) OVER () AS everybody FROM buyers)
     """,
     buyers=f"""
     SELECT user_id, (max(max(date)) OVER () - max(date))::INT AS recency_days,

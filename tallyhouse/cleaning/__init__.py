@@ -4,8 +4,8 @@ from tallyhouse.cleaning.cards import CARDS
 from tallyhouse.cleaning.categories import CATEGORIES
 from tallyhouse.cleaning.cleaner import Cleaner
 from tallyhouse.cleaning.transactions import TRANSACTIONS
-from tallyhouse.cleaning.users import USERS
+from tallyhouse.cleaning.users import CUSTOMERS, USERS
 
 CLEANERS = (TRANSACTIONS, CARDS, USERS, CATEGORIES)
 
-__all__ = ["CARDS", "CATEGORIES", "CLEANERS", "TRANSACTIONS", "USERS", "Cleaner"]
+__all__ = ["CARDS", "CATEGORIES", "CLEANERS", "CUSTOMERS", "TRANSACTIONS", "USERS", "Cleaner"]

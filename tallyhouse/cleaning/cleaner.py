@@ -1,8 +1,8 @@
 """The steps that all four tables share: parse, drop unreadable keys, keep the first repeat."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -33,6 +33,10 @@ class Cleaner:
     identity: tuple[str, ...]
     by_products: tuple[str, ...] = ()
 
+    def per(self, *identity: str) -> "Cleaner":
+        """The same rules with another identity, which may name further columns of the raw rows."""
+        return replace(self, identity=identity)
+
     def parse(self, raw: DataFrame, *extra: str) -> DataFrame:
         """Every raw row with its cleaned values and any `extra` columns; none is dropped."""
         return self._apply(raw, self.rules()).select(*self.target.columns, *extra)
@@ -41,26 +45,22 @@ class Cleaner:
         """Whether a parsed row's keys were all readable."""
         return reduce(and_, (F.isnotnull(key) for key in self.keys))
 
-    def identify(self, raw: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
-        """The rows with readable keys, parsed only as far as it takes to tell repeats apart."""
-        return self._apply(raw, self._identifying(identity)).where(self.has_keys())
-
-    def finish(self, identified: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
-        """Parse the other columns of rows from `identify`."""
-        parsed = self._apply(identified, self.rules().keys() - self._identifying(identity))
-        return parsed.select(*dict.fromkeys([*self.target.columns, *(identity or ())]))
-
     def readable(self, raw: DataFrame) -> DataFrame:
         """The parsed rows whose keys are readable, repeats included."""
         return self.parse(raw).where(self.has_keys())
 
-    def clean(self, raw: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
-        """The clean table: of the rows with readable keys, the first of each identity.
+    def identify(self, raw: DataFrame) -> DataFrame:
+        """The rows with readable keys, parsed only as far as it takes to tell repeats apart."""
+        return self._apply(raw, self._identifying()).where(self.has_keys())
+
+    def finish(self, identified: DataFrame) -> DataFrame:
+        """Parse the other columns of rows from `identify`."""
+        parsed = self._apply(identified, self.rules().keys() - self._identifying())
+        return parsed.select(*dict.fromkeys([*self.target.columns, *self.identity]))
 
-        Another `identity` may also name further columns of `raw`, such as a delivery date.
-        """
-        first = keep_first(self.identify(raw, identity), identity or self.identity)
-        return self.finish(first, identity)
+    def clean(self, raw: DataFrame) -> DataFrame:
+        """The clean table: of the rows with readable keys, the first of each identity."""
+        return self.finish(keep_first(self.identify(raw), self.identity))
 
     def store(self, raw: DataFrame, warehouse: Warehouse, label: str = "load") -> DataFrame:
         """Replace the stored clean table, log what was dropped, and return it as stored."""
@@ -73,5 +73,5 @@ class Cleaner:
         chosen = {name: rule for name, rule in self.rules().items() if name in columns}
         return with_costly_columns(rows, chosen)
 
-    def _identifying(self, identity: Sequence[str] | None) -> set[str]:
-        return {*self.keys, *(identity or self.identity), *self.by_products}
+    def _identifying(self) -> set[str]:
+        return {*self.keys, *self.identity, *self.by_products}

@@ -58,7 +58,7 @@ def _rules() -> dict[str, Column]:
     }
 
 
-# Differing records of one customer all stay; the dimension picks among them.
+# Differing records of one customer all stay.
 USERS = Cleaner(
     source=RAW_USERS,
     target=CLEAN_USERS,
@@ -66,3 +66,5 @@ USERS = Cleaner(
     keys=("id",),
     identity=tuple(CLEAN_USERS.data_columns),
 )
+# Only the first record of each customer, which is the one that the dimension takes.
+CUSTOMERS = USERS.per("id")

@@ -70,8 +70,7 @@ def _stream(args: Arguments) -> None:
 def _sql(args: Arguments) -> DataFrame:
     """Run a SQL statement over the marts and the stored tables."""
     warehouse = _warehouse(args)
-    views.publish_tables(warehouse)
-    views.publish_views(StoredLayers(warehouse))
+    views.publish_catalog(warehouse)
     return warehouse.spark.sql(args.statement)
 
 
@@ -88,6 +87,12 @@ def _export_cards(args: Arguments) -> DataFrame:
     return row_count(export_masked_cards(tables.cards(), destination, secret))
 
 
+def _obsolete(args: Arguments) -> None:
+    """Print the folders of replaced and abandoned loads, which a retention job may remove."""
+    for path in _warehouse(args).obsolete_folders():
+        print(path)
+
+
 def _run(args: Arguments) -> DataFrame:
     """Run one job on a warehouse or on a folder of raw Parquet tables."""
     if args.store_in and not stores_tables(args.job):
@@ -135,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     command("score", _score, **on_warehouse)
     sub = command("export-cards", _export_cards, **on_warehouse, destination="the analysts' folder")
     sub.add_argument("--secret-file", type=Path, required=True, help="holds the key for the tokens")
+    command("obsolete", _obsolete, **on_warehouse)
     sub = command("run", _run)
     sub.add_argument("job", choices=JOBS, metavar="job", help="a name from `list`")
     sub.add_argument("data", help="a warehouse, or a folder of raw Parquet tables")

@@ -49,6 +49,12 @@ def total_or_zero(amount: Column | str) -> Column:
     return or_zero(total(amount))
 
 
+def covariance_of(one: str, other: str) -> Column:
+    """The population covariance; exactly 0 for a constant column, where rounding leaves a trace."""
+    both_vary = (F.min(one) < F.max(one)) & (F.min(other) < F.max(other))
+    return F.when(both_vary, F.covar_pop(one, other)).otherwise(0.0)
+
+
 def _cut_quotient(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient cut toward zero after at most 7 places; null for a zero denominator.
 

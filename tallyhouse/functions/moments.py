@@ -67,18 +67,15 @@ class Moments:
     def is_exceeded_by(self, cents: Column, deviations: int) -> Column:
         """Whether an amount is strictly above the mean plus so many standard deviations.
 
-        Both sides are squared and multiplied out. Doubles settle the clear cases and whole
-        numbers the close ones. False for a null amount or fewer than two amounts.
+        Both sides are squared and multiplied out, in whole numbers unless these need more than 38
+        digits. False for a null amount or fewer than two amounts.
         """
         excess = cents.cast(_WIDE) * self.n - self.cents
         weight = self.n * deviations**2
-        left = F.pow(excess.cast("double"), 2) * (self.n - 1)
-        right = self._scatter() * weight
-        exact_left = F.try_multiply(F.try_multiply(excess, excess), self.n - 1)
-        exact_right = F.try_multiply(self._exact_scatter(), weight)
-        close_call = F.when(F.abs(left - right) <= left * 1e-9, exact_left > exact_right)
-        above_mean = (self.n >= 2) & (excess > 0)
-        return F.when(above_mean, F.coalesce(close_call, left > right)).otherwise(False)
+        squared = F.try_multiply(F.try_multiply(excess, excess), self.n - 1)
+        exactly = squared > F.try_multiply(self._exact_scatter(), weight)
+        roughly = F.pow(excess.cast("double"), 2) * (self.n - 1) > self._scatter() * weight
+        return F.when((self.n >= 2) & (excess > 0), F.coalesce(exactly, roughly)).otherwise(False)
 
     def _exact_scatter(self) -> Column:
         """n * (n - 1) times the variance, or null if that needs more than 38 digits."""

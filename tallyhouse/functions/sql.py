@@ -28,7 +28,7 @@ def title_case(text: str) -> str:
 
 
 def _scaled_digits(text: str, places: int, result: str) -> str:
-    """Evaluate `result` on the `whole` part of a number * 10^places and the digits of its `rest`."""
+    """Evaluate `result` on the `whole` part of a number * 10^places and its `rest` of digits."""
     parts = (
         rf"regexp_extract({strip(text)}, '^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$',"
         " ['sign', 'before', 'after', 'power'])"

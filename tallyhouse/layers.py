@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.cleaning import CARDS, CATEGORIES, TRANSACTIONS, USERS, Cleaner
+from tallyhouse.cleaning import CARDS, CATEGORIES, CUSTOMERS, TRANSACTIONS, Cleaner
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize
@@ -52,7 +52,7 @@ class Layers:
 
     def customers(self) -> DataFrame:
         """The customer dimension for reports that don't need `user_key`."""
-        return tables.customer_rows(USERS.clean(self.raw(USERS.source), ["id"]))
+        return tables.customer_rows(self.clean(CUSTOMERS))
 
     def numbered_customers(self, *needed: str) -> DataFrame:
         """The customers with `user_key`. Naming the columns needed spares parsing the others."""
@@ -63,7 +63,7 @@ class Layers:
 
     def merchants(self) -> DataFrame:
         # Repeats share their merchant, so a merchant's first readable row is never a repeat.
-        first = TRANSACTIONS.clean(self.raw(TRANSACTIONS.source), ["merchant_id"])
+        first = self.clean(TRANSACTIONS.per("merchant_id"))
         return tables.merchant_dimension(first, self.categories())
 
     def shared(self, rows: DataFrame) -> DataFrame:

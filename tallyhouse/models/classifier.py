@@ -44,7 +44,7 @@ def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str)
 
 def area_under_roc(scored: DataFrame, label: str, probability: str) -> float | None:
     """The area under the ROC curve of the labelled rows; None unless both labels occur."""
-    labelled = scored.select(F.col(label).cast("double"), probability).dropna()
+    labelled = scored.where(F.isnotnull(label)).select(F.col(label).cast("double"), probability)
     if labelled.select(label).distinct().count() < 2:
         return None
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=probability)

@@ -63,7 +63,8 @@ def _rankings(used: DataFrame, profiles: DataFrame) -> DataFrame:
 def _positions(reaches: DataFrame) -> DataFrame:
     """Each `position` from `first` to `last`, in pages that spread a long reach over tasks."""
     page = F.explode(F.sequence("first", "last", F.lit(_PAGE))).alias("first")
-    pages = reaches.select("user_id", page, "last").repartition("user_id", "first")
+    tasks = int(reaches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = reaches.select("user_id", page, "last").repartition(tasks, "user_id", "first")
     in_page = F.sequence("first", F.least("last", F.col("first") + _PAGE - 1))
     return pages.select("user_id", F.explode(in_page).alias("position"))
 

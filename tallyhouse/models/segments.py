@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import only_known
-from tallyhouse.functions.measures import as_flag, is_purchase
+from tallyhouse.functions.measures import as_flag, covariance_of, is_purchase
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def spend_segments(
     habits = materialize(buying_habits(facts, customers))
     summary = habits.agg(
         F.count("*").alias("customers"),
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _HABITS),
+        *(F.array(F.avg(name), F.sqrt(covariance_of(name, name))).alias(name) for name in _HABITS),
     ).first()
     if not summary.customers:
         return habits.withColumn("segment", F.lit(0))

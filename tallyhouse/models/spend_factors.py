@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import covariance_of
 from tallyhouse.marts.customer import lifetime_totals, with_customer
 from tallyhouse.sources.scratch import small_table
 
@@ -36,7 +37,7 @@ def least_squares(rows: DataFrame, terms: dict[str, Column], outcome: Column) ->
     """
     values = rows.select(*terms.values(), outcome).toDF(*terms, "outcome").dropna()
     names, size = values.columns, len(values.columns)
-    covariances = (F.covar_pop(*pair) for pair in combinations_with_replacement(names, 2))
+    covariances = (covariance_of(*pair) for pair in combinations_with_replacement(names, 2))
     count, means, triangle = values.agg(
         F.count("*"), F.array(*map(F.avg, names)), F.array(*covariances)
     ).first()
@@ -49,7 +50,7 @@ def least_squares(rows: DataFrame, terms: dict[str, Column], outcome: Column) ->
     coefficients, r_squared = fit or ([None] * size, None)
     return small_table(
         rows.sparkSession,
-        [(term, value, count, r_squared) for term, value in zip(["intercept", *terms], coefficients)],
+        [(*term, count, r_squared) for term in zip(["intercept", *terms], coefficients)],
         "term string, coefficient double, observations long, r_squared double",
     )
 

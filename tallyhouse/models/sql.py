@@ -50,7 +50,8 @@ RECOMMENDATION_PLACES = over(
     SELECT user_id, unnest(generate_series(1, least(10, unused)))::INT AS place
     FROM (
         SELECT user_id,
-            (SELECT count(DISTINCT merchant_id) FROM history) - count(DISTINCT merchant_id) AS unused
+            (SELECT count(DISTINCT merchant_id) FROM history) - count(DISTINCT merchant_id)
+                AS unused
         FROM history GROUP BY user_id
     )
     """,

@@ -25,8 +25,8 @@ def null_safe_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join on columns in which null equals null.
 
-    The key is packed into a struct, whose fields compare that way. Both sides are shuffled on
-    that struct unless `other` measures small, so Spark can split hot keys here too.
+    The key is packed into a struct, whose fields compare that way. No step before or after the
+    join shares a shuffle on that struct, so Spark is always free to split hot keys here.
     """
     key = F.struct(*on)
     keyed = other.withColumn(_KEY, key).drop(*on)

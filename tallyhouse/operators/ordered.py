@@ -24,7 +24,8 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return materialize(ordered.withColumns({"_block": F.spark_partition_id(), "_position": position}))
+    placed = ordered.withColumns({"_block": F.spark_partition_id(), "_position": position})
+    return materialize(placed)
 
 
 def _before(partition: Sequence[str], order: str) -> WindowSpec:

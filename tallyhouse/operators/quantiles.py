@@ -26,16 +26,15 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per key, a column for each fraction q: of the n non-null values, the ceil(q * n)-th lowest.
 
-    A first pass builds a histogram of bounded size, which tells the bin that holds each wanted
-    position. A second pass ranks the distinct values of only those bins. `rows` is read twice.
+    Equal values are counted first. A histogram of bounded size then tells the bin that holds each
+    wanted position, and only the values of those bins are ranked.
     """
-    binned = rows.where(F.col(value).isNotNull()).select(
-        *keys, value, _bin_of(F.col(value)).alias("bin")
-    )
+    counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
+    binned = counts.withColumn("bin", _bin_of(F.col(value)))
     size = F.sum("count").over(Window.partitionBy(*keys))
     histogram = (
         binned.groupBy(*keys, "bin")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumns({"up_to": _running_count(keys, "bin"), "size": size})
     )
 
@@ -45,13 +44,9 @@ def exact_quantiles(
     below = F.col("up_to") - F.col("count")
     holds = [reaches(F.col("up_to"), q) & ~reaches(below, q) for q in fractions.values()]
     wanted = histogram.where(F.array_contains(F.array(*holds), True))
-    wanted = materialize(wanted.select(*keys, "bin", "size", below.alias("below")))
-
-    ranked = (
-        null_safe_join(binned, wanted, [*keys, "bin"])
-        .groupBy(*wanted.columns, value)
-        .count()
-        .withColumn("up_to", F.col("below") + _running_count([*keys, "bin"], value))
+    wanted = wanted.select(*keys, "bin", "size", below.alias("below"))
+    ranked = null_safe_join(binned, wanted, [*keys, "bin"]).withColumn(
+        "up_to", F.col("below") + _running_count([*keys, "bin"], value)
     )
     return ranked.groupBy(*keys).agg(
         *(

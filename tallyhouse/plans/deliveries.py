@@ -71,15 +71,13 @@ class Delivery:
 def pending_deliveries(updates: DataFrame, cleaner: Cleaner, target: Table) -> list[Delivery]:
     """The deliveries of a raw updates table that `target` hasn't had yet, oldest first.
 
-    They are cleaned in one pass. Each keeps its first row per id if the target is a dimension,
-    and else per identity of the cleaner. Only their dates are collected.
+    They are cleaned in one pass, each as if on its own. Only their dates are collected.
     """
     delivered_on, applied = F.col("delivered_on"), target.labels()
     days = [day for (day,) in updates.select(delivered_on).distinct().collect()]
     days = sorted(day for day in days if _label(day) not in applied)
-    identity = ["id"] if "id" in target.spec.merge_key else cleaner.identity
-    pending = updates.where(delivered_on.isin(days))
-    rows = materialize(cleaner.clean(pending, ["delivered_on", *identity]))
+    per_delivery = cleaner.per("delivered_on", *cleaner.identity)
+    rows = materialize(per_delivery.clean(updates.where(delivered_on.isin(days))))
     return [Delivery(day, rows.where(delivered_on == day)) for day in days]
 
 
@@ -89,7 +87,7 @@ def merge_facts(warehouse: Warehouse, delivery: Delivery) -> None:
     A transaction that is sent again is ignored, so stored rows and keys never change.
     """
     table = warehouse.table(DELIVERED_FACTS)
-    if delivery.label in table.labels():
+    if table.has(delivery.label):
         return
     stored = table.read()
     new = without_known(fact_rows(delivery.rows), stored, TRANSACTIONS.identity)
@@ -104,7 +102,7 @@ def restate_months(warehouse: Warehouse, delivery: Delivery) -> None:
     the totals before the delivery and must still find them after a stop between the two writes.
     """
     months = warehouse.table(MONTHLY_REVENUE)
-    if delivery.label in months.labels():
+    if months.has(delivery.label):
         return
     merge_facts(warehouse, delivery)
     added = monthly_revenue(warehouse.table(DELIVERED_FACTS).read_load(delivery.label))

@@ -17,7 +17,7 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 DELIVERED_CARDS = DIM_CARDS.plus(last_delivered_on=DATE)
 DELIVERED_USERS = DIM_USERS.plus(last_delivered_on=DATE)
 
-_ATTRIBUTES = {name: kind for name, kind in DIM_USERS.columns.items() if name not in DIM_USERS.unique}
+_ATTRIBUTES = DIM_USERS.columns_without("user_key", "id")
 USER_HISTORY = TableSpec(
     "history",
     "dim_users",
@@ -61,7 +61,7 @@ def upsert_customers(warehouse: Warehouse, delivery: Delivery) -> None:
     New ones take the next keys in order of id. An older delivery never overwrites a newer one.
     """
     table = warehouse.table(DELIVERED_USERS)
-    if delivery.label in table.labels():
+    if table.has(delivery.label):
         return
     rows = _newer_than_stored(delivery, table, "user_key")
     # New customers have a null key, which sorts first.
@@ -89,16 +89,14 @@ def first_versions(customers: DataFrame) -> DataFrame:
 def extend_history(warehouse: Warehouse, delivery: Delivery) -> None:
     """Close the versions that a delivery changes and open new ones. Deliveries come in order."""
     table = warehouse.table(USER_HISTORY)
-    if delivery.label in table.labels():
+    if table.has(delivery.label):
         return
     customers = delivery.rows
     current = table.read_matching(customers.select("id")).where("is_current")
     attributes = F.struct(*_ATTRIBUTES)
-    changes = materialize(
-        customers.join(
-            current.select("id", attributes.alias("known"), F.struct("*").alias("old")), "id", "left"
-        ).where(~F.col("known").eqNullSafe(attributes))
-    )
+    known = current.select("id", attributes.alias("known"), F.struct("*").alias("old"))
+    is_changed = ~F.col("known").eqNullSafe(attributes)
+    changes = materialize(customers.join(known, "id", "left").where(is_changed))
     if not changes.where(F.col("old.valid_from") >= delivery.day).isEmpty():
         raise ValueError(f"The history already has versions from {delivery.day} or later.")
 

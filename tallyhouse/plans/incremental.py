@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.cleaning import CARDS, TRANSACTIONS, USERS
+from tallyhouse.cleaning import CARDS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.layers import Layers
 from tallyhouse.operators.dedup import without_known
@@ -29,7 +29,7 @@ def merge_transactions(warehouse: Warehouse, delivery: Delivery) -> None:
     facts come last, because their label marks the delivery as done.
     """
     clean, merchants = warehouse.table(TRANSACTIONS.target), warehouse.table(schemas.DIM_MERCHANT)
-    if delivery.label not in clean.labels():
+    if not clean.has(delivery.label):
         stored = clean.read()
         (last,) = stored.agg(or_zero(F.max(SRC_ORDER))).first()
         new = without_known(delivery.rows, stored, TRANSACTIONS.identity)
@@ -44,7 +44,7 @@ def merge_transactions(warehouse: Warehouse, delivery: Delivery) -> None:
 _SUBJECTS = {
     schemas.FACTS: (schemas.TRANSACTION_UPDATES, TRANSACTIONS, merge_transactions),
     schemas.DIM_CARDS: (schemas.CARD_UPDATES, CARDS, upsert_cards),
-    schemas.DIM_USERS: (schemas.USER_UPDATES, USERS, upsert_customers),
+    schemas.DIM_USERS: (schemas.USER_UPDATES, CUSTOMERS, upsert_customers),
 }
 
 

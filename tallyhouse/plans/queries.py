@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cleaning import CARDS, TRANSACTIONS, USERS
+from tallyhouse.cleaning import CARDS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.layers import StoredLayers, open_layers
 from tallyhouse.marts.finance import monthly_revenue
 from tallyhouse.plans import deliveries, dimensions, incremental, refresh, views
@@ -85,7 +85,7 @@ def upsert_dim_users(spark: SparkSession, data_dir: str, out: str | None = None)
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, out)
     customers = warehouse.table(DIM_USERS)
     customers.create_if_absent(layers.numbered_customers)
-    for delivery in pending_deliveries(layers.raw(USER_UPDATES), USERS, customers):
+    for delivery in pending_deliveries(layers.raw(USER_UPDATES), CUSTOMERS, customers):
         dimensions.upsert_customers(warehouse, delivery)
     customers.verify()
     return warehouse.read(dimensions.DELIVERED_USERS)
@@ -96,7 +96,7 @@ def dim_users_history(spark: SparkSession, data_dir: str, out: str | None = None
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, out)
     table = warehouse.table(dimensions.USER_HISTORY)
     table.create_if_absent(lambda: dimensions.first_versions(layers.customers()))
-    for delivery in pending_deliveries(layers.raw(USER_UPDATES), USERS, table):
+    for delivery in pending_deliveries(layers.raw(USER_UPDATES), CUSTOMERS, table):
         dimensions.extend_history(warehouse, delivery)
     dimensions.check_history(table.read())
     return table.read()

@@ -81,7 +81,8 @@ def load_curated_layer(warehouse: Warehouse, run_id: str) -> None:
     }
 
     def load(spec: TableSpec) -> None:
-        warehouse.table(spec).replace(builders[spec](), run_id)
+        expected_rows = clean.transactions().count() if spec is schemas.FACTS else None
+        warehouse.table(spec).replace(builders[spec](), run_id, expected_rows)
 
     load_layer(warehouse, list(builders), load, run_id)
 

@@ -47,7 +47,7 @@ def load_layer(
     """Call `load`, which must label its load `run_id`, for each table the run hasn't finished."""
 
     def load_once(spec: TableSpec) -> None:
-        if run_id in warehouse.table(spec).labels():
+        if warehouse.table(spec).has(run_id):
             log.info("%s: already loaded by run %s", spec, run_id)
             return
         for attempt in range(1, MAX_ATTEMPTS + 1):

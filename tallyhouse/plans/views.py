@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.layers import Layers
+from tallyhouse.layers import Layers, StoredLayers
 from tallyhouse.marts import customer, finance, merchant
 from tallyhouse.schemas import CORE_TABLES
 from tallyhouse.sources.warehouse import Warehouse
@@ -56,10 +56,18 @@ def publish_views(
     return published
 
 
-def publish_tables(warehouse: Warehouse) -> None:
-    """Create or replace a view of each of the twelve stored tables, under the table's name."""
+def publish_catalog(warehouse: Warehouse) -> None:
+    """Publish the tables and marts under qualified names, as `clean.cards` or `mart.customer_ltv`.
+
+    Tables become catalog views, which other applications on the same metastore can query. Marts
+    go to the application's global temporary schema, which `get_session` names `mart`.
+    """
+    spark = warehouse.spark
     for spec in CORE_TABLES:
-        warehouse.table(spec).read().createOrReplaceTempView(spec.name)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {spec.layer}")
+        spark.sql(f"CREATE OR REPLACE VIEW {spec} AS {warehouse.loaded_table(spec).as_sql()}")
+    for name in publish_views(StoredLayers(warehouse)):
+        spark.table(name).createOrReplaceGlobalTempView(name)
 
 
 def view_sizes(spark: SparkSession, names: Sequence[str]) -> DataFrame:

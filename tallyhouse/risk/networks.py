@@ -64,7 +64,8 @@ def propagate_risk(visits: DataFrame, round_trips: int = 5, damping: float = 0.8
         received = spread(merchants, "merchant_id", "card_id", "compromised")
         return received.withColumns({name: F.col(name) + restart for name in ("early", "late")})
 
-    merchants = spread(cards.withColumns({"early": start, "late": restart}), "card_id", "merchant_id")
+    seeded = cards.withColumns({"early": start, "late": restart})
+    merchants = spread(seeded, "card_id", "merchant_id")
     for _ in range(round_trips - 1):
         merchants = spread(back_to_cards(merchants), "card_id", "merchant_id")
     merchants = materialize(merchants)

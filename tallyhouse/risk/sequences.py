@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_second
 from tallyhouse.functions.measures import as_flag, is_purchase, total_or_zero
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, null_safe_join
 from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import SRC_ORDER, TOTAL
 from tallyhouse.sources.scratch import materialize
@@ -91,7 +91,7 @@ def _bursts(purchases: DataFrame, min_purchases: int, span: int) -> DataFrame:
         Window.partitionBy(*card_slot, "merchant_id").orderBy("second")
     )
     visits = (
-        slotted.join(materialize(busy), card_slot, "left_semi")
+        null_safe_join(slotted, materialize(busy), card_slot, "left_semi")
         .groupBy(*card_slot, "merchant_id", "second")
         .agg(F.count("*").alias("purchases"), total_or_zero("amount").alias("amount"))
         .withColumn("next_visit", next_visit)

@@ -48,7 +48,10 @@ class TableSpec:
 
     @property
     def data_columns(self) -> list[str]:
-        return [name for name in self.columns if name != SRC_ORDER]
+        return list(self.columns_without(SRC_ORDER))
+
+    def columns_without(self, *dropped: str) -> dict[str, T.DataType]:
+        return {name: kind for name, kind in self.columns.items() if name not in dropped}
 
     def plus(self, **columns: T.DataType) -> "TableSpec":
         """The same table with further columns, which read as null in loads that lack them."""
@@ -59,10 +62,6 @@ def _raw(name: str, fields: str) -> TableSpec:
     return TableSpec("ingestion", name, {SRC_ORDER: LONG} | dict.fromkeys(fields.split(), TEXT))
 
 
-def _without(spec: TableSpec, *dropped: str) -> dict[str, T.DataType]:
-    return {name: kind for name, kind in spec.columns.items() if name not in dropped}
-
-
 RAW_TRANSACTIONS = _raw(
     "transactions_data",
     """id date client_id card_id amount use_chip merchant_id merchant_city merchant_state zip mcc
@@ -153,7 +152,7 @@ CLEAN_TABLES = (CLEAN_TRANSACTIONS, CLEAN_CARDS, CLEAN_USERS, CLEAN_MCC)
 DIM_CARDS = TableSpec(
     "curated",
     "dim_cards",
-    _without(CLEAN_CARDS, SRC_ORDER, "num_cards_issued"),
+    CLEAN_CARDS.columns_without(SRC_ORDER, "num_cards_issued"),
     unique=("id",),
     merge_key=("id",),
 )
@@ -166,7 +165,7 @@ DIM_MERCHANT = TableSpec(
 DIM_USERS = TableSpec(
     "curated",
     "dim_users",
-    dict(user_key=LONG) | _without(CLEAN_USERS, SRC_ORDER, "current_age"),
+    dict(user_key=LONG) | CLEAN_USERS.columns_without(SRC_ORDER, "current_age"),
     unique=("user_key", "id"),
     serial="user_key",
     merge_key=("id",),

@@ -22,6 +22,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _SPLIT = ["_file", "_split_start"]
+# Up to this many splits, some 120 TB of files, their positions are broadcast.
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def file_name_of(spec: TableSpec) -> str:
@@ -48,7 +50,7 @@ def _in_source_order(scan: DataFrame, spec: TableSpec) -> DataFrame:
     rows = materialize(scan.withColumn("_read_order", F.monotonically_increasing_id()))
     folder_path = F.regexp_extract("_file", rf"\A(.*)/{re.escape(file_name_of(spec))}(/|\z)", 1)
     in_order = Window.orderBy("_folder_path", F.length("_file"), *_SPLIT)
-    splits = (
+    splits = materialize(
         rows.groupBy(*_SPLIT)
         .agg(F.count("*").alias("_rows"), F.min("_read_order").alias("_first_read"))
         .withColumn("_folder_path", folder_path)
@@ -60,8 +62,10 @@ def _in_source_order(scan: DataFrame, spec: TableSpec) -> DataFrame:
             (F.col("_start") - F.col("_first_read")).alias("_shift"),
         )
     )
+    if splits.count() <= _MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     return (
-        rows.join(materialize(splits), _SPLIT)
+        rows.join(splits, _SPLIT)
         .withColumn(SRC_ORDER, F.col("_read_order") + F.col("_shift"))
         .drop(*_SPLIT, "_read_order", "_shift")
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv import is_well_formed, split_fields
 from tallyhouse.functions.text import delete, null_if_in, strip
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import SRC_ORDER, TableSpec
+from tallyhouse.sources.scratch import materialize
 
 # What spreadsheets and data tools write for a missing value.
 MISSING_VALUE_WORDS = (
@@ -70,13 +70,13 @@ def parse_lenient(lines: DataFrame, spec: TableSpec) -> Parsed:
     header = delete(F.col("line"), _BYTE_ORDER_MARK)
     names = F.transform(split_fields(header), lambda name: F.lower(strip(name)))
     positions = (F.array_position("names", name).cast("int") for name in spec.data_columns)
-    layouts = (
+    layouts = materialize(
         lines.where(F.col("is_header") & is_well_formed(header))
         .withColumn("names", names)
         .select("export", F.size("names").alias("width"), F.array(*positions).alias("positions"))
     )
     line = F.col("line")
-    body = lookup_join(lines.where(~F.col("is_header") & (line != "")), layouts, "export", "left")
+    body = lines.where(~F.col("is_header") & (line != "")).join(layouts, "export", "left")
     body = body.withColumn("fields", split_fields(line))
     fits = is_well_formed(line) & (F.size("fields") <= F.coalesce("width", F.lit(0)))
 

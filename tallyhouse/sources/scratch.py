@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import is_local
 from tallyhouse.sources.files import escape_glob, hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] == "local":
+    if is_local(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
 

@@ -7,7 +7,7 @@ A load is written, checked, and only then published by a marker file, so a half-
 never read and needs no clean-up. A table consists of its latest full load and the deltas after
 it. The label names the run, delivery or batch, which lets a restarted job skip what it has done.
 
-Nothing is overwritten or deleted; `Table.obsolete_folders` lists what a retention job may remove.
+Nothing is overwritten or deleted; `obsolete_folders` lists what a retention job may remove.
 A table takes one writer at a time.
 """
 
@@ -22,7 +22,7 @@ from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.schemas import BOOLEAN, INT, TableSpec
 from tallyhouse.sources import files
-from tallyhouse.sources.constraints import check_constraints
+from tallyhouse.sources.constraints import ConstraintError, check_constraints
 from tallyhouse.sources.scratch import scratch_folder
 
 # In rows appended to a table with a merge key, this optional column marks keys to remove.
@@ -58,6 +58,10 @@ class Table:
         """The labels of the loads that make up the table, oldest first."""
         return [load.label for load in self._live_loads()]
 
+    def has(self, label: str) -> bool:
+        """Whether a load of this label is part of the table."""
+        return bool(self._live_loads(label))
+
     def exists(self) -> bool:
         return bool(self._live_loads())
 
@@ -70,8 +74,8 @@ class Table:
         loads = self._live_loads()
         if not self.spec.merge_key or all(load.is_full for load in loads):
             return narrow(self._scan(loads, self.spec))
-        versions = narrow(self._scan(loads, self.spec.plus(**{_LOAD_NUMBER: INT, DELETED: BOOLEAN})))
-        latest = keep_first(versions, self.spec.merge_key, F.desc_nulls_last(_LOAD_NUMBER))
+        versions = self._scan(loads, self.spec.plus(**{_LOAD_NUMBER: INT, DELETED: BOOLEAN}))
+        latest = keep_first(narrow(versions), self.spec.merge_key, F.desc_nulls_last(_LOAD_NUMBER))
         return latest.where(~F.col(DELETED).eqNullSafe(True)).select(*self.spec.columns)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
@@ -80,11 +84,29 @@ class Table:
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that the load of this label brought."""
-        return self._scan([load for load in self._live_loads() if load.label == label], self.spec)
+        return self._scan(self._live_loads(label), self.spec)
+
+    def as_sql(self) -> str:
+        """A query for what `read` gives now, which needs nothing but Spark to run."""
+        columns, key = ", ".join(self.spec.columns), ", ".join(self.spec.merge_key)
+        loads = self._live_loads()
 
-    def replace(self, rows: DataFrame, label: str = "load") -> DataFrame:
+        def select(load: _Load) -> str:
+            path = files.escape_glob(load.path).replace("`", "``")
+            gone = DELETED if key and not load.is_full else "false"
+            return f"SELECT {columns}, {load.number} AS _n, {gone} AS _gone FROM parquet.`{path}`"
+
+        rows = " UNION ALL ".join(map(select, loads))
+        if key and len(loads) > 1:
+            versions = f"SELECT *, max(_n) OVER (PARTITION BY {key}) AS _last FROM ({rows})"
+            rows = f"SELECT * FROM ({versions}) WHERE _n = _last"
+        return f"SELECT {columns} FROM ({rows}) WHERE NOT _gone"
+
+    def replace(
+        self, rows: DataFrame, label: str = "load", expected_rows: int | None = None
+    ) -> DataFrame:
         """Make `rows` the whole content of the table, and return them as stored."""
-        return self._load(rows, label, is_full=True)
+        return self._load(rows, label, is_full=True, expected_rows=expected_rows)
 
     def create_if_absent(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Load the table unless it exists. Returns its initial rows, without those of deltas."""
@@ -96,7 +118,7 @@ class Table:
 
         In a table with a merge key this is an upsert that writes only the given rows.
         """
-        if label not in self.labels():
+        if not self.has(label):
             self._load(rows, label, is_full=False)
 
     def compact(self, beyond_loads: int = 1) -> None:
@@ -112,17 +134,19 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned loads. One that may still be being written is left out."""
         live = {load.number for load in self._live_loads()}
-        finished = [load for load in self._all_loads() if load.number < max(live, default=0)]
+        finished = [load for load in self._find() if load.number < max(live, default=0)]
         return [load.path for load in finished if load.number not in live]
 
     def write_files(self, rows: DataFrame, path: str) -> None:
         """Write one load's Parquet files. Override it to change the file layout or options."""
         rows.write.parquet(path)
 
-    def _load(self, rows: DataFrame, label: str, is_full: bool) -> DataFrame:
+    def _load(
+        self, rows: DataFrame, label: str, is_full: bool, expected_rows: int | None = None
+    ) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
-        number = max((load.number for load in self._all_loads()), default=0) + 1
+        number = max((load.number for load in self._find()), default=0) + 1
         load = _Load.at(f"{self.path}/{number:08d}-{'full' if is_full else 'delta'}-{label}")
         columns = [F.col(name).cast(kind) for name, kind in self.spec.columns.items()]
         if self.spec.merge_key and not is_full:
@@ -131,6 +155,8 @@ class Table:
         self.write_files(rows.select(*columns), load.path)
         stored = self._scan([load], self.spec)
         check_constraints(stored, self.spec, whole_table=is_full)
+        if expected_rows is not None and (count := stored.count()) != expected_rows:
+            raise ConstraintError(f"{self.spec}: {count} rows in place of {expected_rows}")
         files.create_marker(self.spark, f"{load.path}/{_PUBLISHED}")
         return stored
 
@@ -141,17 +167,16 @@ class Table:
         paths = (files.escape_glob(load.path) for load in loads)
         return self.spark.read.schema(spec.schema).parquet(*paths)
 
-    def _find(self, suffix: str) -> list[_Load]:
-        found = files.glob(self.spark, f"{files.escape_glob(self.path)}/[0-9]*-*-*{suffix}")
-        return [_Load.at(path.removesuffix(suffix)) for path in found]
-
-    def _all_loads(self) -> list[_Load]:
-        return self._find("")
+    def _find(self, kind: str = "*", label: str = "*", suffix: str = "") -> list[_Load]:
+        pattern = f"{files.escape_glob(self.path)}/{'[0-9]' * 8}-{kind}-{label}{suffix}"
+        return [_Load.at(path.removesuffix(suffix)) for path in files.glob(self.spark, pattern)]
 
-    def _live_loads(self) -> list[_Load]:
-        published = self._find(f"/{_PUBLISHED}")
-        start = max((load.number for load in published if load.is_full), default=0)
-        return [load for load in published if load.number >= start]
+    def _live_loads(self, label: str = "*") -> list[_Load]:
+        published = f"/{_PUBLISHED}"
+        full_loads = self._find("full", suffix=published)
+        found = self._find("{full,delta}", label, published)
+        start = max((load.number for load in full_loads + found if load.is_full), default=0)
+        return [load for load in found if load.number >= start]
 
 
 class Warehouse:
@@ -169,12 +194,21 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a table that must have been loaded."""
+    def loaded_table(self, spec: TableSpec) -> Table:
+        """A table that must have been loaded."""
         table = self.table(spec)
         if not table.exists():
             raise LookupError(f"{spec} has no finished load in {self.root}.")
-        return table.read()
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.loaded_table(spec).read()
+
+    def obsolete_folders(self) -> list[str]:
+        """The replaced and abandoned loads of all tables."""
+        folders = files.glob(self.spark, f"{files.escape_glob(self.root)}/*/*", folders_only=True)
+        tables = (self.table(TableSpec(*folder.split("/")[-2:], {})) for folder in folders)
+        return [path for table in tables for path in table.obsolete_folders()]
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream that writes to this warehouse saves its progress."""

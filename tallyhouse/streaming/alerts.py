@@ -52,7 +52,7 @@ def update_alerts(warehouse: Warehouse, new: DataFrame, label: str) -> None:
     its length. It is updated last, so that a replayed batch is judged by the same history.
     """
     histories = warehouse.table(SPENDING_HISTORY)
-    if label in histories.labels():
+    if histories.has(label):
         return
     cents = to_cents(F.col("amount")).alias("value")
     purchases = new.where(is_purchase() & F.col("client_id").isNotNull()).select(

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, is_local
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -42,7 +42,10 @@ def for_each_batch(
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.start(checkpointLocation=warehouse.progress_folder(name))
 
 

@@ -32,7 +32,7 @@ def watch_exports(
     spark, arrivals = warehouse.spark, warehouse.table(arrivals_of(spec))
 
     def load(batch: DataFrame, label: str) -> None:
-        if label in arrivals.labels():
+        if arrivals.has(label):
             return
         lines_before = arrivals.read().agg(or_zero(F.max("last_line"))).first()[0]
         lines = numbered_lines(batch, spec).withColumn(SRC_ORDER, F.col(SRC_ORDER) + lines_before)

@@ -40,7 +40,7 @@ def process_transactions(
     table = warehouse.table(LIVE_TRANSACTIONS)
 
     def process(batch: DataFrame, label: str) -> None:
-        if label in table.labels():
+        if table.has(label):
             # The rows are stored, but Spark saves the state only if the batch runs to its end.
             batch.write.format("noop").mode("append").save()
         else:

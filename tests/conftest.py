@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     """A local session in which a failed task gets a second attempt."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

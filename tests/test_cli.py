@@ -40,7 +40,10 @@ def test_a_warehouse_is_built_updated_and_queried(run, exports, tmp_path):
     write_table(tmp_path, schemas.TRANSACTION_UPDATES, [later])
     run("update", warehouse, tmp_path)
 
-    statement = "SELECT lifetime_spend, (SELECT count(*) FROM facts_table) AS n FROM customer_ltv"
+    statement = """
+        SELECT lifetime_spend, (SELECT count(*) FROM curated.facts_table) AS facts
+        FROM mart.customer_ltv JOIN ingestion.users_data ON id = user_id
+    """
     assert run("sql", warehouse, statement) == [(20, 2)]
     assert run("run", "top_merchant_countries", warehouse) == [(1, "USA", 1), (2, None, 1)]
     secret.write_text("made up")
@@ -66,6 +69,13 @@ def test_a_stored_model_scores_the_stored_purchases(run, sample_dir, tmp_path):
     assert {row.src_order for row in held_out} < {row.src_order for row in run("score", tmp_path)}
 
 
+def test_replaced_loads_are_listed(run, sample_dir, tmp_path, capsys):
+    for _ in range(2):
+        run("run", "clean_mcc", sample_dir, "--store-in", tmp_path)
+    main(["obsolete", str(tmp_path)])
+    assert capsys.readouterr().out == f"file:{tmp_path}/clean/mcc/00000001-full-load\n"
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.cleaning import CARDS, USERS
+from tallyhouse.cleaning import CARDS, CUSTOMERS
 from tallyhouse.functions.sql import over
 from tallyhouse.marts import queries as marts
 from tallyhouse.marts.sql import MERCHANT_ERROR_RATES, MERCHANT_VOLUME, MONTHLY_REVENUE
@@ -67,7 +67,7 @@ def test_restating_survives_a_stop_between_log_and_table(spark, warehouse, awkwa
 
 
 def delivery(spark, cleaner, day, *rows):
-    return deliveries.Delivery(day, cleaner.clean(table(spark, cleaner.source, rows), ["id"]))
+    return deliveries.Delivery(day, cleaner.clean(table(spark, cleaner.source, rows)))
 
 
 def test_an_older_card_delivery_only_fills_gaps(spark, warehouse):
@@ -81,12 +81,13 @@ def test_an_older_card_delivery_only_fills_gaps(spark, warehouse):
 def test_customers_keep_their_keys_whatever_the_order_of_deliveries(spark, warehouse):
     for day, ids in ((LATE, "95"), (EARLY, "59317"), (LATE, "95")):
         rows = (dict(id=id_, credit_score=str(day.day)) for id_ in ids)
-        dimensions.upsert_customers(warehouse, delivery(spark, USERS, day, *rows))
+        dimensions.upsert_customers(warehouse, delivery(spark, CUSTOMERS, day, *rows))
     customers = warehouse.read(schemas.DIM_USERS).select("user_key", "id", "credit_score")
     assert sorted(customers.collect()) == [(1, 5, 15), (2, 9, 15), (3, 1, 8), (4, 3, 8), (5, 7, 8)]
 
 
 def test_the_history_refuses_a_delivery_out_of_order(spark, warehouse):
-    dimensions.extend_history(warehouse, delivery(spark, USERS, LATE, dict(id="1", gender="F")))
+    later = delivery(spark, CUSTOMERS, LATE, dict(id="1", gender="F"))
+    dimensions.extend_history(warehouse, later)
     with pytest.raises(ValueError, match="already has"):
-        dimensions.extend_history(warehouse, delivery(spark, USERS, EARLY, dict(id="1")))
+        dimensions.extend_history(warehouse, delivery(spark, CUSTOMERS, EARLY, dict(id="1")))

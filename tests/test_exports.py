@@ -54,7 +54,7 @@ def test_each_reader_loads_or_rejects_every_line(warehouse, tmp_path, parse, row
 
 
 def test_the_lenient_reader_binds_each_file_by_its_own_header(warehouse, tmp_path):
-    write_lines(tmp_path / "a/mcc_data.csv", '﻿"NOTES", Code ,other,code\r', " null,1,x,2")
+    write_lines(tmp_path / "a/mcc_data.csv", '\ufeff"NOTES", Code ,other,code\r', " null,1,x,2")
     write_lines(tmp_path / "b/mcc_data.csv", "description", "Toys")
     write_lines(tmp_path / "c/mcc_data.csv", '"code', "3")
     stored = ingest.load_table(warehouse, f"{tmp_path}/?", RAW_MCC, readers.parse_lenient)
@@ -79,7 +79,7 @@ def test_source_order_is_kept_across_splits_parts_and_folders(spark, tmp_path):
 
 def test_any_text_survives_an_export_and_its_reading(scattered, tmp_path):
     rng = random.Random(4)
-    pieces = ('"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "﻿", "NA", "null", "x")
+    pieces = ('"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "\ufeff", "NA", "null", "x")
     values = [
         tuple("".join(rng.choices(pieces, k=rng.randint(0, 3))) for _ in range(4))
         for _ in range(2000)

@@ -97,7 +97,7 @@ def test_moments_are_read_in_the_listed_forms_only(scattered):
 
 
 def test_strip_removes_all_unicode_white_space(spark):
-    assert_rule(spark, text.strip, {"\t\xa0a b \r": "a b", " ": "", "​a": "​a"})
+    assert_rule(spark, text.strip, {"\t\xa0a b \r": "a b", " ": "", "\u200ba": "\u200ba"})
 
 
 def test_title_case_starts_at_every_run_of_letters(spark):

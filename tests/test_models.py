@@ -176,6 +176,13 @@ def test_a_regression_without_a_unique_fit_gives_nulls(spark, rows):
     assert fit.collect() == [(term, None, rows, None) for term in ("intercept", "a", "b")]
 
 
+def test_constant_columns_are_recognised_despite_rounding(spark):
+    rows, x = spark.range(100, numPartitions=9).where("id > 30"), F.col("id")
+    constant = F.log(x * 0 + 59_696)
+    assert least_squares(rows, {"a": x, "b": constant}, F.sqrt(x)).first().coefficient is None
+    assert least_squares(rows, {"a": x}, constant).first().r_squared is None
+
+
 def test_a_purchase_unlike_the_others_gets_the_highest_anomaly_score(spark):
     usual = dict(client_id=1, amount=20, mcc=5300, merchant_state="NY", is_refund=False)
     usual |= dict(occurred_at=datetime(2022, 1, 1, 12), use_chip="Chip")

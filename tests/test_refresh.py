@@ -117,7 +117,7 @@ def test_only_transient_failures_are_retried(warehouse, monkeypatch, failures, a
 @pytest.mark.parametrize("secret", [b"made up", b"made up and longer than one block " * 3])
 def test_the_masked_export_holds_neither_numbers_nor_the_secret(spark, tmp_path, secret):
     masks = {"9900001111222234": "************2234", "12é45": "*2é45", "1234": "****"}
-    rows = [dict(id=i, card_number=number, cvv="987") for i, number in enumerate([*masks, "", None])]
+    rows = [dict(id=i, card_number=text, cvv="987") for i, text in enumerate([*masks, "", None])]
     cards = table(spark, schemas.DIM_CARDS, rows)
     stored = masking.export_masked_cards(cards, Warehouse(spark, tmp_path), secret)
 

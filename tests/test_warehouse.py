@@ -60,7 +60,7 @@ def test_a_merge_key_upserts_and_deletes_also_after_compaction(warehouse, notes)
     table.append(notes((1, "new"), (4, "new")), "a")
     table.append(notes((1, "newer"), (2, "")).withColumn(DELETED, F.col("key") == 2), "b")
     expected = [(1, "newer"), (3, "old"), (4, "new")]
-    assert content(table) == expected
+    assert content(table) == sorted(warehouse.spark.sql(table.as_sql()).collect()) == expected
     table.compact()
     assert (content(table), table.labels()) == (expected, ["b"])
 
@@ -82,6 +82,12 @@ def test_a_load_that_breaks_a_constraint_is_not_published(warehouse, notes, rows
     assert content(table) == [(1, "good")]
 
 
+def test_a_load_that_lacks_rows_is_not_published(warehouse, notes):
+    with pytest.raises(ConstraintError, match="1 rows in place of 2"):
+        warehouse.table(NOTES).replace(notes((1, "x")), expected_rows=2)
+    assert not warehouse.table(NOTES).exists()
+
+
 def test_verify_finds_keys_repeated_across_loads(warehouse, notes):
     table = warehouse.table(NOTES)
     for label in "ab":
