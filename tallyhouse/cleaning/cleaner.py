@@ -49,19 +49,16 @@ class Cleaner:
         """The parsed rows whose keys are readable, repeats included."""
         return self.parse(raw).where(self.has_keys())
 
-    def identify(self, raw: DataFrame) -> DataFrame:
-        """The rows with readable keys, parsed only as far as it takes to tell repeats apart."""
-        return self._apply(raw, self._identifying()).where(self.has_keys())
+    def clean(self, raw: DataFrame) -> DataFrame:
+        """The clean table: of the rows with readable keys, the first of each identity.
 
-    def finish(self, identified: DataFrame) -> DataFrame:
-        """Parse the other columns of rows from `identify`."""
-        parsed = self._apply(identified, self.rules().keys() - self._identifying())
+        Only what tells repeats apart is parsed for all rows, and the rest for those that stay.
+        """
+        identifying = {*self.keys, *self.identity, *self.by_products}
+        first = keep_first(self._apply(raw, identifying).where(self.has_keys()), self.identity)
+        parsed = self._apply(first, self.rules().keys() - identifying)
         return parsed.select(*dict.fromkeys([*self.target.columns, *self.identity]))
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """The clean table: of the rows with readable keys, the first of each identity."""
-        return self.finish(keep_first(self.identify(raw), self.identity))
-
     def store(self, raw: DataFrame, warehouse: Warehouse, label: str = "load") -> DataFrame:
         """Replace the stored clean table, log what was dropped, and return it as stored."""
         stored = warehouse.table(self.target).replace(self.clean(raw), label)
@@ -72,6 +69,3 @@ class Cleaner:
     def _apply(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         chosen = {name: rule for name, rule in self.rules().items() if name in columns}
         return with_costly_columns(rows, chosen)
-
-    def _identifying(self) -> set[str]:
-        return {*self.keys, *self.identity, *self.by_products}

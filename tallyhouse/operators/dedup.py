@@ -31,11 +31,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str = SRC_O
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in the much larger table `known`. Null keys compare equal.
 
-    The first key must never be null. Only its range in `rows` is read from `known`, which skips
-    most files of a table stored in that order. The rest is narrowed to the keys of `rows`, so it
-    isn't shuffled while those are few enough to broadcast. `rows` is read several times.
+    The first key is an id that is never null. Only its range in `rows` is read from `known`, which
+    skips most files of a table stored in that order. The rest is narrowed to the ids of `rows`, so
+    it isn't shuffled while those are few enough to broadcast. `rows` is read several times.
     """
-    lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    ids = rows.select(keys[0])
+    lowest, highest = ids.agg(F.min(keys[0]), F.max(keys[0])).first()
     in_range = known.select(*keys).where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
-    repeats = null_safe_join(in_range, rows.select(*keys), keys, "left_semi")
-    return null_safe_join(rows, repeats, keys, "left_anti")
+    return null_safe_join(rows, in_range.join(ids, keys[0], "left_semi"), keys, "left_anti")

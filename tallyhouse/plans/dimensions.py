@@ -65,7 +65,7 @@ def upsert_customers(warehouse: Warehouse, delivery: Delivery) -> None:
         return
     rows = _newer_than_stored(delivery, table, "user_key")
     # New customers have a null key, which sorts first.
-    numbered = number_rows(rows, ["user_key", "id"], "next_key", start=table.read().count() + 1)
+    numbered = number_rows(rows, ["user_key", "id"], "next_key", table.highest("user_key") + 1)
     keyed = numbered.withColumn("user_key", F.coalesce("user_key", "next_key"))
     table.append(keyed, delivery.label)
 

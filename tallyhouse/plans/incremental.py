@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.cleaning import CARDS, CUSTOMERS, TRANSACTIONS
-from tallyhouse.functions.measures import or_zero
 from tallyhouse.layers import Layers
 from tallyhouse.operators.dedup import without_known
 from tallyhouse.operators.ordered import number_rows
@@ -30,10 +29,8 @@ def merge_transactions(warehouse: Warehouse, delivery: Delivery) -> None:
     """
     clean, merchants = warehouse.table(TRANSACTIONS.target), warehouse.table(schemas.DIM_MERCHANT)
     if not clean.has(delivery.label):
-        stored = clean.read()
-        (last,) = stored.agg(or_zero(F.max(SRC_ORDER))).first()
-        new = without_known(delivery.rows, stored, TRANSACTIONS.identity)
-        numbered = number_rows(new, [SRC_ORDER], "position", start=last + 1)
+        new = without_known(delivery.rows, clean.read(), TRANSACTIONS.identity)
+        numbered = number_rows(new, [SRC_ORDER], "position", start=clean.highest(SRC_ORDER) + 1)
         clean.append(numbered.withColumn(SRC_ORDER, F.col("position")), delivery.label)
     seen = merchant_dimension(clean.read_load(delivery.label), warehouse.read(schemas.CLEAN_MCC))
     merchants.append(seen.join(merchants.read(), "id", "left_anti"), delivery.label)

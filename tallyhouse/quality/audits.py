@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import Cleaner
 from tallyhouse.functions.measures import or_zero, purchase_amount, total_or_zero
-from tallyhouse.functions.reuse import with_costly_columns
 from tallyhouse.marts import customer, finance, merchant
+from tallyhouse.quality.quarantine import doubtful_rows
 from tallyhouse.schemas import SRC_ORDER, TOTAL
-from tallyhouse.sources.scratch import materialize, small_table
+from tallyhouse.sources.scratch import small_table
 
 
 def orphan_counts(facts: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,19 +49,14 @@ def orphan_counts(facts: DataFrame, targets: Mapping[str, DataFrame]) -> DataFra
 
 
 def id_conflicts(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """The ids that still have several rows after cleaning, and the columns in which these differ.
-
-    The key column alone finds the repeated ids; only their rows are cleaned and compared in full.
-    """
+    """The ids that have several rows after cleaning, and the columns in which these differ."""
     key = cleaner.keys[0]
-    keyed = with_costly_columns(raw, {"key": cleaner.rules()[key]})
-    repeated = keyed.groupBy("key").count().where(F.col("count") > 1).select("key")
     differing = (
         F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
         for name in sorted(set(cleaner.target.data_columns) - {key, *cleaner.by_products})
     )
     return (
-        cleaner.clean(keyed.join(materialize(repeated), "key", "left_semi"))
+        cleaner.clean(doubtful_rows(raw, cleaner))
         .groupBy(F.col(key).alias("id"))
         .agg(
             F.count("*").alias("version_count"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import Cleaner
+from tallyhouse.functions.reuse import with_costly_columns
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.schemas import LONG, SRC_ORDER, TEXT, TableSpec
 from tallyhouse.sources.scratch import materialize
@@ -16,11 +17,23 @@ def quarantine_of(cleaner: Cleaner) -> TableSpec:
     return TableSpec("quarantine", cleaner.source.name, columns)
 
 
-def dropped_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """The dropped raw rows, unchanged, with their `reason` and the row kept in their place.
+def doubtful_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """The raw rows whose keys are unreadable or whose id repeats, found from the keys alone.
 
-    Only identities that repeat are joined back, which are few next to the table.
+    Cleaning keeps all others as the only row of their id, so audits can skip them.
     """
+    keys = {f"_{key}": cleaner.rules()[key] for key in cleaner.keys}
+    is_readable = F.least(F.lit(True), *map(F.isnotnull, keys))
+    row_id = F.when(is_readable, F.col(f"_{cleaner.keys[0]}"))
+    keyed = with_costly_columns(raw, keys).select(*raw.columns, row_id.alias("row_id"))
+    counts = keyed.groupBy("row_id").count()
+    ids = materialize(counts.where(F.isnull("row_id") | (F.col("count") > 1)).select("row_id"))
+    return materialize(null_safe_join(keyed, ids, ["row_id"], "left_semi").drop("row_id"))
+
+
+def dropped_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """The dropped raw rows, unchanged, with their `reason` and the row kept in their place."""
+    raw = doubtful_rows(raw, cleaner)
     repeated = (
         cleaner.readable(raw)
         .groupBy(*cleaner.identity)
@@ -29,12 +42,8 @@ def dropped_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
         .select(*cleaner.identity, F.lit(True).alias("readable"), "kept_src_order")
     )
     parsed = cleaner.parse(raw.withColumn("raw", F.struct("*")), "raw")
-    marked = null_safe_join(
-        parsed.withColumn("readable", cleaner.has_keys()),
-        materialize(repeated),
-        [*cleaner.identity, "readable"],
-        "left",
-    )
+    parsed = parsed.withColumn("readable", cleaner.has_keys())
+    marked = null_safe_join(parsed, repeated, [*cleaner.identity, "readable"], "left")
     reason = F.when(~F.col("readable"), "bad_key").when(
         F.col(SRC_ORDER) != F.col("kept_src_order"), "duplicate"
     )

@@ -86,6 +86,10 @@ class Table:
         """The rows that the load of this label brought."""
         return self._scan(self._live_loads(label), self.spec)
 
+    def highest(self, column: str) -> int:
+        """The highest number that a column holds in any load, or 0. It takes no shuffle."""
+        return self._scan(self._live_loads(), self.spec).agg(F.max(column)).first()[0] or 0
+
     def as_sql(self) -> str:
         """A query for what `read` gives now, which needs nothing but Spark to run."""
         columns, key = ", ".join(self.spec.columns), ", ".join(self.spec.merge_key)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.measures import or_zero
 from tallyhouse.schemas import LONG, RAW_TRANSACTIONS, SRC_ORDER, TEXT, TableSpec
 from tallyhouse.session import run_together
 from tallyhouse.sources.exports import file_name_of, numbered_lines, with_origin
@@ -34,7 +33,7 @@ def watch_exports(
     def load(batch: DataFrame, label: str) -> None:
         if arrivals.has(label):
             return
-        lines_before = arrivals.read().agg(or_zero(F.max("last_line"))).first()[0]
+        lines_before = arrivals.highest("last_line")
         lines = numbered_lines(batch, spec).withColumn(SRC_ORDER, F.col(SRC_ORDER) + lines_before)
         targets = zip((with_folder(spec), rejected_lines_of(spec)), parse_strict(lines, spec))
         run_together(spark, lambda to: warehouse.table(to[0]).append(to[1], label), targets)

@@ -1,13 +1,13 @@
 """Cleaning and deduplicating a stream of raw transactions, and feeding other tables from it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.cleaning import TRANSACTIONS
-from tallyhouse.schemas import RAW_TRANSACTIONS
+from tallyhouse.schemas import RAW_TRANSACTIONS, SRC_ORDER
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import for_each_batch
@@ -30,23 +30,27 @@ def process_transactions(
     warehouse: Warehouse,
     updaters: Sequence[Updater] = (),
     until_caught_up: bool = False,
+    columns: Collection[str] = tuple(LIVE_TRANSACTIONS.columns),
 ) -> StreamingQuery:
     """Keep the live clean table current, and let each updater see every new transaction once.
 
     Of repeated transactions, the first to arrive stays, and within a batch that with the lowest
-    `src_order`. The updaters share one cleaning pass, and must stay the same for the life of the
-    warehouse.
+    `src_order`. The updaters share one cleaning pass. A stream that only feeds them can name the
+    `columns` to keep beside the identity. Both must stay the same for the life of the warehouse.
     """
-    table = warehouse.table(LIVE_TRANSACTIONS)
+    identity = TRANSACTIONS.identity
+    unused = LIVE_TRANSACTIONS.columns.keys() - {SRC_ORDER, "is_refund", *identity, *columns}
+    spec = replace(LIVE_TRANSACTIONS, columns=LIVE_TRANSACTIONS.columns_without(*unused))
+    table = warehouse.table(spec)
 
     def process(batch: DataFrame, label: str) -> None:
         if table.has(label):
             # The rows are stored, but Spark saves the state only if the batch runs to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(TRANSACTIONS.finish(ticketed_rows(batch, TRANSACTIONS.identity)), label)
+            table.append(ticketed_rows(batch, identity), label)
         new = table.read_load(label)
         run_together(warehouse.spark, lambda update: update(warehouse, new, label), updaters)
 
-    stream = with_tickets(TRANSACTIONS.identify(raw), TRANSACTIONS.identity)
+    stream = with_tickets(TRANSACTIONS.readable(raw).drop(*unused), identity)
     return for_each_batch(stream, warehouse, "transactions", process, until_caught_up)
