@@ -104,8 +104,7 @@ def _run(args: Arguments) -> DataFrame:
 def _list(_args: Arguments) -> None:
     """List the jobs that `run` takes."""
     width = max(map(len, JOBS))
-    for name in JOBS:
-        print(f"{name:{width}}  {purpose_of(name)}")
+    print("".join(f"{name:{width}}  {purpose_of(name)}\n" for name in JOBS), end="")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import null_if_in
+from tallyhouse.functions.text import null_if_empty
 from tallyhouse.schemas import LONG, MONEY, TEXT, TableSpec
 from tallyhouse.sources.scratch import small_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def mask_cards(cards: DataFrame, secret: bytes) -> DataFrame:
     """
     if not secret:
         raise ValueError("Card tokens need a secret: without one, numbers can be found by trial.")
-    number = null_if_in(F.col("card_number"), [""])
+    number = null_if_empty(F.col("card_number"))
     shown = F.when(F.length(number) > VISIBLE_DIGITS, VISIBLE_DIGITS).otherwise(0)
     return cards.withColumns(
         {

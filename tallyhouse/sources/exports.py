@@ -4,12 +4,15 @@ An export is `<folder>/<table>.csv`: one file, or a directory of parts that foll
 order of name. `folders` is a path or a glob pattern, so that many drops load in one job.
 """
 
-import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.text import without_suffix
 from tallyhouse.schemas import SRC_ORDER, TableSpec
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, small_table
@@ -37,35 +40,41 @@ def with_origin(scan: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(url_part: Column) -> Column:
-    return F.url_decode(F.replace(url_part, F.lit("+"), F.lit("%2B")))
+def _place_splits(splits: Iterable[Row], spec: TableSpec) -> Iterator[tuple]:
+    """Each split with its folder's name, its export's first position, and its own rows' shift."""
+
+    def folder_of(split: Row) -> str:
+        return f"{split['_file']}/".rpartition(f"/{file_name_of(spec)}/")[0]
+
+    def in_order(split: Row) -> tuple:
+        return folder_of(split), len(split["_file"]), split["_file"], split["_split_start"]
+
+    position = 1
+    for folder, parts in groupby(sorted(splits, key=in_order), folder_of):
+        name, export = unquote(folder.rpartition("/")[2]), position
+        for file, start, count, first_read in parts:
+            yield file, start, name, export, position - first_read
+            position += count
 
 
 def _in_source_order(scan: DataFrame, spec: TableSpec) -> DataFrame:
     """Add `folder`, `src_order`, and `export`, the src_order of the export's first row.
 
     Splits are read in parallel and the rows are not shuffled: a row's position is its place in
-    its split plus the sizes of the splits before, which is a sum over one row per split.
+    its split plus the sizes of the splits before. Only those sizes are collected, a list as long
+    as the one from which Spark plans the scan.
     """
     rows = materialize(scan.withColumn("_read_order", F.monotonically_increasing_id()))
-    folder_path = F.regexp_extract("_file", rf"\A(.*)/{re.escape(file_name_of(spec))}(/|\z)", 1)
-    in_order = Window.orderBy("_folder_path", F.length("_file"), *_SPLIT)
-    splits = materialize(
-        rows.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("_rows"), F.min("_read_order").alias("_first_read"))
-        .withColumn("_folder_path", folder_path)
-        .withColumn("_start", F.sum("_rows").over(in_order) - F.col("_rows") + 1)
-        .select(
-            *_SPLIT,
-            _decoded(F.substring_index("_folder_path", "/", -1)).alias("folder"),
-            F.min("_start").over(Window.partitionBy("_folder_path")).alias("export"),
-            (F.col("_start") - F.col("_first_read")).alias("_shift"),
-        )
+    splits = rows.groupBy(*_SPLIT).agg(F.count("*"), F.min("_read_order")).collect()
+    places = small_table(
+        rows.sparkSession,
+        _place_splits(splits, spec),
+        "_file string, _split_start long, folder string, export long, _shift long",
     )
-    if splits.count() <= _MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+    if len(splits) <= _MAX_BROADCAST_SPLITS:
+        places = F.broadcast(places)
     return (
-        rows.join(splits, _SPLIT)
+        rows.join(places, _SPLIT)
         .withColumn(SRC_ORDER, F.col("_read_order") + F.col("_shift"))
         .drop(*_SPLIT, "_read_order", "_shift")
     )
@@ -73,8 +82,7 @@ def _in_source_order(scan: DataFrame, spec: TableSpec) -> DataFrame:
 
 def numbered_lines(text: DataFrame, spec: TableSpec) -> DataFrame:
     """A text scan `with_origin` as folder, export, src_order, is_header and line (without CR)."""
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    line = without_suffix(F.col("value"), "\r")
     is_header = F.col(SRC_ORDER) == F.col("export")
     return _in_source_order(text, spec).select(
         "folder", "export", SRC_ORDER, is_header.alias("is_header"), line.alias("line")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv import is_well_formed, split_fields
-from tallyhouse.functions.text import delete, null_if_in, strip
+from tallyhouse.functions.text import delete, null_if_empty, null_if_in, strip
 from tallyhouse.schemas import SRC_ORDER, TableSpec
 from tallyhouse.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ class Parsed(NamedTuple):
 
 def _by_position(lines: DataFrame, fields: Column, spec: TableSpec) -> DataFrame:
     values = (
-        null_if_in(F.get("fields", position), [""]).alias(name)
+        null_if_empty(F.get("fields", position)).alias(name)
         for position, name in enumerate(spec.data_columns)
     )
     return lines.withColumn("fields", fields).select("folder", SRC_ORDER, *values)
