@@ -37,9 +37,14 @@ class Cleaner:
         """The same rules with another identity, which may name further columns of the raw rows."""
         return replace(self, identity=identity)
 
-    def parse(self, raw: DataFrame, *extra: str) -> DataFrame:
-        """Every raw row with its cleaned values and any `extra` columns; none is dropped."""
-        return self._apply(raw, self.rules()).select(*self.target.columns, *extra)
+    def parse(self, raw: DataFrame) -> DataFrame:
+        """Every raw row with its cleaned values; none is dropped."""
+        return self._apply(raw, self.rules()).select(*self.target.columns)
+
+    def parse_beside_raw(self, raw: DataFrame, *columns: str) -> DataFrame:
+        """As `parse`, with the given raw columns, or all of them, unchanged in the struct `raw`."""
+        kept = raw.withColumn("raw", F.struct(*(columns or raw.columns)))
+        return self._apply(kept, self.rules()).select(*self.target.columns, "raw")
 
     def has_keys(self) -> Column:
         """Whether a parsed row's keys were all readable."""

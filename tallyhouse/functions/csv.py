@@ -3,18 +3,24 @@
 Spark's CSV reader guesses at broken quoting and skips empty lines. Loading must account for
 every line instead, so a line is well formed only if quotes enclose whole fields and are doubled
 inside them. All repetition is possessive, which keeps matching linear on lines of any length.
+Lines without quotes, which are most, need no pattern at all.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import delete
+
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def is_well_formed(line: Column, field_count: int | None = None) -> Column:
     """Whether the line is well formed, and has exactly `field_count` fields if that is given."""
     further = "*+" if field_count is None else f"{{{field_count - 1}}}"
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z")
+    matches = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z")
+    commas = F.octet_length(line) - F.octet_length(delete(line, ","))
+    has_count = F.lit(True) if field_count is None else commas == field_count - 1
+    return F.when(line.contains('"'), matches).otherwise(has_count)
 
 
 def split_fields(line: Column) -> Column:

@@ -12,6 +12,16 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.star import tables
 
+_DERIVATIONS = {
+    schemas.DIM_CARDS: lambda layers: tables.card_dimension(layers.clean(CARDS)),
+    # Repeats share their merchant, so a merchant's first readable row is never a repeat.
+    schemas.DIM_MERCHANT: lambda layers: tables.merchant_dimension(
+        layers.clean(TRANSACTIONS.per("merchant_id")), layers.categories()
+    ),
+    schemas.DIM_USERS: lambda layers: tables.user_dimension(layers.clean(CUSTOMERS)),
+    schemas.FACTS: lambda layers: tables.fact_table(layers.transactions()),
+}
+
 
 def _narrowed(rows: DataFrame, needed: Sequence[str], *order: str) -> DataFrame:
     return rows.select(*dict.fromkeys([*order, *needed])) if needed else rows
@@ -36,6 +46,10 @@ class Layers:
     def clean(self, cleaner: Cleaner) -> DataFrame:
         return cleaner.clean(self.raw(cleaner.source))
 
+    def derive(self, spec: TableSpec) -> DataFrame:
+        """A curated table as it follows from the clean tables."""
+        return _DERIVATIONS[spec](self)
+
     def transactions(self) -> DataFrame:
         return self.clean(TRANSACTIONS)
 
@@ -59,12 +73,10 @@ class Layers:
         return tables.number_customers(_narrowed(self.customers(), needed, "id"))
 
     def cards(self) -> DataFrame:
-        return tables.card_dimension(self.clean(CARDS))
+        return self.derive(schemas.DIM_CARDS)
 
     def merchants(self) -> DataFrame:
-        # Repeats share their merchant, so a merchant's first readable row is never a repeat.
-        first = self.clean(TRANSACTIONS.per("merchant_id"))
-        return tables.merchant_dimension(first, self.categories())
+        return self.derive(schemas.DIM_MERCHANT)
 
     def shared(self, rows: DataFrame) -> DataFrame:
         """Prepare one of these tables for a job that reads it several times."""
@@ -79,7 +91,9 @@ class StoredLayers(Layers):
         self.warehouse = warehouse
 
     def raw(self, spec: TableSpec) -> DataFrame:
-        return self.warehouse.read(spec) if spec in schemas.RAW_TABLES else super().raw(spec)
+        """The loaded raw table, or else `<name>.parquet` in the warehouse's root folder."""
+        table = self.warehouse.table(spec)
+        return table.read() if table.exists() else super().raw(spec)
 
     def clean(self, cleaner: Cleaner) -> DataFrame:
         return self.warehouse.read(cleaner.target)
@@ -109,6 +123,7 @@ class StoredLayers(Layers):
 def open_layers(spark: SparkSession, data_dir: str) -> Layers:
     """The tables of a data folder, which is either a warehouse or a folder of raw tables."""
     data_dir = str(data_dir).rstrip("/")
-    if files.exists(spark, f"{data_dir}/{schemas.FACTS.layer}"):
+    layers = {spec.layer for spec in schemas.CORE_TABLES}
+    if any(files.exists(spark, f"{data_dir}/{layer}") for layer in layers):
         return StoredLayers(Warehouse(spark, data_dir))
     return Layers(spark, data_dir)

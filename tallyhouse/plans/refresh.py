@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.cleaning import CARDS, CLEANERS, USERS
+from tallyhouse.cleaning import CLEANERS
 from tallyhouse.functions.dates import year_and_month
 from tallyhouse.functions.measures import total
 from tallyhouse.layers import Layers, StoredLayers
@@ -24,7 +24,6 @@ from tallyhouse.sources import files
 from tallyhouse.sources.exports import file_name_of, read_records
 from tallyhouse.sources.ingest import load_table_with_fallback, with_folder
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.star import tables
 
 log = logging.getLogger(__name__)
 
@@ -71,20 +70,12 @@ def load_clean_layer(warehouse: Warehouse, source: Layers, run_id: str) -> None:
 def load_curated_layer(warehouse: Warehouse, run_id: str) -> None:
     """Replace the dimensions and the facts from the stored clean tables, checking their keys."""
     clean = StoredLayers(warehouse)
-    builders = {
-        schemas.DIM_CARDS: lambda: tables.card_dimension(clean.clean(CARDS)),
-        schemas.DIM_MERCHANT: lambda: tables.merchant_dimension(
-            clean.transactions(), clean.categories()
-        ),
-        schemas.DIM_USERS: lambda: tables.user_dimension(clean.clean(USERS)),
-        schemas.FACTS: lambda: tables.fact_table(clean.transactions()),
-    }
 
     def load(spec: TableSpec) -> None:
         expected_rows = clean.transactions().count() if spec is schemas.FACTS else None
-        warehouse.table(spec).replace(builders[spec](), run_id, expected_rows)
+        warehouse.table(spec).replace(clean.derive(spec), run_id, expected_rows)
 
-    load_layer(warehouse, list(builders), load, run_id)
+    load_layer(warehouse, schemas.CURATED_TABLES, load, run_id)
 
 
 def refresh_from_raw(warehouse: Warehouse, source: Layers, run_id: str | None = None) -> None:

@@ -69,7 +69,7 @@ def unreadable_values(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
     kinds = cleaner.target.columns
     typed = [name for name in cleaner.source.data_columns if kinds.get(name, TEXT) != TEXT]
     return (
-        cleaner.parse(raw.withColumn("raw", F.struct(*typed)), "raw")
+        cleaner.parse_beside_raw(raw, *typed)
         .select(*(F.when(F.isnull(name), F.col("raw")[name]).alias(name) for name in typed))
         .unpivot([], typed, "column_name", "text")
         .where(strip(F.col("text")) != "")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import Cleaner
-from tallyhouse.functions.reuse import with_costly_columns
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.schemas import LONG, SRC_ORDER, TEXT, TableSpec
 from tallyhouse.sources.scratch import materialize
@@ -22,12 +21,10 @@ def doubtful_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
 
     Cleaning keeps all others as the only row of their id, so audits can skip them.
     """
-    keys = {f"_{key}": cleaner.rules()[key] for key in cleaner.keys}
-    is_readable = F.least(F.lit(True), *map(F.isnotnull, keys))
-    row_id = F.when(is_readable, F.col(f"_{cleaner.keys[0]}"))
-    keyed = with_costly_columns(raw, keys).select(*raw.columns, row_id.alias("row_id"))
-    counts = keyed.groupBy("row_id").count()
+    row_id = F.when(cleaner.has_keys(), F.col(cleaner.keys[0])).alias("row_id")
+    counts = cleaner.parse(raw).groupBy(row_id).count()
     ids = materialize(counts.where(F.isnull("row_id") | (F.col("count") > 1)).select("row_id"))
+    keyed = cleaner.parse_beside_raw(raw).select("raw.*", row_id)
     return materialize(null_safe_join(keyed, ids, ["row_id"], "left_semi").drop("row_id"))
 
 
@@ -41,8 +38,7 @@ def dropped_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(*cleaner.identity, F.lit(True).alias("readable"), "kept_src_order")
     )
-    parsed = cleaner.parse(raw.withColumn("raw", F.struct("*")), "raw")
-    parsed = parsed.withColumn("readable", cleaner.has_keys())
+    parsed = cleaner.parse_beside_raw(raw).withColumn("readable", cleaner.has_keys())
     marked = null_safe_join(parsed, repeated, [*cleaner.identity, "readable"], "left")
     reason = F.when(~F.col("readable"), "bad_key").when(
         F.col(SRC_ORDER) != F.col("kept_src_order"), "duplicate"

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import without_suffix
 from tallyhouse.schemas import SRC_ORDER, TableSpec
+from tallyhouse.session import with_fixed_splits
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize, small_table
+from tallyhouse.sources.scratch import small_table
 
 # Quotes are escaped by doubling, and nothing is trimmed.
 _CSV_DIALECT = {
@@ -57,34 +58,34 @@ def _place_splits(splits: Iterable[Row], spec: TableSpec) -> Iterator[tuple]:
             position += count
 
 
-def _in_source_order(scan: DataFrame, spec: TableSpec) -> DataFrame:
+def _in_source_order(spark: SparkSession, scan: DataFrame, spec: TableSpec) -> DataFrame:
     """Add `folder`, `src_order`, and `export`, the src_order of the export's first row.
 
-    Splits are read in parallel and the rows are not shuffled: a row's position is its place in
-    its split plus the sizes of the splits before. Only those sizes are collected, a list as long
-    as the one from which Spark plans the scan.
+    The rows are neither shuffled nor copied: a row's position is its place in its split plus the
+    sizes of the splits before. Only those sizes are collected, a list as long as the one from which
+    Spark plans the scan. The scan is run again after that, and must keep its partitions.
     """
-    rows = materialize(scan.withColumn("_read_order", F.monotonically_increasing_id()))
+    rows = scan.withColumn("_read_order", F.monotonically_increasing_id())
     splits = rows.groupBy(*_SPLIT).agg(F.count("*"), F.min("_read_order")).collect()
     places = small_table(
-        rows.sparkSession,
+        spark,
         _place_splits(splits, spec),
         "_file string, _split_start long, folder string, export long, _shift long",
     )
     if len(splits) <= _MAX_BROADCAST_SPLITS:
         places = F.broadcast(places)
     return (
-        rows.join(places, _SPLIT)
+        places.join(rows, _SPLIT)
         .withColumn(SRC_ORDER, F.col("_read_order") + F.col("_shift"))
         .drop(*_SPLIT, "_read_order", "_shift")
     )
 
 
-def numbered_lines(text: DataFrame, spec: TableSpec) -> DataFrame:
+def numbered_lines(spark: SparkSession, text: DataFrame, spec: TableSpec) -> DataFrame:
     """A text scan `with_origin` as folder, export, src_order, is_header and line (without CR)."""
     line = without_suffix(F.col("value"), "\r")
     is_header = F.col(SRC_ORDER) == F.col("export")
-    return _in_source_order(text, spec).select(
+    return _in_source_order(spark, text, spec).select(
         "folder", "export", SRC_ORDER, is_header.alias("is_header"), line.alias("line")
     )
 
@@ -95,7 +96,8 @@ def read_lines(spark: SparkSession, folders: str, spec: TableSpec) -> DataFrame:
     if not files.matches_any(spark, pattern):
         columns = "folder string, export long, src_order long, is_header boolean, line string"
         return small_table(spark, [], columns)
-    return numbered_lines(with_origin(spark.read.text(pattern, lineSep="\n")), spec)
+    text = with_fixed_splits(spark).read.text(pattern, lineSep="\n")
+    return numbered_lines(spark, with_origin(text), spec)
 
 
 def read_records(spark: SparkSession, folders: str, spec: TableSpec) -> DataFrame:
@@ -105,9 +107,9 @@ def read_records(spark: SparkSession, folders: str, spec: TableSpec) -> DataFram
     `write_export` makes it. A missing export or a malformed record fails the read.
     """
     fields = StructType([spec.schema[name] for name in spec.data_columns])
-    reader = spark.read.schema(fields).options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    scan = with_origin(reader.csv(f"{folders}/{file_name_of(spec)}"))
-    return _in_source_order(scan, spec).select("folder", *spec.columns)
+    reader = with_fixed_splits(spark).read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
+    scan = with_origin(reader.csv(f"{folders}/{file_name_of(spec)}", fields))
+    return _in_source_order(spark, scan, spec).select("folder", *spec.columns)
 
 
 def write_export(raw: DataFrame, folder: str, spec: TableSpec) -> None:

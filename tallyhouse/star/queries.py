@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layers import open_layers
-from tallyhouse.schemas import DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS
+from tallyhouse.schemas import DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 
+def _store(spec: TableSpec, spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
+    return Warehouse.at(spark, out).table(spec).replace(open_layers(spark, data_dir).derive(spec))
+
+
 def dim_cards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the card dimension."""
-    cards = open_layers(spark, data_dir).cards()
-    return Warehouse.at(spark, out).table(DIM_CARDS).replace(cards)
+    return _store(DIM_CARDS, spark, data_dir, out)
 
 
 def dim_merchant(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the merchant dimension, derived from transactions and the category list."""
-    merchants = open_layers(spark, data_dir).merchants()
-    return Warehouse.at(spark, out).table(DIM_MERCHANT).replace(merchants)
+    return _store(DIM_MERCHANT, spark, data_dir, out)
 
 
 def dim_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the customer dimension with gapless surrogate keys."""
-    customers = open_layers(spark, data_dir).numbered_customers()
-    return Warehouse.at(spark, out).table(DIM_USERS).replace(customers)
+    return _store(DIM_USERS, spark, data_dir, out)
 
 
 def facts_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the fact table with gapless surrogate keys."""
-    facts = open_layers(spark, data_dir).numbered_facts()
-    return Warehouse.at(spark, out).table(FACTS).replace(facts)
+    return _store(FACTS, spark, data_dir, out)

@@ -33,8 +33,8 @@ def watch_exports(
     def load(batch: DataFrame, label: str) -> None:
         if arrivals.has(label):
             return
-        lines_before = arrivals.highest("last_line")
-        lines = numbered_lines(batch, spec).withColumn(SRC_ORDER, F.col(SRC_ORDER) + lines_before)
+        after_earlier_lines = F.col(SRC_ORDER) + arrivals.highest("last_line")
+        lines = numbered_lines(spark, batch, spec).withColumn(SRC_ORDER, after_earlier_lines)
         targets = zip((with_folder(spec), rejected_lines_of(spec)), parse_strict(lines, spec))
         run_together(spark, lambda to: warehouse.table(to[0]).append(to[1], label), targets)
         # Last, because the source order of this batch is derived from it.

@@ -56,6 +56,14 @@ def test_exports_are_loaded_and_watched(run, exports, tmp_path):
     assert run("watch", tmp_path / "watched", exports, "--once") == [("exports", 2, 0)]
 
 
+def test_loaded_tables_are_rebuilt_one_by_one(run, exports, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    run("load", warehouse, exports)
+    for job in ("clean_cards", "dim_cards"):
+        (card,) = run("run", job, warehouse, "--store-in", warehouse)
+    assert (card.id, card.client_id) == (11, 7)
+
+
 def test_a_stream_catches_up(spark, tmp_path, tmp_path_factory):
     landing = tmp_path_factory.mktemp("landing")
     write_table(landing, schemas.RAW_TRANSACTIONS, [dict(id="1", amount="$3")] * 2)

@@ -73,6 +73,8 @@ def test_source_order_is_kept_across_splits_parts_and_folders(spark, tmp_path):
     (tmp_path / "a/mcc_data.csv/part-11.gz").write_bytes(packed)
     write_lines(tmp_path / "b/mcc_data.csv", *lines[3000:])
     read = read_lines(session, f"{tmp_path}/*", RAW_MCC)
+    # As when executors are lost, further scans in this session are split differently.
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
     expected = [(n + 1, line, line in ("0", "3000")) for n, line in enumerate(lines)]
     assert in_order(read, SRC_ORDER, "line", "is_header") == expected
 
