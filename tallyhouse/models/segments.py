@@ -47,8 +47,9 @@ def spend_segments(
         return (F.col(name) - mean) / spread if spread else F.lit(0.0)
 
     points = habits.withColumn("features", array_to_vector(F.array(*map(standardised, _HABITS))))
+    # The block solver fails on fewer distinct points than segments.
     learners = [
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row", predictionCol="segment")
         for seed in range(starts)
     ]
     models = run_together(habits.sparkSession, lambda learner: learner.fit(points), learners)

@@ -85,13 +85,19 @@ def _bursts(purchases: DataFrame, min_purchases: int, span: int) -> DataFrame:
     """
     card_slot = ["card_id", "slot"]
     own_slot = F.floor(F.col("second") / span)
-    slotted = purchases.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
-    busy = slotted.groupBy(*card_slot).count().where(F.col("count") >= min_purchases)
+
+    def also_in_next_slot(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+
+    slotted = purchases.withColumn("slot", own_slot)
+    # A burst touches two slots at most, so one of them has half of its purchases.
+    crowded = slotted.groupBy(*card_slot).count().where(F.col("count") * 2 >= min_purchases)
+    busy = materialize(also_in_next_slot(crowded.select(*card_slot)))
     next_visit = F.lead("second").over(
         Window.partitionBy(*card_slot, "merchant_id").orderBy("second")
     )
     visits = (
-        null_safe_join(slotted, materialize(busy), card_slot, "left_semi")
+        null_safe_join(also_in_next_slot(slotted), busy, card_slot, "left_semi")
         .groupBy(*card_slot, "merchant_id", "second")
         .agg(F.count("*").alias("purchases"), total_or_zero("amount").alias("amount"))
         .withColumn("next_visit", next_visit)

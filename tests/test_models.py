@@ -11,8 +11,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.analytics.sql import CUSTOMER_PURCHASES
+from tallyhouse.cleaning.sql import TIMED_TRANSACTIONS
 from tallyhouse.layers import Layers
-from tallyhouse.models import anomalies, churn, forecast, fraud, queries, recommendations, sql
+from tallyhouse.models import (
+    anomalies,
+    churn,
+    forecast,
+    fraud,
+    queries,
+    recommendations,
+    segments,
+    sql,
+)
 from tallyhouse.models.spend_factors import least_squares
 from tallyhouse.sources.scratch import materialize, small_table
 from tests.support import assert_same_rows, sql_rows, table
@@ -99,6 +109,28 @@ def test_segments_are_tight(spark, larger_dir):
     assert distances[result.index, result.segment].sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
+@pytest.mark.parametrize("amounts", [[5], [5, 5, 5], [0, 9]])
+def test_fewer_customers_than_segments_are_still_segmented(spark, amounts):
+    rows = [dict(id=i, client_id=i, amount=x, is_refund=False) for i, x in enumerate(amounts)]
+    inputs = (table(spark, spec, rows) for spec in (schemas.FACTS, schemas.DIM_USERS))
+    found = [row.segment for row in segments.spend_segments(*inputs).collect()]
+    assert (len(found), len(set(found))) == (len(amounts), len(set(amounts)))
+
+
+def test_a_steady_season_and_growth_are_forecast_exactly(spark):
+    rows = [
+        dict(mcc_id=size, date=date(2020 + year, month, 9), amount=size * month * 2**year)
+        for size in (1, 7)
+        for year in range(3)
+        for month in range(1, 13)
+    ]
+    odd = [dict(mcc_id=1, amount=5), dict(mcc_id=9, date=date(2022, 12, 1)), dict(amount=5)]
+    facts = table(spark, schemas.FACTS, (row | dict(is_refund=False) for row in rows + odd))
+    result = forecast.backtest_category_revenue(facts).collect()
+    assert len(result) == 6
+    assert all(row.forecast_revenue == pytest.approx(float(row.actual_revenue)) for row in result)
+
+
 def test_the_forecast_beats_the_yearly_mean_and_ignores_the_held_out_months(larger):
     result = forecast.backtest_category_revenue(larger.facts())
     errors = (F.sum(F.abs(F.col("actual_revenue") - F.col(name))) for name in result.columns[3:])
@@ -195,3 +227,25 @@ def test_a_purchase_unlike_the_others_gets_the_highest_anomaly_score(spark):
     first, second, *others = scores.orderBy(F.desc("anomaly_score")).collect()
     assert (first.src_order, second.src_order, second.main_reason) == (1, 2, "hour")
     assert all(row.anomaly_score <= 0 for row in others)
+
+
+def test_anomaly_scores_equal_those_computed_row_by_row(scattered, awkward_dir):
+    aspects = f"""
+        SELECT src_order, client_id, floor(log2(amount + 1)), hour(occurred_at) // 3,
+            coalesce(merchant_state, merchant_country), use_chip, mcc
+        FROM ({TIMED_TRANSACTIONS}) WHERE NOT is_refund AND client_id IS NOT NULL
+    """
+    purchases = pd.DataFrame(sql_rows(aspects, awkward_dir)).set_index(0)
+    expected, prior = pd.Series(0.0, purchases.index), anomalies.PRIOR_PURCHASES
+    for aspect in purchases.columns[1:]:
+        values = purchases[aspect].dropna()
+        clients = purchases[1][values.index]
+        alike = values.groupby([clients, values]).transform("size") - 1
+        others = values.groupby(clients).transform("size") - 1
+        share = values.map(values.value_counts(normalize=True))
+        bits = -np.log2((alike + prior * share) / (others + prior))
+        expected[values.index] += bits - bits.groupby(clients).transform("mean")
+
+    scores = queries.transaction_anomaly_scores(scattered, awkward_dir)
+    found = dict(scores.select(schemas.SRC_ORDER, "anomaly_score").collect())
+    assert found == pytest.approx(expected.to_dict(), abs=1e-6)

@@ -51,7 +51,9 @@ def streamed(scattered, awkward_dir, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(batches, "COMPACT_BEYOND_LOADS", 2)
         catch_up(first=raw[:1200], first_twice=raw[:100])
-        catch_up(second=raw[1200:1230])
+        with stop_at_load(transactions.LIVE_TRANSACTIONS), pytest.raises(StreamingQueryException):
+            catch_up(second=raw[1200:1230])
+        catch_up()
         with stop_at_load(alerts.SPENDING_HISTORY), pytest.raises(StreamingQueryException):
             catch_up(third=raw[1230:-60], sent_again=raw[1000:1300])
         catch_up(fourth=raw[-60:])
