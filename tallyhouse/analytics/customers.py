@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_index, month_start
+from tallyhouse.functions.dates import month_index, month_start, year_and_month
 from tallyhouse.functions.measures import is_purchase, mean_of, or_zero, percent, total_or_zero
 from tallyhouse.marts import customer
 from tallyhouse.operators.dedup import top_per_group
@@ -85,6 +85,35 @@ def segment_cube(facts: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def monthly_spend_as_of(facts: DataFrame, history: DataFrame, attribute: str) -> DataFrame:
+    """Monthly purchases by the value that a customer attribute had on the day of the purchase.
+
+    Unlike a report on the dimension, it doesn't rewrite the past when a customer changes.
+    `since_changed_spend` is the part that such a report would now show under another value.
+    """
+    days = (
+        dated_purchases(facts)
+        .groupBy("user_id", "date")
+        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
+    )
+    current = F.first(attribute).over(Window.partitionBy("id").orderBy(F.desc("version")))
+    versions = history.withColumn("has_changed", ~F.col(attribute).eqNullSafe(current))
+    changed_amount = F.when(F.col("has_changed"), F.col("amount"))
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= F.col("date"))
+    goes_on = F.isnull("valid_to") | (F.col("date") < F.col("valid_to"))
+    return (
+        customer.with_customer(days, versions)
+        .where(has_begun & goes_on)
+        .groupBy(*year_and_month(), attribute)
+        .agg(
+            F.count_distinct("user_id").alias("customer_count"),
+            F.sum("purchases").alias("total_transactions"),
+            total_or_zero("amount").alias("total_spend"),
+            total_or_zero(changed_amount).alias("since_changed_spend"),
+        )
+    )
+
+
 def rfm_scores(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Scores from 1 to 5 for recency, frequency and spend, by the share of worse customers.
 

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -12,7 +13,6 @@ from tallyhouse.layers import Layers, StoredLayers
 from tallyhouse.models.fraud import score_purchases
 from tallyhouse.plans import incremental, refresh, views
 from tallyhouse.plans.masking import export_masked_cards
-from tallyhouse.quality.profiles import row_count
 from tallyhouse.schemas import RAW_TABLES, RAW_TRANSACTIONS
 from tallyhouse.session import get_session
 from tallyhouse.sources import ingest
@@ -80,11 +80,12 @@ def _score(args: Arguments) -> DataFrame:
     return score_purchases(tables.transactions(), tables.cards(), tables.warehouse)
 
 
-def _export_cards(args: Arguments) -> DataFrame:
-    """Export the card dimension without card numbers and security codes."""
+def _export_cards(args: Arguments) -> None:
+    """Export the cards without their numbers and security codes, and print the export's folder."""
     tables, secret = StoredLayers(_warehouse(args)), args.secret_file.read_bytes()
     destination = Warehouse(tables.spark, args.destination)
-    return row_count(export_masked_cards(tables.cards(), destination, secret))
+    exported = export_masked_cards(tables.cards(), destination, secret)
+    print(posixpath.dirname(exported.inputFiles()[0]))
 
 
 def _obsolete(args: Arguments) -> None:

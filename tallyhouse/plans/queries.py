@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.analytics.customers import monthly_spend_as_of
 from tallyhouse.cleaning import CARDS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.layers import StoredLayers, open_layers
 from tallyhouse.marts.finance import monthly_revenue
@@ -16,6 +17,7 @@ from tallyhouse.schemas import (
     TRANSACTION_UPDATES,
     USER_UPDATES,
 )
+from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -100,3 +102,13 @@ def dim_users_history(spark: SparkSession, data_dir: str, out: str | None = None
         dimensions.extend_history(warehouse, delivery)
     dimensions.check_history(table.read())
     return table.read()
+
+
+def monthly_spend_by_employment(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Monthly spend, deliveries included, by the employment status that customers had then."""
+    root = Warehouse.at(spark, out).root
+    inputs = (merge_transaction_deliveries, dim_users_history)
+    facts, history = run_together(spark, lambda job: job(spark, data_dir, root), inputs)
+    return monthly_spend_as_of(facts, history, "employment_status")

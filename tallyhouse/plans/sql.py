@@ -125,3 +125,21 @@ DIM_USERS_HISTORY = f"""
     )
     WINDOW versions AS (PARTITION BY id ORDER BY delivered_on NULLS FIRST)
 """
+
+MONTHLY_SPEND_BY_EMPLOYMENT = over(
+    f"""
+    SELECT year(date)::INT AS year, month(date)::INT AS month, status AS employment_status,
+        count(DISTINCT client_id) AS customer_count, count(*) AS total_transactions,
+        {total_or_zero("amount")} AS total_spend,
+        {total_or_zero("amount", "status IS DISTINCT FROM employment_status")}
+            AS since_changed_spend
+    FROM purchases JOIN history ON id = client_id AND is_current GROUP BY 1, 2, 3
+    """,
+    history=DIM_USERS_HISTORY,
+    purchases=f"""
+    SELECT date, client_id, amount, employment_status AS status
+    FROM ({MERGE_TRANSACTION_DELIVERIES}) JOIN history ON history.id = client_id
+    WHERE NOT is_refund AND coalesce(valid_from, date) <= date
+    QUALIFY version = max(version) OVER (PARTITION BY transaction_key)
+    """,
+)

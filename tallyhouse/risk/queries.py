@@ -35,6 +35,11 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.double_charges(open_layers(spark, data_dir).transactions())
 
 
+def impossible_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards presented in two countries within two hours."""
+    return sequences.impossible_travel(open_layers(spark, data_dir).transactions())
+
+
 def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of five or more purchases on one card within an hour."""
     return sequences.velocity_alerts(_card_activity(spark, data_dir))

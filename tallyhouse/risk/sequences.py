@@ -77,6 +77,31 @@ def double_charges(transactions: DataFrame, max_seconds: int = 300) -> DataFrame
     )
 
 
+def impossible_travel(transactions: DataFrame, max_seconds: int = 2 * 60 * 60) -> DataFrame:
+    """Chip or swipe purchases soon after the card's previous one in another country.
+
+    One card can't be at both tills, which points to a cloned card.
+    """
+    in_person = is_purchase() & F.lower("use_chip").rlike("chip|swipe")
+    visits = (
+        transactions.where(in_person)
+        .select(SRC_ORDER, "id", "card_id", "occurred_at", "merchant_country")
+        .dropna()
+    )
+    previous = {"previous": F.struct("id", "occurred_at", "merchant_country")}
+    has_moved = F.upper("merchant_country") != F.upper("previous_country")
+    return (
+        with_earlier(visits, ["card_id"], ["occurred_at", SRC_ORDER], latest=previous)
+        .select(
+            *visits.columns,
+            F.col("previous.id").alias("previous_id"),
+            F.col("previous.merchant_country").alias("previous_country"),
+            _seconds_since(F.col("previous.occurred_at")).alias("seconds_apart"),
+        )
+        .where(has_moved & (F.col("seconds_apart") <= max_seconds))
+    )
+
+
 def _bursts(purchases: DataFrame, min_purchases: int, span: int) -> DataFrame:
     """Per card and `second`, the figures of the last `span` seconds where they show a burst.
 

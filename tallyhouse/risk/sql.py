@@ -52,6 +52,17 @@ DOUBLE_CHARGES = f"""
     QUALIFY previous_id <> id AND seconds_apart <= 300
 """
 
+IMPOSSIBLE_TRAVEL_ALERTS = f"""
+    SELECT src_order, id, card_id, occurred_at, merchant_country, lag(id) OVER card AS previous_id,
+        lag(merchant_country) OVER card AS previous_country,
+        date_diff('second', lag(occurred_at) OVER card, occurred_at) AS seconds_apart
+    FROM ({TIMED_TRANSACTIONS})
+    WHERE NOT is_refund AND (use_chip ILIKE '%chip%' OR use_chip ILIKE '%swipe%')
+        AND card_id IS NOT NULL AND occurred_at IS NOT NULL AND merchant_country IS NOT NULL
+    WINDOW card AS (PARTITION BY card_id ORDER BY occurred_at, src_order)
+    QUALIFY upper(merchant_country) <> upper(previous_country) AND seconds_apart <= 7200
+"""
+
 CARD_VELOCITY_ALERTS = over(
     f"""
     SELECT a.src_order, a.id, a.card_id, a.occurred_at, count(*) AS purchases_in_hour,

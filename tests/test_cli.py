@@ -33,7 +33,7 @@ def exports(tmp_path):
     return folder
 
 
-def test_a_warehouse_is_built_updated_and_queried(run, exports, tmp_path):
+def test_a_warehouse_is_built_updated_and_queried(spark, run, exports, tmp_path, capsys):
     warehouse, secret = tmp_path / "warehouse", tmp_path / "secret"
     assert len(run("refresh", warehouse, exports)) == 12
     later = dict(id="2", client_id="7", amount="7.50", delivered_on=DELIVERY_DAYS[0])
@@ -47,7 +47,9 @@ def test_a_warehouse_is_built_updated_and_queried(run, exports, tmp_path):
     assert run("sql", warehouse, statement) == [(20, 2)]
     assert run("run", "top_merchant_countries", warehouse) == [(1, "USA", 1), (2, None, 1)]
     secret.write_text("made up")
-    assert run("export-cards", warehouse, tmp_path / "masked", "--secret-file", secret) == [(1,)]
+    main(["export-cards", str(warehouse), f"{tmp_path}/masked", "--secret-file", str(secret)])
+    exported = spark.read.parquet(capsys.readouterr().out.strip())
+    assert exported.first().masked_number == "*****2345"
 
 
 def test_exports_are_loaded_and_watched(run, exports, tmp_path):

@@ -22,6 +22,7 @@ EARLY, LATE = date(2024, 1, 8), date(2024, 1, 15)
     (queries.upsert_dim_cards, sql.UPSERT_DIM_CARDS),
     (queries.upsert_dim_users, sql.UPSERT_DIM_USERS),
     (queries.dim_users_history, sql.DIM_USERS_HISTORY),
+    (queries.monthly_spend_by_employment, sql.MONTHLY_SPEND_BY_EMPLOYMENT),
 )
 def test_job_matches_its_sql(check_against_sql, job, sql):
     check_against_sql(job, sql)

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, jobs_with_sql, table
     (queries.card_misuse_flags, sql.CARD_MISUSE_FLAGS),
     (queries.refund_purchase_matching, sql.REFUND_PURCHASE_MATCHING),
     (queries.double_charges, sql.DOUBLE_CHARGES),
+    (queries.impossible_travel_alerts, sql.IMPOSSIBLE_TRAVEL_ALERTS),
     (queries.card_velocity_alerts, sql.CARD_VELOCITY_ALERTS),
     (queries.trailing_amount_outliers, sql.TRAILING_AMOUNT_OUTLIERS),
     (queries.trimmed_customer_baselines, sql.TRIMMED_CUSTOMER_BASELINES),
@@ -47,6 +48,17 @@ def test_a_double_charge_follows_within_five_minutes(scattered):
     assert_same_rows(found.collect(), [(2, 1, 0), (3, 2, 300)])
 
 
+def test_only_purchases_in_person_count_as_travel(scattered):
+    stops = [("USA", "Chip"), ("Usa", "chip"), ("Peru", "Online"), (None, "Chip"), ("Fiji", "Chip")]
+    rows = (
+        dict(id=id_, card_id=1, is_refund=False, merchant_country=country, use_chip=channel)
+        | dict(occurred_at=datetime(2022, 1, 1, 9, id_))
+        for id_, (country, channel) in enumerate(stops)
+    )
+    found = sequences.impossible_travel(table(scattered, TIMED_TRANSACTIONS, rows))
+    assert found.select("id", "previous_id", "seconds_apart").collect() == [(4, 1, 180)]
+
+
 def test_both_ends_of_a_burst_count(scattered):
     rows = on_one_card(scattered, (0, 1), (0, 2), (9, 4), (3600, 8), (3600, 16), (3601, 32))
     found = sequences.velocity_alerts(rows).select("id", "purchases_in_hour", "amount_in_hour")
