@@ -51,8 +51,10 @@ def load_raw_layer(
             log.warning("%s is missing from %s", names[spec], export_dir)
         if multiline and spec in found:
             warehouse.table(with_folder(spec)).replace(read_records(spark, folder, spec), run_id)
-        else:
-            load_table_with_fallback(warehouse, folder, spec, run_id)
+            return
+        report = load_table_with_fallback(warehouse, folder, spec, run_id).first()
+        if report and report.status == "fallback":
+            log.warning("%s is damaged: %d lines rejected", names[spec], report.rejected_count)
 
     load_layer(warehouse, schemas.RAW_TABLES, load, run_id)
 

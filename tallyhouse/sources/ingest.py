@@ -10,7 +10,6 @@ from tallyhouse.functions.measures import or_zero
 from tallyhouse.schemas import LONG, RAW_TABLES, TEXT, TableSpec
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
-from tallyhouse.sources.constraints import ConstraintError
 from tallyhouse.sources.exports import file_name_of, read_lines
 from tallyhouse.sources.readers import Parsed, fits_table, parse_lenient, parse_strict
 from tallyhouse.sources.scratch import materialize, small_table
@@ -27,11 +26,6 @@ def rejected_lines_of(spec: TableSpec) -> TableSpec:
     return TableSpec("rejected", spec.name, dict(folder=TEXT, src_order=LONG, line=TEXT))
 
 
-def _store(parsed: Parsed, warehouse: Warehouse, spec: TableSpec, label: str) -> Parsed:
-    rejected = warehouse.table(rejected_lines_of(spec)).replace(parsed.rejected, label)
-    return Parsed(warehouse.table(with_folder(spec)).replace(parsed.rows, label), rejected)
-
-
 def counts_per_folder(folders: DataFrame, stored: Parsed) -> DataFrame:
     """Add `row_count` and `rejected_count` to a table with one row per `folder`."""
     for name, rows in (("row_count", stored.rows), ("rejected_count", stored.rejected)):
@@ -48,7 +42,9 @@ def load_table(
     label: str = "load",
 ) -> Parsed:
     """Replace a raw table and its rejected lines using one reader, and return both as stored."""
-    return _store(parse(read_lines(warehouse.spark, folders, spec), spec), warehouse, spec, label)
+    parsed = parse(read_lines(warehouse.spark, folders, spec), spec)
+    rejected = warehouse.table(rejected_lines_of(spec)).replace(parsed.rejected, label)
+    return Parsed(warehouse.table(with_folder(spec)).replace(parsed.rows, label), rejected)
 
 
 def load_table_with_fallback(
@@ -57,8 +53,9 @@ def load_table_with_fallback(
     """Replace a raw table, reading sound exports strictly and damaged ones leniently.
 
     Every export is validated before any row is written, so there is no failed attempt to undo.
+    The table is published only if its rows and the rejected lines add up to the exports' lines.
     Returns folder, status (`loaded` or `fallback`), row_count and rejected_count per export,
-    counted from storage and checked against the export's lines.
+    counted from storage.
     """
     lines = read_lines(warehouse.spark, folders, spec)
     in_body = ~F.col("is_header")
@@ -70,12 +67,13 @@ def load_table_with_fallback(
     )
     strict = parse_strict(lines.join(exports.where(~F.col("damaged")), "folder", "left_semi"), spec)
     lenient = parse_lenient(lines.join(exports.where("damaged"), "folder", "left_semi"), spec)
-    parsed = Parsed(strict.rows.unionByName(lenient.rows), lenient.rejected)
 
-    report = materialize(counts_per_folder(exports, _store(parsed, warehouse, spec, label)))
-    short = report.where(F.col("row_count") + F.col("rejected_count") != F.col("records")).first()
-    if short:
-        raise ConstraintError(f"{spec}: the stored rows don't add up to the export: {short}")
+    rejected = warehouse.table(rejected_lines_of(spec)).replace(lenient.rejected, label)
+    expected_rows = exports.agg(or_zero(F.sum("records"))).first()[0] - rejected.count()
+    rows = strict.rows.unionByName(lenient.rows)
+    stored = warehouse.table(with_folder(spec)).replace(rows, label, expected_rows)
+
+    report = counts_per_folder(exports, Parsed(stored, rejected))
     status = F.when(F.col("damaged"), "fallback").otherwise("loaded")
     return report.select("folder", status.alias("status"), "row_count", "rejected_count")
 

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.session import default_settings, is_local
 from tallyhouse.sources.scratch import scratch_scope
@@ -22,6 +22,11 @@ STATE_SETTINGS = {
 }
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for files of any age. By default, those a week behind are silently skipped."""
+    return spark.readStream.option("maxFileAge", "100000d")
+
+
 def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,

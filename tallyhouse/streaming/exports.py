@@ -10,7 +10,7 @@ from tallyhouse.sources.exports import file_name_of, numbered_lines, with_origin
 from tallyhouse.sources.ingest import counts_per_folder, rejected_lines_of, with_folder
 from tallyhouse.sources.readers import Parsed, parse_strict
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import for_each_batch
+from tallyhouse.streaming.batches import file_stream, for_each_batch
 
 
 def arrivals_of(spec: TableSpec) -> TableSpec:
@@ -41,7 +41,7 @@ def watch_exports(
         arrivals.append(lines.groupBy("folder").agg(F.max(SRC_ORDER).alias("last_line")), label)
 
     # The braces make it a pattern even for a single folder, whose file needn't be there yet.
-    text = spark.readStream.text(f"{folders}/{{{file_name_of(spec)}}}", lineSep="\n")
+    text = file_stream(spark).text(f"{folders}/{{{file_name_of(spec)}}}", lineSep="\n")
     return for_each_batch(with_origin(text), warehouse, spec.name, load, until_caught_up)
 
 

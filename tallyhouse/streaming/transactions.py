@@ -10,7 +10,7 @@ from tallyhouse.cleaning import TRANSACTIONS
 from tallyhouse.schemas import RAW_TRANSACTIONS, SRC_ORDER
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import for_each_batch
+from tallyhouse.streaming.batches import file_stream, for_each_batch
 from tallyhouse.streaming.dedup import ticketed_rows, with_tickets
 
 LIVE_TRANSACTIONS = replace(TRANSACTIONS.target, layer="live")
@@ -21,7 +21,7 @@ Updater = Callable[[Warehouse, DataFrame, str], None]
 
 def landed_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The raw transactions of Parquet files, as a stream, as they land anywhere under a folder."""
-    reader = spark.readStream.schema(RAW_TRANSACTIONS.schema).option("recursiveFileLookup", True)
+    reader = file_stream(spark).schema(RAW_TRANSACTIONS.schema).option("recursiveFileLookup", True)
     return reader.parquet(landing_dir)
 
 

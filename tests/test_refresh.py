@@ -49,11 +49,13 @@ def test_a_failing_view_does_not_hold_up_the_others(spark, warehouse, caplog):
     assert "customer_ltv could not be published" in caplog.text
 
 
-def test_a_second_refresh_replaces_everything(spark, warehouse, tmp_path):
+def test_a_second_refresh_replaces_everything(spark, warehouse, tmp_path, caplog):
     export = tmp_path / "in/transactions_data.csv"
     for amount in ("$1.00", "$2.00"):
         write_lines(export, "id,date,amount", *[f"1,2022-01-05,{amount}"] * 2, "x,,")
         counts = refresh.refresh_warehouse(warehouse, export.parent)
+    assert "transactions_data.csv is damaged" in caplog.text
+    assert "users_data.csv is missing" in caplog.text
     assert counts.count() == 12
     assert_same_rows(
         counts.where("row_count > 0").select("table_name", "row_count").collect(),

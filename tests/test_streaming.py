@@ -1,5 +1,6 @@
 """The streams, with late rows, files that land twice, restarts, and a stop within a batch."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -90,6 +91,8 @@ def test_each_export_is_loaded_once_and_in_order_of_arrival(warehouse, tmp_path)
     with stop_at_load(exports.arrivals_of(spec)), pytest.raises(StreamingQueryException):
         catch_up()
     write_lines(tmp_path / "in/a/mcc_data.csv", "header", "3,,,")
+    written_long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(tmp_path / "in/a/mcc_data.csv", (written_long_ago, written_long_ago))
     write_lines(tmp_path / "in/c/mcc_data.csv", "header")
     catch_up()
     catch_up()
