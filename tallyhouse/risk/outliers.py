@@ -56,7 +56,7 @@ def _trim_from_top(highest_first: Column, start: Column, deviations: int) -> Col
     """Walk down a client's amounts and remove them until one is no longer extreme.
 
     The state holds the moments of the amounts `kept` so far, the moments that the current
-    trimming step judges by (`judge`), the number of `steps` that removed something, the last
+    trimming step measures by (`basis`), the number of `steps` that removed something, the last
     amount seen (`reached`), and whether that one stays (`done`). When an amount passes the
     current step, the next step starts with it.
     """
@@ -66,7 +66,7 @@ def _trim_from_top(highest_first: Column, start: Column, deviations: int) -> Col
         removed = moments_of(cents, amount["copies"])
         rest = F.struct(*((kept[name] - part).alias(name) for name, part in removed.items()))
         seen = state.withField("reached", cents)
-        goes_on = (state["steps"] > 0) & Moments.in_struct(state["judge"]).is_exceeded_by(
+        goes_on = (state["steps"] > 0) & Moments.in_struct(state["basis"]).is_exceeded_by(
             cents, deviations
         )
         return (
@@ -75,7 +75,7 @@ def _trim_from_top(highest_first: Column, start: Column, deviations: int) -> Col
             .when(
                 Moments.in_struct(kept).is_exceeded_by(cents, deviations),
                 seen.withField("kept", rest)
-                .withField("judge", kept)
+                .withField("basis", kept)
                 .withField("steps", state["steps"] + 1),
             )
             .otherwise(seen.withField("done", F.lit(True)))
@@ -97,7 +97,7 @@ def _trim_pass(amounts: DataFrame, deviations: int, amounts_per_pass: int) -> Da
     )
     start = F.struct(
         "kept",
-        F.col("kept").alias("judge"),
+        F.col("kept").alias("basis"),
         F.lit(0).alias("steps"),
         F.lit(None).cast("long").alias("reached"),
         F.lit(False).alias("done"),
@@ -132,7 +132,7 @@ def trimmed_baselines(
         unfinished = passes[-1].where(~F.col("done")).withColumn("earlier_steps", all_steps)
         if unfinished.isEmpty():
             break
-        is_extreme = Moments.in_struct(F.col("judge")).is_exceeded_by(F.col("value"), deviations)
+        is_extreme = Moments.in_struct(F.col("basis")).is_exceeded_by(F.col("value"), deviations)
         amounts = materialize(
             amounts.select("client_id", "value", "copies")
             .join(unfinished, "client_id")

@@ -34,7 +34,7 @@ SPENDING_HISTORY = TableSpec(
 
 
 def _alerts(purchases: DataFrame, histories: DataFrame, cards: DataFrame) -> DataFrame:
-    """Judge each purchase by its client's stored history plus the batch's rows before it."""
+    """Compare each purchase with its client's stored history plus the batch's rows before it."""
     cents, history = F.col("value"), Moments.in_columns()
     in_batch = with_earlier(purchases, ["client_id"], [SRC_ORDER], sums=moments_of(cents))
     stored = histories.select("client_id", F.struct(*MOMENT_COLUMNS).alias("stored"))

@@ -1,8 +1,7 @@
 """Building small inputs, and comparing Spark results with DuckDB."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -15,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.scratch import small_table
-from tallyhouse.sources.warehouse import Table
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -39,25 +37,6 @@ def write_lines(path: Path, *lines: str) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
-class Stopped(Exception):
-    """Stands in for the end of an application."""
-
-
-@contextmanager
-def stop_at_load(spec: TableSpec, label: str = "") -> Iterator[None]:
-    """Stop whatever loads this table under the label, after writing and before publishing."""
-    write_files = Table.write_files
-
-    def write_and_stop(self: Table, rows: DataFrame, path: str) -> None:
-        write_files(self, rows, path)
-        if str(self.spec) == str(spec) and path.endswith(label):
-            raise Stopped
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "write_files", write_and_stop)
-        yield
-
-
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table of a folder."""
     connection = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})

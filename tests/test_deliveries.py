@@ -11,7 +11,8 @@ from tallyhouse.functions.sql import over
 from tallyhouse.marts import queries as marts
 from tallyhouse.marts.sql import MERCHANT_ERROR_RATES, MERCHANT_VOLUME, MONTHLY_REVENUE
 from tallyhouse.plans import deliveries, dimensions, queries, sql
-from tests.support import Stopped, assert_matches_sql, jobs_with_sql, stop_at_load, table
+from tests.faults import Stopped, stop_at_load
+from tests.support import assert_matches_sql, jobs_with_sql, table
 
 EARLY, LATE = date(2024, 1, 8), date(2024, 1, 15)
 

@@ -15,7 +15,8 @@ from tallyhouse.marts.sql import CUSTOMER_LTV
 from tallyhouse.sources.ingest import with_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import alerts, batches, exports, marts, sessions, sql, transactions
-from tests.support import assert_matches_sql, stop_at_load, table, write_lines
+from tests.faults import stop_at_load
+from tests.support import assert_matches_sql, table, write_lines
 
 UPDATERS = (
     marts.update_daily_revenue,
