@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import month_index, month_start, year_and_month
 from tallyhouse.functions.measures import is_purchase, mean_of, or_zero, percent, total_or_zero
 from tallyhouse.marts import customer
 from tallyhouse.operators.dedup import top_per_group
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, salted_lookups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.scratch import materialize
@@ -33,8 +33,9 @@ def overview(facts: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFr
     channels = customer.channel_totals(facts).where(F.col("channel").isNotNull())
     most_used = [F.desc("transaction_count"), F.asc("channel")]
     main_channels = top_per_group(channels, ["user_id"], most_used, 1, "place")
+    join = salted_lookups(facts, ["client_id", "card_id"], spread_by=["date", "amount"])
     flagged = (
-        customer.scored_purchases(facts, cards)
+        customer.scored_purchases(facts, cards, join)
         .where(F.col("risk_score") > 0)
         .groupBy(F.col("client_id").alias("user_id"))
         .agg(F.count("*").alias("flagged_purchases"))

@@ -14,7 +14,7 @@ from tallyhouse.functions.measures import (
     total,
     total_or_zero,
 )
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import Lookup, lookup_join
 
 # A purchase is an outlier above the customer's mean plus this many standard deviations.
 OUTLIER_DEVIATIONS = 2
@@ -115,18 +115,20 @@ def active_cards(facts: DataFrame, cards: DataFrame, customers: DataFrame) -> Da
     )
 
 
-def with_risk_score(purchases: DataFrame, cards: DataFrame, is_outlier: Column) -> DataFrame:
+def with_risk_score(
+    purchases: DataFrame, cards: DataFrame, is_outlier: Column, join: Lookup
+) -> DataFrame:
     """Score purchases on known cards: a point for an outlier, a point for a compromised card."""
     flags = cards.select(F.col("id").alias("card_id"), "card_on_dark_web")
     return (
-        lookup_join(purchases, flags, "card_id")
+        join(purchases, flags, "card_id")
         .withColumn("is_amount_outlier", as_flag(is_outlier))
         .withColumn("is_card_compromised", as_flag(is_compromised()))
         .withColumn("risk_score", F.col("is_amount_outlier") + F.col("is_card_compromised"))
     )
 
 
-def scored_purchases(facts: DataFrame, cards: DataFrame) -> DataFrame:
+def scored_purchases(facts: DataFrame, cards: DataFrame, join: Lookup) -> DataFrame:
     """Purchases with a risk score, judged against all purchases of the client on any card."""
     purchases = facts.where(is_purchase() & F.col("client_id").isNotNull())
     habits = purchases.groupBy("client_id").agg(
@@ -134,12 +136,14 @@ def scored_purchases(facts: DataFrame, cards: DataFrame) -> DataFrame:
     )
     excess = F.col("amount") - F.col("avg_amount")
     is_outlier = excess > OUTLIER_DEVIATIONS * F.col("stdev_amount")
-    return with_risk_score(lookup_join(purchases, habits, "client_id"), cards, is_outlier)
+    return with_risk_score(join(purchases, habits, "client_id"), cards, is_outlier, join)
 
 
-def suspicious_transactions(facts: DataFrame, cards: DataFrame) -> DataFrame:
+def suspicious_transactions(
+    facts: DataFrame, cards: DataFrame, join: Lookup = lookup_join
+) -> DataFrame:
     """Every purchase on a known card, scored from 0 to 2."""
-    return scored_purchases(facts, cards).select(
+    return scored_purchases(facts, cards, join).select(
         "transaction_key",
         "client_id",
         "card_id",

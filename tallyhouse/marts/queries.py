@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layers import open_layers
 from tallyhouse.marts import customer, finance, merchant
+from tallyhouse.operators.joins import salted_lookups
 from tallyhouse.sources.scratch import materialize
 
 
@@ -53,7 +54,9 @@ def customer_suspicious_transactions(spark: SparkSession, data_dir: str) -> Data
     """Every purchase scored for an unusual amount and a compromised card."""
     layers = open_layers(spark, data_dir)
     needed = ("client_id", "card_id", "merchant_id", "date", "amount", "is_refund")
-    return customer.suspicious_transactions(layers.numbered_facts(*needed), layers.cards())
+    facts = layers.numbered_facts(*needed)
+    join = salted_lookups(facts, ["client_id", "card_id"], spread_by=["transaction_key"])
+    return customer.suspicious_transactions(facts, layers.cards(), join)
 
 
 def merchant_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import is_compromised, is_purchase, or_zero
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import salted_lookups
 from tallyhouse.schemas import SRC_ORDER
 from tallyhouse.sources.scratch import materialize
 
@@ -74,12 +74,13 @@ def anomaly_scores(transactions: DataFrame, cards: DataFrame, customers: DataFra
     surprises = {aspect: F.col("profile")[F.col("traits")[aspect]] for aspect in traits}
     highest = F.greatest(*surprises.values())
     reasons = (F.when(surprise == highest, aspect) for aspect, surprise in surprises.items())
-    scored = purchases.join(clients, "client_id").select(
+    join = salted_lookups(purchases, ["client_id", "card_id"], spread_by=[SRC_ORDER])
+    scored = join(purchases, clients, "client_id").select(
         *columns,
         F.round(sum(map(or_zero, surprises.values())), 6).alias("anomaly_score"),
         F.coalesce(*reasons).alias("main_reason"),
         "known_customer",
     )
     flags = cards.select(F.col("id").alias("card_id"), is_compromised().alias("compromised_card"))
-    flagged = lookup_join(scored, flags, "card_id", "left")
+    flagged = join(scored, flags, "card_id", "left")
     return flagged.select(*scored.columns, "compromised_card").fillna(False)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import is_compromised, is_purchase
 from tallyhouse.functions.numbers import to_key
 from tallyhouse.models import classifier
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, salted_lookups
 from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import DOUBLE, INT, SRC_ORDER, TEXT, TableSpec
 from tallyhouse.sources.files import escape_glob
@@ -44,12 +44,18 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _with_features(evidence: DataFrame, *kept: str) -> DataFrame:
-    return evidence.select(SRC_ORDER, "id", *kept, classifier.feature_array(_features()))
+def _with_features(purchases: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add `features` to stored rows of `purchase_histories`."""
+    flagged = cards.where(is_compromised()).select(F.col("id").alias("card_id"))
+    flags = materialize(flagged.withColumn("compromised", F.lit(True)))
+    join = salted_lookups(purchases, ["card_id"], spread_by=[SRC_ORDER])
+    return join(purchases, flags, "card_id", "left").select(
+        *purchases.columns, classifier.feature_array(_features())
+    )
 
 
-def purchase_evidence(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Each dated purchase with what is known of its card and of the card's earlier purchases."""
+def purchase_histories(transactions: DataFrame) -> DataFrame:
+    """Each dated purchase with a summary of the earlier purchases on its card."""
     has_card = F.col("card_id").isNotNull()
     purchases = transactions.where(is_purchase() & F.col("date").isNotNull()).select(
         *(SRC_ORDER, "id", "card_id", "occurred_at", "amount", "use_chip", "merchant_country"),
@@ -58,7 +64,7 @@ def purchase_evidence(transactions: DataFrame, cards: DataFrame) -> DataFrame:
         # A purchase without a card gets a history of its own, which is empty.
         F.coalesce("card_id", SRC_ORDER).alias("history"),
     )
-    with_history = with_earlier(
+    return with_earlier(
         purchases,
         ["has_card", "history"],
         ["occurred_at", SRC_ORDER],
@@ -68,8 +74,6 @@ def purchase_evidence(transactions: DataFrame, cards: DataFrame) -> DataFrame:
         },
         latest={"previous_at": F.col("occurred_at")},
     )
-    flags = cards.select(F.col("id").alias("card_id"), is_compromised().alias("compromised"))
-    return lookup_join(with_history, flags.where("compromised"), "card_id", "left")
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
@@ -87,16 +91,18 @@ def train_fraud_model(
     A verdict is given per id, so an id that also occurs in the held-out year is not learned from.
     """
     purchases = materialize(
-        lookup_join(purchase_evidence(transactions, cards), verdicts(reviews), "id", "left")
+        lookup_join(purchase_histories(transactions), verdicts(reviews), "id", "left")
     )
     last_year = purchases.agg(F.year(F.max("occurred_at"))).first()[0]
     is_held_out = F.year("occurred_at") == F.lit(last_year)
-    labelled = purchases.where(F.col("label").isNotNull())
-    held_out_ids = labelled.where(is_held_out).select("id").distinct()
-    examples = lookup_join(labelled.where(~is_held_out), held_out_ids, "id", "left_anti")
-
-    model = classifier.fit_classifier(_with_features(examples, "label"), len(_features()))
-    held_out = _with_features(purchases.where(is_held_out), "label")
+    is_labelled = F.col("label").isNotNull()
+    held_out_ids = purchases.where(is_labelled & is_held_out).select("id").distinct()
+    described = _with_features(purchases, cards)
+    earlier = described.where(is_labelled & ~is_held_out)
+    examples = lookup_join(earlier, held_out_ids, "id", "left_anti")
+
+    model = classifier.fit_classifier(examples, len(_features()))
+    held_out = described.where(is_held_out).select(SRC_ORDER, "id", "label", "features")
     scores = classifier.with_probability(held_out, model, "fraud_probability")
     area = classifier.area_under_roc(scores, "label", "fraud_probability")
     log.info("Fraud model: area under the ROC curve in held-out %s is %s", last_year, area)
@@ -112,5 +118,6 @@ def score_purchases(transactions: DataFrame, cards: DataFrame, warehouse: Wareho
     """The `fraud_probability` of each dated purchase, by the model stored in the warehouse."""
     folder = warehouse.read(FRAUD_MODEL).first().folder
     model = LogisticRegressionModel.load(escape_glob(f"{warehouse.root}/{folder}"))
-    features = _with_features(purchase_evidence(transactions, cards))
+    purchases = materialize(purchase_histories(transactions))
+    features = _with_features(purchases, cards).select(SRC_ORDER, "id", "features")
     return classifier.with_probability(features, model, "fraud_probability")

@@ -1,11 +1,21 @@
 """Joins with hot keys and with null keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is salted if it holds this share of the rows, so there are at most 50 per column.
+HOT_SHARE = 0.02
+# The pieces of a salted key. Spark splits those further that are still too large.
+SALTS = 256
+_SAMPLED_SHARE = 0.05
+
 _KEY = "_join_key"
+_SALT = "_salt"
+
+# `lookup_join`, or a stand-in for it from `salted_lookups`.
+Lookup = Callable[..., DataFrame]
 
 
 def lookup_join(
@@ -20,6 +30,32 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def _hot_values(key: str) -> Column:
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / HOT_SHARE)))
+    hot = F.filter(frequent, lambda value: value["count"] >= HOT_SHARE * F.count("*"))
+    return hot["item"].alias(key)
+
+
+def salted_lookups(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Lookup:
+    """A `lookup_join` on any one of `keys` that spreads their hot values in `rows` over tasks.
+
+    Spark only splits partitions beyond a size in bytes; this works at any size. Rows of a hot value
+    are salted by their `spread_by` columns, and its lookup row is copied once per salt. Finding
+    those values scans `rows` now. They only affect speed, so a sample serves.
+    """
+    hot = rows.sample(_SAMPLED_SHARE, seed=0).agg(*map(_hot_values, keys)).collect()[0]
+
+    def join(left: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        if not hot[on]:
+            return lookup_join(left, lookup, on, how)
+        ways = F.when(F.col(on).isin(hot[on]) | F.isnull(on), SALTS).otherwise(1)
+        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+        salted = left.withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))
+        return salted.join(copies, [on, _SALT], how).drop(_SALT)
+
+    return join
+
+
 def null_safe_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

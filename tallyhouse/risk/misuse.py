@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_index, month_index_of_label
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import salted_lookups
 
 
 def misuse_flags(facts: DataFrame, cards: DataFrame) -> DataFrame:
@@ -24,8 +24,9 @@ def misuse_flags(facts: DataFrame, cards: DataFrame) -> DataFrame:
         "not_owner": F.col("client_id") != F.col("owner_id"),
     }
     flags = (test.eqNullSafe(True).alias(name) for name, test in tests.items())
+    join = salted_lookups(facts, ["card_id"], spread_by=["transaction_key"])
     return (
-        lookup_join(facts, terms, "card_id")
+        join(facts, terms, "card_id")
         .select("transaction_key", "date", "card_id", "client_id", "owner_id", "amount", *flags)
         .where(F.greatest(*tests))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import is_purchase, or_zero
 from tallyhouse.functions.moments import MOMENT_COLUMNS, Moments, moments_of, to_cents
 from tallyhouse.marts.customer import OUTLIER_DEVIATIONS, with_risk_score
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import salted_lookups
 from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import DATE, DIM_CARDS, INT, LONG, MONEY, SRC_ORDER, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
@@ -38,10 +38,12 @@ def _alerts(purchases: DataFrame, histories: DataFrame, cards: DataFrame) -> Dat
     cents, history = F.col("value"), Moments.in_columns()
     in_batch = with_earlier(purchases, ["client_id"], [SRC_ORDER], sums=moments_of(cents))
     stored = histories.select("client_id", F.struct(*MOMENT_COLUMNS).alias("stored"))
-    judged = lookup_join(in_batch, stored, "client_id", "left").withColumns(
+    join = salted_lookups(purchases, ["client_id", "card_id"], spread_by=[SRC_ORDER])
+    compared = join(in_batch, stored, "client_id", "left").withColumns(
         {name: F.col(name) + or_zero(F.col("stored")[name]) for name in MOMENT_COLUMNS}
     )
-    scored = with_risk_score(judged, cards, history.is_exceeded_by(cents, OUTLIER_DEVIATIONS))
+    is_outlier = history.is_exceeded_by(cents, OUTLIER_DEVIATIONS)
+    scored = with_risk_score(compared, cards, is_outlier, join)
     return scored.where(F.col("risk_score") > 0).withColumn("history_count", history.n)
 
 

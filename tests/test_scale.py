@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import CLEANERS
 from tallyhouse.layers import Layers
 from tallyhouse.marts import queries as marts
-from tallyhouse.operators.joins import lookup_join, null_safe_join
+from tallyhouse.operators.joins import lookup_join, null_safe_join, salted_lookups
 from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.plans.queries import build_star_schema
 from tallyhouse.plans.views import MARTS
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,19 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, join):
     assert largest_share(join(skewed, skewed.groupBy("key").count(), ["key"])) < 0.1
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_splits_a_hot_key_without_adaptive_execution(spark, hot_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    rows = session.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    lookup = session.range(20_000).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookups(rows, ["key"], ["id"])(rows, lookup, "key", "left")
+    assert largest_share(joined) < 0.06
+    assert_same_rows(joined.collect(), rows.join(lookup, "key", "left").collect())
+
+
 def test_a_hot_key_is_split_in_running_sums(skewed):
     assert largest_share(with_earlier(skewed, ["key"], ["id"], {"sum": F.col("id")})) < 0.15
 
