@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,5 +48,6 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") > F.col("low")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges, superseded = materialize(_small_star(_large_star(edges))), edges
+        release(superseded)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

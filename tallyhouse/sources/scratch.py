@@ -1,10 +1,10 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +22,28 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_local_fallback: str | None = None
+
+
+def set_local_fallback(folder: str) -> None:
+    """Name the folder for single-process sessions that have set no shared one."""
+    global _local_fallback
+    _local_fallback = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a single-process session may leave it unset. It then gets the application's fallback, or
+    else its own SQL warehouse folder.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if is_local(spark):
-        return f"file:{tempfile.gettempdir()}"
+        return _local_fallback or spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
 
 
@@ -49,6 +61,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def _remove(file_system, location) -> None:
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that the block itself creates, so long runs don't pile them up."""
@@ -59,8 +76,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
     for file_system, location in made:
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _remove(file_system, location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,9 +86,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     the scan reads only the columns asked for, and its size is known when joins are planned.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    folder = scratch_folder(spark)
+    rows.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/rows")
+    scan = spark.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
+    _folder_of[scan] = folder
+    return scan
+
+
+def release(*superseded: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again."""
+    for scan in superseded:
+        _remove(*hadoop_path(scan.sparkSession, _folder_of.pop(scan)))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
