@@ -6,9 +6,11 @@ Probing those small Hamming balls therefore finds every link. Only distinct fing
 searched, so exact copies add nothing to the search.
 """
 
+from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +109,18 @@ def near_links(
     return fetched.dropna().select(own, other).union(looked_up.select(own, other))
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of links by one link per fingerprint, to the lowest it reaches there."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        lowest = np.arange(len(nodes))
+        while not np.array_equal(*(roots := lowest[ends].reshape(2, -1))):
+            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+            while not np.array_equal(lowest, lowest[lowest]):
+                lowest = lowest[lowest]
+        yield pa.record_batch([nodes, nodes[lowest]], batch.schema.names)
+
+
 def _identity() -> Column:
     """Tells rows apart and orders them: by id with nulls last, and by text where ids are equal."""
     return F.struct(
@@ -119,7 +133,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
     fingerprint = simhash(docs.sparkSession, "text", shingle_words).alias("fingerprint")
     rows = stored(docs.select(_identity(), fingerprint))
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    components = connected_components(near_links(distinct, max_distance), "fingerprint", "other")
+    links = near_links(distinct, max_distance)
+    components = connected_components(links.mapInArrow(_as_stars, links.schema), *links.columns)
     linked = distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
     group = F.coalesce("component", "fingerprint").alias("group")
     return rows, linked.select("fingerprint", "first", group)
