@@ -15,29 +15,32 @@ from tallyhouse.sources.scratch import release
 
 EXAMPLES_PER_LABEL = 1000
 TRAINING_BYTES = 8 << 20
-DICTIONARY_BYTES = 32 << 10
+DICTIONARY_BYTES = 64 << 10
 
 _LEVEL = 3
 # Texts are compressed chunk by chunk, or a long one would soon serve as its own dictionary.
-_CHUNK_BYTES = 1024
+_CHUNK_BYTES = 512
+# Short segments let a dictionary cover rarer languages and styles too.
+_SEGMENT_BYTES = 48
 # Added to a text's size, so that a byte or two decide nothing about a very short text.
 _SMOOTHING_BYTES = 16
 _FOLDS = 5
-# Zstandard needs several times more text than it selects, and a handful of samples.
+# Zstandard needs several times more text than it selects.
 _TEXT_PER_DICTIONARY_BYTE = 4
-_FEWEST_SAMPLES, _SMALLEST_TRAINED = 16, 1024
+_SMALLEST_TRAINED = 2048
 
 
 def _chunks(text: bytes) -> list[bytes]:
     return [text[at : at + _CHUNK_BYTES] for at in range(0, len(text), _CHUNK_BYTES)]
 
 
-def _dictionary(texts: list[bytes], size: int) -> bytes:
+def _dictionary(texts: list[bytes], max_bytes: int) -> bytes:
     """A trained dictionary, or the texts themselves if they are too few to train on."""
-    samples = [chunk for text in texts for chunk in _chunks(text)]
-    if len(samples) < _FEWEST_SAMPLES or min(size, sum(map(len, samples))) < _SMALLEST_TRAINED:
-        return b" ".join(samples)[: _FEWEST_SAMPLES * _CHUNK_BYTES]
-    return zstandard.train_dictionary(size, samples, k=200, d=8, level=_LEVEL).as_bytes()
+    supported = sum(map(len, texts)) // _TEXT_PER_DICTIONARY_BYTE
+    if supported < _SMALLEST_TRAINED:
+        return b" ".join(texts)
+    size, samples = min(supported, max_bytes), [chunk for text in texts for chunk in _chunks(text)]
+    return zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=8, level=_LEVEL).as_bytes()
 
 
 def _advantage(texts: list[bytes], bad: bytes, good: bytes) -> np.ndarray:
@@ -62,10 +65,8 @@ class QualityModel:
         return self.calibration(_advantage(texts, self.bad_dictionary, self.good_dictionary))
 
 
-def _fit(bad: list[bytes], good: list[bytes], dictionary_bytes: int) -> QualityModel:
+def _fit(bad: list[bytes], good: list[bytes], size: int) -> QualityModel:
     """Calibration sees each example only through dictionaries that were made without it."""
-    least_text = min(sum(map(len, texts)) for texts in (bad, good))
-    size = min(dictionary_bytes, least_text // _TEXT_PER_DICTIONARY_BYTE)
     negatives, positives = [], []
     for fold in range(_FOLDS):
         others = ([t for n, t in enumerate(texts) if n % _FOLDS != fold] for texts in (bad, good))
