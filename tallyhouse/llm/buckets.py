@@ -31,9 +31,12 @@ def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one hash of 64-bit values that keeps 0."""
     values = values.view(np.uint64)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def bucket_of(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -48,16 +51,37 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def group_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the hashes, and where each run of equal ones starts in it.
+
+    A plain sort is several times faster than an argsort, so each hash carries its place in its low
+    bits. The rare hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
+    ordered = hashes[order]
+    if np.any(ordered[1:] < ordered[:-1]):
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, run_starts(ordered)
+
+
 def pack(buckets: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
     """`PACKED` rows of records whose fields are 64 bits wide. A bucket keeps their order."""
     narrow = buckets.astype(np.min_scalar_type(int(buckets.max(initial=0))))
-    order = np.argsort(narrow, kind="stable")
-    starts = run_starts(narrow[order])
-    records = np.stack([field.view(np.uint64)[order] for field in fields], axis=1).view(np.uint8)
-    planes = [records[a:b].T.tobytes() for a, b in pairwise([*starts.tolist(), len(order)])]
-    return pa.record_batch(
-        {"bucket": narrow[order[starts]].astype(np.int64), "records": pa.array(planes, pa.binary())}
-    )
+    if np.any(narrow[1:] < narrow[:-1]):
+        order = np.argsort(narrow, kind="stable")
+        narrow, fields = narrow[order], [field[order] for field in fields]
+    planes = np.empty((len(fields), 8, len(narrow)), np.uint8)
+    for own, field in zip(planes, fields):
+        own[:] = np.ascontiguousarray(field).view(np.uint8).reshape(-1, 8).T
+    starts = run_starts(narrow)
+    ranges = pairwise([*starts.tolist(), len(narrow)])
+    records = pa.array([planes[..., a:b].copy().tobytes() for a, b in ranges], pa.binary())
+    return pa.record_batch({"bucket": narrow[starts].astype(np.int64), "records": records})
 
 
 def unpack(rows: pa.Table, width: int) -> np.ndarray:

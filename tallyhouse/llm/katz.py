@@ -13,7 +13,8 @@ keys. Both jobs take several passes, each of which shuffles a part and frees it
 """
 
 from collections.abc import Iterator, Mapping
-from functools import cached_property, reduce
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tallyhouse.llm import buckets
 from tallyhouse.llm.tasks import BLOCK_BYTES, expose_library, lean_writes, map_texts, stored
 from tallyhouse.llm.words import SPACED_LOWER, Words, offsets_of
 from tallyhouse.sources.files import escape_glob
-from tallyhouse.sources.scratch import scratch_folder, small_table
+from tallyhouse.sources.scratch import release, scratch_folder, small_table
 
 ORDER = 3
 MIN_COUNT = 2
@@ -35,11 +36,12 @@ MAX_DISCOUNTED = 5
 COUNTING_PASSES, SCORING_PASSES = 3, 4
 
 # Keys of the empty context, of an n-gram that would start before its text, and of the end token.
-_ROOT, _NOTHING, _END = np.arange(3, dtype=np.uint64)
-_RECORDS_PER_BUCKET = 1 << 19
+_ROOT, _NOTHING, _END = np.arange(3, dtype=np.uint64) << 62
+_RECORDS_PER_BUCKET, _ENTRIES_PER_BUCKET = 1 << 19, 1 << 15
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False}
 _BYTES_PER_WORD = 6
 _COUNTS = "key long, context long, suffix long, count long, ngrams long, order long"
-_CONTEXTS = "key long, total long, log_backoff double, order long"
+_ENTRY = ["key", "count", "total", "log_backoff"]
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -57,52 +59,24 @@ def good_turing(ngrams_with_count: Mapping[int, int]) -> np.ndarray:
 
 
 class KatzModel:
-    """The two tables of a trained model in `folder`, each partitioned by `order`."""
+    """A trained model in `folder`.
+
+    Its table `entries` is partitioned into buckets by key. For each stored n-gram it has the count
+    and, where longer ones continue it, its total and log10 backoff weight as a context. The few
+    rows of `frequencies` tell how many n-grams of each order were seen how often, stored or not.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._frequencies = spark.read.parquet(escape_glob(f"{folder}/frequencies")).collect()
+        unigrams = [row for row in self._frequencies if row.order == 1]
+        self.order = max((row.order for row in self._frequencies), default=1)
+        self.tokens = sum(row.occurrences for row in unigrams)
+        self.vocabulary_size = sum(row.ngrams for row in unigrams)
+        self.buckets = sum(row.stored for row in self._frequencies) // _ENTRIES_PER_BUCKET + 1
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(escape_glob(f"{self.folder}/{table}"))
-
-    def ngrams(self) -> DataFrame:
-        """Each n-gram's `count`, and the keys of itself, its `context` and its shorter `suffix`."""
-        return self._read("counts", _COUNTS).where(F.isnotnull("key")).drop("ngrams")
-
-    def contexts(self) -> DataFrame:
-        """The `total` and `log_backoff` of each context of a stored n-gram, by its `key`."""
-        return self._read("contexts", _CONTEXTS)
-
-    @cached_property
-    def _frequencies(self) -> list:
-        """The n-grams and their occurrences by order and low count, unstored ones included."""
-        capped = F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("times")
-        return (
-            self._read("counts", _COUNTS)
-            .groupBy("order", capped)
-            .agg(
-                F.sum("ngrams").alias("ngrams"),
-                F.sum(F.col("ngrams") * F.col("count")).alias("occurrences"),
-                F.count("key").alias("stored"),
-            )
-            .collect()
-        )
-
-    @property
-    def order(self) -> int:
-        return max((row.order for row in self._frequencies), default=1)
-
-    @property
-    def size(self) -> int:
-        return sum(row.stored for row in self._frequencies)
-
-    @property
-    def tokens(self) -> int:
-        return sum(row.occurrences for row in self._frequencies if row.order == 1)
-
-    @property
-    def vocabulary_size(self) -> int:
-        return sum(row.ngrams for row in self._frequencies if row.order == 1)
+    def entries(self) -> DataFrame:
+        return self.spark.read.schema(buckets.PACKED).parquet(escape_glob(f"{self.folder}/entries"))
 
     def discounts(self, order: int) -> np.ndarray:
         return good_turing({r.times: r.ngrams for r in self._frequencies if r.order == order})
@@ -115,36 +89,35 @@ def _ngram_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]
     """
     words = Words(texts, SPACED_LOWER)
     lengths = words.counts + 1
-    keys = [np.insert(words.hashes(), words.firsts[1:], _END)]
-    before = np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    for needed in range(order - 1):
-        longer = buckets.scramble(np.roll(keys[-1], 1)) + keys[-1]
-        keys.append(np.where(before >= needed, longer, _NOTHING))
-    return np.stack(keys), lengths
+    firsts = offsets_of(lengths)[:-1]
+    keys = np.empty((order, lengths.sum()), np.uint64)
+    keys[0] = np.insert(words.hashes(), words.firsts[1:], _END)
+    for level in range(1, order):
+        np.add(buckets.scramble(np.roll(keys[level - 1], 1)), keys[level - 1], out=keys[level])
+        for place in range(level - 1):
+            keys[level, firsts[lengths > place] + place] = _NOTHING
+    return keys, lengths
 
 
 def _count_ngrams(
-    docs: DataFrame, order: int, min_count: int, own_buckets: range, all_buckets: int
+    docs: DataFrame, order: int, min_count: int, own_keys: range, bucket_count: int
 ) -> DataFrame:
-    """`_COUNTS` of the n-grams in some buckets. Rows without a key tally the unstored ones."""
+    """`_COUNTS` of the n-grams in a range of keys. Rows without a key tally the unstored ones."""
 
     def count_block(texts: list[bytes], _: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys, _ = _ngram_keys(texts, order)
-        contexts = np.vstack([np.full_like(keys[0], _ROOT), np.roll(keys[:-1], 1, axis=1)]).ravel()
-        tokens, keys = keys.shape[1], keys.ravel()
-        bucket = buckets.bucket_of(keys, all_buckets)
-        is_own = (bucket >= own_buckets.start) & (bucket < own_buckets.stop) & (keys != _NOTHING)
-        own = np.flatnonzero(is_own)
-        own = own[np.argsort(keys[own])]
-        starts = buckets.run_starts(keys[own])
-        at, counts = own[starts], np.diff(starts, append=len(own))
-        yield buckets.pack(bucket[at], keys[at], contexts[at], counts * order + at // tokens)
+        own = np.flatnonzero((keys >= own_keys[0]) & (keys <= own_keys[-1]) & (keys != _NOTHING))
+        by_key, starts = buckets.group_equal(keys.take(own))
+        levels, tokens = np.divmod(own[by_key[starts]], keys.shape[1])
+        distinct = keys[levels, tokens]
+        contexts = np.where(levels > 0, keys[levels - 1, tokens - 1], _ROOT)
+        tallies = np.diff(starts, append=len(own)) * order + levels
+        yield buckets.pack(buckets.bucket_of(distinct, bucket_count), distinct, contexts, tallies)
 
     def count_bucket(rows: pa.Table) -> pa.Table:
         keys, contexts, tallies = buckets.unpack(rows, 3)
         counts, levels = np.divmod(tallies.view(np.int64), order)
-        by_key = np.argsort(keys)
-        starts = buckets.run_starts(keys[by_key])
+        by_key, starts = buckets.group_equal(keys)
         at, counts = by_key[starts], np.add.reduceat(counts[by_key], starts)
         is_stored = (counts >= min_count) | (levels[at] == 0)
         rare = np.bincount((counts * order + levels[at])[~is_stored])
@@ -166,21 +139,28 @@ def _count_ngrams(
     return partial.groupBy("bucket").applyInArrow(count_bucket, _COUNTS)
 
 
-def _backoff_weights(model: KatzModel, order: int) -> DataFrame:
-    """`_CONTEXTS` of the n-grams of an order, given those of the order below."""
+def _frequencies(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("order", F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("times")).agg(
+        F.sum("ngrams").alias("ngrams"),
+        F.sum(F.col("ngrams") * F.col("count")).alias("occurrences"),
+        F.count("key").alias("stored"),
+    )
+
+
+def _next_contexts(model: KatzModel, counts: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+    """`key`, `total` and `log_backoff` of the contexts of the order after the `earlier` ones."""
+    order = len(earlier) + 1
 
     def discounted(order: int) -> DataFrame:
         factor = F.lit(model.discounts(order))[F.least("count", F.lit(MAX_DISCOUNTED + 1))]
-        ngrams = model.ngrams().where(F.col("order") == order)
-        return ngrams.withColumn("kept", factor * F.col("count"))
+        return counts.where(F.col("order") == order).withColumn("kept", factor * F.col("count"))
 
     if order == 1:
         ngrams = discounted(1).withColumn("lower", F.lit(0.0))
         seen = small_table(model.spark, [(int(_ROOT), model.tokens)], "key long, count long")
     else:
         shorter = discounted(order - 1)
-        totals = model.contexts().where(F.col("order") == order - 1)
-        totals = totals.select(F.col("key").alias("context"), "total")
+        totals = earlier[-1].select(F.col("key").alias("context"), "total")
         # All unigrams have the one empty context.
         lower = shorter.join(F.broadcast(totals) if order == 2 else totals, "context")
         lower = lower.select("key", F.col("kept") / F.col("total")).toDF("suffix", "lower")
@@ -197,6 +177,34 @@ def _backoff_weights(model: KatzModel, order: int) -> DataFrame:
     )
 
 
+def _entries(parts: list[DataFrame], bucket_count: int) -> DataFrame:
+    """One row per bucket, with the `_ENTRY` of each key merged from the `parts` that have it."""
+
+    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        return buckets.pack(buckets.bucket_of(keys.view(np.uint64), bucket_count), keys, *values)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= _RECORDS_PER_BUCKET:
+                yield packed(waiting)
+                waiting = []
+        if waiting:
+            yield packed(waiting)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        fields = buckets.unpack(rows, len(_ENTRY))
+        by_key, starts = buckets.group_equal(fields[0])
+        keys, *values = (np.bitwise_or.reduceat(field[by_key], starts) for field in fields)
+        return pa.table(buckets.pack(buckets.bucket_of(keys, bucket_count), keys, *values))
+
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    dealt = rows.select(_ENTRY).fillna(0).mapInArrow(deal, buckets.PACKED)
+    return dealt.groupBy("bucket").applyInArrow(merge, buckets.PACKED)
+
+
 def train_katz(
     docs: DataFrame,
     order: int = ORDER,
@@ -218,61 +226,42 @@ def train_katz(
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark)
     records = buckets.text_bytes(docs) // _BYTES_PER_WORD * order
-    each = buckets.bucket_count(spark, records // passes, _RECORDS_PER_BUCKET)
+    bucket_count = passes * buckets.bucket_count(spark, records // passes, _RECORDS_PER_BUCKET)
+    borders = pairwise(2**64 * part // passes for part in range(passes + 1))
+    parts = [
+        stored(_count_ngrams(docs, order, min_count, range(*own), bucket_count)) for own in borders
+    ]
+    counts = reduce(DataFrame.union, parts)
+    _frequencies(counts).write.parquet(f"{folder}/frequencies")
+
+    model, counts, contexts = KatzModel(spark, folder), counts.dropna(subset="key"), []
+    while len(contexts) < model.order:
+        contexts.append(stored(_next_contexts(model, counts, contexts)))
     with lean_writes(spark):
-        for part in range(passes):
-            own_buckets = range(part * each, (part + 1) * each)
-            counts = _count_ngrams(docs, order, min_count, own_buckets, each * passes)
-            counts.write.parquet(f"{folder}/counts", "append" if part else "error", "order")
-        model = KatzModel(spark, folder)
-        for n in range(1, model.order + 1):
-            _backoff_weights(model, n).write.parquet(f"{folder}/contexts/order={n}")
+        entries = _entries([counts, *contexts], model.buckets)
+        entries.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/entries")
+    release(*parts, *contexts)
     return model
 
 
-def _packed_entries(model: KatzModel, count: int) -> DataFrame:
-    """Records of key, count, total and log backoff from both tables, with 0 for what one lacks."""
-    fields = ["key", "count", "total", "log_backoff"]
-    entries = model.ngrams().unionByName(model.contexts(), allowMissingColumns=True)
-
-    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        keys, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        return buckets.pack(buckets.bucket_of(keys.view(np.uint64), count), keys, *values)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= _RECORDS_PER_BUCKET:
-                yield packed(waiting)
-                waiting = []
-        if waiting:
-            yield packed(waiting)
-
-    return entries.select(fields).fillna(0).mapInArrow(pack, buckets.PACKED)
-
-
 def _answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
     """Send each entry of a bucket to the blocks that asked for its key.
 
     A ticket has the block in its high half, and the key's place among the block's in the low one.
     """
     asked, tickets = buckets.unpack(questions, 2)
-    keys, *values = buckets.unpack(entries, 4)
-    by_key = np.argsort(keys)
-    starts = buckets.run_starts(keys[by_key])
-    found = pc.index_in(asked, pa.array(keys[by_key[starts]]))
+    keys, *values = buckets.unpack(entries, len(_ENTRY))
+    found = pc.index_in(asked, pa.array(keys))
     places = found.drop_null().to_numpy()
     tickets = tickets[found.is_valid().to_numpy(zero_copy_only=False)]
-    merged = (np.bitwise_or.reduceat(value[by_key], starts)[places] for value in values)
-    return pa.table(buckets.pack(tickets >> 32, tickets, *merged))
+    return pa.table(buckets.pack(tickets >> 32, tickets, *(value[places] for value in values)))
 
 
 class _Scorer:
     """What a block of documents does before and after its n-grams are looked up."""
 
-    def __init__(self, model: KatzModel, table_buckets: int):
-        self._order, self._buckets = model.order, table_buckets
+    def __init__(self, model: KatzModel, copies: int):
+        self._order, self._buckets, self._copies = model.order, model.buckets, copies
         self._discounts = [model.discounts(n) for n in range(1, model.order + 1)]
         self._smoothed_tokens = model.tokens + model.vocabulary_size + 1
 
@@ -284,15 +273,18 @@ class _Scorer:
     def ask(self, block: pa.Table) -> pa.Table:
         keys = np.sort(self._keys(block)[0])
         keys = keys[buckets.run_starts(keys)]
-        tickets = (block["bucket"][0].as_py() << 32) + np.arange(len(keys))
-        return pa.table(buckets.pack(buckets.bucket_of(keys, self._buckets), keys, tickets))
+        number = block["bucket"][0].as_py()
+        copy = buckets.bucket_of(keys, self._buckets) * self._copies + number % self._copies
+        return pa.table(buckets.pack(copy, keys, (number << 32) + np.arange(len(keys))))
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, lengths = self._keys(block)
-        distinct, places = np.unique(keys, return_inverse=True)
+        by_key, starts = buckets.group_equal(keys)
+        places = np.empty_like(by_key)
+        places[by_key] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
         root, ngrams = places[0], places[1:].reshape(self._order, -1)
         tickets, *values = buckets.unpack(answers, 4)
-        entries = np.zeros((3, len(distinct)), np.uint64)
+        entries = np.zeros((3, len(starts)), np.uint64)
         entries[:, tickets & 0xFFFFFFFF] = values
         counts, totals, log_backoffs = *entries[:2].view(np.int64), entries[2].view(np.float64)
 
@@ -333,16 +325,18 @@ def score_texts(docs: DataFrame, model: KatzModel, passes: int = SCORING_PASSES)
     """
     spark, size = docs.sparkSession, buckets.text_bytes(docs) // passes
     expose_library(spark)
-    blocks = passes * buckets.bucket_count(spark, size, BLOCK_BYTES)
-    records = size // _BYTES_PER_WORD * model.order + model.size
-    table_buckets = buckets.bucket_count(spark, records, _RECORDS_PER_BUCKET)
-    scorer, entries = _Scorer(model, table_buckets), _packed_entries(model, table_buckets)
+    blocks = buckets.bucket_count(spark, size, BLOCK_BYTES)
+    # A small model is asked more than its buckets can take, so each is copied as often as needed.
+    copies = size // _BYTES_PER_WORD * model.order // (_RECORDS_PER_BUCKET * model.buckets) + 1
+    first_copy = F.col("bucket") * copies
+    each_copy = F.explode(F.sequence(first_copy, first_copy + copies - 1)).alias("bucket")
+    scorer, entries = _Scorer(model, copies), model.entries().select(each_copy, "records")
 
     def score_part(part: int) -> DataFrame:
         # A row's block follows from its values, so a repeated task finds the same blocks again.
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("bucket")
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks * passes)).alias("bucket")
         rows = docs.select(block, F.col("doc_id").cast("long"), "text")
-        own = rows.where(F.col("bucket") % passes == part).groupBy("bucket")
+        own = rows.where(F.floor(F.col("bucket") / blocks) == part).groupBy("bucket")
         questions = own.applyInArrow(lambda rows: scorer.ask(rows), buckets.PACKED)
         meeting = questions.groupBy("bucket").cogroup(entries.groupBy("bucket"))
         answered = own.cogroup(meeting.applyInArrow(_answer, buckets.PACKED).groupBy("bucket"))

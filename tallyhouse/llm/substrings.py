@@ -28,10 +28,10 @@ _CUT = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string"
 
 def _first_and_late(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One occurrence of each key in its lowest document, and one in each of its other documents."""
-    order = np.argsort(keys)
-    starts = buckets.run_starts(keys[order])
-    lowest = np.minimum.reduceat(doc_ids[order], starts)
-    is_late = doc_ids[order] > np.repeat(lowest, np.diff(starts, append=len(order)))
+    order, starts = buckets.group_equal(keys)
+    owners = doc_ids[order]
+    lowest = np.minimum.reduceat(owners, starts)
+    is_late = owners > np.repeat(lowest, np.diff(starts, append=len(order)))
     first, late = order[~is_late], order[is_late]
     late = late[np.argsort(doc_ids[late], kind="stable")]
     pairs = keys[late] + buckets.scramble(doc_ids[late])

@@ -7,11 +7,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from tallyhouse.llm.buckets import scramble
+
 SPANS = "array<struct<start: long, end: long>>"
 
 # Odd multipliers for polynomial hashes modulo 2^64.
 BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def _word_rule(separators: bytes, lower_case: bool) -> bytes:
     """A byte translation that turns separators into spaces, and A-Z into a-z if asked."""
@@ -36,11 +41,12 @@ class Words:
     """The words of some texts, numbered through. Text `t` has words `firsts[t]:firsts[t + 1]`."""
 
     def __init__(self, texts: list[bytes], rule: bytes):
-        self._source = b" ".join([*texts, b""])
+        # The padding lets eight bytes be read from within any word.
+        self._source = b" ".join([*texts, b" " * 8])
         self._text_starts = offsets_of([len(text) + 1 for text in texts])
         self._bytes = np.frombuffer(self._source.translate(rule), np.uint8)
         edges = np.flatnonzero(np.diff(self._bytes != ord(" "), prepend=False))
-        self._starts, self._ends = edges[0::2], edges[1::2]
+        self._starts, self._ends = edges.reshape(-1, 2).T.copy()
         self.firsts = np.searchsorted(self._starts, self._text_starts)
         self.counts = np.diff(self.firsts)
 
@@ -82,9 +88,19 @@ class Words:
         return distinct, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        distinct, places = self.vocabulary()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[places]
+        """A 64-bit hash of each word. Short ones are hashed together, eight bytes at a time."""
+        chunks = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)
+        sizes = self._ends - self._starts
+        hashes, going_on = sizes.view(np.uint64) * np.uint64(BASE), slice(None)
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            chunk = chunks[self._starts[going_on] + done]
+            chunk &= _FIRST_BYTES.take(sizes[going_on] - done, mode="clip")
+            hashes[going_on] = scramble(hashes[going_on] ^ chunk)
+            going_on = np.flatnonzero(sizes > done + 8)
+        for word in going_on:
+            long_word = self._bytes[self._starts[word] : self._ends[word]]
+            hashes[word] = xxhash.xxh3_64_intdigest(long_word)
+        return hashes
 
     def full_windows(self, length: int) -> np.ndarray:
         """The first words of all runs of `length` words within a text."""
