@@ -27,8 +27,9 @@ class TableSpec:
     """Where a table is stored, its columns, and what must hold before a load is published.
 
     `required` columns are never null. `unique` columns are never null or repeated. The `serial`
-    column runs from 1 to the row count. In a table with a `merge_key`, a later row replaces the
-    earlier row of the same key.
+    column runs from 1 to the row count. In a table with a `merge_key`, a later load replaces the
+    earlier rows of the same key. `partition` is SQL for a small whole number that is never null, by
+    which the files are laid out; with a merge key, it must follow from that key.
     """
 
     layer: str
@@ -38,6 +39,7 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     serial: str | None = None
     merge_key: tuple[str, ...] = ()
+    partition: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -83,6 +85,7 @@ RAW_MCC = _raw("mcc_data", "code description notes updated_by")
 RAW_TABLES = (RAW_TRANSACTIONS, RAW_CARDS, RAW_USERS, RAW_MCC)
 
 TRANSACTION_UPDATES = replace(RAW_TRANSACTIONS, name="transactions_updates").plus(delivered_on=DATE)
+TRANSACTION_ONBOARDING = replace(TRANSACTION_UPDATES, name="transactions_onboarding")
 CARD_UPDATES = replace(RAW_CARDS, name="cards_updates").plus(delivered_on=DATE)
 USER_UPDATES = replace(RAW_USERS, name="users_updates").plus(delivered_on=DATE)
 FRAUD_REVIEWS = TableSpec("ingestion", "fraud_reviews", dict(transaction_id=TEXT, is_fraud=BOOLEAN))
@@ -123,6 +126,7 @@ CLEAN_CARDS = TableSpec(
     ),
     required=("client_id",),
     unique=("id",),
+    merge_key=("id",),
 )
 CLEAN_USERS = TableSpec(
     "clean",
@@ -143,6 +147,7 @@ CLEAN_USERS = TableSpec(
         num_credit_cards=LONG,
     ),
     required=("id",),
+    merge_key=("id",),
 )
 CLEAN_MCC = TableSpec(
     "clean", "mcc", dict(RAW_MCC.columns, code=LONG), required=tuple(RAW_MCC.columns)

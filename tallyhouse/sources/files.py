@@ -1,6 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +36,50 @@ def glob(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[
     )
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last by name of the paths that match a pattern, without fetching the others."""
+    file_system, location = hadoop_path(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, as any application would understand it."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many steps below the root a path lies."""
+    return hadoop_path(spark, qualified(spark, path))[1].depth()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Make a file or folder appear, whole, under a name that is still free."""
+    file_system, destination = hadoop_path(spark, target)
+    file_system.mkdirs(destination.getParent())
+    origin = hadoop_path(spark, source)[1]
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all, failing if it is already there."""
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/_{name}"
+    file_system, location = hadoop_path(spark, hidden)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, hidden, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = hadoop_path(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

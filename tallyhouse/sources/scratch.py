@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -93,6 +93,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scan
 
 
+def materialize_alone(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """`materialize` the rows that `build` returns, and free all scratch that building them took."""
+    outer = _made_in_scope.get()
+    with scratch_scope():
+        rows = build(*arguments)
+        _made_in_scope.set(outer)
+        return materialize(rows)
+
+
 def release(*superseded: DataFrame) -> None:
     """Free the files of results of `materialize` that nothing will read again."""
     for scan in superseded:

@@ -1,11 +1,12 @@
-"""Warehouse tables as plain Parquet folders, one folder per load.
+"""Warehouse tables as plain Parquet folders, partitioned by load.
 
-    <root>/<layer>/<table>/00000001-full-<label>/
-    <root>/<layer>/<table>/00000002-delta-<label>/
+    <root>/<layer>/<table>/loads/load=00000001-full-<label>/
+    <root>/<layer>/<table>/loads/load=00000002-delta-<label>/
+    <root>/<layer>/<table>/published/00000002
 
-A load is written, checked, and only then published by a marker file, so a half-written load is
-never read and needs no clean-up. A table consists of its latest full load and the deltas after
-it. The label names the run, delivery or batch, which lets a restarted job skip what it has done.
+A load is written, checked, and only then published by a one-line file that names the loads which
+make up the table from then on. So a half-written load is never read and needs no clean-up. The
+label names the run, delivery or batch, which lets a restarted job skip what it has done.
 
 Nothing is overwritten or deleted; `obsolete_folders` lists what a retention job may remove.
 A table takes one writer at a time.
@@ -15,10 +16,9 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.schemas import BOOLEAN, INT, TableSpec
 from tallyhouse.sources import files
@@ -29,21 +29,21 @@ from tallyhouse.sources.scratch import scratch_folder
 DELETED = "_deleted"
 
 _LOAD_NUMBER = "_load_number"
-_PUBLISHED = "_PUBLISHED"
+_PART = "part"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 @dataclass(frozen=True)
 class _Load:
-    path: str
+    name: str
     number: int
-    is_full: bool
     label: str
 
     @classmethod
-    def at(cls, path: str) -> "_Load":
-        number, kind, label = path.rpartition("/")[2].split("-", 2)
-        return cls(path, int(number), kind == "full", label)
+    def named(cls, name_or_path: str) -> "_Load":
+        name = name_or_path.rpartition("=")[2]
+        number, _kind, label = name.split("-", 2)
+        return cls(name, int(number), label)
 
 
 class Table:
@@ -60,57 +60,56 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a load of this label is part of the table."""
-        return bool(self._live_loads(label))
+        return label in self.labels()
 
     def exists(self) -> bool:
         return bool(self._live_loads())
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
         """The table's current rows; none if it was never loaded. Later loads don't affect them.
 
         `narrow` filters the stored rows before replaced ones are weeded out, which saves most of
-        that work. If it keeps a row, it must keep the later rows of the same merge key too.
+        that work. If it keeps a row, it must keep the later rows of the same merge key too. Of a
+        partitioned table, only the partitions are read that the rows of `near` would fall in.
         """
         loads = self._live_loads()
-        if not self.spec.merge_key or all(load.is_full for load in loads):
-            return narrow(self._scan(loads, self.spec))
-        versions = self._scan(loads, self.spec.plus(**{_LOAD_NUMBER: INT, DELETED: BOOLEAN}))
-        latest = keep_first(narrow(versions), self.spec.merge_key, F.desc_nulls_last(_LOAD_NUMBER))
-        return latest.where(~F.col(DELETED).eqNullSafe(True)).select(*self.spec.columns)
+        if not self.spec.merge_key or len(loads) <= 1:
+            return narrow(self._scan(loads, self.spec, near))
+        latest = self._latest(narrow(self._scan(loads, self._versioned(), near)))
+        return latest.where(~F.col(DELETED)).select(*self.spec.columns)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of `keys`, whose columns are part of the merge key."""
-        return self.read(lambda rows: null_safe_join(rows, keys, keys.columns, "left_semi"))
+        return self.read(lambda rows: null_safe_join(rows, keys, keys.columns, "left_semi"), keys)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that the load of this label brought."""
-        return self._scan(self._live_loads(label), self.spec)
+        return self._scan([load for load in self._live_loads() if load.label == label], self.spec)
 
     def highest(self, column: str) -> int:
         """The highest number that a column holds in any load, or 0. It takes no shuffle."""
         return self._scan(self._live_loads(), self.spec).agg(F.max(column)).first()[0] or 0
 
     def as_sql(self) -> str:
-        """A query for what `read` gives now, which needs nothing but Spark to run."""
+        """A query for the rows that are current whenever it runs. It needs nothing but Spark."""
         columns, key = ", ".join(self.spec.columns), ", ".join(self.spec.merge_key)
-        loads = self._live_loads()
-
-        def select(load: _Load) -> str:
-            path = files.escape_glob(load.path).replace("`", "``")
-            gone = DELETED if key and not load.is_full else "false"
-            return f"SELECT {columns}, {load.number} AS _n, {gone} AS _gone FROM parquet.`{path}`"
-
-        rows = " UNION ALL ".join(map(select, loads))
-        if key and len(loads) > 1:
-            versions = f"SELECT *, max(_n) OVER (PARTITION BY {key}) AS _last FROM ({rows})"
-            rows = f"SELECT * FROM ({versions}) WHERE _n = _last"
-        return f"SELECT {columns} FROM ({rows}) WHERE NOT _gone"
+        path = files.escape_glob(files.qualified(self.spark, self.path)).replace("`", "``")
+        live = f"SELECT split(max(value), ' ') FROM text.`{path}/published`"
+        rows = f"parquet.`{path}/loads` WHERE array_contains(({live}), load)"
+        if key:
+            age = f"rank() OVER (PARTITION BY {key} ORDER BY {_LOAD_NUMBER} DESC)"
+            rows = f"(SELECT *, {age} AS _age FROM {rows}) WHERE _age = 1 AND NOT {DELETED}"
+        return f"SELECT {columns} FROM {rows}"
 
     def replace(
         self, rows: DataFrame, label: str = "load", expected_rows: int | None = None
     ) -> DataFrame:
         """Make `rows` the whole content of the table, and return them as stored."""
-        return self._load(rows, label, is_full=True, expected_rows=expected_rows)
+        return self._load(rows, label, on_top_of=[], expected_rows=expected_rows, is_whole=True)
 
     def create_if_absent(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Load the table unless it exists. Returns its initial rows, without those of deltas."""
@@ -123,13 +122,24 @@ class Table:
         In a table with a merge key this is an upsert that writes only the given rows.
         """
         if not self.has(label):
-            self._load(rows, label, is_full=False)
+            self._load(rows, label, on_top_of=self._live_loads())
 
     def compact(self, beyond_loads: int = 1) -> None:
-        """Rewrite a table of many loads as one. Only the latest label is remembered."""
-        labels = self.labels()
-        if len(labels) > beyond_loads:
-            self.replace(self.read(), labels[-1])
+        """Merge the newest loads of a table that has too many. Only their last label is remembered.
+
+        An older load is left alone until those after it are as large, so a row is rewritten about
+        once per doubling of the table, however many loads arrive.
+        """
+        loads = self._live_loads()
+        if len(loads) <= beyond_loads:
+            return
+        sizes, kept = [files.size(self.spark, self._folder(load)) for load in loads], 0
+        while kept < beyond_loads - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self._scan(loads[kept:], self._versioned())
+        if self.spec.merge_key:
+            rows = self._latest(rows).where(~F.col(DELETED) | (kept > 0))
+        self._load(rows, loads[-1].label, on_top_of=loads[:kept])
 
     def verify(self) -> None:
         """Check the constraints across all loads."""
@@ -138,49 +148,80 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned loads. One that may still be being written is left out."""
         live = {load.number for load in self._live_loads()}
-        finished = [load for load in self._find() if load.number < max(live, default=0)]
-        return [load.path for load in finished if load.number not in live]
+        paths = files.glob(self.spark, self._any_load)
+        numbers = {path: _Load.named(path).number for path in paths}
+        return [path for path, n in numbers.items() if n not in live and n < max(live, default=0)]
 
     def write_files(self, rows: DataFrame, path: str) -> None:
         """Write one load's Parquet files. Override it to change the file layout or options."""
-        rows.write.parquet(path)
+        if self.spec.partition:
+            parted = rows.withColumn(_PART, F.expr(self.spec.partition)).hint("rebalance", _PART)
+            parted.write.partitionBy(_PART).parquet(path)
+        else:
+            rows.write.parquet(path)
 
     def _load(
-        self, rows: DataFrame, label: str, is_full: bool, expected_rows: int | None = None
+        self,
+        rows: DataFrame,
+        label: str,
+        on_top_of: list[_Load],
+        expected_rows: int | None = None,
+        is_whole: bool = False,
     ) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
-        number = max((load.number for load in self._find()), default=0) + 1
-        load = _Load.at(f"{self.path}/{number:08d}-{'full' if is_full else 'delta'}-{label}")
+        last = files.last_match(self.spark, self._any_load)
+        number = _Load.named(last).number + 1 if last else 1
+        load = _Load.named(f"{number:08d}-{'delta' if on_top_of else 'full'}-{label}")
         columns = [F.col(name).cast(kind) for name, kind in self.spec.columns.items()]
-        if self.spec.merge_key and not is_full:
-            deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        if self.spec.merge_key:
+            deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
             columns += [F.lit(number).alias(_LOAD_NUMBER), deleted.alias(DELETED)]
-        self.write_files(rows.select(*columns), load.path)
+        self.write_files(rows.select(*columns), self._folder(load))
         stored = self._scan([load], self.spec)
-        check_constraints(stored, self.spec, whole_table=is_full)
+        check_constraints(stored, self.spec, is_whole)
         if expected_rows is not None and (count := stored.count()) != expected_rows:
             raise ConstraintError(f"{self.spec}: {count} rows in place of {expected_rows}")
-        files.create_marker(self.spark, f"{load.path}/{_PUBLISHED}")
+        # The newest load comes first, so the latest of these lines is also the highest.
+        names = " ".join(live.name for live in [load, *reversed(on_top_of)])
+        files.create_text(self.spark, f"{self.path}/published/{number:08d}", names)
         return stored
 
-    def _scan(self, loads: list[_Load], spec: TableSpec) -> DataFrame:
+    def _scan(
+        self, loads: list[_Load], spec: TableSpec, near: DataFrame | None = None
+    ) -> DataFrame:
         if not loads:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in spec.columns.items())
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        paths = (files.escape_glob(load.path) for load in loads)
-        return self.spark.read.schema(spec.schema).parquet(*paths)
-
-    def _find(self, kind: str = "*", label: str = "*", suffix: str = "") -> list[_Load]:
-        pattern = f"{files.escape_glob(self.path)}/{'[0-9]' * 8}-{kind}-{label}{suffix}"
-        return [_Load.at(path.removesuffix(suffix)) for path in files.glob(self.spark, pattern)]
-
-    def _live_loads(self, label: str = "*") -> list[_Load]:
-        published = f"/{_PUBLISHED}"
-        full_loads = self._find("full", suffix=published)
-        found = self._find("{full,delta}", label, published)
-        start = max((load.number for load in full_loads + found if load.is_full), default=0)
-        return [load for load in found if load.number >= start]
+        paths = [files.escape_glob(self._folder(load)) for load in loads]
+        if not spec.partition:
+            return self.spark.read.schema(spec.schema).parquet(*paths)
+        # The option lets partitions lie under several roots.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        rows = reader.schema(spec.schema.add(_PART, INT)).parquet(*paths)
+        if near is not None:
+            wanted = near.agg(F.collect_set(F.expr(spec.partition))).first()[0]
+            rows = rows.where(F.col(_PART).isin(wanted))
+        return rows.drop(_PART)
+
+    def _versioned(self) -> TableSpec:
+        return self.spec.plus(**{_LOAD_NUMBER: INT, DELETED: BOOLEAN})
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.spec.merge_key).orderBy(F.desc(_LOAD_NUMBER)))
+        return versions.withColumn("_age", age).where("_age = 1")
+
+    @property
+    def _any_load(self) -> str:
+        return f"{files.escape_glob(self.path)}/loads/load=*"
+
+    def _folder(self, load: _Load) -> str:
+        return f"{self.path}/loads/load={load.name}"
+
+    def _live_loads(self) -> list[_Load]:
+        latest = files.last_match(self.spark, f"{files.escape_glob(self.path)}/published/[0-9]*")
+        names = files.read_text(self.spark, latest).split() if latest else []
+        return [_Load.named(name) for name in reversed(names)]
 
 
 class Warehouse:

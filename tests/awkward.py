@@ -114,6 +114,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     def new_or_resent() -> dict:
         return maker.pick(maker.transaction(), maker.choice(transactions) | {"amount": "7"})
 
+    def at_new_merchant() -> dict:
+        return new_or_resent() | maker.pick({}, {"merchant_id": str(maker.randint(20, 25))})
+
     tables = {
         schemas.RAW_TRANSACTIONS: transactions + transactions[:50],
         schemas.RAW_CARDS: [maker.card() for _ in range(90)],
@@ -123,6 +126,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         schemas.CARD_UPDATES: maker.deliveries(maker.card, 60),
         schemas.USER_UPDATES: maker.deliveries(maker.user, 90),
         schemas.FRAUD_REVIEWS: [maker.review() for _ in range(800)],
+        schemas.TRANSACTION_ONBOARDING: maker.deliveries(at_new_merchant, 60),
     }
     for spec, rows in tables.items():
         write_table(folder, spec, rows)
@@ -130,5 +134,6 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
 
 def write_empty_tables(folder: Path) -> None:
     updates = (schemas.TRANSACTION_UPDATES, schemas.CARD_UPDATES, schemas.USER_UPDATES)
-    for spec in (*schemas.RAW_TABLES, *updates, schemas.FRAUD_REVIEWS):
+    others = (schemas.TRANSACTION_ONBOARDING, schemas.FRAUD_REVIEWS)
+    for spec in (*schemas.RAW_TABLES, *updates, *others):
         write_table(folder, spec, [])

@@ -43,15 +43,26 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "ware house [1]")
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """Enough data to judge estimates and models by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir():
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -65,6 +65,16 @@ def test_a_merge_key_upserts_and_deletes_also_after_compaction(warehouse, notes)
     assert (content(table), table.labels()) == (expected, ["b"])
 
 
+def test_compaction_leaves_a_large_old_load_alone_and_keeps_its_deletions(warehouse, notes):
+    table = warehouse.table(replace(NOTES, merge_key=("key",), serial=None, partition="key % 3"))
+    table.replace(notes(*((key, f"old {key}") for key in range(5000))), "large")
+    table.append(notes((1, "gone")).withColumn(DELETED, F.lit(True)), "a")
+    table.append(notes((2, "new")), "b")
+    table.compact(beyond_loads=2)
+    assert table.labels() == ["large", "b"]
+    assert content(table)[:3] == [(0, "old 0"), (2, "new"), (3, "old 3")]
+
+
 @pytest.mark.parametrize(
     "rows, problem",
     [
@@ -104,6 +114,15 @@ def test_a_scope_removes_only_its_own_folders_from_the_shared_one(spark):
     assert [files.exists(spark, path) for path in (earlier, *inside)] == [True, False, False]
 
 
+def test_only_a_materialized_result_can_be_released(spark):
+    rows = scratch.materialize(spark.range(3, numPartitions=1))
+    (path,) = rows.inputFiles()
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(path))
+    scratch.release(rows)
+    assert not files.exists(spark, path)
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(session.conf, "get", lambda name, default: default)
