@@ -15,7 +15,6 @@ Result = TypeVar("Result")
 # Results don't depend on these. They are the same in any session, whatever its time zone.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.globalTempDatabase": "mart",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -41,18 +40,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose file scans have the same partitions each time they are run.
-
-    By default the size of a split depends on the number of executors alive at the time.
-    """
-    session = spark.newSession()
-    fixed = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (fixed | spark.conf.getAll).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session hasn't set itself."""

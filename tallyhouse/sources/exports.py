@@ -1,22 +1,25 @@
 """Reading and writing CSV exports in their original row order.
 
 An export is `<folder>/<table>.csv`: one file, or a directory of parts that follow each other in
-order of name. `folders` is a path or a glob pattern, so that many drops load in one job.
+order of name. The directory may also be named as Spark names a partition, `<column>=<table>.csv`.
+`folders` is a path or a glob pattern, so that many drops load in one job.
+
+The text is read once, split by split. Everything that depends on earlier splits, a line's number
+and whether it starts inside quotes, comes from running sums over one row per split.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from urllib.parse import unquote
+import re
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.functions.text import without_suffix
+from tallyhouse.functions.csv import is_well_formed
+from tallyhouse.functions.measures import as_flag, or_zero
+from tallyhouse.functions.text import delete, without_suffix
+from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import SRC_ORDER, TableSpec
-from tallyhouse.session import with_fixed_splits
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import small_table
+from tallyhouse.sources.scratch import materialize, small_table
 
 # Quotes are escaped by doubling, and nothing is trimmed.
 _CSV_DIALECT = {
@@ -25,91 +28,164 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_SPLIT = ["_file", "_split_start"]
-# Up to this many splits, some 120 TB of files, their positions are broadcast.
-_MAX_BROADCAST_SPLITS = 1_000_000
+_SPLIT = ["file", "split_start"]
+_LINES = "folder string, export long, src_order long, is_header boolean, line string, fits boolean"
 
 
 def file_name_of(spec: TableSpec) -> str:
     return f"{spec.name}.csv"
 
 
+def export_pattern(folders: str, spec: TableSpec) -> str:
+    return f"{folders}/{{{file_name_of(spec)},*={file_name_of(spec)}}}"
+
+
+def _plain_pattern(folders: str) -> str:
+    """A pattern of the same depth whose only wildcard is the star."""
+    return re.sub(r"\{([^,}]*)[^}]*\}|[?\[]", r"*\1", re.sub(r"\\.", "_", folders)).rstrip("/")
+
+
+def _name_depth(folders: str) -> int:
+    """A drop is named by its path from the first wildcard on, so `jan/drop` is not `feb/drop`."""
+    return _plain_pattern(folders).partition("*")[2].count("/") + 1
+
+
+def list_drops(spark: SparkSession, folders: str) -> DataFrame:
+    """The name of each `folder` that matches and holds any file."""
+    if not files.matches_any(spark, folders):
+        return small_table(spark, [], "folder string")
+    depth, named = files.depth(spark, _plain_pattern(folders)), _name_depth(folders)
+    steps = F.split(F.regexp_replace("path", "^[^:/]+:(//[^/]*)?/", ""), "/")
+    found = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    name = F.array_join(F.slice(steps, depth - named + 1, named), "/")
+    return found.where(F.size(steps) > depth).select(name.alias("folder")).distinct()
+
+
 def with_origin(scan: DataFrame) -> DataFrame:
     """Note the file and split that each row of a file scan, batch or streaming, comes from."""
     return scan.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_split_start": F.col("_metadata.file_block_start")}
+        {"file": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
     )
 
 
-def _place_splits(splits: Iterable[Row], spec: TableSpec) -> Iterator[tuple]:
-    """Each split with its folder's name, its export's first position, and its own rows' shift."""
+def _line() -> Column:
+    return without_suffix(F.col("value"), "\r")
 
-    def folder_of(split: Row) -> str:
-        return f"{split['_file']}/".rpartition(f"/{file_name_of(spec)}/")[0]
 
-    def in_order(split: Row) -> tuple:
-        return folder_of(split), len(split["_file"]), split["_file"], split["_split_start"]
+def _fits(spec: TableSpec) -> Column:
+    return is_well_formed(_line(), len(spec.data_columns))
 
-    position = 1
-    for folder, parts in groupby(sorted(splits, key=in_order), folder_of):
-        name, export = unquote(folder.rpartition("/")[2]), position
-        for file, start, count, first_read in parts:
-            yield file, start, name, export, position - first_read
-            position += count
 
+def _sum_before(column: Column | str, order: WindowSpec) -> Column:
+    return or_zero(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)))
 
-def _in_source_order(spark: SparkSession, scan: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add `folder`, `src_order`, and `export`, the src_order of the export's first row.
 
-    The rows are neither shuffled nor copied: a row's position is its place in its split plus the
-    sizes of the splits before. Only those sizes are collected, a list as long as the one from which
-    Spark plans the scan. The scan is run again after that, and must keep its partitions.
-    """
-    rows = scan.withColumn("_read_order", F.monotonically_increasing_id())
-    splits = rows.groupBy(*_SPLIT).agg(F.count("*"), F.min("_read_order")).collect()
-    places = small_table(
-        spark,
-        _place_splits(splits, spec),
-        "_file string, _split_start long, folder string, export long, _shift long",
+def _place_splits(lines: DataFrame, folders: str, spec: TableSpec, multiline: bool) -> DataFrame:
+    """Per split: its export, and what it takes to number its lines and to follow their quotes."""
+    path = F.regexp_extract("file", rf"(.*)/([^/]*=)?{re.escape(file_name_of(spec))}(/|$)", 1)
+    splits = lines.groupBy(_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.sum("odd_quotes").alias("odd_lines"),
+        F.min("read").alias("first_read"),
+        F.min_by(F.xxhash64("value"), "read").alias("first_line"),
     )
-    if len(splits) <= _MAX_BROADCAST_SPLITS:
-        places = F.broadcast(places)
-    return (
-        places.join(rows, _SPLIT)
-        .withColumn(SRC_ORDER, F.col("_read_order") + F.col("_shift"))
-        .drop(*_SPLIT, "_read_order", "_shift")
+    splits = splits.withColumns({"all": F.lit(0), "path": path, "name_length": F.length("file")})
+    order = ["name_length", *_SPLIT]
+    export = Window.partitionBy("path")
+    in_order = export.orderBy(order)
+    if "*" in _plain_pattern(folders):
+        placed = with_earlier(splits, ["all"], ["path", *order], sums={"before": F.col("lines")})
+    else:
+        placed = splits.withColumn("before", _sum_before("lines", in_order))
+
+    is_later_part = (F.col("split_start") == 0) & (F.row_number().over(in_order) > 1)
+    has_header = is_later_part & (F.col("first_line") == F.first("first_line").over(in_order))
+    start = F.col("before") + 1
+    name = F.substring_index("path", "/", -_name_depth(folders))
+    return placed.withColumn("skipped", as_flag(has_header & multiline)).select(
+        *_SPLIT,
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("folder"),
+        F.min(start).over(export).alias("export"),
+        (F.col("first_read") + F.col("skipped")).alias("first_kept"),
+        (start - F.col("first_read") - F.sum("skipped").over(in_order)).alias("shift"),
+        _sum_before("odd_lines", in_order).alias("odd_before"),
+        F.sum("odd_lines").over(export).alias("odd_in_export"),
     )
 
 
-def numbered_lines(spark: SparkSession, text: DataFrame, spec: TableSpec) -> DataFrame:
-    """A text scan `with_origin` as folder, export, src_order, is_header and line (without CR)."""
-    line = without_suffix(F.col("value"), "\r")
-    is_header = F.col(SRC_ORDER) == F.col("export")
-    return _in_source_order(spark, text, spec).select(
-        "folder", "export", SRC_ORDER, is_header.alias("is_header"), line.alias("line")
+def _join_quoted_breaks(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Join the lines of each record, in those exports whose quoting is well formed throughout.
+
+    Each line is validated first, with the quotes added that its neighbours hold. So a stray quote
+    makes an export keep its lines, and never gathers the rest of it into one record.
+    """
+    in_split = Window.partitionBy(_SPLIT).orderBy(SRC_ORDER)
+    continues = F.col("continues")
+    is_open = continues != F.col("odd_quotes")
+    ending = F.when(is_open, F.concat("value", F.lit('"'))).otherwise(_line())
+    odd_before = F.col("odd_before") + _sum_before("odd_quotes", in_split)
+    traced = materialize(
+        lines.withColumn("continues", odd_before % 2)
+        .withColumn("is_piece", (continues == 1) | is_open)
+        .withColumn("joined", F.sum(continues).over(in_split))
+        .withColumn("valid", is_well_formed(F.concat(F.repeat(F.lit('"'), continues), ending)))
+    )
+    export = Window.partitionBy("export")
+    splits = traced.groupBy("export", *_SPLIT).agg(
+        F.min(F.bool_and("valid")).over(export).alias("is_sound"),
+        _sum_before(F.sum(continues), export.orderBy(F.min(SRC_ORDER))).alias("joined_before"),
     )
+    joined = F.when(F.col("is_sound"), F.col("joined_before") + F.col("joined")).otherwise(0)
+    placed = traced.join(materialize(splits), ["export", *_SPLIT])
+    placed = placed.withColumn(SRC_ORDER, F.col(SRC_ORDER) - joined)
+
+    is_piece = F.col("is_sound") & F.col("is_piece")
+    pieces = F.sort_array(F.collect_list(F.struct(joined.alias("order"), "value")))["value"]
+    records = (
+        placed.where(is_piece)
+        .groupBy("folder", "export", SRC_ORDER)
+        .agg(F.array_join(pieces, "\n").alias("value"))
+        .withColumn("fits", _fits(spec))
+    )
+    return placed.where(~is_piece).select(records.columns).union(records)
 
 
-def read_lines(spark: SparkSession, folders: str, spec: TableSpec) -> DataFrame:
-    """The `numbered_lines` of a table's exports; none if no folder has one."""
-    pattern = f"{folders}/{file_name_of(spec)}"
-    if not files.matches_any(spark, pattern):
-        columns = "folder string, export long, src_order long, is_header boolean, line string"
-        return small_table(spark, [], columns)
-    text = with_fixed_splits(spark).read.text(pattern, lineSep="\n")
-    return numbered_lines(spark, with_origin(text), spec)
-
+def numbered_lines(
+    text: DataFrame, folders: str, spec: TableSpec, multiline: bool = False
+) -> DataFrame:
+    """A text scan `with_origin`, numbered through in `src_order`.
 
-def read_records(spark: SparkSession, folders: str, spec: TableSpec) -> DataFrame:
-    """The raw rows of sound exports whose quoted fields may hold line breaks.
+    Each `line`, without a final CR, has its `folder`, the src_order of its `export`'s first line,
+    whether it `is_header`, and whether it `fits`: is well formed and has the table's fields.
 
-    Such a file can't be split, so a large export should come in parts, each with the header, as
-    `write_export` makes it. A missing export or a malformed record fails the read.
+    With `multiline`, a line is a whole record. If an export's quoting is well formed throughout,
+    line breaks inside quotes don't end one; otherwise every line break does. Each part of such an
+    export may repeat the header, as those of `write_export` do.
     """
-    fields = StructType([spec.schema[name] for name in spec.data_columns])
-    reader = with_fixed_splits(spark).read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    scan = with_origin(reader.csv(f"{folders}/{file_name_of(spec)}", fields))
-    return _in_source_order(spark, scan, spec).select("folder", *spec.columns)
+    quotes = F.octet_length("value") - F.octet_length(delete(F.col("value"), '"'))
+    marks = {"read": F.monotonically_increasing_id(), "odd_quotes": quotes % 2, "fits": _fits(spec)}
+    lines = materialize(text.withColumns(marks))
+    splits = materialize(_place_splits(lines, folders, spec, multiline))
+    lines = lines.join(splits, _SPLIT).where(F.col("read") >= F.col("first_kept"))
+    lines = lines.withColumn(SRC_ORDER, F.col("read") + F.col("shift"))
+
+    may_span = (F.col("odd_in_export") > 0) & (F.col("odd_in_export") % 2 == 0)
+    if multiline and not splits.where(may_span).isEmpty():
+        records = _join_quoted_breaks(lines.where(may_span), spec)
+        lines = lines.where(~may_span).select(records.columns).union(records)
+    is_header = (F.col(SRC_ORDER) == F.col("export")).alias("is_header")
+    return lines.select("folder", "export", SRC_ORDER, is_header, _line().alias("line"), "fits")
+
+
+def read_lines(
+    spark: SparkSession, folders: str, spec: TableSpec, multiline: bool = False
+) -> DataFrame:
+    """The `numbered_lines` of a table's exports; none if no folder has one."""
+    pattern = export_pattern(folders, spec)
+    if not files.matches_any(spark, pattern):
+        return small_table(spark, [], _LINES)
+    text = with_origin(spark.read.text(pattern, lineSep="\n"))
+    return numbered_lines(text, folders, spec, multiline)
 
 
 def write_export(raw: DataFrame, folder: str, spec: TableSpec) -> None:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.schemas import LONG, RAW_TABLES, TEXT, TableSpec
 from tallyhouse.session import run_together
-from tallyhouse.sources import files
-from tallyhouse.sources.exports import file_name_of, read_lines
-from tallyhouse.sources.readers import Parsed, fits_table, parse_lenient, parse_strict
-from tallyhouse.sources.scratch import materialize, small_table
+from tallyhouse.sources.exports import file_name_of, list_drops, read_lines
+from tallyhouse.sources.readers import Parsed, parse_lenient, parse_strict
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -42,53 +41,61 @@ def load_table(
     label: str = "load",
 ) -> Parsed:
     """Replace a raw table and its rejected lines using one reader, and return both as stored."""
-    parsed = parse(read_lines(warehouse.spark, folders, spec), spec)
-    rejected = warehouse.table(rejected_lines_of(spec)).replace(parsed.rejected, label)
-    return Parsed(warehouse.table(with_folder(spec)).replace(parsed.rows, label), rejected)
+    with scratch_scope():
+        parsed = parse(read_lines(warehouse.spark, folders, spec), spec)
+        rejected = warehouse.table(rejected_lines_of(spec)).replace(parsed.rejected, label)
+        return Parsed(warehouse.table(with_folder(spec)).replace(parsed.rows, label), rejected)
+
+
+def _parse_by_damage(lines: DataFrame, exports: DataFrame, spec: TableSpec) -> Parsed:
+    strict = parse_strict(lines.join(exports.where(~F.col("damaged")), "export", "left_semi"), spec)
+    lenient = parse_lenient(lines.join(exports.where("damaged"), "export", "left_semi"), spec)
+    return Parsed(strict.rows.unionByName(lenient.rows), lenient.rejected)
 
 
 def load_table_with_fallback(
-    warehouse: Warehouse, folders: str, spec: TableSpec, label: str = "load"
+    warehouse: Warehouse, folders: str, spec: TableSpec, label: str = "load", multiline: bool = True
 ) -> DataFrame:
     """Replace a raw table, reading sound exports strictly and damaged ones leniently.
 
     Every export is validated before any row is written, so there is no failed attempt to undo.
     The table is published only if its rows and the rejected lines add up to the exports' lines.
-    Returns folder, status (`loaded` or `fallback`), row_count and rejected_count per export,
-    counted from storage.
+    Quoted fields may hold line breaks, unless `multiline` is turned off.
+
+    Returns per export its folder, its header's src_order as `export`, its status (`loaded` or
+    `fallback`), and row_count and rejected_count as counted from storage.
     """
-    lines = read_lines(warehouse.spark, folders, spec)
+    lines = read_lines(warehouse.spark, folders, spec, multiline)
     in_body = ~F.col("is_header")
     exports = materialize(
-        lines.groupBy("folder").agg(
-            F.bool_or(in_body & ~fits_table(spec)).alias("damaged"),
+        lines.groupBy("folder", "export").agg(
+            F.bool_or(in_body & ~F.col("fits")).alias("damaged"),
             F.count_if(in_body & (F.col("line") != "")).alias("records"),
         )
     )
-    strict = parse_strict(lines.join(exports.where(~F.col("damaged")), "folder", "left_semi"), spec)
-    lenient = parse_lenient(lines.join(exports.where("damaged"), "folder", "left_semi"), spec)
-
-    rejected = warehouse.table(rejected_lines_of(spec)).replace(lenient.rejected, label)
-    expected_rows = exports.agg(or_zero(F.sum("records"))).first()[0] - rejected.count()
-    rows = strict.rows.unionByName(lenient.rows)
-    stored = warehouse.table(with_folder(spec)).replace(rows, label, expected_rows)
+    records, any_damaged = exports.agg(or_zero(F.sum("records")), F.bool_or("damaged")).first()
+    parsed = _parse_by_damage(lines, exports, spec) if any_damaged else parse_strict(lines, spec)
+    rejected = warehouse.table(rejected_lines_of(spec)).replace(parsed.rejected, label)
+    expected_rows = records - rejected.count()
+    stored = warehouse.table(with_folder(spec)).replace(parsed.rows, label, expected_rows)
 
     report = counts_per_folder(exports, Parsed(stored, rejected))
     status = F.when(F.col("damaged"), "fallback").otherwise("loaded")
-    return report.select("folder", status.alias("status"), "row_count", "rejected_count")
+    return report.select("folder", "export", status.alias("status"), "row_count", "rejected_count")
 
 
-def load_folders(warehouse: Warehouse, folders: str, label: str = "load") -> DataFrame:
+def load_folders(
+    warehouse: Warehouse, folders: str, label: str = "load", multiline: bool = True
+) -> DataFrame:
     """Replace all four raw tables from the drops that match `folders`; other files are ignored.
 
     Returns a row for each folder and expected file, with the status `missing` where it lacks.
     """
     spark = warehouse.spark
-    names = {path.rpartition("/")[2] for path in files.glob(spark, folders, folders_only=True)}
-    drops = small_table(spark, zip(names), "folder string")
+    drops = list_drops(spark, folders)
 
     def load(spec: TableSpec) -> DataFrame:
-        loaded = load_table_with_fallback(warehouse, folders, spec, label)
+        loaded = load_table_with_fallback(warehouse, folders, spec, label, multiline)
         return drops.join(loaded, "folder", "left").select(
             "folder",
             F.lit(file_name_of(spec)).alias("file_name"),

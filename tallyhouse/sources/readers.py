@@ -36,19 +36,14 @@ def _by_position(lines: DataFrame, fields: Column, spec: TableSpec) -> DataFrame
     return lines.withColumn("fields", fields).select("folder", SRC_ORDER, *values)
 
 
-def fits_table(spec: TableSpec) -> Column:
-    """Whether a line is well formed and has exactly the table's number of fields."""
-    return is_well_formed(F.col("line"), len(spec.data_columns))
-
-
 def parse_strict(lines: DataFrame, spec: TableSpec) -> Parsed:
     """Bind quoted CSV by position, whatever the header says, and reject lines that don't fit.
 
     An empty field is null. Nothing else changes.
     """
     body = lines.where(~F.col("is_header"))
-    rows = _by_position(body.where(fits_table(spec)), split_fields(F.col("line")), spec)
-    return Parsed(rows, body.where(~fits_table(spec)))
+    rows = _by_position(body.where("fits"), split_fields(F.col("line")), spec)
+    return Parsed(rows, body.where(~F.col("fits")))
 
 
 def parse_delimited(lines: DataFrame, spec: TableSpec) -> Parsed:

@@ -1,5 +1,6 @@
 """Reading CSV exports. The damaged lines are made up for the tests."""
 
+import csv
 import gzip
 import random
 
@@ -7,7 +8,8 @@ import pytest
 
 from tallyhouse.schemas import RAW_MCC, SRC_ORDER
 from tallyhouse.sources import ingest, readers
-from tallyhouse.sources.exports import read_lines, read_records, write_export
+from tallyhouse.sources.exports import read_lines, write_export
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, table, write_lines
 
 HEADER = "code,description,notes,updated_by"
@@ -62,10 +64,24 @@ def test_the_lenient_reader_binds_each_file_by_its_own_header(warehouse, tmp_pat
     assert in_order(stored.rejected, "folder", "line") == [("c", "3")]
 
 
-def test_source_order_is_kept_across_splits_parts_and_folders(spark, tmp_path):
+@pytest.fixture
+def session(spark):
+    """A session that reads even a small file in many splits."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
+    session.conf.set("spark.sql.files.minPartitionNum", 13)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
+def loaded(spark, folder):
+    """The report, rows and rejected lines of a load with the default arguments."""
+    warehouse = Warehouse.at(spark)
+    report = ingest.load_table_with_fallback(warehouse, str(folder), RAW_MCC)
+    tables = (ingest.with_folder(RAW_MCC), ingest.rejected_lines_of(RAW_MCC))
+    return report, *map(warehouse.read, tables)
+
+
+def test_source_order_is_kept_across_splits_parts_and_folders(session, tmp_path):
     lines = [str(number) for number in range(4000)]
     write_lines(tmp_path / "a/mcc_data.csv/part-9", *lines[:1000])
     write_lines(tmp_path / "a/mcc_data.csv/part-10", *lines[1000:2000])
@@ -74,7 +90,7 @@ def test_source_order_is_kept_across_splits_parts_and_folders(spark, tmp_path):
     write_lines(tmp_path / "b/mcc_data.csv", *lines[3000:])
     read = read_lines(session, f"{tmp_path}/*", RAW_MCC)
     # As when executors are lost, further scans in this session are split differently.
-    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    session.conf.set("spark.sql.files.minPartitionNum", 4)
     expected = [(n + 1, line, line in ("0", "3000")) for n, line in enumerate(lines)]
     assert in_order(read, SRC_ORDER, "line", "is_header") == expected
 
@@ -89,7 +105,7 @@ def test_any_text_survives_an_export_and_its_reading(scattered, tmp_path):
     raw = table(scattered, RAW_MCC, (dict(zip(RAW_MCC.data_columns, row)) for row in values))
     write_export(raw, str(tmp_path), RAW_MCC)
     expected = [tuple(value or None for value in row) for row in values]
-    assert in_order(read_records(scattered, str(tmp_path), RAW_MCC)) == expected
+    assert in_order(loaded(scattered, tmp_path)[1]) == expected
 
 
 def test_folders_load_strictly_where_they_can_and_leniently_elsewhere(warehouse, tmp_path):
@@ -109,3 +125,45 @@ def test_folders_load_strictly_where_they_can_and_leniently_elsewhere(warehouse,
     )
     stored = warehouse.read(ingest.with_folder(RAW_MCC))
     assert in_order(stored, "folder", "code") == [("sound", " 1"), ("torn", "2"), ("torn", "3")]
+
+
+def test_one_file_with_quoted_line_breaks_loads_unchanged_from_many_splits(session, tmp_path):
+    rng = random.Random(5)
+    pieces = ('"', ",", "\n", "\n", "\r\n", " ", "NA", "x")
+    values = [
+        ["".join(rng.choices(pieces, k=rng.randint(0, 3))) for _ in range(4)] for _ in range(900)
+    ]
+    values[400][1] = "longer than\na split, " * 400
+    with open(tmp_path / "mcc_data.csv", "w", newline="") as export:
+        csv.writer(export).writerows([HEADER.split(","), *values])
+    assert session.read.text(export.name).rdd.getNumPartitions() > 10
+
+    report, rows, _ = loaded(session, tmp_path)
+    assert report.select("status", "row_count").collect() == [("loaded", 900)]
+    expected = [(n, *(value or None for value in row)) for n, row in enumerate(values, start=2)]
+    assert in_order(rows, *RAW_MCC.columns) == expected
+
+
+def test_line_breaks_end_records_only_where_the_quoting_is_damaged(session, tmp_path):
+    broken_field = ['1,"two', 'lines",,']
+    write_lines(tmp_path / "odd/mcc_data.csv", HEADER, *broken_field, '2,"open', "3")
+    write_lines(tmp_path / "paired/mcc_data.csv", HEADER, '4,"open', "5", '6,"open', *broken_field)
+    write_lines(tmp_path / "surplus/mcc_data.csv", HEADER, *broken_field, '7,"a', 'b",,,', "8")
+    report, rows, rejected = loaded(session, f"{tmp_path}/*")
+    assert_same_rows(
+        report.drop("export").collect(),
+        [("odd", "fallback", 1, 3), ("paired", "fallback", 1, 4), ("surplus", "fallback", 2, 1)],
+    )
+    expected = [("3", ""), ("5", ""), ("1", "two\nlines"), ("8", "")]
+    assert in_order(rows, "code", "description") == expected
+    assert in_order(rejected, "line")[-1] == ('7,"a\nb",,,',)
+
+
+def test_many_drops_of_one_name_stay_apart(warehouse, tmp_path):
+    for month in range(40):
+        write_lines(tmp_path / f"in/{month}/drop/mcc_data.csv", HEADER, " 1,,," if month else " 2")
+    report = ingest.load_folders(warehouse, f"{tmp_path}/in/*/drop")
+    found = report.where("file_name = 'mcc_data.csv'").select("folder", "status", "row_count")
+    expected = [(f"{month}/drop", "loaded" if month else "fallback", 1) for month in range(40)]
+    assert_same_rows(found.collect(), expected)
+    assert in_order(warehouse.read(RAW_MCC), "code") == [("2",), *[(" 1",)] * 39]
