@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import salted_lookups
 from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import DATE, DIM_CARDS, INT, LONG, MONEY, SRC_ORDER, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import merged_with_stored, upsert
+from tallyhouse.streaming.batches import bucket_of, merged_with_stored, store_batch
 
 ALERTS = TableSpec(
     "live",
@@ -29,7 +29,11 @@ ALERTS = TableSpec(
     ),
 )
 SPENDING_HISTORY = TableSpec(
-    "live", "spending_history", dict(client_id=LONG, **MOMENT_COLUMNS), merge_key=("client_id",)
+    "live",
+    "spending_history",
+    dict(client_id=LONG, **MOMENT_COLUMNS),
+    merge_key=("client_id",),
+    partition=bucket_of("client_id"),
 )
 
 
@@ -64,6 +68,7 @@ def update_alerts(warehouse: Warehouse, new: DataFrame, label: str) -> None:
         *(F.sum(part).alias(name) for name, part in moments_of(F.col("value")).items())
     )
     before = histories.read_matching(sums.select("client_id"))
-    warehouse.table(ALERTS).append(_alerts(purchases, before, warehouse.read(DIM_CARDS)), label)
+    raised = _alerts(purchases, before, warehouse.read(DIM_CARDS))
+    store_batch(warehouse.table(ALERTS), raised, label)
     merges = dict.fromkeys(MOMENT_COLUMNS, F.sum)
-    upsert(histories, merged_with_stored(histories, sums, merges), label)
+    store_batch(histories, merged_with_stored(histories, sums, merges), label)

@@ -9,8 +9,10 @@ from tallyhouse.session import default_settings, is_local
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-# A table that is updated in place is rewritten as one load once it has more than this many.
+# The newest loads of a table are merged once it has more than this many.
 COMPACT_BEYOND_LOADS = 20
+# Tables of customers or cards are laid out in this many buckets, and a batch reads only its own.
+KEY_BUCKETS = 32
 
 # State never expires, so it is kept on disk, and a batch saves only its own changes.
 STATE_SETTINGS = {
@@ -22,9 +24,18 @@ STATE_SETTINGS = {
 }
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for files of any age. By default, those a week behind are silently skipped."""
-    return spark.readStream.option("maxFileAge", "100000d")
+def bucket_of(key: str) -> str:
+    """The `partition` of a table that is laid out by a key."""
+    return f"pmod(hash({key}), {KEY_BUCKETS})"
+
+
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader for files of any age. By default, those a week behind are silently skipped.
+
+    With `batch_bytes`, a backlog arrives in batches of about that size, oldest files first.
+    """
+    reader = spark.readStream.option("maxFileAge", "100000d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def for_each_batch(
@@ -54,10 +65,14 @@ def for_each_batch(
         return writer.start(checkpointLocation=warehouse.progress_folder(name))
 
 
-def upsert(table: Table, rows: DataFrame, label: str) -> None:
-    """Write a batch's changed rows, and compact the table now and then."""
-    table.append(rows, label)
-    table.compact(COMPACT_BEYOND_LOADS)
+def store_batch(table: Table, rows: DataFrame, label: str) -> None:
+    """Write a batch's new or changed rows, unless it is a replay.
+
+    Only earlier batches are compacted, so a replay still finds this one as a load of its own.
+    """
+    if not table.has(label):
+        table.compact(COMPACT_BEYOND_LOADS)
+        table.append(rows, label)
 
 
 def merged_with_stored(

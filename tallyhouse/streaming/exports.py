@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import LONG, RAW_TRANSACTIONS, SRC_ORDER, TEXT, TableSpec
 from tallyhouse.session import run_together
-from tallyhouse.sources.exports import file_name_of, numbered_lines, with_origin
+from tallyhouse.sources.exports import export_pattern, numbered_lines, with_origin
 from tallyhouse.sources.ingest import counts_per_folder, rejected_lines_of, with_folder
 from tallyhouse.sources.readers import Parsed, parse_strict
-from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import file_stream, for_each_batch
+from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming.batches import file_stream, for_each_batch, store_batch
 
 
 def arrivals_of(spec: TableSpec) -> TableSpec:
@@ -18,6 +18,12 @@ def arrivals_of(spec: TableSpec) -> TableSpec:
     return TableSpec("arrivals", spec.name, dict(folder=TEXT, last_line=LONG))
 
 
+def _reached_before(label: str, table: Table, position: str) -> int:
+    """The highest position in the table's other loads. They rise, so only the last one is read."""
+    others = (table.read_load(other) for other in reversed(table.labels()) if other != label)
+    return next(filter(None, (load.agg(F.max(position)).first()[0] for load in others)), 0)
+
+
 def watch_exports(
     warehouse: Warehouse,
     folders: str,
@@ -26,22 +32,25 @@ def watch_exports(
 ) -> StreamingQuery:
     """Append each export that lands in `folders` to the raw table, and set bad lines aside.
 
-    An export must appear whole, for instance by a rename. Source order follows arrival.
+    An export must appear whole, for instance by a rename. Source order follows arrival, and
+    continues after whatever a refresh or a load has stored.
     """
     spark, arrivals = warehouse.spark, warehouse.table(arrivals_of(spec))
+    targets = [warehouse.table(with_folder(spec)), warehouse.table(rejected_lines_of(spec))]
 
     def load(batch: DataFrame, label: str) -> None:
         if arrivals.has(label):
             return
-        after_earlier_lines = F.col(SRC_ORDER) + arrivals.highest("last_line")
-        lines = numbered_lines(spark, batch, spec).withColumn(SRC_ORDER, after_earlier_lines)
-        targets = zip((with_folder(spec), rejected_lines_of(spec)), parse_strict(lines, spec))
-        run_together(spark, lambda to: warehouse.table(to[0]).append(to[1], label), targets)
-        # Last, because the source order of this batch is derived from it.
-        arrivals.append(lines.groupBy("folder").agg(F.max(SRC_ORDER).alias("last_line")), label)
-
-    # The braces make it a pattern even for a single folder, whose file needn't be there yet.
-    text = file_stream(spark).text(f"{folders}/{{{file_name_of(spec)}}}", lineSep="\n")
+        reached = max(_reached_before(label, table, SRC_ORDER) for table in targets)
+        lines = numbered_lines(batch, folders, spec)
+        lines = lines.withColumn(SRC_ORDER, F.col(SRC_ORDER) + reached)
+        loads = zip(targets, parse_strict(lines, spec))
+        run_together(spark, lambda load: store_batch(*load, label), loads)
+        # Last, because it marks the batch as done.
+        last_lines = lines.groupBy("folder").agg(F.max(SRC_ORDER).alias("last_line"))
+        store_batch(arrivals, last_lines, label)
+
+    text = file_stream(spark).text(export_pattern(folders, spec), lineSep="\n")
     return for_each_batch(with_origin(text), warehouse, spec.name, load, until_caught_up)
 
 

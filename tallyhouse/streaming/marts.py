@@ -8,7 +8,7 @@ from tallyhouse.marts import customer
 from tallyhouse.operators.trailing import sum_between
 from tallyhouse.schemas import DATE, DIM_USERS, LONG, MEAN, MONEY, PERCENT, TEXT, TOTAL, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import merged_with_stored, upsert
+from tallyhouse.streaming.batches import bucket_of, merged_with_stored, store_batch
 
 ERROR_WINDOW_DAYS = 7
 
@@ -45,9 +45,13 @@ LIFETIME_VALUE = TableSpec(
         last_transaction_date=DATE,
     ),
     merge_key=("user_id",),
+    partition=bucket_of("user_id"),
 )
 MERCHANT_DAYS = TableSpec(
-    "live", "merchant_days", dict(merchant_id=LONG, date=DATE, transactions=LONG, errors=LONG)
+    "live",
+    "merchant_days",
+    dict(merchant_id=LONG, date=DATE, transactions=LONG, errors=LONG),
+    partition="year(date) * 10 + quarter(date)",
 )
 ERROR_WINDOWS = TableSpec(
     "live",
@@ -77,7 +81,7 @@ def update_daily_revenue(warehouse: Warehouse, new: DataFrame, label: str) -> No
     )
     merged = merged_with_stored(table, days, dict.fromkeys(figures, F.sum))
     rate = percent(F.col("refund_count"), F.col("total_transactions"))
-    upsert(table, merged.withColumn("refund_rate", rate), label)
+    store_batch(table, merged.withColumn("refund_rate", rate), label)
 
 
 def update_lifetime_value(warehouse: Warehouse, new: DataFrame, label: str) -> None:
@@ -91,7 +95,7 @@ def update_lifetime_value(warehouse: Warehouse, new: DataFrame, label: str) -> N
     merges |= {"first_transaction_date": F.min, "last_transaction_date": F.max}
     totals = merged_with_stored(table, customer.lifetime_totals(new), merges)
     known = customer.with_customer(totals, warehouse.read(DIM_USERS))
-    upsert(table, customer.with_average_purchase(known), label)
+    store_batch(table, customer.with_average_purchase(known), label)
 
 
 def _days_around(days: DataFrame, new_days: DataFrame) -> DataFrame:
@@ -137,6 +141,9 @@ def update_error_windows(warehouse: Warehouse, new: DataFrame, label: str) -> No
         .groupBy("merchant_id", "date")
         .agg(F.count("*").alias("transactions"), F.count("errors").alias("errors"))
     )
-    days.append(counts, label)
-    changed = _changed_windows(days.read(), days.read_load(label))
-    upsert(warehouse.table(ERROR_WINDOWS), changed, label)
+    store_batch(days, counts, label)
+    new_days = days.read_load(label)
+    ends = F.array(F.date_sub("date", ERROR_WINDOW_DAYS), F.date_add("date", ERROR_WINDOW_DAYS))
+    around = days.read(near=new_days.select(F.explode(ends).alias("date")))
+    changed = _changed_windows(around, new_days)
+    store_batch(warehouse.table(ERROR_WINDOWS), changed, label)

@@ -8,7 +8,7 @@ from tallyhouse.functions.measures import as_flag, is_purchase, total_or_zero
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import LONG, MOMENT, TOTAL, TableSpec
 from tallyhouse.sources.warehouse import DELETED, Warehouse
-from tallyhouse.streaming.batches import upsert
+from tallyhouse.streaming.batches import bucket_of, store_batch
 
 # A purchase continues a session if it follows the one before by at most this many seconds.
 SESSION_GAP_SECONDS = 30 * 60
@@ -24,6 +24,7 @@ CARD_SESSIONS = TableSpec(
         total_amount=TOTAL,
     ),
     merge_key=("card_id", "session_start"),
+    partition=bucket_of("card_id"),
 )
 
 
@@ -84,4 +85,4 @@ def update_card_sessions(warehouse: Warehouse, new: DataFrame, label: str) -> No
         is_near = (end >= F.col("earliest")) & (start <= F.col("latest"))
         return lookup_join(sessions, spans, "card_id").where(is_near).select(*sessions.columns)
 
-    upsert(table, _changed_sessions(pieces, table.read(within_reach)), label)
+    store_batch(table, _changed_sessions(pieces, table.read(within_reach, near=pieces)), label)

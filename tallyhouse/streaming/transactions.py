@@ -10,7 +10,7 @@ from tallyhouse.cleaning import TRANSACTIONS
 from tallyhouse.schemas import RAW_TRANSACTIONS, SRC_ORDER
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import file_stream, for_each_batch
+from tallyhouse.streaming.batches import file_stream, for_each_batch, store_batch
 from tallyhouse.streaming.dedup import ticketed_rows, with_tickets
 
 LIVE_TRANSACTIONS = replace(TRANSACTIONS.target, layer="live")
@@ -19,10 +19,12 @@ LIVE_TRANSACTIONS = replace(TRANSACTIONS.target, layer="live")
 Updater = Callable[[Warehouse, DataFrame, str], None]
 
 
-def landed_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def landed_transactions(
+    spark: SparkSession, landing_dir: str, batch_bytes: int | None = None
+) -> DataFrame:
     """The raw transactions of Parquet files, as a stream, as they land anywhere under a folder."""
-    reader = file_stream(spark).schema(RAW_TRANSACTIONS.schema).option("recursiveFileLookup", True)
-    return reader.parquet(landing_dir)
+    reader = file_stream(spark, batch_bytes).schema(RAW_TRANSACTIONS.schema)
+    return reader.parquet(landing_dir, recursiveFileLookup=True)
 
 
 def process_transactions(
@@ -48,7 +50,7 @@ def process_transactions(
             # The rows are stored, but Spark saves the state only if the batch runs to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(ticketed_rows(batch, identity), label)
+            store_batch(table, ticketed_rows(batch, identity), label)
         new = table.read_load(label)
         run_together(warehouse.spark, lambda update: update(warehouse, new, label), updaters)
 

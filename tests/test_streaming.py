@@ -1,6 +1,7 @@
 """The streams, with late rows, files that land twice, restarts, and a stop within a batch."""
 
 import os
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -9,14 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
+from tallyhouse.cleaning import TRANSACTIONS
 from tallyhouse.cleaning.sql import TIMED_TRANSACTIONS
 from tallyhouse.layers import Layers
 from tallyhouse.marts.sql import CUSTOMER_LTV
-from tallyhouse.sources.ingest import with_folder
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.ingest import load_table, rejected_lines_of, with_folder
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import alerts, batches, exports, marts, sessions, sql, transactions
 from tests.faults import stop_at_load
-from tests.support import assert_matches_sql, table, write_lines
+from tests.support import assert_matches_sql, physical_plan, table, write_lines, write_table
 
 UPDATERS = (
     marts.update_daily_revenue,
@@ -67,6 +69,35 @@ def test_a_live_table_ends_up_as_if_computed_in_one_go(streamed, awkward_dir, sp
     assert_matches_sql(streamed.read(spec), LIVE_TABLES[spec], awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "spec", [transactions.LIVE_TRANSACTIONS, marts.MERCHANT_DAYS, alerts.ALERTS], ids=str
+)
+def test_append_only_tables_are_compacted_too(streamed, spec):
+    assert len(streamed.table(spec).labels()) <= 3
+
+
+@pytest.mark.parametrize("update", UPDATERS[1:], ids=lambda update: update.__name__)
+def test_a_batch_reads_only_the_partitions_that_it_touches(streamed, monkeypatch, update):
+    plans = []
+    row = dict(client_id=1, card_id=1, merchant_id=1, amount=1, is_refund=False)
+    moment = datetime(2022, 5, 15)
+    row |= dict(occurred_at=moment, date=moment.date())
+    batch = table(streamed.spark, schemas.TIMED_TRANSACTIONS, [row])
+    monkeypatch.setattr(Table, "append", lambda _, rows, label: plans.append(physical_plan(rows)))
+    monkeypatch.setattr(Table, "read_load", lambda _, label: batch)
+    update(streamed, batch, "probe")
+    assert re.search(r"PartitionFilters: \[[^]]*\(part#\d+ = \d+\)", plans[-1])
+
+
+def test_a_backlog_is_taken_in_batches_of_the_given_size(spark, warehouse, tmp_path):
+    for number in "12":
+        (tmp_path / "in" / number).mkdir(parents=True)
+        write_table(tmp_path / "in" / number, schemas.RAW_TRANSACTIONS, [dict(id=number)])
+    stream = transactions.landed_transactions(spark, f"{tmp_path}/in", batch_bytes=1)
+    transactions.process_transactions(stream, warehouse, [], True, []).awaitTermination()
+    assert len(warehouse.table(transactions.LIVE_TRANSACTIONS).labels()) == 2
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(streamed):
     assert not any(streamed.spark.conf.get(name, None) for name in batches.STATE_SETTINGS)
 
@@ -102,3 +133,19 @@ def test_each_export_is_loaded_once_and_in_order_of_arrival(warehouse, tmp_path)
     assert sorted(report.collect()) == [("a", 1, 0), ("b", 2, 1), ("c", 0, 0)]
     stored = warehouse.read(with_folder(spec)).orderBy(schemas.SRC_ORDER)
     assert stored.select("folder", "code").collect() == [("b", "1"), ("b", "2"), ("a", "3")]
+
+
+def test_watched_rows_follow_the_loaded_ones_also_on_a_replay(warehouse, tmp_path):
+    spec = schemas.RAW_TRANSACTIONS
+    first = ("header", "1,,,,$1,,,,,,,", "2,,,,$2,,,,,,,")
+    write_lines(tmp_path / "first/transactions_data.csv", *first)
+    load_table(warehouse, f"{tmp_path}/first", spec)
+    write_lines(tmp_path / "in/a/transactions_data.csv", "header", "2,,,,$999,,,,,,,", "cut")
+    with stop_at_load(rejected_lines_of(spec)), pytest.raises(StreamingQueryException):
+        exports.watch_exports(warehouse, f"{tmp_path}/in/*", spec, True).awaitTermination()
+    exports.watch_exports(warehouse, f"{tmp_path}/in/*", spec, True).awaitTermination()
+
+    raw = warehouse.read(spec)
+    assert sorted(row.src_order for row in raw.collect()) == [2, 3, 5]
+    assert warehouse.read(rejected_lines_of(spec)).collect() == [("a", 6, "cut")]
+    assert sorted(row.amount for row in TRANSACTIONS.clean(raw).collect()) == [1, 2]
