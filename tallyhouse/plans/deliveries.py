@@ -20,6 +20,8 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.star.tables import fact_rows, number_facts
 
+REGULAR_FEED = "delivery"
+
 _PERIOD = ("year", "month")
 
 DELIVERED_FACTS = FACTS.plus(delivered_on=DATE)
@@ -52,33 +54,37 @@ RESTATEMENTS = TableSpec(
 )
 
 
-def _label(day: datetime.date) -> str:
-    return f"delivery-{day.isoformat()}"
+def _label(feed: str, day: datetime.date) -> str:
+    return f"{feed}-{day.isoformat()}"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows that arrived on one day, cleaned and without repeats."""
+    """The rows that a feed brought on one day, cleaned and without repeats."""
 
     day: datetime.date
     rows: DataFrame
+    feed: str = REGULAR_FEED
 
     @property
     def label(self) -> str:
-        return _label(self.day)
+        return _label(self.feed, self.day)
 
 
-def pending_deliveries(updates: DataFrame, cleaner: Cleaner, target: Table) -> list[Delivery]:
-    """The deliveries of a raw updates table that `target` hasn't had yet, oldest first.
+def pending_deliveries(
+    updates: DataFrame, cleaner: Cleaner, *targets: Table, feed: str = REGULAR_FEED
+) -> list[Delivery]:
+    """The deliveries of a raw updates table that one of the `targets` still lacks, oldest first.
 
     They are cleaned in one pass, each as if on its own. Only their dates are collected.
     """
-    delivered_on, applied = F.col("delivered_on"), target.labels()
+    delivered_on = F.col("delivered_on")
+    applied = set.intersection(*(set(target.labels()) for target in targets))
     days = [day for (day,) in updates.select(delivered_on).distinct().collect()]
-    days = sorted(day for day in days if _label(day) not in applied)
+    days = sorted(day for day in days if _label(feed, day) not in applied)
     per_delivery = cleaner.per("delivered_on", *cleaner.identity)
     rows = materialize(per_delivery.clean(updates.where(delivered_on.isin(days))))
-    return [Delivery(day, rows.where(delivered_on == day)) for day in days]
+    return [Delivery(day, rows.where(delivered_on == day), feed) for day in days]
 
 
 def merge_facts(warehouse: Warehouse, delivery: Delivery) -> None:

@@ -26,12 +26,12 @@ USER_HISTORY = TableSpec(
 )
 
 
-def _newer_than_stored(delivery: Delivery, table: Table, *kept: str) -> DataFrame:
+def newer_than_stored(delivery: Delivery, table: Table, *kept: str) -> DataFrame:
     """The delivered rows that no later delivery has overtaken, with the stored `kept` columns."""
     stored = table.read_matching(delivery.rows.select("id"))
     stored_day = F.col("last_delivered_on")
     return (
-        delivery.rows.join(stored.select("id", stored_day, *kept), "id", "left")
+        delivery.rows.join(stored.select("id", stored_day, *kept).distinct(), "id", "left")
         .where(stored_day.isNull() | (stored_day < delivery.day))
         .withColumn("last_delivered_on", F.lit(delivery.day))
     )
@@ -40,7 +40,7 @@ def _newer_than_stored(delivery: Delivery, table: Table, *kept: str) -> DataFram
 def upsert_cards(warehouse: Warehouse, delivery: Delivery) -> None:
     """Insert or replace the delivered cards. An older delivery never overwrites a newer one."""
     table = warehouse.table(DELIVERED_CARDS)
-    table.append(_newer_than_stored(delivery, table), delivery.label)
+    table.append(newer_than_stored(delivery, table), delivery.label)
 
 
 def card_changes(current: DataFrame, initial: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def upsert_customers(warehouse: Warehouse, delivery: Delivery) -> None:
     table = warehouse.table(DELIVERED_USERS)
     if table.has(delivery.label):
         return
-    rows = _newer_than_stored(delivery, table, "user_key")
+    rows = newer_than_stored(delivery, table, "user_key")
     # New customers have a null key, which sorts first.
     numbered = number_rows(rows, ["user_key", "id"], "next_key", table.highest("user_key") + 1)
     keyed = numbered.withColumn("user_key", F.coalesce("user_key", "next_key"))

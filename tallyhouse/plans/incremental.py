@@ -1,65 +1,113 @@
 """The incremental refresh: bringing a built warehouse up to date from later deliveries."""
 
 import logging
+from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.cleaning import CARDS, CUSTOMERS, TRANSACTIONS
+from tallyhouse.cleaning import CARDS, CUSTOMERS, TRANSACTIONS, Cleaner
 from tallyhouse.layers import Layers
 from tallyhouse.operators.dedup import without_known
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.plans.deliveries import Delivery, merge_facts, pending_deliveries
-from tallyhouse.plans.dimensions import upsert_cards, upsert_customers
-from tallyhouse.schemas import SRC_ORDER
+from tallyhouse.plans.deliveries import REGULAR_FEED, Delivery, merge_facts, pending_deliveries
+from tallyhouse.plans.dimensions import newer_than_stored, upsert_cards, upsert_customers
+from tallyhouse.schemas import DATE, SRC_ORDER, TableSpec
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.star.tables import merchant_dimension
 
 log = logging.getLogger(__name__)
 
 
+def _append_in_order(table: Table, rows: DataFrame, label: str) -> None:
+    """Add clean rows so that they follow the stored ones in source order."""
+    numbered = number_rows(rows, [SRC_ORDER], "position", start=table.highest(SRC_ORDER) + 1)
+    table.append(numbered.withColumn(SRC_ORDER, F.col("position")), label)
+
+
 def merge_transactions(warehouse: Warehouse, delivery: Delivery) -> None:
     """Add a delivery's new transactions to the clean table, the merchants and the facts.
 
-    They follow the stored rows in source order, so known merchants keep their first place. The
-    facts come last, because their label marks the delivery as done.
+    Known merchants keep their first place.
     """
     clean, merchants = warehouse.table(TRANSACTIONS.target), warehouse.table(schemas.DIM_MERCHANT)
-    if not clean.has(delivery.label):
-        new = without_known(delivery.rows, clean.read(), TRANSACTIONS.identity)
-        numbered = number_rows(new, [SRC_ORDER], "position", start=clean.highest(SRC_ORDER) + 1)
-        clean.append(numbered.withColumn(SRC_ORDER, F.col("position")), delivery.label)
-    seen = merchant_dimension(clean.read_load(delivery.label), warehouse.read(schemas.CLEAN_MCC))
-    merchants.append(seen.join(merchants.read(), "id", "left_anti"), delivery.label)
-    merge_facts(warehouse, delivery)
+
+    def merge_clean_and_merchants() -> None:
+        if not clean.has(delivery.label):
+            new = without_known(delivery.rows, clean.read(), TRANSACTIONS.identity)
+            _append_in_order(clean, new, delivery.label)
+        categories = warehouse.read(schemas.CLEAN_MCC)
+        seen = merchant_dimension(clean.read_load(delivery.label), categories)
+        merchants.append(seen.join(merchants.read(), "id", "left_anti"), delivery.label)
+
+    steps = (merge_clean_and_merchants, lambda: merge_facts(warehouse, delivery))
+    run_together(warehouse.spark, lambda step: step(), steps)
+
+
+def _upsert_clean(warehouse: Warehouse, spec: TableSpec, delivery: Delivery) -> None:
+    """Let each delivered record replace all clean rows of its id, unless they came later."""
+    table = warehouse.table(spec.plus(last_delivered_on=DATE))
+    if not table.has(delivery.label):
+        _append_in_order(table, newer_than_stored(delivery, table), delivery.label)
+
+
+def merge_cards(warehouse: Warehouse, delivery: Delivery) -> None:
+    _upsert_clean(warehouse, schemas.CLEAN_CARDS, delivery)
+    upsert_cards(warehouse, delivery)
+
+
+def merge_customers(warehouse: Warehouse, delivery: Delivery) -> None:
+    _upsert_clean(warehouse, schemas.CLEAN_USERS, delivery)
+    upsert_customers(warehouse, delivery)
+
+
+class _Subject(NamedTuple):
+    """The feeds of one kind of record, how to apply a delivery, and the tables that it changes."""
+
+    feeds: dict[str, TableSpec]
+    cleaner: Cleaner
+    apply: Callable[[Warehouse, Delivery], None]
+    curated: tuple[TableSpec, ...]
 
 
-# Per table that records the deliveries applied: where they are, their rules, and how to apply one.
-_SUBJECTS = {
-    schemas.FACTS: (schemas.TRANSACTION_UPDATES, TRANSACTIONS, merge_transactions),
-    schemas.DIM_CARDS: (schemas.CARD_UPDATES, CARDS, upsert_cards),
-    schemas.DIM_USERS: (schemas.USER_UPDATES, CUSTOMERS, upsert_customers),
-}
+_SUBJECTS = (
+    _Subject(
+        {REGULAR_FEED: schemas.TRANSACTION_UPDATES, "onboarding": schemas.TRANSACTION_ONBOARDING},
+        TRANSACTIONS,
+        merge_transactions,
+        (schemas.DIM_MERCHANT, schemas.FACTS),
+    ),
+    _Subject({REGULAR_FEED: schemas.CARD_UPDATES}, CARDS, merge_cards, (schemas.DIM_CARDS,)),
+    _Subject(
+        {REGULAR_FEED: schemas.USER_UPDATES}, CUSTOMERS, merge_customers, (schemas.DIM_USERS,)
+    ),
+)
 
 
 def apply_deliveries(warehouse: Warehouse, source: Layers) -> None:
-    """Apply the transaction, card and customer deliveries of `source` that are still pending.
+    """Apply the deliveries of `source` to the clean and the curated tables.
 
-    This updates every table that the marts read. It can be repeated, also after a stop.
+    A delivery is pending until every one of its tables has it, so this also completes what a stop,
+    or a job that updates a single table, has left. Each feed is applied oldest first, and that of
+    newly signed merchants after the regular one.
     """
 
-    def catch_up(target: schemas.TableSpec) -> None:
-        updates, cleaner, apply = _SUBJECTS[target]
-        if not files.exists(source.spark, source.path_of(updates)):
-            log.warning("There are no %s in %s", updates.name, source.data_dir)
-            return
-        table = warehouse.table(target)
-        with scratch_scope():
-            for delivery in pending_deliveries(source.raw(updates), cleaner, table):
-                apply(warehouse, delivery)
-        table.verify()
+    def catch_up(subject: _Subject) -> None:
+        tables = [warehouse.table(spec) for spec in (subject.cleaner.target, *subject.curated)]
+        for feed, updates in subject.feeds.items():
+            if not files.exists(source.spark, source.path_of(updates)):
+                log.warning("There are no %s in %s", updates.name, source.data_dir)
+                continue
+            with scratch_scope():
+                rows = source.raw(updates)
+                for delivery in pending_deliveries(rows, subject.cleaner, *tables, feed=feed):
+                    subject.apply(warehouse, delivery)
+        for spec in subject.curated:
+            warehouse.table(spec).verify()
 
     run_together(warehouse.spark, catch_up, _SUBJECTS)

@@ -106,12 +106,27 @@ UPSERT_DIM_USERS = f"""
     )
 """
 
-WAREHOUSE_INCREMENTAL_REFRESH = _key_ranges(
-    UPSERT_DIM_CARDS,
-    f"SELECT DISTINCT merchant_id AS id FROM ({MERGED_TRANSACTIONS}) WHERE merchant_id IS NOT NULL",
-    UPSERT_DIM_USERS,
-    MERGE_TRANSACTION_DELIVERIES,
-)
+
+def _one_export(order: str, *tables: str) -> str:
+    feeds = (f"SELECT *, {number} AS feed FROM {table}" for number, table in enumerate(tables))
+    rows = " UNION ALL BY NAME ".join(feeds)
+    position = f"row_number() OVER (ORDER BY {order}, src_order) AS src_order"
+    return f"SELECT * EXCLUDE (delivered_on, feed) REPLACE ({position}) FROM ({rows})"
+
+
+def after_deliveries(statement: str) -> str:
+    """A statement as if the exports had held all deliveries, with each winning row first."""
+    feeds = ("transactions_data", "transactions_updates", "transactions_onboarding")
+    exports = {
+        "transactions_data": _one_export("feed, delivered_on", *feeds),
+        "cards_data": _one_export("delivered_on DESC NULLS LAST", "cards_data", "cards_updates"),
+        "users_data": _one_export("delivered_on DESC NULLS LAST", "users_data", "users_updates"),
+    }
+    renamed = over(statement, **{name: f"FROM all_{name}" for name in exports})
+    return over(renamed, **{f"all_{name}": rows for name, rows in exports.items()})
+
+
+WAREHOUSE_INCREMENTAL_REFRESH = after_deliveries(BUILD_STAR_SCHEMA)
 
 DIM_USERS_HISTORY = f"""
     SELECT id, row_number() OVER versions::INT AS version, delivered_on AS valid_from,

@@ -8,11 +8,12 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.cleaning import CARDS, CUSTOMERS
 from tallyhouse.functions.sql import over
+from tallyhouse.layers import StoredLayers
 from tallyhouse.marts import queries as marts
 from tallyhouse.marts.sql import MERCHANT_ERROR_RATES, MERCHANT_VOLUME, MONTHLY_REVENUE
 from tallyhouse.plans import deliveries, dimensions, queries, sql
 from tests.faults import Stopped, stop_at_load
-from tests.support import assert_matches_sql, jobs_with_sql, table
+from tests.support import assert_matches_sql, assert_same_rows, jobs_with_sql, table
 
 EARLY, LATE = date(2024, 1, 8), date(2024, 1, 15)
 
@@ -49,7 +50,22 @@ def test_an_incremental_refresh_equals_a_full_one_despite_a_stop(spark, warehous
         (marts.merchant_volume, MERCHANT_VOLUME),
         (marts.merchant_error_rates, MERCHANT_ERROR_RATES),
     ):
-        assert_matches_sql(job(spark, warehouse.root), as_one_export(statement), awkward_dir)
+        assert_matches_sql(job(spark, warehouse.root), sql.after_deliveries(statement), awkward_dir)
+
+
+def test_an_update_completes_what_single_jobs_applied_and_survives_a_rebuild(
+    spark, warehouse, awkward_dir
+):
+    single_jobs = (queries.merge_transaction_deliveries, queries.upsert_dim_cards)
+    for job in (queries.build_star_schema, *single_jobs, queries.warehouse_incremental_refresh):
+        keys = job(spark, awkward_dir, warehouse.root)
+    assert_matches_sql(keys, sql.WAREHOUSE_INCREMENTAL_REFRESH, awkward_dir)
+    clean, facts = map(warehouse.read, (schemas.CLEAN_TRANSACTIONS, schemas.FACTS))
+    assert clean.select(schemas.SRC_ORDER).distinct().count() == facts.count()
+
+    for spec in (schemas.DIM_CARDS, schemas.DIM_USERS, schemas.DIM_MERCHANT):
+        rebuilt = StoredLayers(warehouse).derive(spec).drop("user_key")
+        assert_same_rows(rebuilt.collect(), warehouse.read(spec).drop("user_key").collect())
 
 
 def test_an_incremental_refresh_skips_absent_deliveries(spark, awkward_dir, tmp_path):
