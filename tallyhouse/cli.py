@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import posixpath
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from tallyhouse.jobs import JOBS, purpose_of, stores_tables
 from tallyhouse.layers import Layers, StoredLayers
 from tallyhouse.models.fraud import score_purchases
 from tallyhouse.plans import incremental, refresh, views
-from tallyhouse.plans.masking import export_masked_cards
+from tallyhouse.plans.masking import export_folder, export_masked_cards
 from tallyhouse.schemas import RAW_TABLES, RAW_TRANSACTIONS
 from tallyhouse.session import get_session
 from tallyhouse.sources import ingest
@@ -37,7 +36,7 @@ def _warehouse(args: Arguments) -> Warehouse:
 
 def _refresh(args: Arguments) -> DataFrame:
     """Rebuild the whole warehouse from a folder of four CSV exports."""
-    return refresh.refresh_warehouse(_warehouse(args), args.exports, args.run_id, args.multiline)
+    return refresh.refresh_warehouse(_warehouse(args), args.exports, args.run_id)
 
 
 def _update(args: Arguments) -> DataFrame:
@@ -49,7 +48,7 @@ def _update(args: Arguments) -> DataFrame:
 
 def _load(args: Arguments) -> DataFrame:
     """Replace the raw tables from many folders of exports, and report on each file."""
-    return ingest.load_folders(_warehouse(args), args.folders)
+    return ingest.load_folders(_warehouse(args), args.folders, multiline=not args.single_line)
 
 
 def _watch(args: Arguments) -> DataFrame:
@@ -62,7 +61,7 @@ def _watch(args: Arguments) -> DataFrame:
 def _stream(args: Arguments) -> None:
     """Clean raw transactions as their Parquet files land, and keep live tables current."""
     warehouse = _warehouse(args)
-    raw = transactions.landed_transactions(warehouse.spark, args.landing)
+    raw = transactions.landed_transactions(warehouse.spark, args.landing, args.batch_bytes)
     updaters = [LIVE_TABLES[name] for name in args.keep]
     transactions.process_transactions(raw, warehouse, updaters, args.once).awaitTermination()
 
@@ -83,9 +82,8 @@ def _score(args: Arguments) -> DataFrame:
 def _export_cards(args: Arguments) -> None:
     """Export the cards without their numbers and security codes, and print the export's folder."""
     tables, secret = StoredLayers(_warehouse(args)), args.secret_file.read_bytes()
-    destination = Warehouse(tables.spark, args.destination)
-    exported = export_masked_cards(tables.cards(), destination, secret)
-    print(posixpath.dirname(exported.inputFiles()[0]))
+    export_masked_cards(tables.cards(), args.destination, secret)
+    print(export_folder(args.destination))
 
 
 def _obsolete(args: Arguments) -> None:
@@ -127,14 +125,15 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("refresh", _refresh, **on_warehouse, exports="the folder of exports")
     sub.add_argument("--run-id", help="resume the stopped run of this id")
-    sub.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
-    command("update", _update, **on_warehouse, deliveries="the folder of the three updates tables")
-    command("load", _load, **on_warehouse, folders=folders)
+    command("update", _update, **on_warehouse, deliveries="the folder of the delivered tables")
+    sub = command("load", _load, **on_warehouse, folders=folders)
+    sub.add_argument("--single-line", action="store_true", help="end a record at every line break")
     sub = command("watch", _watch, **on_warehouse, folders=folders)
     sub.add_argument("--table", choices=_RAW_TABLES, default=RAW_TRANSACTIONS.name)
     sub.add_argument("--once", **once)
     sub = command("stream", _stream, **on_warehouse, landing="the folder in which files land")
     sub.add_argument("--keep", nargs="+", choices=LIVE_TABLES, default=[], help="tables to update")
+    sub.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size")
     sub.add_argument("--once", **once)
     command("sql", _sql, **on_warehouse, statement="a Spark SQL statement")
     command("score", _score, **on_warehouse)

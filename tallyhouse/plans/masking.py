@@ -1,14 +1,15 @@
 """Exporting the card dimension for analysts, without card numbers or security codes."""
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.schemas import LONG, MONEY, TEXT, TableSpec
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import small_table
-from tallyhouse.sources.warehouse import Warehouse
 
 VISIBLE_DIGITS = 4
 
@@ -59,6 +60,21 @@ def mask_cards(cards: DataFrame, secret: bytes) -> DataFrame:
     ).select(*MASKED_CARDS.columns)
 
 
-def export_masked_cards(cards: DataFrame, destination: Warehouse, secret: bytes) -> DataFrame:
-    """Replace the masked export and return it as stored."""
-    return destination.table(MASKED_CARDS).replace(mask_cards(cards, secret))
+def export_folder(destination: str) -> str:
+    """The plain Parquet folder that analysts read."""
+    return f"{destination}/{MASKED_CARDS.name}"
+
+
+def export_masked_cards(cards: DataFrame, destination: str, secret: bytes) -> DataFrame:
+    """Replace the `export_folder` by one row per card, and return it as stored.
+
+    The new export is written first and then takes the earlier one's place, so a failure leaves that
+    as it was. The earlier one is kept under `_replaced`, outside the analysts' folder.
+    """
+    spark, current, run = cards.sparkSession, export_folder(destination), uuid.uuid4().hex
+    staged = f"{destination}/_staged/{run}"
+    mask_cards(cards, secret).write.parquet(staged)
+    if files.exists(spark, current):
+        files.move(spark, current, f"{destination}/_replaced/{run}")
+    files.move(spark, staged, current)
+    return spark.read.schema(MASKED_CARDS.schema).parquet(files.escape_glob(current))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.customers import monthly_spend_as_of
 from tallyhouse.cleaning import CARDS, CUSTOMERS, TRANSACTIONS
-from tallyhouse.layers import StoredLayers, open_layers
+from tallyhouse.layers import open_layers
 from tallyhouse.marts.finance import monthly_revenue
 from tallyhouse.plans import deliveries, dimensions, incremental, refresh, views
 from tallyhouse.plans.deliveries import pending_deliveries
@@ -32,7 +32,7 @@ def publish_marts(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Store the star schema, publish the twelve marts as views over it, and report their sizes."""
     warehouse = Warehouse.at(spark, out)
     refresh.refresh_from_raw(warehouse, open_layers(spark, data_dir))
-    return views.view_sizes(spark, views.publish_views(StoredLayers(warehouse)))
+    return views.view_totals(spark, views.publish_views(warehouse)).drop("control_total")
 
 
 def warehouse_incremental_refresh(

@@ -15,14 +15,15 @@ from tallyhouse.cleaning import CLEANERS
 from tallyhouse.functions.dates import year_and_month
 from tallyhouse.functions.measures import total
 from tallyhouse.layers import Layers, StoredLayers
+from tallyhouse.marts.definitions import MART_VIEWS
 from tallyhouse.operators.keys import key_range
-from tallyhouse.plans.stages import load_layer
+from tallyhouse.plans.stages import StageFailed, load_layer
 from tallyhouse.plans.views import publish_views
 from tallyhouse.quality import profiles
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources import files
-from tallyhouse.sources.exports import file_name_of, read_records
-from tallyhouse.sources.ingest import load_table_with_fallback, with_folder
+from tallyhouse.sources.exports import file_name_of
+from tallyhouse.sources.ingest import load_table_with_fallback
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,13 +33,10 @@ def new_run_id() -> str:
     return f"run-{uuid.uuid4().hex[:12]}"
 
 
-def load_raw_layer(
-    warehouse: Warehouse, export_dir: str, run_id: str, multiline: bool = False
-) -> None:
+def load_raw_layer(warehouse: Warehouse, export_dir: str, run_id: str) -> None:
     """Replace the raw tables from a folder of exports. A missing export gives an empty table.
 
-    By default a line is a record and damaged exports fall back to the lenient reader. With
-    `multiline`, quoted fields may hold line breaks, and a damaged export fails its load.
+    Quoted fields may hold line breaks, and a damaged export falls back to the lenient reader.
     """
     spark, folder = warehouse.spark, files.escape_glob(export_dir)
     names = {spec: file_name_of(spec) for spec in schemas.RAW_TABLES}
@@ -49,9 +47,6 @@ def load_raw_layer(
     def load(spec: TableSpec) -> None:
         if spec not in found:
             log.warning("%s is missing from %s", names[spec], export_dir)
-        if multiline and spec in found:
-            warehouse.table(with_folder(spec)).replace(read_records(spark, folder, spec), run_id)
-            return
         report = load_table_with_fallback(warehouse, folder, spec, run_id).first()
         if report and report.status == "fallback":
             log.warning("%s is damaged: %d lines rejected", names[spec], report.rejected_count)
@@ -70,14 +65,16 @@ def load_clean_layer(warehouse: Warehouse, source: Layers, run_id: str) -> None:
 
 
 def load_curated_layer(warehouse: Warehouse, run_id: str) -> None:
-    """Replace the dimensions and the facts from the stored clean tables, checking their keys."""
+    """Replace the dimensions and then the facts from the stored clean tables, checking keys."""
     clean = StoredLayers(warehouse)
 
     def load(spec: TableSpec) -> None:
         expected_rows = clean.transactions().count() if spec is schemas.FACTS else None
         warehouse.table(spec).replace(clean.derive(spec), run_id, expected_rows)
 
-    load_layer(warehouse, schemas.CURATED_TABLES, load, run_id)
+    *dimensions, facts = schemas.CURATED_TABLES
+    load_layer(warehouse, dimensions, load, run_id)
+    load_layer(warehouse, [facts], load, run_id)
 
 
 def refresh_from_raw(warehouse: Warehouse, source: Layers, run_id: str | None = None) -> None:
@@ -88,18 +85,19 @@ def refresh_from_raw(warehouse: Warehouse, source: Layers, run_id: str | None =
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, export_dir: str, run_id: str | None = None, multiline: bool = False
+    warehouse: Warehouse, export_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Rebuild all twelve tables from a folder of exports and publish the marts.
 
-    Returns the `row_counts`. Raises StageFailed, naming the table, at the first failing layer.
+    Returns the `row_counts`. Raises StageFailed, naming the first table or view that fails.
     """
     run_id = run_id or new_run_id()
     log.info("Refreshing %s as run %s", warehouse.root, run_id)
-    stored = StoredLayers(warehouse)
-    load_raw_layer(warehouse, str(export_dir).rstrip("/"), run_id, multiline)
-    refresh_from_raw(warehouse, stored, run_id)
-    publish_views(stored)
+    load_raw_layer(warehouse, str(export_dir).rstrip("/"), run_id)
+    refresh_from_raw(warehouse, StoredLayers(warehouse), run_id)
+    published = publish_views(warehouse)
+    if missing := [name for name in MART_VIEWS if name not in published]:
+        raise StageFailed(f"mart.{missing[0]}", run_id)
     return row_counts(warehouse)
 
 

@@ -1,84 +1,105 @@
-"""Publishing the marts as views that analysts query in SQL."""
+"""Publishing the marts as views that analysts query in SQL.
+
+A view holds no data and names no load. Each query finds the loads that are current then, so the
+views follow every refresh and delivery, in any session, without being published again.
+"""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.layers import Layers, StoredLayers
-from tallyhouse.marts import customer, finance, merchant
-from tallyhouse.schemas import CORE_TABLES
+from tallyhouse import schemas
+from tallyhouse.functions.measures import or_zero
+from tallyhouse.marts.definitions import MART_VIEWS
+from tallyhouse.schemas import TEXT, TableSpec
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import small_table
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MARTS: dict[str, Callable[[Layers], DataFrame]] = {
-    "monthly_revenue": lambda t: finance.monthly_revenue(t.facts()),
-    "finance_refund_rate": lambda t: finance.refund_rate(t.facts()),
-    "finance_revenue_by_state": lambda t: finance.revenue_by_state(t.facts(), t.merchants()),
-    "finance_revenue_by_category": lambda t: finance.revenue_by_category(t.facts(), t.merchants()),
-    "customer_ltv": lambda t: customer.lifetime_value(t.facts(), t.numbered_customers()),
-    "customer_channel_behaviour": lambda t: customer.channel_behaviour(
-        t.facts(), t.numbered_customers()
-    ),
-    "customer_active_cards": lambda t: customer.active_cards(
-        t.facts(), t.cards(), t.numbered_customers()
-    ),
-    "customer_suspicious_transactions": lambda t: customer.suspicious_transactions(
-        t.numbered_facts(), t.cards()
-    ),
-    "merchant_volume": lambda t: merchant.volume(t.facts(), t.merchants()),
-    "merchant_industry_growth": lambda t: merchant.industry_growth(t.facts(), t.merchants()),
-    "merchant_error_rates": lambda t: merchant.error_rates(t.transactions(), t.merchants()),
-    "merchant_geo_revenue": lambda t: merchant.geo_revenue(t.facts(), t.merchants()),
+VIEW_DEFINITIONS = TableSpec("mart", "view_definitions", dict(name=TEXT, statement=TEXT))
+
+_TABLES = {
+    "facts": schemas.FACTS,
+    "customers": schemas.DIM_USERS,
+    "cards": schemas.DIM_CARDS,
+    "merchants": schemas.DIM_MERCHANT,
+    "transactions": schemas.CLEAN_TRANSACTIONS,
+}
+# The column that a view's control total sums, where it is not `total_transactions`.
+CONTROL_COLUMNS = {
+    "customer_channel_behaviour": "transaction_count",
+    "customer_active_cards": "compromised_cards",
+    "customer_suspicious_transactions": "risk_score",
+    "merchant_industry_growth": "monthly_transactions",
 }
 
 
-def publish_views(
-    tables: Layers, views: Mapping[str, Callable[[Layers], DataFrame]] = MARTS
-) -> list[str]:
-    """Create or replace the views in the session, and return the names of those published.
+def _create_views(warehouse: Warehouse, views: Mapping[str, str], kind: str) -> list[str]:
+    """The names of the views created. One that fails is logged and doesn't hold up the others."""
+    tables = {name: f"({warehouse.table(spec).as_sql()})" for name, spec in _TABLES.items()}
 
-    A view holds no data, and shows the tables as they were loaded when it was published. One
-    that fails is logged and doesn't hold up the others.
-    """
-    published = []
-    for name, build in views.items():
+    def create(name: str) -> str | None:
         try:
-            build(tables).createOrReplaceTempView(name)
-        except Exception:
+            warehouse.spark.sql(f"CREATE OR REPLACE {kind}{name} AS {views[name].format(**tables)}")
+        except AnalysisException:
             log.exception("View %s could not be published", name)
-        else:
-            published.append(name)
+            return None
+        return name
+
+    return [name for name in run_together(warehouse.spark, create, views) if name]
+
+
+def publish_views(warehouse: Warehouse, views: Mapping[str, str] = MART_VIEWS) -> list[str]:
+    """Create or replace the views in this session, and store their definitions in the warehouse.
+
+    Returns the names of those published.
+    """
+    published = _create_views(warehouse, views, "TEMPORARY VIEW ")
+    definitions = ((name, views[name]) for name in published)
+    rows = small_table(warehouse.spark, definitions, VIEW_DEFINITIONS.schema.toDDL())
+    warehouse.table(VIEW_DEFINITIONS).replace(rows.coalesce(1))
     log.info("Published views: %s", ", ".join(published))
     return published
 
 
+def open_views(warehouse: Warehouse) -> list[str]:
+    """Give this session the views that the warehouse has published, and return their names."""
+    definitions = dict(warehouse.read(VIEW_DEFINITIONS).collect())
+    return _create_views(warehouse, definitions, "TEMPORARY VIEW ")
+
+
 def publish_catalog(warehouse: Warehouse) -> None:
-    """Publish the tables and marts under qualified names, as `clean.cards` or `mart.customer_ltv`.
+    """Enter the tables and marts in the catalog, as `clean.cards` or `mart.customer_ltv`.
 
-    Tables become catalog views, which other applications on the same metastore can query. Marts
-    go to the application's global temporary schema, which `get_session` names `mart`.
+    With a metastore, any later application can query them there without this library.
     """
     spark = warehouse.spark
-    for spec in CORE_TABLES:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {spec.layer}")
+    for layer in {spec.layer for spec in schemas.CORE_TABLES} | {VIEW_DEFINITIONS.layer}:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+
+    def enter(spec: TableSpec) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {spec} AS {warehouse.loaded_table(spec).as_sql()}")
-    for name in publish_views(StoredLayers(warehouse)):
-        spark.table(name).createOrReplaceGlobalTempView(name)
 
+    run_together(spark, enter, schemas.CORE_TABLES)
+    _create_views(warehouse, MART_VIEWS, f"VIEW {VIEW_DEFINITIONS.layer}.")
 
-def view_sizes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """The columns and rows of each view, found by querying it by name."""
-    views = {name: spark.table(name) for name in names}
-    sizes = (
-        view.agg(
+
+def view_totals(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The columns, rows and a control total of each mart, found by querying its view by name."""
+
+    def measure(name: str) -> DataFrame:
+        view = spark.sql(f"SELECT * FROM {name}")
+        return view.agg(
             F.lit(name).alias("view_name"),
             F.lit(len(view.columns)).alias("column_count"),
             F.count("*").alias("row_count"),
+            or_zero(F.sum(CONTROL_COLUMNS.get(name, "total_transactions"))).alias("control_total"),
         )
-        for name, view in views.items()
-    )
-    return reduce(DataFrame.unionByName, sizes)
+
+    return reduce(DataFrame.unionByName, run_together(spark, measure, names))

@@ -83,7 +83,7 @@ def test_replaced_loads_are_listed(run, sample_dir, tmp_path, capsys):
     for _ in range(2):
         run("run", "clean_mcc", sample_dir, "--store-in", tmp_path)
     main(["obsolete", str(tmp_path)])
-    assert capsys.readouterr().out == f"file:{tmp_path}/clean/mcc/00000001-full-load\n"
+    assert capsys.readouterr().out == f"file:{tmp_path}/clean/mcc/loads/load=00000001-full-load\n"
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -6,9 +6,8 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.layers import StoredLayers
 from tallyhouse.marts import merchant, queries, sql
-from tallyhouse.plans.views import MARTS
+from tallyhouse.plans.views import publish_views
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, jobs_with_sql, table
 
@@ -106,13 +105,16 @@ def small_star(spark, tmp_path_factory):
         ("id", "description", "county", "state", "country"),
         [(1, "Food", "Ash", "NY", "USA"), (2, "Food", "Lucca", None, "Italy"), (3, None, "Online")],
     )
-    return StoredLayers(warehouse)
+    publish_views(warehouse)
+    return warehouse
 
 
-@pytest.mark.parametrize("name", MARTS)
+@pytest.mark.parametrize("name", sql.MARTS)
 def test_mart_gives_the_figures_worked_out_by_hand(small_star, name):
     columns, rows = BY_HAND[name]
-    assert_same_rows(MARTS[name](small_star).select(*columns.split()).collect(), rows)
+    spark = small_star.spark
+    for mart in (getattr(queries, name)(spark, small_star.root), spark.table(name)):
+        assert_same_rows(mart.select(*columns.split()).collect(), rows)
 
 
 def test_transactions_that_share_an_id_share_their_errors(spark):

@@ -9,10 +9,12 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.layers import Layers, StoredLayers
+from tallyhouse.layers import Layers
+from tallyhouse.marts.definitions import MART_VIEWS
 from tallyhouse.marts.sql import MARTS
-from tallyhouse.plans import masking, queries, refresh, sql, stages, views
+from tallyhouse.plans import incremental, masking, queries, refresh, sql, stages, views
 from tallyhouse.sources.warehouse import Table, Warehouse
+from tests.awkward import DELIVERY_DAYS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -20,6 +22,7 @@ from tests.support import (
     physical_plan,
     table,
     write_lines,
+    write_table,
 )
 
 
@@ -44,7 +47,7 @@ def test_a_view_over_the_stored_tables_equals_its_mart(published, awkward_dir, n
 
 def test_a_failing_view_does_not_hold_up_the_others(spark, warehouse, caplog):
     warehouse.table(schemas.FACTS).replace(table(spark, schemas.FACTS, []))
-    names = views.publish_views(StoredLayers(warehouse))
+    names = views.publish_views(warehouse)
     assert names == ["monthly_revenue", "finance_refund_rate"]
     assert "customer_ltv could not be published" in caplog.text
 
@@ -64,6 +67,37 @@ def test_a_second_refresh_replaces_everything(spark, warehouse, tmp_path, caplog
     assert spark.sql("SELECT total_revenue FROM monthly_revenue").collect() == [(2,)]
 
 
+def test_views_follow_updates_and_refreshes_in_any_session(spark, warehouse, tmp_path):
+    def build(amount):
+        for spec in schemas.RAW_TABLES:
+            write_table(tmp_path, spec, [dict(id="7", client_id="7", amount=amount, gender="F")])
+        refresh.refresh_from_raw(warehouse, Layers(spark, tmp_path))
+
+    def seen_by(session):
+        return session.sql("SELECT gender, lifetime_spend FROM customer_ltv").collect()
+
+    build("1")
+    views.publish_views(warehouse)
+    reader = spark.newSession()
+    assert sorted(views.open_views(Warehouse(reader, warehouse.root))) == sorted(MARTS)
+    assert seen_by(reader) == [("F", 1)]
+
+    later = dict(id="7", client_id="7", card_id="1", amount="2", gender="M")
+    for spec in (schemas.TRANSACTION_UPDATES, schemas.USER_UPDATES):
+        write_table(tmp_path, spec, [later | dict(delivered_on=DELIVERY_DAYS[0])])
+    incremental.apply_deliveries(warehouse, Layers(spark, tmp_path))
+    assert seen_by(reader) == seen_by(spark) == [("M", 3)]
+    build("5")
+    assert seen_by(reader) == [("F", 5)]
+
+
+def test_a_view_that_fails_fails_the_refresh_by_name(warehouse, tmp_path, monkeypatch):
+    write_lines(tmp_path / "in/mcc_data.csv", "code")
+    monkeypatch.setitem(MART_VIEWS, "merchant_volume", "SELECT no_such_column FROM {facts}")
+    with pytest.raises(stages.StageFailed, match="mart.merchant_volume"):
+        refresh.refresh_warehouse(warehouse, tmp_path / "in")
+
+
 def test_a_folder_without_exports_empties_no_table(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh.refresh_warehouse(warehouse, tmp_path)
@@ -84,6 +118,7 @@ def test_a_stopped_refresh_is_finished_by_the_next_run(spark, warehouse, sample_
     with pytest.raises(stages.StageFailed, match="curated.facts_table") as failure:
         refresh.refresh_from_raw(warehouse, source)
     assert not warehouse.table(schemas.FACTS).exists()
+    assert written.index(schemas.FACTS) == 7
 
     refresh.refresh_from_raw(warehouse, source, failure.value.run_id)
     assert written[8:] == [schemas.FACTS]
@@ -121,7 +156,7 @@ def test_the_masked_export_holds_neither_numbers_nor_the_secret(spark, tmp_path,
     masks = {"9900001111222234": "************2234", "12é45": "*2é45", "1234": "****"}
     rows = [dict(id=i, card_number=text, cvv="987") for i, text in enumerate([*masks, "", None])]
     cards = table(spark, schemas.DIM_CARDS, rows)
-    stored = masking.export_masked_cards(cards, Warehouse(spark, tmp_path), secret)
+    stored = masking.export_masked_cards(cards, str(tmp_path), secret)
 
     tokens = (hmac.new(secret, number.encode(), "sha256").hexdigest() for number in masks)
     found = stored.orderBy("id").select("masked_number", "card_token").collect()
@@ -132,6 +167,14 @@ def test_the_masked_export_holds_neither_numbers_nor_the_secret(spark, tmp_path,
     assert padded_key not in physical_plan(masking.mask_cards(cards, secret)).lower()
 
 
+def test_a_new_masked_export_takes_the_place_of_the_old(spark, tmp_path):
+    cards = table(spark, schemas.DIM_CARDS, [dict(id=1, card_number="99001")])
+    for secret in (b"made up, old", b"made up, new"):
+        masking.export_masked_cards(cards, str(tmp_path), secret)
+    (card,) = spark.read.parquet(masking.export_folder(tmp_path)).collect()
+    assert card.card_token == hmac.new(secret, b"99001", "sha256").hexdigest()
+
+
 def test_tokens_need_a_secret(spark):
     with pytest.raises(ValueError, match="secret"):
         masking.mask_cards(table(spark, schemas.DIM_CARDS, []), b"")
