@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layers import open_layers
 from tallyhouse.schemas import DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS, TableSpec
+from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -27,5 +28,8 @@ def dim_users(spark: SparkSession, data_dir: str, out: str | None = None) -> Dat
 
 
 def facts_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the fact table with gapless surrogate keys."""
-    return _store(FACTS, spark, data_dir, out)
+    """Store the fact table, whose keys run from 1 to the number of clean transactions."""
+    layers = open_layers(spark, data_dir)
+    steps = (lambda: layers.derive(FACTS), layers.transactions().count)
+    facts, expected_rows = run_together(spark, lambda step: step(), steps)
+    return Warehouse.at(spark, out).table(FACTS).replace(facts, expected_rows=expected_rows)

@@ -1,4 +1,7 @@
+import pytest
+
 from tallyhouse import schemas
+from tallyhouse.sources.constraints import ConstraintError
 from tallyhouse.star import queries, sql, tables
 from tests.support import assert_same_rows, jobs_with_sql, table
 
@@ -35,3 +38,10 @@ def test_facts_are_numbered_by_id_and_then_by_source_order(scattered):
     rows = [dict(id=id_, use_chip=mark) for id_, mark in ((10, "c"), (9, "a"), (10, "d"), (9, "b"))]
     facts = tables.fact_table(table(scattered, schemas.CLEAN_TRANSACTIONS, rows))
     assert_same_rows(facts.select("transaction_key", "use_chip").collect(), enumerate("abcd", 1))
+
+
+def test_facts_that_lack_a_clean_transaction_are_not_published(spark, sample_dir, monkeypatch):
+    fact_table = tables.fact_table
+    monkeypatch.setattr(tables, "fact_table", lambda rows: fact_table(rows.where("NOT is_refund")))
+    with pytest.raises(ConstraintError, match="rows in place of"):
+        queries.facts_table(spark, sample_dir)
