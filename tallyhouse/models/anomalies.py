@@ -1,86 +1,145 @@
 """Scoring purchases without labels, by how unlike the customer's other purchases they are."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterable
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import is_compromised, is_purchase, or_zero
-from tallyhouse.operators.joins import salted_lookups
+from tallyhouse.operators.joins import lookup_join, salted_lookups
 from tallyhouse.schemas import SRC_ORDER
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # In a customer's profile, the habits of everybody weigh as much as this many own purchases.
 PRIOR_PURCHASES = 20
-# The values of an aspect are hashed to this many traits, which bounds the size of any profile.
-TRAITS_PER_ASPECT = 4096
 
+ASPECTS = ("amount", "hour", "place", "channel", "category")
+# What a purchase is judged by: each aspect alone, and each two together.
+TERMS = {"+".join(own): own for size in (1, 2) for own in combinations(ASPECTS, size)}
+
+
+def _traits() -> Column:
+    """Amounts are compared in doublings, times in three-hour spans, and the rest as they are."""
+    values = (
+        F.floor(F.log2(F.col("amount") + 1)),
+        F.floor(F.hour("occurred_at") / 3),
+        F.coalesce("merchant_state", "merchant_country"),
+        F.col("use_chip"),
+        F.col("mcc"),
+    )
+    return F.struct(*(value.cast("string").alias(name) for name, value in zip(ASPECTS, values)))
+
+
+def _value(term: str) -> Column:
+    """The traits that a term looks at; null if one of them is unknown."""
+    values = [F.col("traits")[aspect] for aspect in TERMS[term]]
+    return F.when(F.concat(*values).isNotNull(), F.array(*values))
+
+
+def _per_term(name: str, figure: Callable[[str], Column], terms: Iterable[str] = TERMS) -> Column:
+    return F.struct(*(figure(term).alias(term) for term in terms)).alias(name)
+
+
+def _occurrences(kinds: DataFrame) -> DataFrame:
+    """Per kind of purchase and term, how often its value occurs for the client and overall."""
+    numbers = {term: number for number, term in enumerate(TERMS)}
+    values = F.posexplode(F.array(*map(_value, TERMS))).alias("term", "value")
+    seen = kinds.select("kind", "client_id", "count", values).dropna()
+    key, is_single = ["client_id", "term", "value"], F.col("term") < len(ASPECTS)
+    own = seen.groupBy(key).agg(F.sum("count").alias("alike"))
+    overall = seen.where(is_single).groupBy(key[1:]).agg(F.sum("count").alias("everybody"))
+    counts = lookup_join(seen, own, key).unionByName(
+        lookup_join(seen.where(is_single), overall, key[1:]), allowMissingColumns=True
+    )
+
+    def of(column: str) -> Callable[[str], Column]:
+        return lambda term: F.max(F.when(F.col("term") == numbers[term], F.col(column)))
+
+    return counts.groupBy("kind").agg(
+        _per_term("alike", of("alike")), _per_term("everybody", of("everybody"), ASPECTS)
+    )
 
-def _traits() -> dict[str, Column]:
-    """Per aspect, the number of a purchase's trait, or null where the value is unknown.
 
-    Amounts are compared in doublings, times in three-hour spans, and the rest as they are.
+def _with_bits(kinds: DataFrame) -> DataFrame:
+    """Add per term the `bits` of surprise, given the client's other purchases.
+
+    An aspect's are those of its smoothed frequency. A pair's say how much rarer the two values are
+    together than their own frequencies lead one to expect.
     """
-    values = {
-        "amount": F.floor(F.log2(F.col("amount") + 1)),
-        "hour": F.floor(F.hour("occurred_at") / 3),
-        "place": F.coalesce("merchant_state", "merchant_country"),
-        "channel": F.col("use_chip"),
-        "category": F.col("mcc"),
-    }
-    size = F.lit(TRAITS_PER_ASPECT)
-    return {
-        aspect: F.when(value.isNotNull(), index * size + F.pmod(F.hash(value), size))
-        for index, (aspect, value) in enumerate(values.items())
-    }
-
-
-def _profiles(traits: DataFrame) -> DataFrame:
-    """Per client, a map from each trait seen to its bits of surprise beyond the client's usual."""
-    counts = materialize(traits.groupBy("client_id", "trait").count())
-    count, aspect = F.col("count"), F.floor(F.col("trait") / TRAITS_PER_ASPECT)
-    share = F.sum(count) / F.sum(F.sum(count)).over(Window.partitionBy(aspect))
-    overall = counts.groupBy("trait").agg(share.alias("share"))
-
-    own = Window.partitionBy("client_id", aspect)
-    purchases = F.sum(count).over(own)
+    known = _per_term("known", lambda term: F.sum(F.when(_value(term).isNotNull(), F.col("count"))))
+    totals = kinds.agg(known).first()[0]
+    rows = lookup_join(kinds, kinds.groupBy("client_id").agg(known), "client_id")
+
     # The purchase itself is left out, so that a first occurrence can't vouch for itself.
-    chance = (count - 1 + PRIOR_PURCHASES * F.col("share")) / (purchases - 1 + PRIOR_PURCHASES)
+    def chance(aspect: str) -> Column:
+        prior = PRIOR_PURCHASES * F.col("everybody")[aspect] / F.lit(totals[aspect])
+        return (F.col("alike")[aspect] - 1 + prior) / (F.col("known")[aspect] - 1 + PRIOR_PURCHASES)
+
+    def bits(term: str) -> Column:
+        if term in ASPECTS:
+            return -F.log2(chance(term))
+        one, other = map(chance, TERMS[term])
+        return F.log2(((F.col("known")[term] - 1) * one * other + 1) / F.col("alike")[term])
+
+    return rows.join(_occurrences(kinds), "kind").select(*kinds.columns, _per_term("bits", bits))
+
+
+def _judged(kinds: DataFrame) -> DataFrame:
+    """The score of each kind of purchase: its bits beyond the client's mean, over all terms."""
+
+    def usual(term: str) -> Column:
+        bits, count = F.col("bits")[term], F.col("count")
+        return F.sum(bits * count) / F.sum(F.when(bits.isNotNull(), count))
+
+    def share_of(aspect: str) -> Column:
+        """The aspect's own part of the score, and half of that of its pairs."""
+        excess = {t: F.col("bits")[t] - F.col("usual")[t] for t in TERMS if aspect in TERMS[t]}
+        return excess.pop(aspect) + sum(map(or_zero, excess.values())) / 2
+
+    means = kinds.groupBy("client_id").agg(_per_term("usual", usual))
+    excess = F.array(*map(share_of, ASPECTS))
+    score = sum(or_zero(F.col("excess")[number]) for number in range(len(ASPECTS)))
+    main = F.array_position("excess", F.array_max("excess")).cast("int")
     return (
-        counts.join(F.broadcast(overall), "trait")
-        .repartition("client_id")
-        .withColumn("bits", -F.log2(chance))
-        .withColumn("surprise", F.col("bits") - F.sum(F.col("bits") * count).over(own) / purchases)
-        .groupBy("client_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("trait", "surprise"))).alias("profile"))
+        lookup_join(kinds, means, "client_id")
+        .withColumn("excess", excess)
+        .select(
+            "kind_hash",
+            "client_id",
+            "traits",
+            F.round(score, 6).alias("anomaly_score"),
+            F.try_element_at(F.lit(list(ASPECTS)), main).alias("main_reason"),
+        )
     )
 
 
 def anomaly_scores(transactions: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
     """Each purchase that has a client, with an `anomaly_score` and its `main_reason`.
 
-    The score adds up, in bits, how much less likely than usual the purchase's amount, hour,
-    place, channel and category are for this client: 0 is typical, and 10 a thousand times rarer.
-    An unknown value adds nothing. Two flags give context without affecting the score.
+    The score adds up, in bits, how much less likely than usual the purchase's amount, hour, place,
+    channel and category are for this client, each alone and each two together. So usual values in
+    an unusual combination stand out too. 0 is typical, and an unknown value adds nothing. Two flags
+    give context without affecting the score.
+
+    A client's equal purchases are judged once, as one kind.
     """
-    traits = _traits()
     columns = (SRC_ORDER, "id", "client_id", "card_id", "occurred_at", "amount")
-    packed = F.struct(*(trait.alias(aspect) for aspect, trait in traits.items())).alias("traits")
     purchases = materialize(
-        transactions.where(is_purchase() & F.col("client_id").isNotNull()).select(*columns, packed)
+        transactions.where(is_purchase() & F.col("client_id").isNotNull())
+        .select(*columns, _traits().alias("traits"))
+        .withColumn("kind_hash", F.xxhash64("client_id", "traits"))
     )
-    seen = purchases.select("client_id", F.explode(F.array("traits.*")).alias("trait")).dropna()
-
+    kind = ["kind_hash", "client_id", "traits"]
+    counted = purchases.groupBy(kind).count().withColumn("kind", F.monotonically_increasing_id())
+    kinds = materialize(counted)
+    with_bits = materialize(_with_bits(kinds))
     known = customers.select(F.col("id").alias("client_id"), F.lit(True).alias("known_customer"))
-    clients = materialize(_profiles(seen).join(known, "client_id", "left"))
-    surprises = {aspect: F.col("profile")[F.col("traits")[aspect]] for aspect in traits}
-    highest = F.greatest(*surprises.values())
-    reasons = (F.when(surprise == highest, aspect) for aspect, surprise in surprises.items())
-    join = salted_lookups(purchases, ["client_id", "card_id"], spread_by=[SRC_ORDER])
-    scored = join(purchases, clients, "client_id").select(
-        *columns,
-        F.round(sum(map(or_zero, surprises.values())), 6).alias("anomaly_score"),
-        F.coalesce(*reasons).alias("main_reason"),
-        "known_customer",
-    )
+    judged = materialize(lookup_join(_judged(with_bits), known, "client_id", "left"))
+    release(kinds, with_bits)
+
+    join = salted_lookups(purchases, ["kind_hash", "card_id"], spread_by=[SRC_ORDER])
     flags = cards.select(F.col("id").alias("card_id"), is_compromised().alias("compromised_card"))
-    flagged = join(scored, flags, "card_id", "left")
-    return flagged.select(*scored.columns, "compromised_card").fillna(False)
+    flagged = join(join(purchases, judged, kind), flags, "card_id", "left")
+    results = ("anomaly_score", "main_reason", "known_customer", "compromised_card")
+    return flagged.select(*columns, *results).fillna(False)

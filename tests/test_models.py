@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -215,16 +216,38 @@ def test_constant_columns_are_recognised_despite_rounding(spark):
     assert least_squares(rows, {"a": x}, constant).first().r_squared is None
 
 
+def by_anomaly(spark, rows):
+    scores = anomalies.anomaly_scores(
+        table(spark, schemas.TIMED_TRANSACTIONS, rows),
+        *(table(spark, spec, []) for spec in (schemas.DIM_CARDS, schemas.DIM_USERS)),
+    )
+    return scores.orderBy(F.desc("anomaly_score")).collect()
+
+
+def test_usual_values_in_a_new_combination_and_a_new_state_stand_out(spark):
+    def purchase(client, amount, state, hour):
+        row = dict(client_id=client, amount=amount, merchant_state=state, is_refund=False)
+        return row | dict(occurred_at=datetime(2022, 1, 1, hour))
+
+    habits = [purchase(1, 5, "NY", 8), purchase(1, 900, "CA", 20), purchase(2, 5, "MA", 8)]
+    scores = by_anomaly(spark, [purchase(2, 5, "NV", 8), purchase(1, 900, "CA", 8), *habits * 50])
+    assert {(row.src_order, row.main_reason) for row in scores[:2]} == {(1, "place"), (2, "hour")}
+    assert scores[1].anomaly_score > 5 and scores[2].anomaly_score < 1
+
+
+def test_anomaly_scores_rank_reviewed_fraud_above_other_purchases(spark, largest_dir):
+    labels = fraud.verdicts(Layers(spark, largest_dir).raw(schemas.FRAUD_REVIEWS)).dropna()
+    scores = queries.transaction_anomaly_scores(spark, largest_dir).join(labels, "id")
+    reviewed = scores.select("label", "anomaly_score").toPandas()
+    assert area_under_roc(reviewed.label, reviewed.anomaly_score) > 0.76
+
+
 def test_a_purchase_unlike_the_others_gets_the_highest_anomaly_score(spark):
     usual = dict(client_id=1, amount=20, mcc=5300, merchant_state="NY", is_refund=False)
     usual |= dict(occurred_at=datetime(2022, 1, 1, 12), use_chip="Chip")
     nightly = usual | dict(occurred_at=datetime(2022, 1, 1, 3))
     rows = [nightly | dict(amount=900), nightly, *[usual] * 50, *[nightly | dict(client_id=2)] * 50]
-    scores = anomalies.anomaly_scores(
-        table(spark, schemas.TIMED_TRANSACTIONS, rows),
-        *(table(spark, spec, []) for spec in (schemas.DIM_CARDS, schemas.DIM_USERS)),
-    )
-    first, second, *others = scores.orderBy(F.desc("anomaly_score")).collect()
+    first, second, *others = by_anomaly(spark, rows)
     assert (first.src_order, second.src_order, second.main_reason) == (1, 2, "hour")
     assert all(row.anomaly_score <= 0 for row in others)
 
@@ -237,14 +260,18 @@ def test_anomaly_scores_equal_those_computed_row_by_row(scattered, awkward_dir):
     """
     purchases = pd.DataFrame(sql_rows(aspects, awkward_dir)).set_index(0)
     expected, prior = pd.Series(0.0, purchases.index), anomalies.PRIOR_PURCHASES
-    for aspect in purchases.columns[1:]:
-        values = purchases[aspect].dropna()
-        clients = purchases[1][values.index]
-        alike = values.groupby([clients, values]).transform("size") - 1
-        others = values.groupby(clients).transform("size") - 1
-        share = values.map(values.value_counts(normalize=True))
-        bits = -np.log2((alike + prior * share) / (others + prior))
-        expected[values.index] += bits - bits.groupby(clients).transform("mean")
+    aspects, chances = purchases.columns[1:], {}
+    for term in (*zip(aspects), *combinations(aspects, 2)):
+        known = purchases.dropna(subset=list(term))
+        alike = known.groupby([1, *term])[1].transform("size") - 1
+        others = known.groupby(1)[1].transform("size") - 1
+        if len(term) == 1:
+            share = known.groupby(*term)[1].transform("size") / len(known)
+            chance = chances[term[0]] = (alike + prior * share) / (others + prior)
+        else:
+            chance = (alike + 1) / (others * chances[term[0]] * chances[term[1]] + 1)
+        bits = -np.log2(chance[known.index])
+        expected[known.index] += bits - bits.groupby(known[1]).transform("mean")
 
     scores = queries.transaction_anomaly_scores(scattered, awkward_dir)
     found = dict(scores.select(schemas.SRC_ORDER, "anomaly_score").collect())
