@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import is_purchase
-from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.schemas import BINARY, INT, LONG, MONEY, TableSpec
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.schemas import BINARY, INT, LONG, TableSpec
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
 QUANTILES = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
-# A quantile's position is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 4000
-# Below this, an amount survives the quantile summary's doubles to the cent.
-_EXACT_AS_DOUBLE = 10**13
 
 # A frequent-items sketch of this size counts to within 1/4000 of all rows.
 TRACKED_MERCHANTS = 10_000
@@ -81,30 +75,12 @@ def rolling_active_customers(facts: DataFrame) -> DataFrame:
 def amount_quantiles(facts: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of purchase amounts per category and channel.
 
-    Each is an amount that occurs. Groups whose estimates have more digits than a double holds
-    are computed exactly instead.
+    A histogram of bounded size narrows each one down, and it is then found exactly. Spark's own
+    quantile summary works in doubles, which can't tell the cents of the largest amounts apart.
     """
-    keys = ["mcc_id", "channel"]
-    purchases = facts.where(is_purchase() & F.col("amount").isNotNull()).select(
-        "mcc_id", F.col("use_chip").alias("channel"), "amount"
-    )
-    estimates = F.percentile_approx(
-        F.col("amount").cast("double"), [float(q) for q in QUANTILES.values()], QUANTILE_ACCURACY
-    )
-    groups = materialize(
-        purchases.groupBy(*keys).agg(
-            F.count("*").alias("purchase_count"),
-            *(estimates[i].try_cast(MONEY).alias(name) for i, name in enumerate(QUANTILES)),
-            F.max("amount").alias("max_amount"),
-            (F.array_max(estimates) >= _EXACT_AS_DOUBLE).alias("blurred"),
-        )
-    )
-    sharp, blurred = groups.where(~F.col("blurred")).drop("blurred"), groups.where("blurred")
-    if blurred.isEmpty():
-        return sharp
-    amounts = null_safe_join(purchases, blurred, keys, "left_semi")
-    exact = exact_quantiles(amounts, keys, "amount", QUANTILES)
-    return sharp.unionByName(null_safe_join(blurred.drop("blurred", *QUANTILES), exact, keys))
+    purchases = facts.where(is_purchase()).withColumnRenamed("use_chip", "channel")
+    wanted = QUANTILES | {"max_amount": Fraction(1)}
+    return exact_quantiles(purchases, ["mcc_id", "channel"], "amount", wanted, "purchase_count")
 
 
 def heavy_merchants(facts: DataFrame, min_share: float = 0.005) -> DataFrame:

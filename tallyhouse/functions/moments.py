@@ -5,20 +5,18 @@ window without error, so an outlier test gives one answer however the rows were
 """
 
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.measures import or_zero
+from tallyhouse.functions.products import WIDE, sum_of_products
 from tallyhouse.schemas import LONG
 
-_WIDE = DecimalType(38, 0)
 _SPLIT = 10**9
 
 # A square has up to 36 digits, so it is summed in two parts: high * 10^18 + low.
-MOMENT_COLUMNS = dict(n=LONG, cents=_WIDE, squares_high=_WIDE, squares_low=_WIDE)
+MOMENT_COLUMNS = dict(n=LONG, cents=WIDE, squares_high=WIDE, squares_low=WIDE)
 
 
 def to_cents(amount: Column) -> Column:
@@ -32,9 +30,9 @@ def moments_of(cents: Column, copies: Column | None = None) -> dict[str, Column]
     high, low = F.call_function("div", value, F.lit(_SPLIT)), value % _SPLIT
     parts = dict(
         n=cents.isNotNull().cast(LONG),
-        cents=value.cast(_WIDE),
-        squares_high=(high * high).cast(_WIDE),
-        squares_low=low.cast(_WIDE) * (value * 2 - low),
+        cents=value.cast(WIDE),
+        squares_high=(high * high).cast(WIDE),
+        squares_low=low.cast(WIDE) * (value * 2 - low),
     )
     return parts if copies is None else {name: part * copies for name, part in parts.items()}
 
@@ -62,28 +60,24 @@ class Moments:
 
     def stdev(self) -> Column:
         """The sample standard deviation in dollars; null with fewer than two amounts."""
-        return F.sqrt(F.try_divide(self._scatter(), self.n * (self.n - 1.0))) / 100
+        scatter = sum_of_products(*self._scatter(F.lit(1)))
+        return F.when(self.n >= 2, F.sqrt(F.try_divide(scatter, self.n * (self.n - 1.0))) / 100)
 
     def is_exceeded_by(self, cents: Column, deviations: int) -> Column:
         """Whether an amount is strictly above the mean plus so many standard deviations.
 
-        Both sides are squared and multiplied out, in whole numbers unless these need more than 38
-        digits. False for a null amount or fewer than two amounts.
+        Both sides are squared and multiplied out, so the answer is exact for any number and size of
+        amounts. False for a null amount or fewer than two amounts.
         """
-        excess = cents.cast(_WIDE) * self.n - self.cents
-        weight = self.n * deviations**2
-        squared = F.try_multiply(F.try_multiply(excess, excess), self.n - 1)
-        exactly = squared > F.try_multiply(self._exact_scatter(), weight)
-        roughly = F.pow(excess.cast("double"), 2) * (self.n - 1) > self._scatter() * weight
-        return F.when((self.n >= 2) & (excess > 0), F.coalesce(exactly, roughly)).otherwise(False)
-
-    def _exact_scatter(self) -> Column:
-        """n * (n - 1) times the variance, or null if that needs more than 38 digits."""
-        high = F.try_multiply(self.squares_high, F.lit(Decimal(_SPLIT**2)))
-        squares = F.try_add(high, self.squares_low)
-        return F.try_multiply(squares, self.n) - F.try_multiply(self.cents, self.cents)
-
-    def _scatter(self) -> Column:
-        squares = self.squares_high.cast("double") * float(_SPLIT**2) + self.squares_low
-        rough = F.greatest(squares * self.n - F.pow(self.cents.cast("double"), 2), F.lit(0.0))
-        return F.coalesce(self._exact_scatter().cast("double"), rough)
+        excess = cents.cast(WIDE) * self.n - self.cents
+        limit = self._scatter(self.n * -(deviations**2))
+        margin = sum_of_products((excess, excess, self.n - 1), *limit)
+        return F.when((self.n >= 2) & (excess > 0), margin > 0).otherwise(False)
+
+    def _scatter(self, weight: Column) -> list[tuple[Column, ...]]:
+        """The terms of weight * n * (n - 1) times the variance."""
+        return [
+            (weight, self.n, self.squares_high, F.lit(_SPLIT**2)),
+            (weight, self.n, self.squares_low),
+            (-weight, self.cents, self.cents),
+        ]

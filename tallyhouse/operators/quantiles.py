@@ -22,12 +22,16 @@ def _running_count(partition: Sequence[str], order: str) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, Fraction],
+    count_as: str | None = None,
 ) -> DataFrame:
     """Per key, a column for each fraction q: of the n non-null values, the ceil(q * n)-th lowest.
 
     Equal values are counted first. A histogram of bounded size then tells the bin that holds each
-    wanted position, and only the values of those bins are ranked.
+    wanted position, and only the values of those bins are ranked. `count_as` names a column for n.
     """
     counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
     binned = counts.withColumn("bin", _bin_of(F.col(value)))
@@ -49,6 +53,7 @@ def exact_quantiles(
         "up_to", F.col("below") + _running_count([*keys, "bin"], value)
     )
     return ranked.groupBy(*keys).agg(
+        *([F.max("size").alias(count_as)] if count_as else []),
         *(
             F.min(F.when(reaches(F.col("up_to"), fraction), F.col(value))).alias(name)
             for name, fraction in fractions.items()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv, dates, measures, numbers, text
 from tallyhouse.functions.moments import Moments, moments_of
+from tallyhouse.functions.products import sum_of_products
 from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.scratch import small_table
 from tests.support import assert_rule
@@ -141,3 +142,33 @@ def test_outlier_test_is_exact_on_the_limit(spark, base):
     stdev, *exceeded = sums.select(history.stdev(), *tests).first()
     assert stdev == pytest.approx(statistics.stdev(cents) / 100)
     assert exceeded == [False, False, True]
+
+
+@pytest.mark.parametrize("copies", [10, 10**10])
+def test_outlier_test_is_exact_on_the_limit_for_any_number_of_amounts(spark, copies):
+    # As many amounts one step below as above a single one in the middle deviate by just that step.
+    middle, step = 2 * 10**17 + 3, 10**17 + 7
+    amounts = [(middle - step, copies), (middle, 1), (middle + step, copies)]
+    parts = moments_of(F.col("cents"), F.col("copies"))
+    sums = small_table(spark, amounts, "cents long, copies long").agg(
+        *(F.sum(part).alias(name) for name, part in parts.items())
+    )
+    limit = middle + 2 * step
+    tests = (Moments.in_columns().is_exceeded_by(F.lit(limit + more), 2) for more in (-1, 0, 1))
+    assert sums.select(*tests).first() == (False, False, True)
+
+
+def test_sums_of_huge_products_keep_their_sign_and_size(spark):
+    rng = random.Random(6)
+    rows = [
+        (a, b, c, -b + rng.choice([0, 0, 1, -1, b // 3]), rng.choice([0, 1, -1]))
+        for _ in range(500)
+        for a, b, c in [[rng.randint(-(10**k), 10**k) for k in rng.choices(range(38), k=3)]]
+    ]
+    schema = ", ".join(f"{name} dec(38)" for name in "abcde")
+    a, b, c, d, e = map(F.col, "abcde")
+    found = small_table(spark, (map(Decimal, row) for row in rows), schema).select(
+        sum_of_products((a, b, c), (c, d, a), (e,))
+    )
+    expected = [a * b * c + c * d * a + e for a, b, c, d, e in rows]
+    assert [total for (total,) in found.collect()] == pytest.approx(expected, rel=1e-12, abs=0)
