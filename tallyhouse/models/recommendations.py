@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import dated_purchases, only_known
 from tallyhouse.operators.dedup import top_per_group
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, salted_lookups
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -60,13 +60,26 @@ def _rankings(used: DataFrame, profiles: DataFrame) -> DataFrame:
     return number_rows(scores, ["town", "best_first", "merchant_id"], "position")
 
 
-def _positions(reaches: DataFrame) -> DataFrame:
+def _in_pages(reaches: DataFrame, *kept: str) -> DataFrame:
     """Each `position` from `first` to `last`, in pages that spread a long reach over tasks."""
     page = F.explode(F.sequence("first", "last", F.lit(_PAGE))).alias("first")
     tasks = int(reaches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pages = reaches.select("user_id", page, "last").repartition(tasks, "user_id", "first")
+    pages = reaches.select(*kept, page, "last").repartition(tasks, *kept, "first")
     in_page = F.sequence("first", F.least("last", F.col("first") + _PAGE - 1))
-    return pages.select("user_id", F.explode(in_page).alias("position"))
+    return pages.select(*kept, F.explode(in_page).alias("position"))
+
+
+def read_rankings(reaches: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each `user_id`, the rows of `rankings` from position `first` to `last`.
+
+    Everybody reads the top of the same rankings. So readers are salted into groups, and each group
+    gets its own copy of a ranking, as far down as its deepest reader goes.
+    """
+    tasks = int(reaches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    readers = reaches.withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(tasks)))
+    depths = readers.groupBy("salt", "first").agg(F.max("last").alias("last"))
+    copies = _in_pages(depths, "salt").join(rankings, "position")
+    return _in_pages(readers, "user_id", "salt").join(copies, ["position", "salt"]).drop("salt")
 
 
 def recommend_merchants(visits: DataFrame, count: int = 10) -> DataFrame:
@@ -85,10 +98,10 @@ def recommend_merchants(visits: DataFrame, count: int = 10) -> DataFrame:
     )
     consulted = profiles.withColumn("town", F.explode(F.array("town", F.lit(_EVERYWHERE))))
     deepest = F.least("last", F.col("first") + F.col("merchants_used") + count - 1)
-    reaches = lookup_join(consulted, extents, "town").withColumn("last", deepest)
+    join = salted_lookups(consulted, ["town"], spread_by=["user_id"])
+    reaches = materialize(join(consulted, extents, "town").withColumn("last", deepest))
     candidates = (
-        _positions(reaches)
-        .join(rankings, "position")
+        read_rankings(reaches, rankings)
         .groupBy("user_id", "merchant_id")
         .agg(F.max("score").alias("score"))
         .join(used, ["user_id", "merchant_id"], "left_anti")

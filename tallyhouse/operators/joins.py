@@ -5,11 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is salted if it holds this share of the rows, so there are at most 50 per column.
-HOT_SHARE = 0.02
+# A key is salted if it would fill a shuffle partition alone, or holds this share of the rows.
+ALWAYS_HOT_SHARE = 0.005
 # The pieces of a salted key. Spark splits those further that are still too large.
 SALTS = 256
 _SAMPLED_SHARE = 0.05
+# A value seen less often in the sample is too small, or too uncertain, to be worth salting.
+_FEWEST_SAMPLED = 10
 
 _KEY = "_join_key"
 _SALT = "_salt"
@@ -30,28 +32,35 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def _hot_values(key: str) -> Column:
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / HOT_SHARE)))
-    hot = F.filter(frequent, lambda value: value["count"] >= HOT_SHARE * F.count("*"))
-    return hot["item"].alias(key)
+def _hot_values(key: str, most: int) -> Column:
+    """The values that each hold at least one `most`-th of the rows."""
+    tracked = min(max(10 * most, 10_000), 1_000_000)
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(tracked))
+    enough = F.greatest(F.count("*") / most, F.lit(_FEWEST_SAMPLED))
+    return F.filter(frequent, lambda value: value["count"] >= enough)["item"].alias(key)
 
 
 def salted_lookups(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Lookup:
-    """A `lookup_join` on any one of `keys` that spreads their hot values in `rows` over tasks.
+    """A `lookup_join` that spreads the hot values in `rows` of its first column, one of `keys`.
 
     Spark only splits partitions beyond a size in bytes; this works at any size. Rows of a hot value
     are salted by their `spread_by` columns, and its lookup row is copied once per salt. Finding
     those values scans `rows` now. They only affect speed, so a sample serves.
     """
-    hot = rows.sample(_SAMPLED_SHARE, seed=0).agg(*map(_hot_values, keys)).collect()[0]
-
-    def join(left: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-        if not hot[on]:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(partitions, round(1 / ALWAYS_HOT_SHARE))
+    hot = rows.sample(_SAMPLED_SHARE, seed=0).agg(*(_hot_values(key, most) for key in keys)).first()
+
+    def join(
+        left: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        key, *others = [on] if isinstance(on, str) else on
+        if not hot[key]:
             return lookup_join(left, lookup, on, how)
-        ways = F.when(F.col(on).isin(hot[on]) | F.isnull(on), SALTS).otherwise(1)
+        ways = F.when(F.col(key).isin(hot[key]) | F.isnull(key), SALTS).otherwise(1)
         copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
         salted = left.withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))
-        return salted.join(copies, [on, _SALT], how).drop(_SALT)
+        return salted.join(copies, [key, *others, _SALT], how).drop(_SALT)
 
     return join
 

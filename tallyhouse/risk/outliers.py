@@ -11,7 +11,7 @@ from tallyhouse.marts.customer import OUTLIER_DEVIATIONS
 from tallyhouse.operators.dedup import top_per_group
 from tallyhouse.operators.trailing import sum_between
 from tallyhouse.schemas import MONEY
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 
 def trailing_outliers(facts: DataFrame, days: int = 90, min_history: int = 5) -> DataFrame:
@@ -123,7 +123,8 @@ def trimmed_baselines(
         .dropna(subset=["client_id", "amount"])
         .groupBy("client_id", to_cents(F.col("amount")).alias("value"))
         .agg(F.count("*").alias("copies"))
-    ).withColumns({"earlier_steps": F.lit(0), "purchases": F.lit(None).cast("long")})
+        .withColumns({"earlier_steps": F.lit(0), "purchases": F.lit(None).cast("long")})
+    )
     kept = Moments.in_struct(F.col("kept"))
     all_steps, all_removed = F.col("earlier_steps") + F.col("steps"), F.col("purchases") - kept.n
     passes = []
@@ -133,12 +134,14 @@ def trimmed_baselines(
         if unfinished.isEmpty():
             break
         is_extreme = Moments.in_struct(F.col("basis")).is_exceeded_by(F.col("value"), deviations)
+        superseded = amounts
         amounts = materialize(
             amounts.select("client_id", "value", "copies")
             .join(unfinished, "client_id")
             .where((F.col("value") < F.col("reached")) & ~is_extreme)
             .select(*amounts.columns)
         )
+        release(superseded)
 
     return (
         reduce(DataFrame.unionByName, passes)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layers import open_layers
-from tallyhouse.risk import misuse, networks, outliers, sequences
-from tallyhouse.schemas import SRC_ORDER
+from tallyhouse.models.fraud import verdicts
+from tallyhouse.risk import backtest, misuse, networks, outliers, sequences
+from tallyhouse.schemas import FRAUD_REVIEWS, SRC_ORDER
 
 
 def _card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,13 @@ def trimmed_customer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.trimmed_baselines(open_layers(spark, data_dir).facts())
 
 
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert rule's alerts, and the reviewed fraud that it catches and misses."""
+    layers = open_layers(spark, data_dir)
+    transactions, cards = map(layers.shared, (layers.transactions(), layers.cards()))
+    return backtest.backtest_rules(transactions, cards, verdicts(layers.raw(FRAUD_REVIEWS)))
+
+
 def compromised_card_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants visited by unusually many compromised cards, as likely points of a breach."""
     return networks.breach_suspects(_card_visits(spark, data_dir))

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_second
 from tallyhouse.functions.measures import as_flag, is_purchase, total_or_zero
-from tallyhouse.operators.joins import lookup_join, null_safe_join
+from tallyhouse.operators.joins import lookup_join, null_safe_join, salted_lookups
 from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.schemas import SRC_ORDER, TOTAL
 from tallyhouse.sources.scratch import materialize
 
+# Postal codes and names of the US territories and military posts, and other names of the country.
+# Cleaning takes them all for countries of their own.
+ALSO_USA = (
+    *("AA", "AE", "AP", "AS", "GU", "MP", "PR", "US", "VI"),
+    *("AMERICAN SAMOA", "GUAM", "NORTHERN MARIANA ISLANDS", "PUERTO RICO", "UNITED STATES"),
+)
+
 _DAY_SECONDS = 24 * 60 * 60
 
 
@@ -77,10 +84,14 @@ def double_charges(transactions: DataFrame, max_seconds: int = 300) -> DataFrame
     )
 
 
+def _nation(country: str) -> Column:
+    return F.when(F.upper(country).isin(*ALSO_USA), "USA").otherwise(F.upper(country))
+
+
 def impossible_travel(transactions: DataFrame, max_seconds: int = 2 * 60 * 60) -> DataFrame:
     """Chip or swipe purchases soon after the card's previous one in another country.
 
-    One card can't be at both tills, which points to a cloned card.
+    One card can't be at both tills, which points to a cloned card. US territories count as the USA.
     """
     in_person = is_purchase() & F.lower("use_chip").rlike("chip|swipe")
     visits = (
@@ -89,7 +100,7 @@ def impossible_travel(transactions: DataFrame, max_seconds: int = 2 * 60 * 60) -
         .dropna()
     )
     previous = {"previous": F.struct("id", "occurred_at", "merchant_country")}
-    has_moved = F.upper("merchant_country") != F.upper("previous_country")
+    has_moved = _nation("merchant_country") != _nation("previous_country")
     return (
         with_earlier(visits, ["card_id"], ["occurred_at", SRC_ORDER], latest=previous)
         .select(
@@ -114,19 +125,21 @@ def _bursts(purchases: DataFrame, min_purchases: int, span: int) -> DataFrame:
     def also_in_next_slot(rows: DataFrame) -> DataFrame:
         return rows.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
 
-    slotted = purchases.withColumn("slot", own_slot)
+    # From here on, a card's slot has one row per merchant and second at most.
+    slotted = (
+        purchases.groupBy("card_id", "merchant_id", "second")
+        .agg(F.count("*").alias("purchases"), total_or_zero("amount").alias("amount"))
+        .withColumn("slot", own_slot)
+    )
     # A burst touches two slots at most, so one of them has half of its purchases.
-    crowded = slotted.groupBy(*card_slot).count().where(F.col("count") * 2 >= min_purchases)
+    per_slot = purchases.groupBy("card_id", own_slot.alias("slot")).count()
+    crowded = per_slot.where(F.col("count") * 2 >= min_purchases)
     busy = materialize(also_in_next_slot(crowded.select(*card_slot)))
     next_visit = F.lead("second").over(
         Window.partitionBy(*card_slot, "merchant_id").orderBy("second")
     )
-    visits = (
-        null_safe_join(also_in_next_slot(slotted), busy, card_slot, "left_semi")
-        .groupBy(*card_slot, "merchant_id", "second")
-        .agg(F.count("*").alias("purchases"), total_or_zero("amount").alias("amount"))
-        .withColumn("next_visit", next_visit)
-    )
+    visits = null_safe_join(also_in_next_slot(slotted), busy, card_slot, "left_semi")
+    visits = visits.withColumn("next_visit", next_visit)
 
     # A visit enters the figures at its second and leaves them after the span. It stands for its
     # merchant only until the next visit there, which makes the distinct count a running sum too.
@@ -159,7 +172,7 @@ def _bursts(purchases: DataFrame, min_purchases: int, span: int) -> DataFrame:
 def velocity_alerts(transactions: DataFrame, min_purchases: int = 5) -> DataFrame:
     """Purchases that close an hour with at least `min_purchases` on their card.
 
-    Both ends of the hour count. Reads its input thrice.
+    Both ends of the hour count. Reads its input four times.
     """
     purchases = (
         transactions.where(is_purchase())
@@ -167,7 +180,11 @@ def velocity_alerts(transactions: DataFrame, min_purchases: int = 5) -> DataFram
         .withColumn("second", epoch_second(F.col("occurred_at")))
     )
     bursts = materialize(_bursts(purchases, min_purchases, span=60 * 60))
-    return purchases.join(bursts, ["card_id", "second"]).select(
+    key = ["card_id", "second"]
+    moment = {"moment": F.xxhash64(*key)}
+    purchases, bursts = purchases.withColumns(moment), bursts.withColumns(moment)
+    join = salted_lookups(purchases, ["moment"], spread_by=[SRC_ORDER])
+    return join(purchases, bursts, ["moment", *key]).select(
         SRC_ORDER,
         "id",
         "card_id",

@@ -1,7 +1,9 @@
 """What the risk reports return, in DuckDB SQL over the raw tables."""
 
 from tallyhouse.cleaning.sql import TIMED_TRANSACTIONS
-from tallyhouse.functions.sql import SPACE, over, total_or_zero
+from tallyhouse.functions.sql import SPACE, over, percent, to_key, total_or_zero
+from tallyhouse.marts.sql import CUSTOMER_SUSPICIOUS_TRANSACTIONS
+from tallyhouse.risk.sequences import ALSO_USA
 from tallyhouse.star.sql import DIM_CARDS, DIM_USERS, FACTS_TABLE, PURCHASES
 
 
@@ -52,6 +54,10 @@ DOUBLE_CHARGES = f"""
     QUALIFY previous_id <> id AND seconds_apart <= 300
 """
 
+def _nation(country: str) -> str:
+    return f"if(upper({country}) IN {ALSO_USA}, 'USA', upper({country}))"
+
+
 IMPOSSIBLE_TRAVEL_ALERTS = f"""
     SELECT src_order, id, card_id, occurred_at, merchant_country, lag(id) OVER card AS previous_id,
         lag(merchant_country) OVER card AS previous_country,
@@ -60,7 +66,7 @@ IMPOSSIBLE_TRAVEL_ALERTS = f"""
     WHERE NOT is_refund AND (use_chip ILIKE '%chip%' OR use_chip ILIKE '%swipe%')
         AND card_id IS NOT NULL AND occurred_at IS NOT NULL AND merchant_country IS NOT NULL
     WINDOW card AS (PARTITION BY card_id ORDER BY occurred_at, src_order)
-    QUALIFY upper(merchant_country) <> upper(previous_country) AND seconds_apart <= 7200
+    QUALIFY {_nation("merchant_country")} <> {_nation("previous_country")} AND seconds_apart <= 7200
 """
 
 CARD_VELOCITY_ALERTS = over(
@@ -174,3 +180,41 @@ LINKED_CUSTOMER_GROUPS = over(
     WHERE card_number <> '' AND client_id IN (SELECT id FROM customers)
     """,
 )
+
+_SUSPICIOUS = f"SELECT transaction_key FROM ({CUSTOMER_SUSPICIOUS_TRANSACTIONS})"
+_RULES = {
+    "amount_outlier": f"key IN ({_SUSPICIOUS} WHERE is_amount_outlier = 1)",
+    "compromised_card": f"key IN ({_SUSPICIOUS} WHERE is_card_compromised = 1)",
+    "error_recorded": "errors IS NOT NULL",
+    "trailing_amount_outliers": f"key IN (SELECT #1 FROM ({TRAILING_AMOUNT_OUTLIERS}))",
+    "card_velocity_alerts": f"src_order IN (SELECT #1 FROM ({CARD_VELOCITY_ALERTS}))",
+    "card_misuse_flags": f"key IN (SELECT #1 FROM ({CARD_MISUSE_FLAGS}))",
+    "double_charges": f"src_order IN (SELECT #1 FROM ({DOUBLE_CHARGES}))",
+}
+
+ALERT_RULE_BACKTEST = over(
+    f"""
+    SELECT rule_name, count(*) FILTER (flagged) AS alerts,
+        count(*) FILTER (flagged AND label) AS true_alerts,
+        count(*) FILTER (flagged AND NOT label) AS false_alerts,
+        count(*) FILTER (NOT flagged AND label) AS missed_frauds,
+        count(*) FILTER (flagged AND label AND flags = 1) AS sole_catches,
+        {total_or_zero("amount", "flagged AND label")} AS caught_amount,
+        {percent("true_alerts", "true_alerts + false_alerts")} AS precision_pct,
+        {percent("true_alerts", "true_alerts + missed_frauds")} AS recall_pct
+    FROM (SELECT unnest({list(_RULES)}) AS rule_name) LEFT JOIN (
+        SELECT amount, label, unnest({list(_RULES)}) AS rule_name, unnest(outcomes) AS flagged,
+            list_sum(outcomes::INT[]) AS flags
+        FROM purchases LEFT JOIN labels USING (id)
+    ) USING (rule_name) GROUP BY rule_name
+    """,
+    purchases=f"""
+    SELECT id, amount, [{", ".join(_RULES.values())}] AS outcomes
+    FROM (SELECT *, row_number() OVER (ORDER BY id, src_order) AS key FROM ({TIMED_TRANSACTIONS}))
+    WHERE NOT is_refund
+    """,
+    labels=f"""
+    SELECT id, bool_or(is_fraud) AS label
+    FROM (SELECT {to_key("transaction_id")} AS id, is_fraud FROM fraud_reviews) GROUP BY id
+    """,
+)

@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, jobs_with_sql, table
     (queries.card_velocity_alerts, sql.CARD_VELOCITY_ALERTS),
     (queries.trailing_amount_outliers, sql.TRAILING_AMOUNT_OUTLIERS),
     (queries.trimmed_customer_baselines, sql.TRIMMED_CUSTOMER_BASELINES),
+    (queries.alert_rule_backtest, sql.ALERT_RULE_BACKTEST),
     (queries.compromised_card_merchants, sql.COMPROMISED_CARD_MERCHANTS),
     (queries.compromise_risk_propagation, sql.COMPROMISE_RISK_PROPAGATION),
     (queries.linked_customer_groups, sql.LINKED_CUSTOMER_GROUPS),
@@ -49,7 +50,7 @@ def test_a_double_charge_follows_within_five_minutes(scattered):
 
 
 def test_only_purchases_in_person_count_as_travel(scattered):
-    stops = [("USA", "Chip"), ("Usa", "chip"), ("Peru", "Online"), (None, "Chip"), ("Fiji", "Chip")]
+    stops = [("Usa", "Chip"), ("Pr", "chip"), ("Peru", "Online"), (None, "Chip"), ("Fiji", "Chip")]
     rows = (
         dict(id=id_, card_id=1, is_refund=False, merchant_country=country, use_chip=channel)
         | dict(occurred_at=datetime(2022, 1, 1, 9, id_))

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import CLEANERS
 from tallyhouse.layers import Layers
 from tallyhouse.marts import queries as marts
+from tallyhouse.marts.definitions import MART_VIEWS
+from tallyhouse.models.recommendations import read_rankings
 from tallyhouse.operators.joins import lookup_join, null_safe_join, salted_lookups
 from tallyhouse.operators.ordered import with_earlier
 from tallyhouse.plans.queries import build_star_schema
-from tallyhouse.plans.views import MARTS
-from tests.support import assert_same_rows, physical_plan
+from tallyhouse.plans.views import publish_views
+from tallyhouse.risk.sequences import velocity_alerts
+from tallyhouse.schemas import DIM_CARDS, FACTS
+from tallyhouse.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, physical_plan, table
 
 
 @pytest.fixture(scope="module")
@@ -46,24 +51,62 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, join):
     assert largest_share(join(skewed, skewed.groupBy("key").count(), ["key"])) < 0.1
 
 
-@pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_salting_splits_a_hot_key_without_adaptive_execution(spark, hot_key):
+@pytest.fixture
+def static(spark):
+    """A session that never broadcasts and has no adaptive execution to split a hot key."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 40)
-    rows = session.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
-    lookup = session.range(20_000).selectExpr("id AS key", "-id AS value")
+    return session
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_splits_a_hot_key_without_adaptive_execution(static, hot_key):
+    rows = static.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    lookup = static.range(20_000).selectExpr("id AS key", "-id AS value")
     joined = salted_lookups(rows, ["key"], ["id"])(rows, lookup, "key", "left")
     assert largest_share(joined) < 0.06
     assert_same_rows(joined.collect(), rows.join(lookup, "key", "left").collect())
 
 
+def test_a_key_with_a_hundredth_of_the_rows_is_salted(static):
+    rows = static.range(100_000).selectExpr("id", "if(id % 100 = 0, 0, id) AS key")
+    lookup = static.range(1).toDF("key")
+    assert largest_share(salted_lookups(rows, ["key"], ["id"])(rows, lookup, "key")) < 0.1
+
+
+def test_the_top_of_a_ranking_is_read_by_many_tasks(static):
+    reaches = static.range(5000).selectExpr("id AS user_id", "1L AS first", "3 + id % 2 AS last")
+    read = read_rankings(reaches, static.range(100).toDF("position"))
+    assert largest_share(read) < 0.1
+    assert dict(read.groupBy("position").count().collect()) == {1: 5000, 2: 5000, 3: 5000, 4: 2500}
+
+
+def test_a_burst_within_one_second_is_spread_over_tasks(static):
+    card = "if(id % 3 = 0, 0, id) AS card_id"
+    rest = ("1L AS merchant_id", "1.00 AS amount", "false AS is_refund")
+    moment = "TIMESTAMP_NTZ '2022-01-01' AS occurred_at"
+    rows = static.range(9000).selectExpr("id", "id AS src_order", card, moment, *rest)
+    assert largest_share(velocity_alerts(rows)) < 0.1
+
+
+def test_the_published_view_spreads_a_hot_client_and_card(static):
+    warehouse, key = Warehouse.at(static), "if(id % 3 = 0, 0, id)"
+    columns = ("id AS transaction_key", f"{key} AS client_id", f"{key} AS card_id")
+    rows = static.range(15_000).where("id > 0").selectExpr("id", *columns, "false AS is_refund")
+    for spec in (FACTS, DIM_CARDS):
+        warehouse.table(spec).replace(rows.unionByName(table(static, spec, []), True))
+    name = "customer_suspicious_transactions"
+    publish_views(warehouse, {name: MART_VIEWS[name]})
+    assert largest_share(static.table(name)) < 0.06
+
+
 def test_a_hot_key_is_split_in_running_sums(skewed):
     assert largest_share(with_earlier(skewed, ["key"], ["id"], {"sum": F.col("id")})) < 0.15
 
 
-@pytest.mark.parametrize("name", MARTS)
+@pytest.mark.parametrize("name", MART_VIEWS)
 def test_a_mart_needs_no_python_and_no_nested_loops(spark, sample_dir, name):
     plan = physical_plan(getattr(marts, name)(spark, sample_dir))
     assert not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoop", plan)
