@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.cleaning import CARDS, CATEGORIES, CLEANERS, TRANSACTIONS, USERS, Cleaner
 from tallyhouse.layers import open_layers
-from tallyhouse.quality import audits, profiles
+from tallyhouse.quality import audits, drift, profiles
 from tallyhouse.quality.profiles import by_table
 from tallyhouse.quality.quarantine import store_quarantine
 from tallyhouse.schemas import RAW_TABLES, RAW_USERS, SRC_ORDER
@@ -15,6 +15,11 @@ from tallyhouse.sources.warehouse import Warehouse
 # The notation to look for in each raw money column of the customer export.
 MONEY_NOTATION = {"per_capita_income": "[kK]", "total_debt": r"\$", "yearly_income": ","}
 
+TRANSACTION_LABELS = ["is_refund", "use_chip"]
+CARD_LABELS = ["card_brand", "card_type", "issuer_bank_type", "issuer_risk_rating"]
+RAW_USER_LABELS = ["employment_status", "education_level"]
+USER_LABELS = [*RAW_USER_LABELS, "gender"]
+
 
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the raw, clean and curated tables, as stored or as a refresh would store them."""
@@ -73,17 +78,32 @@ def profile_string_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value counts of the clean label columns, and of raw employment and education."""
     layers = open_layers(spark, data_dir)
-    user_labels = ["employment_status", "education_level"]
-    card_labels = ["card_brand", "card_type", "issuer_bank_type", "issuer_risk_rating"]
     columns = {
-        "clean_transactions": (layers.transactions(), ["is_refund", "use_chip"]),
-        "clean_cards": (layers.clean(CARDS), card_labels),
-        "clean_users": (layers.clean(USERS), [*user_labels, "gender"]),
-        "users_data": (layers.raw(RAW_USERS), user_labels),
+        "clean_transactions": (layers.transactions(), TRANSACTION_LABELS),
+        "clean_cards": (layers.clean(CARDS), CARD_LABELS),
+        "clean_users": (layers.clean(USERS), USER_LABELS),
+        "users_data": (layers.raw(RAW_USERS), RAW_USER_LABELS),
     }
     return by_table({name: profiles.value_counts(*chosen) for name, chosen in columns.items()})
 
 
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's labels, money values and nulls depart from the loaded data."""
+    layers = open_layers(spark, data_dir)
+    subjects = [
+        (TRANSACTIONS, schemas.TRANSACTION_UPDATES, [*TRANSACTION_LABELS, "merchant_country"]),
+        (CARDS, schemas.CARD_UPDATES, CARD_LABELS),
+        (USERS, schemas.USER_UPDATES, USER_LABELS),
+    ]
+
+    def measure(subject: tuple) -> tuple[str, DataFrame]:
+        cleaner, updates, labels = subject
+        report = drift.delivery_drift(layers.clean(cleaner), layers.raw(updates), cleaner, labels)
+        return f"clean_{cleaner.target.name}", report
+
+    return by_table(dict(run_together(spark, measure, subjects)))
+
+
 def profile_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customer rows whose money columns carry a `k`, a dollar sign or a comma."""
     return profiles.pattern_matches(open_layers(spark, data_dir).raw(RAW_USERS), MONEY_NOTATION)

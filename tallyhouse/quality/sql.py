@@ -229,3 +229,68 @@ MART_REVENUE_RECONCILIATION = over(
         )
     ),
 )
+
+
+def _drift_values(subject: str, labels: str, money: str) -> str:
+    """Each compared value of a table's baseline and deliveries, and a placeholder per delivery."""
+    readable, identity = _DELIVERED[subject]
+    columns = [*labels.split(), *money.split()]
+    rows = over(readable, **{f"{subject}_data": f"FROM {subject}_updates"})
+    return f"""
+        SELECT 'clean_{subject}' AS table_name, delivered_on, src_order,
+            unnest({columns}) AS column_name,
+            unnest({[name in money.split() for name in columns]}) AS money,
+            unnest([{", ".join(f"{name}::VARCHAR" for name in columns)}]) AS value
+        FROM (
+            FROM ({_CLEAN[f"clean_{subject}"]})
+            UNION ALL BY NAME SELECT DISTINCT delivered_on FROM {subject}_updates
+            UNION ALL BY NAME
+            FROM (SELECT r.*, delivered_on FROM ({rows}) r JOIN {subject}_updates USING (src_order))
+            QUALIFY src_order = min(src_order) OVER (PARTITION BY delivered_on, {identity})
+        )
+    """
+
+
+_DELIVERED = {
+    "transactions": (cleaning.READABLE_TRANSACTIONS, "id, date, client_id, card_id, merchant_id"),
+    "cards": (cleaning.READABLE_CARDS, "id"),
+    "users": (cleaning.READABLE_USERS, ", ".join(schemas.CLEAN_USERS.data_columns)),
+}
+_DRIFTING = [
+    ("transactions", "is_refund use_chip merchant_country", "amount"),
+    ("cards", "card_brand card_type issuer_bank_type issuer_risk_rating", "credit_limit"),
+    (
+        "users",
+        "employment_status education_level gender",
+        "per_capita_income yearly_income total_debt",
+    ),
+]
+
+DELIVERY_DRIFT_REPORT = over(
+    """
+    SELECT table_name, day AS delivered_on, column_name, sum(own)::BIGINT AS row_count,
+        sum(if(value IS NULL, own, 0)) / nullif(sum(own), 0) AS null_share,
+        sum(if(value IS NULL, loaded, 0)) / nullif(sum(loaded), 0) AS baseline_null_share,
+        if(money, max(abs(running)), sum(abs(gap)) / 2) AS distance
+    FROM (
+        SELECT *, sum(gap) OVER (
+            PARTITION BY table_name, day, column_name ORDER BY try_cast(value AS DECIMAL(18,2))
+        ) AS running
+        FROM gaps
+    ) GROUP BY table_name, day, column_name, money
+    """,
+    compared=" UNION ALL ".join(_drift_values(*subject) for subject in _DRIFTING),
+    counts="""
+    SELECT table_name, day, column_name, money, value,
+        count(src_order) FILTER (delivered_on = day) AS own,
+        count(src_order) FILTER (delivered_on IS NULL) AS loaded
+    FROM compared JOIN (SELECT DISTINCT table_name, delivered_on AS day FROM compared)
+        USING (table_name)
+    WHERE day = coalesce(delivered_on, day) GROUP BY ALL
+    """,
+    gaps="""
+    SELECT *, CASE WHEN value IS NOT NULL THEN
+        own / nullif(sum(own) OVER alike, 0) - loaded / nullif(sum(loaded) OVER alike, 0) END AS gap
+    FROM counts WINDOW alike AS (PARTITION BY table_name, day, column_name, value IS NULL)
+    """,
+)

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, jobs_with_sql, table
     (queries.profile_unreadable_values, sql.PROFILE_UNREADABLE_VALUES),
     (queries.profile_string_lengths, sql.PROFILE_STRING_LENGTHS),
     (queries.profile_distributions, sql.PROFILE_DISTRIBUTIONS),
+    (queries.delivery_drift_report, sql.DELIVERY_DRIFT_REPORT),
     (queries.profile_patterns, sql.PROFILE_PATTERNS),
     (queries.top_merchant_countries, sql.TOP_MERCHANT_COUNTRIES),
     (queries.quarantine_dropped_rows, sql.QUARANTINE_DROPPED_ROWS),
