@@ -150,3 +150,57 @@ def test_the_first_of_repeated_rows_stays(spark, warehouse, caplog, cleaner, row
 )
 def test_job_matches_its_sql(check_against_sql, job, sql):
     check_against_sql(job, sql)
+
+
+# Every known spelling, written out apart from the vocabulary so that a slip in either one shows.
+SPELLINGS = {
+    cards.card_brand: {
+        "Amex": "americanexpress|amex|amx",
+        "Discover": "disc|discover",
+        "Mastercard": "mastercard|mc",
+        "Visa": "v|v!sa|vis|visa|visacard|vissa|vvisa",
+    },
+    cards.card_type: {
+        "Credit": "cardcredit|cc|cedit|cr|crdeit|cred|credit|creditcard|credt",
+        "Debit": "bankdebit|d|db|deb|debiit|debit|debitcard|debti|deibt",
+        "Prepaid Debit": "pp|prepaid|prepayed|prepiad",
+    },
+    cards.risk_rating: {
+        "Low": "low|low risk",
+        "Medium": "med|medium|medium risk",
+        "High": "high|high risk",
+    },
+    users.employment_status: {
+        "Employed": "empl0yed|employed",
+        "Retired": "ret.|retird|retired",
+        "Self-Employed": "self employed|self-employd|self-employed",
+        "Student": "student|studnt",
+        "Unemployed": "un-employed|unemployd|unemployed",
+    },
+    users.education_level: {
+        "High School": "high school|highschool|hs",
+        "Associate": "assoc degree|associate|associate degree",
+        "Bachelor": "ba/bs|bachelor|bachelor degree|bachelor's degree|bachelors",
+        "Master": "master|master degree|master's degree|masters|ms/ma",
+        "Doctorate": "doctorate|doctorate degree",
+    },
+    lambda name: F.concat_ws("/", *cards.issuer(name, F.lit("")).values()): {
+        "ALLY BANK/MI": "ally|ally bank|ally bk",
+        "BANK OF AMERICA/NC": "bank of america|bk of america",
+        "CAPITAL ONE/VA": "capital one",
+        "CHASE BANK/NY": "chase|chase bank|chase bk",
+        "CITIBANK/NY": "citi|citibank",
+        "DISCOVER BANK/IL": "discover|discover bank|discover bk",
+        "JPMORGAN CHASE/NY": "jp morgan|jp morgan chase|jpmorgan chase",
+        "PNC BANK/PA": "pnc|pnc bank|pnc bk",
+        "TRUIST/NC": "truist",
+        "U.S. BANK/MN": "u.s. bank|u.s. bk|us bk",
+        "WELLS FARGO/CA": "wells fargo",
+    },
+}
+
+
+@pytest.mark.parametrize("rule", SPELLINGS)
+def test_every_known_spelling_gets_its_label(spark, rule):
+    labels = {text: label for label, texts in SPELLINGS[rule].items() for text in texts.split("|")}
+    assert_rule(spark, rule, labels)
