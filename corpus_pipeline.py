@@ -14,8 +14,8 @@ from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.queries import read_table, token_pieces
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.substrings import remove_repeats
-from tallyhouse.llm.tasks import stored
-from tallyhouse.sources.scratch import release
+from tallyhouse.llm.tasks import lean_writes
+from tallyhouse.sources.scratch import materialize_alone, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, writing each result as Parquet for the next."""
     docs, superseded = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with lean_writes(spark):
+            docs = materialize_alone(stage, spark, docs, sf_dir)
         release(*superseded)
         superseded = [docs]
     return docs

@@ -19,7 +19,7 @@ CLASHING = """bucket count cuts fields fingerprint hits id identity keys kept_te
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SPACING = (" ", " ", " ", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x0c")
-_WORDS = ("ab", "Ab", "cd,", "e", "É", "é", "f-g", "hi.", "7", "漢字", "🙂", "j\xa0k", "l\x00m", "n\x1co")
+_WORDS = "ab Ab cd, e É é f-g hi. 7 漢字 🙂 j\xa0k l\x00m n\x1co".split(" ")
 
 
 def lower(text: str | None) -> str:

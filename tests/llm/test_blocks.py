@@ -18,7 +18,7 @@ def test_windows_have_equal_hashes_exactly_if_their_words_are_equal():
     texts = [text or "" for _, text in odd_documents(longest=500)]
     words = Words([text.encode() for text in texts], SPACED)
     starts = words.full_windows(3)
-    expected = [" ".join(own[i : i + 3]) for own in map(words_of, texts) for i in range(len(own) - 2)]
+    expected = [" ".join(w[i : i + 3]) for w in map(words_of, texts) for i in range(len(w) - 2)]
     assert [phrase.decode() for phrase in words.phrases(starts, 3)] == expected
     hashes = RollingHash(words.hashes()).of(starts, 3).tolist()
     assert len(set(zip(hashes, expected))) == len(set(hashes)) == len(set(expected))
@@ -50,7 +50,8 @@ def test_a_block_exceeds_its_size_by_one_text_at_most(spark):
     def measure(texts):
         return [len(text) for text in texts], [sum(map(len, texts[:-1]))] * len(texts)
 
-    docs = spark.range(8, numPartitions=1).withColumn("text", F.repeat(F.lit("x"), BLOCK_BYTES // 3))
+    text = F.repeat(F.lit("x"), BLOCK_BYTES // 3)
+    docs = spark.range(8, numPartitions=1).withColumn("text", text)
     rows = with_fields(docs, text_function(spark, measure, "own long, before long", "text"))
     assert rows.agg(F.min("own"), F.max("before") < BLOCK_BYTES).first() == (BLOCK_BYTES // 3, True)
 

@@ -5,8 +5,6 @@ import random
 import re
 from statistics import mean
 
-from pyspark.sql import functions as F
-
 from tallyhouse.llm import chat, queries
 from tallyhouse.llm.reply_trees import best_paths
 from tallyhouse.sources.scratch import small_table
@@ -15,7 +13,8 @@ from tests.support import assert_same_rows, physical_plan
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ("<", "\\", "/", "turn>", "say>", chat.OPEN, chat.SAY, chat.CLOSE, "\n", "é🙂", "$1", "x")
+CONTROLS = (chat.OPEN, chat.SAY, chat.CLOSE)
+FRAGMENTS = ("<", "\\", "/", "turn>", "say>", *CONTROLS, "\n", "é🙂", "$1", "x")
 
 
 def paths_by_walking_up(messages, branches):

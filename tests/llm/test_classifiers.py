@@ -1,6 +1,7 @@
 """Language identification and quality scores. The texts built here are made up."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tests.support import assert_same_rows, connect, sql_rows
 FOREIGN = [
     "Это предложение написано на языке, которого нет среди выученных. " * 3,
     "Tämä lause on kirjoitettu kielellä, jota malli ei ole koskaan nähnyt. " * 3,
-    " ".join("".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz", k=7)) for n in range(40)),
+    " ".join("".join(random.Random(n).choices(string.ascii_lowercase, k=7)) for n in range(40)),
 ]
 BLANK = [None, "", " 12,5 % \n🙂"]
 
@@ -117,7 +118,8 @@ def test_quality_reads_whole_texts_and_scores_odd_ones(spark, corpus, larger_dir
 )
 def test_few_labels_give_a_defined_quality_model(spark, labels, low, high):
     docs = documents_table(spark, [(1, "some text"), (2, "other text"), (3, None)])
-    model = quality.train_quality_model(docs, small_table(spark, labels, "doc_id long, quality int"))
+    marks = small_table(spark, labels, "doc_id long, quality int")
+    model = quality.train_quality_model(docs, marks)
     assert all(low <= score <= high for score in model.score([b"", b"some text"]))
 
 

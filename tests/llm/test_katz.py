@@ -96,13 +96,15 @@ def test_the_textbook_model_sums_to_one_after_any_history(documents, min_count):
 def test_scores_equal_the_textbook_model(scattered, documents, tmp_path, order, min_count, passes):
     training, folder = documents[::2], f"{tmp_path}/model [1]"
     train_katz(documents_table(scattered, training), order, min_count, folder, passes)
-    scores = score_texts(documents_table(scattered, documents), KatzModel(scattered, folder), passes)
+    reopened = KatzModel(scattered, folder)
+    scores = score_texts(documents_table(scattered, documents), reopened, passes)
     assert_same_rows(scores.collect(), scores_by_textbook(documents, training, order, min_count))
 
 
 def test_empty_tables_give_an_empty_model_and_no_scores(spark):
     model = train_katz(documents_table(spark, []), passes=1)
-    assert score_texts(documents_table(spark, [(1, "a b")]), model, 1).collect() == [(1, 3, 0, 0, 0)]
+    scores = score_texts(documents_table(spark, [(1, "a b")]), model, 1)
+    assert scores.collect() == [(1, 3, 0, 0, 0)]
     assert score_texts(documents_table(spark, []), model, 1).collect() == []
 
 

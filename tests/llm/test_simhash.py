@@ -57,7 +57,8 @@ def test_groups_equal_those_of_brute_force(scattered, documents):
 def test_one_row_of_each_group_stays(spark, documents):
     docs = documents_table(spark, documents)
     kept = drop_near_duplicates(docs)
-    expected = {(own, group) for id_, own, group in groups_by_brute_force(documents) if id_ == group}
+    groups = groups_by_brute_force(documents)
+    expected = {(own, group) for doc_id, own, group in groups if doc_id == group}
     assert_same_rows(((fingerprint_of(row.text), row.doc_id) for row in kept.collect()), expected)
     assert_columns_survive(kept, docs)
 
@@ -72,7 +73,8 @@ def test_links_are_exact_whether_or_not_segments_count_as_crowded(spark, distanc
     }
     signed = np.array(list(bits), np.uint64).view(np.int64).tolist()
     links = near_links(small_table(spark, zip(signed), "fingerprint long"), distance, crowded)
-    expected = {frozenset(p) for p in combinations(bits, 2) if (p[0] ^ p[1]).bit_count() <= distance}
+    pairs = combinations(bits, 2)
+    expected = {frozenset((a, b)) for a, b in pairs if (a ^ b).bit_count() <= distance}
     assert {frozenset(end % 2**64 for end in link) for link in links.collect()} == expected
 
 

@@ -28,8 +28,8 @@ def test_repeats_equal_those_of_brute_force(scattered):
     for window in (4, 50):
         marked = mark_repeats(documents_table(scattered, documents), window).collect()
         found = (
-            (r.doc_id, r.n_words, r.n_removed, [*map(tuple, r.removed_spans)], words_of(r.kept_text))
-            for r in marked
+            (row.doc_id, *row[-4:-2], [*map(tuple, row.removed_spans)], words_of(row.kept_text))
+            for row in marked
         )
         assert_same_rows(found, kept_by_brute_force(documents, window))
         assert all(row.kept_text == row.text for row in marked if not row.n_removed)
