@@ -5,7 +5,8 @@ per bucket, with all its records for that bucket. Their bytes are laid out plane
 lets shuffle compression remove what small or sorted numbers have in common.
 """
 
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ PACKED = "bucket long, records binary"
 
 # Buckets are dealt to partitions by hash; a few per partition even out the tasks.
 _BUCKETS_PER_PARTITION = 4
+_RECORDS_PER_PACKING = 1 << 19
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -92,3 +94,27 @@ def unpack(rows: pa.Table, width: int) -> np.ndarray:
     for number, plane in enumerate(planes):
         fields[number // 8, :, number % 8] = plane
     return fields.view(np.uint64)[:, :, 0]
+
+
+def each_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one bucket after the other, from a partition that is sorted by bucket."""
+    runs = (
+        batch[first:end]
+        for batch in batches
+        for first, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)])
+    )
+    for _, own in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        yield pa.Table.from_batches(own)
+
+
+def pooled(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Gather small sets of unpacked records until there are enough to be worth packing."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += part.shape[1]
+        if count >= _RECORDS_PER_PACKING:
+            yield np.hstack(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield np.hstack(waiting)

@@ -57,12 +57,14 @@ def _late_windows(docs: DataFrame, window: int) -> DataFrame:
         for packed, is_late in (undecided, False), (to_documents(keys[late], doc_ids[late]), True):
             yield packed.append_column("is_late", pa.repeat(is_late, len(packed)))
 
-    def decide(rows: pa.Table) -> pa.Table:
-        keys, doc_ids = buckets.unpack(rows.filter(pc.invert(rows["is_late"])), 2)
-        _, late = _first_and_late(keys, doc_ids.view(np.int64))
-        found = pa.table(to_documents(keys[late], doc_ids[late]))
-        known = rows.filter(rows["is_late"]).select(found.column_names).cast(found.schema)
-        return pa.concat_tables([known, found]).combine_chunks()
+    def late_records(rows: pa.Table) -> np.ndarray:
+        undecided = buckets.unpack(rows.filter(pc.invert(rows["is_late"])), 2)
+        _, late = _first_and_late(undecided[0], undecided[1].view(np.int64))
+        return np.hstack([undecided[:, late], buckets.unpack(rows.filter(rows["is_late"]), 2)])
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in buckets.pooled(map(late_records, buckets.each_bucket(batches))):
+            yield to_documents(*records)
 
     def by_document(rows: pa.Table) -> pa.Table:
         keys, doc_ids = buckets.unpack(rows, 2)
@@ -72,7 +74,8 @@ def _late_windows(docs: DataFrame, window: int) -> DataFrame:
         return pa.table({"doc_id": doc_ids[order[starts]].view(np.int64), "keys": own_keys})
 
     windows = map_texts(docs, hash_windows, f"{buckets.PACKED}, is_late boolean")
-    late_windows = windows.groupBy("bucket").applyInArrow(decide, buckets.PACKED)
+    by_bucket = windows.repartition("bucket").sortWithinPartitions("bucket")
+    late_windows = by_bucket.mapInArrow(decide, buckets.PACKED)
     return late_windows.groupBy("bucket").applyInArrow(by_document, "doc_id long, keys binary")
 
 
