@@ -24,6 +24,7 @@ _CHUNK_BYTES = 512
 _SEGMENT_BYTES = 48
 # Added to a text's size, so that a byte or two decide nothing about a very short text.
 _SMOOTHING_BYTES = 16
+_HALF_EVIDENCE_BYTES = 100
 _FOLDS = 5
 # Zstandard needs several times more text than it selects.
 _TEXT_PER_DICTIONARY_BYTE = 4
@@ -57,24 +58,38 @@ def _advantage(texts: list[bytes], bad: bytes, good: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    bad_dictionary: bytes
-    good_dictionary: bytes
-    calibration: Calibration
+    """Two dictionaries, the advantage at the `border` of the classes, and its `spread` overall."""
+
+    bad_dictionary: bytes = b""
+    good_dictionary: bytes = b""
+    border: float = 0.0
+    spread: float = 1.0
+    calibration: Calibration = Calibration()
+
+    def evidence(self, advantages: np.ndarray, texts: list[bytes]) -> np.ndarray:
+        """From -1 to 1. It levels off far from the border, and is weak for a short text."""
+        sizes = np.array([len(text) for text in texts])
+        lead = np.tanh(2 * (advantages - self.border) / self.spread)
+        return lead * sizes / (sizes + _HALF_EVIDENCE_BYTES)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        return self.calibration(_advantage(texts, self.bad_dictionary, self.good_dictionary))
+        advantages = _advantage(texts, self.bad_dictionary, self.good_dictionary)
+        return self.calibration(self.evidence(advantages, texts))
 
 
 def _fit(bad: list[bytes], good: list[bytes], size: int) -> QualityModel:
     """Calibration sees each example only through dictionaries that were made without it."""
-    negatives, positives = [], []
+    of_bad, of_good = np.empty(len(bad)), np.empty(len(good))
     for fold in range(_FOLDS):
         others = ([t for n, t in enumerate(texts) if n % _FOLDS != fold] for texts in (bad, good))
         dictionaries = [_dictionary(texts, size) for texts in others]
-        negatives.append(_advantage(bad[fold::_FOLDS], *dictionaries))
-        positives.append(_advantage(good[fold::_FOLDS], *dictionaries))
-    calibration = calibrate(np.concatenate(positives), np.concatenate(negatives))
-    return QualityModel(_dictionary(bad, size), _dictionary(good, size), calibration)
+        of_bad[fold::_FOLDS] = _advantage(bad[fold::_FOLDS], *dictionaries)
+        of_good[fold::_FOLDS] = _advantage(good[fold::_FOLDS], *dictionaries)
+    border = (np.quantile(of_bad, 0.9) + np.quantile(of_good, 0.1)) / 2
+    spread = max(np.concatenate([of_bad, of_good]).std(), 1e-3)
+    model = QualityModel(_dictionary(bad, size), _dictionary(good, size), border, spread)
+    calibration = calibrate(model.evidence(of_good, good), model.evidence(of_bad, bad))
+    return replace(model, calibration=calibration)
 
 
 def train_quality_model(
@@ -106,7 +121,7 @@ def train_quality_model(
 
     bad, good = ([bytes(text) for _, label, text in rows if label == own] for own in (0, 1))
     if not (bad and good):
-        return QualityModel(b"", b"", calibrate(np.zeros(len(good)), np.zeros(len(bad))))
+        return QualityModel(calibration=calibrate(np.zeros(len(good)), np.zeros(len(bad))))
     model = _fit(bad, good, dictionary_bytes)
     shift = math.log(labelled[1] / labelled[0]) - math.log(len(good) / len(bad))
     shifted = replace(model.calibration, intercept=model.calibration.intercept + shift)
@@ -117,8 +132,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that a document is good.
 
     Only the text counts, read whole at any length, so repeated texts score alike. A null or empty
-    text gets the score of one that favours neither dictionary. A column named `score` is replaced,
-    others pass through, and an empty table stays empty.
+    text gives no evidence and scores as on the classes' border. A column named `score` is
+    replaced, others pass through, and an empty table stays empty.
     """
     spark = docs.sparkSession
     score = text_function(spark, lambda texts: [model.score(texts)], "score double", "text")
