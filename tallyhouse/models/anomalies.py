@@ -1,5 +1,6 @@
 """Scoring purchases without labels, by how unlike the customer's other purchases they are."""
 
+import math
 from collections.abc import Callable, Iterable
 from itertools import combinations
 
@@ -17,6 +18,10 @@ PRIOR_PURCHASES = 20
 ASPECTS = ("amount", "hour", "place", "channel", "category")
 # What a purchase is judged by: each aspect alone, and each two together.
 TERMS = {"+".join(own): own for size in (1, 2) for own in combinations(ASPECTS, size)}
+# A tree over the aspects holds this share of all pairs, so the score is the mean over all trees.
+PAIR_WEIGHT = 2 / len(ASPECTS)
+# A client's amounts are taken to spread by at least this many doublings.
+LEAST_SPREAD = 0.5
 
 
 def _traits() -> Column:
@@ -41,6 +46,11 @@ def _per_term(name: str, figure: Callable[[str], Column], terms: Iterable[str] =
     return F.struct(*(figure(term).alias(term) for term in terms)).alias(name)
 
 
+def _mean(value: Column) -> Column:
+    """The mean over the purchases that some kinds stand for."""
+    return F.sum(value * F.col("count")) / F.sum(F.when(value.isNotNull(), F.col("count")))
+
+
 def _occurrences(kinds: DataFrame) -> DataFrame:
     """Per kind of purchase and term, how often its value occurs for the client and overall."""
     numbers = {term: number for number, term in enumerate(TERMS)}
@@ -64,12 +74,16 @@ def _occurrences(kinds: DataFrame) -> DataFrame:
 def _with_bits(kinds: DataFrame) -> DataFrame:
     """Add per term the `bits` of surprise, given the client's other purchases.
 
-    An aspect's are those of its smoothed frequency. A pair's say how much rarer the two values are
-    together than their own frequencies lead one to expect.
+    An aspect's are those of its smoothed frequency. Amounts are ordered, so they add those of the
+    chance of one so high, in a logistic fit to the client's. A pair's say how much rarer the two
+    values are together than their own frequencies lead one to expect.
     """
     known = _per_term("known", lambda term: F.sum(F.when(_value(term).isNotNull(), F.col("count"))))
     totals = kinds.agg(known).first()[0]
-    rows = lookup_join(kinds, kinds.groupBy("client_id").agg(known), "client_id")
+    size = F.col("traits.amount").cast("double")
+    sizes = (_mean(size).alias("mean"), (_mean(size * size) - _mean(size) ** 2).alias("variance"))
+    rows = lookup_join(kinds, kinds.groupBy("client_id").agg(known, *sizes), "client_id")
+    height = (size - F.col("mean")) / F.sqrt(F.col("variance") + LEAST_SPREAD**2)
 
     # The purchase itself is left out, so that a first occurrence can't vouch for itself.
     def chance(aspect: str) -> Column:
@@ -77,10 +91,13 @@ def _with_bits(kinds: DataFrame) -> DataFrame:
         return (F.col("alike")[aspect] - 1 + prior) / (F.col("known")[aspect] - 1 + PRIOR_PURCHASES)
 
     def bits(term: str) -> Column:
+        if term == "amount":
+            return F.log2((1 + F.exp(height * math.pi / math.sqrt(3))) / chance(term))
         if term in ASPECTS:
             return -F.log2(chance(term))
         one, other = map(chance, TERMS[term])
-        return F.log2(((F.col("known")[term] - 1) * one * other + 1) / F.col("alike")[term])
+        expected = (F.col("known")[term] - 1) * one * other
+        return PAIR_WEIGHT * F.log2((expected + 1) / F.col("alike")[term])
 
     return rows.join(_occurrences(kinds), "kind").select(*kinds.columns, _per_term("bits", bits))
 
@@ -88,16 +105,12 @@ def _with_bits(kinds: DataFrame) -> DataFrame:
 def _judged(kinds: DataFrame) -> DataFrame:
     """The score of each kind of purchase: its bits beyond the client's mean, over all terms."""
 
-    def usual(term: str) -> Column:
-        bits, count = F.col("bits")[term], F.col("count")
-        return F.sum(bits * count) / F.sum(F.when(bits.isNotNull(), count))
-
     def share_of(aspect: str) -> Column:
         """The aspect's own part of the score, and half of that of its pairs."""
         excess = {t: F.col("bits")[t] - F.col("usual")[t] for t in TERMS if aspect in TERMS[t]}
         return excess.pop(aspect) + sum(map(or_zero, excess.values())) / 2
 
-    means = kinds.groupBy("client_id").agg(_per_term("usual", usual))
+    means = kinds.groupBy("client_id").agg(_per_term("usual", lambda t: _mean(F.col("bits")[t])))
     excess = F.array(*map(share_of, ASPECTS))
     score = sum(or_zero(F.col("excess")[number]) for number in range(len(ASPECTS)))
     main = F.array_position("excess", F.array_max("excess")).cast("int")

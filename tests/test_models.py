@@ -230,9 +230,11 @@ def test_usual_values_in_a_new_combination_and_a_new_state_stand_out(spark):
         return row | dict(occurred_at=datetime(2022, 1, 1, hour))
 
     habits = [purchase(1, 5, "NY", 8), purchase(1, 900, "CA", 20), purchase(2, 5, "MA", 8)]
-    scores = by_anomaly(spark, [purchase(2, 5, "NV", 8), purchase(1, 900, "CA", 8), *habits * 50])
-    assert {(row.src_order, row.main_reason) for row in scores[:2]} == {(1, "place"), (2, "hour")}
-    assert scores[1].anomaly_score > 5 and scores[2].anomaly_score < 1
+    new = [purchase(2, 5, "NV", 8), purchase(1, 900, "CA", 8), purchase(1, 5, "NY", 20)]
+    scores = by_anomaly(spark, new + habits * 50)
+    reasons = {row.src_order: row.main_reason for row in scores[:3]}
+    assert reasons == {1: "place", 2: "amount", 3: "hour"}
+    assert scores[1].anomaly_score > 5 and scores[2].anomaly_score > 2 * scores[3].anomaly_score
 
 
 def test_anomaly_scores_rank_reviewed_fraud_above_other_purchases(spark, largest_dir):
@@ -269,8 +271,14 @@ def test_anomaly_scores_equal_those_computed_row_by_row(scattered, awkward_dir):
             share = known.groupby(*term)[1].transform("size") / len(known)
             chance = chances[term[0]] = (alike + prior * share) / (others + prior)
         else:
-            chance = (alike + 1) / (others * chances[term[0]] * chances[term[1]] + 1)
+            ratio = (alike + 1) / (others * chances[term[0]] * chances[term[1]] + 1)
+            chance = ratio**anomalies.PAIR_WEIGHT
         bits = -np.log2(chance[known.index])
+        if term == (2,):
+            sizes = known.groupby(1)[2]
+            spread = np.hypot(sizes.transform("std", ddof=0), anomalies.LEAST_SPREAD)
+            height = (known[2] - sizes.transform("mean")) / spread
+            bits += np.log2(1 + np.exp(height * np.pi / np.sqrt(3)))
         expected[known.index] += bits - bits.groupby(known[1]).transform("mean")
 
     scores = queries.transaction_anomaly_scores(scattered, awkward_dir)
