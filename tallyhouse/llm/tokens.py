@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -18,18 +18,41 @@ from tallyhouse.llm.words import SPACED, Words, offsets_of
 
 _ID_BYTES = 4
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-_CACHE_BYTES = 128 << 20
+_CACHE_BYTES = 112 << 20
 _BYTES_PER_CACHE_ENTRY = 130
 _TEXTS_PER_CALL = 1024
-_SPACING_PROBE = b" It's  1\tword,\r\nand\x0b\x0cmore. "
+_PROBE = b" It's  1\tWord,\r\nand\x0b\x0cmore... e.g., This. "
 
 
 def _as_bytes(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
+def _cache_bytes(entries: dict[bytes, bytes]) -> int:
+    held = sum(map(len, entries)) + sum(map(len, entries.values()))
+    return held + _BYTES_PER_CACHE_ENTRY * len(entries)
+
+
+def _folded(texts: list[bytes]) -> list[bytes]:
+    """Write `Word,` and `word.` as `word ,` and `word .`, which leaves fewer distinct words.
+
+    Only bytes next to a lower-case ASCII letter change, so no accent or run of marks is affected.
+    """
+    data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8).copy()
+    is_lower, is_upper = (data - ord(first) < 26 for first in "aA")
+    opens_word = (data[:-2] == ord(" ")) | (data[:-2] == ord("\n"))
+    data[np.flatnonzero(opens_word & is_upper[1:-1] & is_lower[2:]) + 1] += ord("a") - ord("A")
+    marks = np.flatnonzero(is_lower[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))) + 1
+    spaced = np.insert(data, marks, ord(" ")).tobytes()
+    starts = offsets_of([len(text) + 1 for text in texts])
+    return [spaced[a:b] for a, b in pairwise(starts + np.searchsorted(marks, starts))]
+
+
 class _Encoder:
-    """Encodes whole texts. If the tokenizer drops white space, each word is encoded only once."""
+    """Encodes whole texts, or each distinct word only once where a probe shows that to be the same.
+
+    That holds for tokenizers that ignore case and white space and part words from punctuation.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -39,7 +62,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
-        is_wordwise = self._by_word([_SPACING_PROBE]) == self._whole([_SPACING_PROBE])
+        is_wordwise = self._by_word([_PROBE]) == self._whole([_PROBE])
         self.encode = self._by_word if is_wordwise else self._whole
 
     def _whole(self, texts: list[bytes]) -> list[bytes]:
@@ -52,13 +75,15 @@ class _Encoder:
 
     def _by_word(self, texts: list[bytes]) -> list[bytes]:
         if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words = Words(texts, SPACED)
+            # The words that came first are mostly the frequent ones.
+            self._cache = dict(islice(self._cache.items(), len(self._cache) // 2))
+            self._cached_bytes = _cache_bytes(self._cache)
+        words = Words(_folded(texts), SPACED)
         distinct, places = words.vocabulary()
         new = [word for word in distinct if word not in self._cache]
-        new_ids = self._whole(new)
-        self._cache.update(zip(new, new_ids))
-        self._cached_bytes += sum(map(len, new + new_ids)) + _BYTES_PER_CACHE_ENTRY * len(new)
+        entries = dict(zip(new, self._whole(new)))
+        self._cache.update(entries)
+        self._cached_bytes += _cache_bytes(entries)
 
         known = pa.array([self._cache[word] for word in distinct], pa.large_binary())
         _, offsets, ids = known.take(places).buffers()

@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, sql_rows
 
 # Made up to cross word borders with marks, special tokens and letters that change with context.
 TRICKY = "ΟΔΟΣ e ́ á İ it 's<|endoftext|> <| x y\x85z 12 " + "long" * 300
+TRICKY += " J\u030cx Ab\u0301. ab.\u0338 x'll., A. <|ENDOFTEXT|>a,<|endoftext|> end."
 
 
 def tokenizer_file(name):
