@@ -69,7 +69,8 @@ def test_an_update_completes_what_single_jobs_applied_and_survives_a_rebuild(
 
 
 def test_an_incremental_refresh_skips_absent_deliveries(spark, awkward_dir, tmp_path):
-    shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns("*_updates*"))
+    delivered = shutil.ignore_patterns("*_updates*", "*_onboarding*")
+    shutil.copytree(awkward_dir, tmp_path / "data", ignore=delivered)
     keys = queries.warehouse_incremental_refresh(spark, str(tmp_path / "data"))
     assert_matches_sql(keys, sql.BUILD_STAR_SCHEMA, awkward_dir)
 
