@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ TUNING_QUERIES = 256
 _SAMPLES_PER_CENTROID = 8
 _POSTINGS_PER_BLOCK, _QUERIES_PER_BLOCK = 2048, 512
 _PAIRS_PER_STEP = 8192
+# Blocks of so many lists are searched together, and their matches merged before the shuffle.
+_LISTS_PER_CELL = 4
 _POSTINGS = "list long, is_home boolean, vec_id long, embedding array<double>"
 _MATCHES = "query_id long, vec_id long, score double"
 
@@ -133,6 +136,19 @@ def _best_matches(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
         scores[step] = (left[asking[step]] * right[found[step]]).sum(axis=1)
     scores /= np.linalg.norm(left, axis=1)[asking] * np.linalg.norm(right, axis=1)[found]
     pairs = pa.table({"query_id": query_ids[asking], "vec_id": ids[found], "score": scores})
+    return _best_of(pairs, k)
+
+
+def _best_in_lists(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` nearest members over those of a cell's lists that it visits."""
+    per_list = [
+        _best_matches(*(side.filter(pc.field("list") == number) for side in (queries, members)), k)
+        for number in queries["list"].unique()
+    ]
+    return _best_of(pa.concat_tables(per_list or [_best_matches(queries, members, k)]), k)
+
+
+def _best_of(pairs: pa.Table, k: int) -> pa.Table:
     ranked = pairs.to_pandas().sort_values(["score", "vec_id"], ascending=[False, True])
     best = ranked.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
     return pairs.take(best.index.to_numpy())
@@ -216,8 +232,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
         dealt = F.pmod(F.xxhash64("vec_id"), own).alias(own)
         copies = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
         cells = rows.join(grid, "list").select("list", dealt, copies, "vec_id", "embedding")
-        return cells.groupBy("list", "query_block", "list_block")
+        cell = F.floor(F.col("list") / _LISTS_PER_CELL)
+        return cells.withColumn("cell", cell).groupBy("cell", "query_block", "list_block")
 
     asking = blocks(visits, "query_block", "list_block")
     meeting = asking.cogroup(blocks(index.postings, "list_block", "query_block"))
-    return _ranked(meeting.applyInArrow(lambda a, b: _best_matches(a, b, k), _MATCHES), k)
+    return _ranked(meeting.applyInArrow(lambda a, b: _best_in_lists(a, b, k), _MATCHES), k)
