@@ -7,26 +7,27 @@ d is the Good-Turing discount. What the unigrams leave over is the probability o
 Words are split at ASCII white space, with A-Z in lower case. An end token closes each text and is
 also the context of its first word. N-grams are known by 64-bit hashes.
 
-No part of the model is broadcast or collected. Counts are summed within a block of texts before
-they are shuffled, and a block asks for each distinct n-gram once, so frequent words make no hot
-keys. Both jobs take several passes, each of which shuffles a part and frees it again.
+No part of the model is broadcast or collected. Sums are taken within a block of texts or a bucket
+of n-grams before they are shuffled, and either asks for each distinct key once, so frequent words
+make no hot keys. Both jobs take several passes, each of which shuffles a part and frees it again.
 """
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import buckets
+from tallyhouse.llm.lookups import Answers, KeyedTable, values_of
 from tallyhouse.llm.tasks import BLOCK_BYTES, expose_library, lean_writes, map_texts, stored
 from tallyhouse.llm.words import SPACED_LOWER, Words, offsets_of
 from tallyhouse.sources.files import escape_glob
-from tallyhouse.sources.scratch import release, scratch_folder, small_table
+from tallyhouse.sources.scratch import release, scratch_folder
 
 ORDER = 3
 MIN_COUNT = 2
@@ -37,11 +38,12 @@ COUNTING_PASSES, SCORING_PASSES = 3, 4
 
 # Keys of the empty context, of an n-gram that would start before its text, and of the end token.
 _ROOT, _NOTHING, _END = np.arange(3, dtype=np.uint64) << 62
-_RECORDS_PER_BUCKET, _ENTRIES_PER_BUCKET = 1 << 19, 1 << 15
+# The sizes of buckets while counting, while normalising, and in the stored model.
+_RECORDS_PER_BUCKET, _NGRAMS_PER_BUCKET, _ENTRIES_PER_BUCKET = 1 << 19, 1 << 18, 1 << 15
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False}
 _BYTES_PER_WORD = 6
-_COUNTS = "key long, context long, suffix long, count long, ngrams long, order long"
-_ENTRY = ["key", "count", "total", "log_backoff"]
+_FREQUENCIES = ["order", "times", "ngrams", "occurrences", "stored"]
+_COUNTS = ", ".join([buckets.PACKED, *(f"{name} long" for name in _FREQUENCIES)])
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -75,8 +77,10 @@ class KatzModel:
         self.vocabulary_size = sum(row.ngrams for row in unigrams)
         self.buckets = sum(row.stored for row in self._frequencies) // _ENTRIES_PER_BUCKET + 1
 
-    def entries(self) -> DataFrame:
-        return self.spark.read.schema(buckets.PACKED).parquet(escape_glob(f"{self.folder}/entries"))
+    def entries(self) -> KeyedTable:
+        """Records of key, count, total and log10 backoff weight."""
+        rows = self.spark.read.schema(buckets.PACKED).parquet(escape_glob(f"{self.folder}/entries"))
+        return KeyedTable(rows, 4, partial(buckets.bucket_of, count=self.buckets))
 
     def discounts(self, order: int) -> np.ndarray:
         return good_turing({r.times: r.ngrams for r in self._frequencies if r.order == order})
@@ -99,10 +103,18 @@ def _ngram_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]
     return keys, lengths
 
 
+def _suffixes(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The keys of n-grams without their first word."""
+    return np.where(contexts == _ROOT, _ROOT, keys - buckets.scramble(contexts))
+
+
 def _count_ngrams(
     docs: DataFrame, order: int, min_count: int, own_keys: range, bucket_count: int
 ) -> DataFrame:
-    """`_COUNTS` of the n-grams in a range of keys. Rows without a key tally the unstored ones."""
+    """The n-grams to store of a range of keys and, in rows without a bucket, `_FREQUENCIES` of all.
+
+    A record has the key, the context's key and a tally: the count times `order`, plus n - 1.
+    """
 
     def count_block(texts: list[bytes], _: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys, _ = _ngram_keys(texts, order)
@@ -119,90 +131,110 @@ def _count_ngrams(
         counts, levels = np.divmod(tallies.view(np.int64), order)
         by_key, starts = buckets.group_equal(keys)
         at, counts = by_key[starts], np.add.reduceat(counts[by_key], starts)
-        is_stored = (counts >= min_count) | (levels[at] == 0)
-        rare = np.bincount((counts * order + levels[at])[~is_stored])
-        kinds = np.flatnonzero(rare)
-        tally = {"count": kinds // order, "ngrams": rare[kinds], "order": kinds % order + 1}
-        at = at[is_stored]
-        ngrams = {
-            "key": keys[at].view(np.int64),
-            "context": contexts[at].view(np.int64),
-            "suffix": (keys[at] - buckets.scramble(contexts[at])).view(np.int64),
-            "count": counts[is_stored],
-            "ngrams": np.ones(len(at), np.int64),
-            "order": levels[at] + 1,
-        }
-        both = pa.concat_tables([pa.table(ngrams), pa.table(tally)], promote_options="default")
-        return both.combine_chunks()
-
-    partial = map_texts(docs.select("text"), count_block, buckets.PACKED)
-    return partial.groupBy("bucket").applyInArrow(count_bucket, _COUNTS)
+        levels = levels[at]
+        is_stored = (counts >= min_count) | (levels == 0)
+
+        kinds = np.minimum(counts, MAX_DISCOUNTED + 2) * order + levels
+        sums = np.array([np.bincount(kinds, each) for each in (None, counts, is_stored)], np.int64)
+        met = np.flatnonzero(sums[0])
+        frequencies = pa.table([met % order + 1, met // order, *sums[:, met]], _FREQUENCIES)
+
+        at, tallies = at[is_stored], counts[is_stored] * order + levels[is_stored]
+        homes = buckets.bucket_of(keys[at], bucket_count)
+        ngrams = pa.table(buckets.pack(homes, keys[at], contexts[at], tallies))
+        return pa.concat_tables([ngrams, frequencies], promote_options="default").combine_chunks()
+
+    per_block = map_texts(docs.select("text"), count_block, buckets.PACKED)
+    return per_block.groupBy("bucket").applyInArrow(count_bucket, _COUNTS)
 
 
 def _frequencies(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("order", F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("times")).agg(
-        F.sum("ngrams").alias("ngrams"),
-        F.sum(F.col("ngrams") * F.col("count")).alias("occurrences"),
-        F.count("key").alias("stored"),
-    )
-
-
-def _next_contexts(model: KatzModel, counts: DataFrame, earlier: list[DataFrame]) -> DataFrame:
-    """`key`, `total` and `log_backoff` of the contexts of the order after the `earlier` ones."""
-    order = len(earlier) + 1
-
-    def discounted(order: int) -> DataFrame:
-        factor = F.lit(model.discounts(order))[F.least("count", F.lit(MAX_DISCOUNTED + 1))]
-        return counts.where(F.col("order") == order).withColumn("kept", factor * F.col("count"))
-
-    if order == 1:
-        ngrams = discounted(1).withColumn("lower", F.lit(0.0))
-        seen = small_table(model.spark, [(int(_ROOT), model.tokens)], "key long, count long")
-    else:
-        shorter = discounted(order - 1)
-        totals = earlier[-1].select(F.col("key").alias("context"), "total")
-        # All unigrams have the one empty context.
-        lower = shorter.join(F.broadcast(totals) if order == 2 else totals, "context")
-        lower = lower.select("key", F.col("kept") / F.col("total")).toDF("suffix", "lower")
-        ngrams, seen = discounted(order).join(lower, "suffix"), shorter.select("key", "count")
-
-    # A context whose words are all reliable is given one more occurrence, for the unseen ones.
-    total = F.col("count") + (F.col("count") - F.col("kept") < 1e-9).cast("long")
-    log_backoff = F.log10((1 - F.col("kept") / total) / (1 - F.col("lower")))
-    return (
-        ngrams.groupBy(F.col("context").alias("key"))
-        .agg(F.sum("kept").alias("kept"), F.sum("lower").alias("lower"))
-        .join(seen, "key")
-        .select("key", total.alias("total"), log_backoff.alias("log_backoff"))
-    )
-
-
-def _entries(parts: list[DataFrame], bucket_count: int) -> DataFrame:
-    """One row per bucket, with the `_ENTRY` of each key merged from the `parts` that have it."""
-
-    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        keys, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        return buckets.pack(buckets.bucket_of(keys.view(np.uint64), bucket_count), keys, *values)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= _RECORDS_PER_BUCKET:
-                yield packed(waiting)
-                waiting = []
-        if waiting:
-            yield packed(waiting)
-
-    def merge(rows: pa.Table) -> pa.Table:
-        fields = buckets.unpack(rows, len(_ENTRY))
+    sums = (F.sum(name).alias(name) for name in _FREQUENCIES[2:])
+    return counts.where(F.isnull("bucket")).groupBy(_FREQUENCIES[:2]).agg(*sums)
+
+
+def _stored_ngrams(model: KatzModel, counts: DataFrame, bucket_count: int) -> KeyedTable:
+    """The counted n-grams. Counting has thinned out its buckets, so neighbours are merged."""
+    size = model.buckets * _ENTRIES_PER_BUCKET
+    merged = max(bucket_count // buckets.bucket_count(model.spark, size, _NGRAMS_PER_BUCKET), 1)
+    bucket = F.floor(F.col("bucket") / merged).alias("bucket")
+    rows = counts.dropna(subset="bucket").select(bucket, "records")
+    return KeyedTable(rows, 3, lambda keys: buckets.bucket_of(keys, bucket_count) // merged)
+
+
+def _total(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """A context whose words keep its whole count gets one more occurrence, for the unseen ones."""
+    return np.maximum(counts.view(np.int64), (kept + 1e-9).astype(np.int64) + 1)
+
+
+def _contexts(model: KatzModel, ngrams: KeyedTable, order: int) -> KeyedTable:
+    """Per context: its key, its suffix, its total, and two sums over the n-grams that continue it.
+
+    `kept` sums their discounted counts, and `covered` those of their suffixes.
+    """
+    discounts = np.array([model.discounts(n) for n in range(1, order + 1)])
+    tokens, home = model.tokens, ngrams.home
+
+    def discounted(tallies: np.ndarray) -> np.ndarray:
+        counts, levels = np.divmod(tallies.view(np.int64), order)
+        return discounts[levels, np.minimum(counts, MAX_DISCOUNTED + 1)] * counts
+
+    def sums_by(keys: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
+        by_key, starts = buckets.group_equal(keys)
+        sums = (np.add.reduceat(amount.view(np.float64)[by_key], starts) for amount in amounts)
+        return [keys[by_key[starts]], *sums]
+
+    def suffixes(rows: pa.Table) -> np.ndarray:
+        return _suffixes(*buckets.unpack(rows, 3)[:2])
+
+    def sum_bucket(rows: pa.Table, answers: Answers) -> pa.Table:
+        keys, contexts, tallies = buckets.unpack(rows, 3)
+        (shorter,), places = answers.to(_suffixes(keys, contexts))
+        sums = sums_by(contexts, discounted(tallies), discounted(shorter)[places])
+        return pa.table(buckets.pack(home(sums[0]), *sums))
+
+    def describe(sums: pa.Table, rows: pa.Table) -> pa.Table:
+        keys, kept, covered = sums_by(*buckets.unpack(sums, 3))
+        contexts, tallies = values_of(keys, buckets.unpack(rows, 3))
+        totals = _total(np.where(keys == _ROOT, tokens, tallies // order), kept)
+        shorter = _suffixes(keys, contexts)
+        return pa.table(buckets.pack(home(keys), keys, shorter, totals, kept, covered))
+
+    sums = ngrams.look_up(ngrams.by_bucket(), suffixes, [2], sum_bucket).groupBy("bucket")
+    contexts = sums.cogroup(ngrams.by_bucket()).applyInArrow(describe, buckets.PACKED)
+    return replace(ngrams, rows=stored(contexts), width=5)
+
+
+def _backoff_weights(contexts: KeyedTable) -> KeyedTable:
+    """Per context: its key, its total and the log10 weight that makes its words sum to 1."""
+    home = contexts.home
+
+    def suffixes(rows: pa.Table) -> np.ndarray:
+        return buckets.unpack(rows, 5)[1]
+
+    def weigh(rows: pa.Table, answers: Answers) -> pa.Table:
+        records = buckets.unpack(rows, 5)
+        (keys, shorter, totals), (kept, covered) = records[:3], records[3:].view(np.float64)
+        (shorter_totals,), places = answers.to(shorter)
+        weights = (1 - kept / totals) / (1 - covered / _total(shorter_totals[places], covered))
+        return pa.table(buckets.pack(home(keys), keys, totals, np.log10(weights)))
+
+    weights = contexts.look_up(contexts.by_bucket(), suffixes, [2], weigh)
+    return replace(contexts, rows=stored(weights), width=3)
+
+
+def _entries(ngrams: KeyedTable, weights: KeyedTable, order: int, bucket_count: int) -> DataFrame:
+    """The rows of `KatzModel.entries`: each key's count, merged with what it has as a context."""
+
+    def merge(ngram_rows: pa.Table, weight_rows: pa.Table) -> pa.Table:
+        (keys, _, tallies), contexts = buckets.unpack(ngram_rows, 3), buckets.unpack(weight_rows, 3)
+        counts = np.pad([keys, tallies // order], [(0, 2), (0, 0)])
+        fields = np.hstack([counts, np.insert(contexts, 1, 0, axis=0)])
         by_key, starts = buckets.group_equal(fields[0])
         keys, *values = (np.bitwise_or.reduceat(field[by_key], starts) for field in fields)
         return pa.table(buckets.pack(buckets.bucket_of(keys, bucket_count), keys, *values))
 
-    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    dealt = rows.select(_ENTRY).fillna(0).mapInArrow(deal, buckets.PACKED)
-    return dealt.groupBy("bucket").applyInArrow(merge, buckets.PACKED)
+    return ngrams.by_bucket().cogroup(weights.by_bucket()).applyInArrow(merge, buckets.PACKED)
 
 
 def train_katz(
@@ -234,34 +266,23 @@ def train_katz(
     counts = reduce(DataFrame.union, parts)
     _frequencies(counts).write.parquet(f"{folder}/frequencies")
 
-    model, counts, contexts = KatzModel(spark, folder), counts.dropna(subset="key"), []
-    while len(contexts) < model.order:
-        contexts.append(stored(_next_contexts(model, counts, contexts)))
+    model = KatzModel(spark, folder)
+    ngrams = _stored_ngrams(model, counts, bucket_count)
+    contexts = _contexts(model, ngrams, order)
+    weights = _backoff_weights(contexts)
+    release(contexts.rows)
     with lean_writes(spark):
-        entries = _entries([counts, *contexts], model.buckets)
+        entries = _entries(ngrams, weights, order, model.buckets)
         entries.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/entries")
-    release(*parts, *contexts)
+    release(*parts, weights.rows)
     return model
 
 
-def _answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
-    """Send each entry of a bucket to the blocks that asked for its key.
-
-    A ticket has the block in its high half, and the key's place among the block's in the low one.
-    """
-    asked, tickets = buckets.unpack(questions, 2)
-    keys, *values = buckets.unpack(entries, len(_ENTRY))
-    found = pc.index_in(asked, pa.array(keys))
-    places = found.drop_null().to_numpy()
-    tickets = tickets[found.is_valid().to_numpy(zero_copy_only=False)]
-    return pa.table(buckets.pack(tickets >> 32, tickets, *(value[places] for value in values)))
-
-
 class _Scorer:
     """What a block of documents does before and after its n-grams are looked up."""
 
-    def __init__(self, model: KatzModel, copies: int):
-        self._order, self._buckets, self._copies = model.order, model.buckets, copies
+    def __init__(self, model: KatzModel):
+        self._order = model.order
         self._discounts = [model.discounts(n) for n in range(1, model.order + 1)]
         self._smoothed_tokens = model.tokens + model.vocabulary_size + 1
 
@@ -270,33 +291,25 @@ class _Scorer:
         keys, lengths = _ngram_keys(texts, self._order)
         return np.append(_ROOT, keys), lengths
 
-    def ask(self, block: pa.Table) -> pa.Table:
-        keys = np.sort(self._keys(block)[0])
-        keys = keys[buckets.run_starts(keys)]
-        number = block["bucket"][0].as_py()
-        copy = buckets.bucket_of(keys, self._buckets) * self._copies + number % self._copies
-        return pa.table(buckets.pack(copy, keys, (number << 32) + np.arange(len(keys))))
+    def wanted(self, block: pa.Table) -> np.ndarray:
+        return self._keys(block)[0]
 
-    def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(self, block: pa.Table, answers: Answers) -> pa.Table:
         keys, lengths = self._keys(block)
-        by_key, starts = buckets.group_equal(keys)
-        places = np.empty_like(by_key)
-        places[by_key] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+        entries, places = answers.to(keys)
         root, ngrams = places[0], places[1:].reshape(self._order, -1)
-        tickets, *values = buckets.unpack(answers, 4)
-        entries = np.zeros((3, len(starts)), np.uint64)
-        entries[:, tickets & 0xFFFFFFFF] = values
         counts, totals, log_backoffs = *entries[:2].view(np.int64), entries[2].view(np.float64)
 
         def log_probabilities(order: int, tokens: np.ndarray) -> np.ndarray:
             if order == 0:
                 return np.zeros(len(tokens))
             contexts = ngrams[order - 2][tokens - 1] if order > 1 else np.full(len(tokens), root)
-            count = counts[ngrams[order - 1][tokens]]
-            seen = count > 0
+            count, total = counts[ngrams[order - 1][tokens]], totals[contexts]
+            # Only where two hashes collide can an n-gram be found without its context.
+            seen = (count > 0) & (count <= total)
             kept = self._discounts[order - 1].take(count[seen], mode="clip") * count[seen]
             result = log_backoffs[contexts]
-            result[seen] = np.log10(kept / totals[contexts[seen]])
+            result[seen] = np.log10(kept / total[seen])
             result[~seen] += log_probabilities(order - 1, tokens[~seen])
             return result
 
@@ -328,18 +341,13 @@ def score_texts(docs: DataFrame, model: KatzModel, passes: int = SCORING_PASSES)
     blocks = buckets.bucket_count(spark, size, BLOCK_BYTES)
     # A small model is asked more than its buckets can take, so each is copied as often as needed.
     copies = size // _BYTES_PER_WORD * model.order // (_RECORDS_PER_BUCKET * model.buckets) + 1
-    first_copy = F.col("bucket") * copies
-    each_copy = F.explode(F.sequence(first_copy, first_copy + copies - 1)).alias("bucket")
-    scorer, entries = _Scorer(model, copies), model.entries().select(each_copy, "records")
+    scorer, entries = _Scorer(model), model.entries()
 
     def score_part(part: int) -> DataFrame:
         # A row's block follows from its values, so a repeated task finds the same blocks again.
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks * passes)).alias("bucket")
         rows = docs.select(block, F.col("doc_id").cast("long"), "text")
         own = rows.where(F.floor(F.col("bucket") / blocks) == part).groupBy("bucket")
-        questions = own.applyInArrow(lambda rows: scorer.ask(rows), buckets.PACKED)
-        meeting = questions.groupBy("bucket").cogroup(entries.groupBy("bucket"))
-        answered = own.cogroup(meeting.applyInArrow(_answer, buckets.PACKED).groupBy("bucket"))
-        return stored(answered.applyInArrow(lambda rows, got: scorer.score(rows, got), _SCORES))
+        return stored(entries.look_up(own, scorer.wanted, [1, 2, 3], scorer.score, _SCORES, copies))
 
     return reduce(DataFrame.union, map(score_part, range(passes)))
