@@ -1,7 +1,7 @@
 """The steps that all four tables share: parse, drop unreadable keys, keep the first repeat."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.reuse import with_costly_columns
 from tallyhouse.operators.dedup import keep_first
-from tallyhouse.schemas import TableSpec
+from tallyhouse.operators.joins import hot_values
+from tallyhouse.operators.ordered import number_ranges
+from tallyhouse.schemas import SRC_ORDER, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,6 +66,32 @@ class Cleaner:
         parsed = self._apply(first, self.rules().keys() - identifying)
         return parsed.select(*dict.fromkeys([*self.target.columns, *self.identity]))
 
+    def clean_in_ranges(self, raw: DataFrame) -> DataFrame:
+        """As `clean`, in partitions that are rising ranges of the one key and the source order.
+
+        Repeats share their key, so the shuffle that sorts the rows also brings repeats together.
+        A hot key alone loses its repeats beforehand, which frees its rows to span several ranges.
+        """
+        (key,) = self.keys
+        identifying = {*self.identity, *self.by_products} - {key}
+        rows, ranges = self._apply(raw, [key]).where(self.has_keys()), [key]
+        if hot := hot_values(rows, [key])[key]:
+            is_hot = F.col(key).isin(hot)
+            crowd = self._apply(rows.where(is_hot).withColumn("raw", F.struct("*")), identifying)
+            spread = keep_first(crowd, self.identity).select("raw.*", F.col(SRC_ORDER).alias("_at"))
+            rows = rows.where(~is_hot).unionByName(spread, allowMissingColumns=True)
+            ranges.append("_at")
+        ranged = self._apply(rows.repartitionByRange(*ranges), identifying)
+        first = keep_first(ranged, list(dict.fromkeys([*ranges, *self.identity])))
+        parsed = self._apply(first, self.rules().keys() - identifying - {key})
+        return parsed.select(*self.target.columns)
+
+    def numbered(self, raw: DataFrame, name: str, columns: Iterable[str]) -> DataFrame:
+        """The key and `columns` of the clean rows, numbered in `name` by key and source order."""
+        order = [*self.keys, SRC_ORDER]
+        rows = self.clean_in_ranges(raw).select(*dict.fromkeys([*order, *columns]))
+        return number_ranges(rows, order, name).drop(SRC_ORDER)
+
     def store(self, raw: DataFrame, warehouse: Warehouse, label: str = "load") -> DataFrame:
         """Replace the stored clean table, log what was dropped, and return it as stored."""
         stored = warehouse.table(self.target).replace(self.clean(raw), label)

@@ -19,7 +19,7 @@ _DERIVATIONS = {
         layers.clean(TRANSACTIONS.per("merchant_id")), layers.categories()
     ),
     schemas.DIM_USERS: lambda layers: tables.user_dimension(layers.clean(CUSTOMERS)),
-    schemas.FACTS: lambda layers: tables.fact_table(layers.transactions()),
+    schemas.FACTS: lambda layers: tables.fact_table(layers.fact_sources()),
 }
 
 
@@ -60,9 +60,14 @@ class Layers:
         """The facts for reports that don't need `transaction_key`, which takes a global sort."""
         return tables.fact_rows(self.transactions())
 
+    def fact_sources(self, *needed: str) -> DataFrame:
+        """The clean transactions for `fact_table`, numbered in the shuffle that drops repeats."""
+        columns = (tables.FACT_SOURCES[name] for name in needed or tables.FACT_SOURCES)
+        return TRANSACTIONS.numbered(self.raw(TRANSACTIONS.source), schemas.FACTS.serial, columns)
+
     def numbered_facts(self, *needed: str) -> DataFrame:
         """The facts with `transaction_key`. Naming the columns needed spares parsing the others."""
-        return tables.number_facts(_narrowed(self.facts(), needed, "id", schemas.SRC_ORDER))
+        return tables.fact_table(self.fact_sources(*needed))
 
     def customers(self) -> DataFrame:
         """The customer dimension for reports that don't need `user_key`."""
@@ -101,6 +106,9 @@ class StoredLayers(Layers):
     def facts(self) -> DataFrame:
         return self.numbered_facts()
 
+    def fact_sources(self, *needed: str) -> DataFrame:
+        return self.transactions()
+
     def numbered_facts(self, *needed: str) -> DataFrame:
         return self.warehouse.read(schemas.FACTS)
 

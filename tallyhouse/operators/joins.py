@@ -32,7 +32,7 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def _hot_values(key: str, most: int) -> Column:
+def _frequent(key: str, most: int) -> Column:
     """The values that each hold at least one `most`-th of the rows."""
     tracked = min(max(10 * most, 10_000), 1_000_000)
     frequent = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(tracked))
@@ -40,6 +40,17 @@ def _hot_values(key: str, most: int) -> Column:
     return F.filter(frequent, lambda value: value["count"] >= enough)["item"].alias(key)
 
 
+def hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+    """For each of the `keys`, the values that would fill a shuffle partition, as a sample has them.
+
+    There are no more of them than partitions, or than 1 / `ALWAYS_HOT_SHARE`.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(partitions, round(1 / ALWAYS_HOT_SHARE))
+    hot = rows.sample(_SAMPLED_SHARE, seed=0).agg(*(_frequent(key, most) for key in keys)).first()
+    return {key: hot[key] or [] for key in keys}
+
+
 def salted_lookups(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Lookup:
     """A `lookup_join` that spreads the hot values in `rows` of its first column, one of `keys`.
 
@@ -47,9 +58,7 @@ def salted_lookups(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str
     are salted by their `spread_by` columns, and its lookup row is copied once per salt. Finding
     those values scans `rows` now. They only affect speed, so a sample serves.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = max(partitions, round(1 / ALWAYS_HOT_SHARE))
-    hot = rows.sample(_SAMPLED_SHARE, seed=0).agg(*(_hot_values(key, most) for key in keys)).first()
+    hot = hot_values(rows, keys)
 
     def join(
         left: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"

@@ -5,6 +5,7 @@ is processed alone; what it needs from the blocks before it is one summary row p
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,28 +18,51 @@ from tallyhouse.sources.scratch import materialize
 _POSITION_MASK = 2**33 - 1
 
 
+def _stored_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows, written down with their partition as `_block` and sorted `_position` there."""
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    places = {"_block": F.spark_partition_id(), "_position": position}
+    return materialize(rows.sortWithinPartitions(*order).withColumns(places))
+
+
 def _sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows with `_block`, which rises with `order`, and `_position` within the block.
 
     Block borders come from sampling, so the result is written down to fix them for all readers.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    placed = ordered.withColumns({"_block": F.spark_partition_id(), "_position": position})
-    return materialize(placed)
+    return _stored_blocks(rows.repartitionByRange(*order), order)
 
 
 def _before(partition: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _row_number(sizes: Mapping[int, int], start: int) -> Column:
+    """A row's number from the sizes of the blocks, of which there is one per shuffle partition."""
+    starts = np.cumsum([start, *(sizes.get(block, 0) for block in range(max(sizes, default=0)))])
+    return F.lit(starts)[F.col("_block")] + F.col("_position")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows from `start`, without gaps, in an `order` that has no ties."""
     blocks = _sorted_blocks(rows, order)
-    # One number per shuffle partition, whatever the size of the table.
-    sizes = dict(blocks.groupBy("_block").count().collect())
-    starts = np.cumsum([start, *(sizes.get(block, 0) for block in range(max(sizes, default=0)))])
-    number = F.lit(starts)[F.col("_block")] + F.col("_position")
+    number = _row_number(dict(blocks.groupBy("_block").count().collect()), start)
+    return blocks.select(number.alias(name), *rows.columns)
+
+
+def number_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """`number_rows` without its shuffle, for rows whose partitions are rising ranges of `order`.
+
+    Its columns are whole numbers without nulls. The borders of the partitions are checked, and
+    rows that turn out to lie otherwise are sorted after all.
+    """
+    blocks = _stored_blocks(rows, order)
+    first, last = (F.array(*(at(key, "_position") for key in order)) for at in (F.min_by, F.max_by))
+    summary = F.count("*").alias("size"), first.alias("first"), last.alias("last")
+    ranges = sorted(blocks.groupBy("_block").agg(*summary).collect())
+    if any(one.last > following.first for one, following in pairwise(ranges)):
+        return number_rows(blocks.select(rows.columns), order, name)
+    number = _row_number({own["_block"]: own.size for own in ranges}, 1)
     return blocks.select(number.alias(name), *rows.columns)
 
 

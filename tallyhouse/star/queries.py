@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layers import open_layers
-from tallyhouse.schemas import DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS, SRC_ORDER, TableSpec
+from tallyhouse.schemas import DIM_CARDS, DIM_MERCHANT, DIM_USERS, FACTS, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.star import tables
 
@@ -29,9 +29,6 @@ def dim_users(spark: SparkSession, data_dir: str, out: str | None = None) -> Dat
 
 def facts_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the fact table, whose keys run from 1 to the number of clean transactions."""
-    layers = open_layers(spark, data_dir)
-    columns = {*FACTS.columns, SRC_ORDER, "mcc"}
-    transactions = layers.transactions()
-    clean = layers.shared(transactions.select(*(c for c in transactions.columns if c in columns)))
+    clean = open_layers(spark, data_dir).fact_sources()
     table = Warehouse.at(spark, out).table(FACTS)
     return table.replace(tables.fact_table(clean), expected_rows=clean.count())

@@ -8,6 +8,9 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.schemas import DIM_CARDS, DIM_USERS, FACTS, SRC_ORDER
 
+# The columns of a clean transaction that its fact takes over, by their names in the fact table.
+FACT_SOURCES = {name: name for name in FACTS.columns if name != FACTS.serial} | {"mcc_id": "mcc"}
+
 
 def card_dimension(cards: DataFrame) -> DataFrame:
     """One row per card, whether or not it has a known owner. Numbers are not masked."""
@@ -58,8 +61,7 @@ def user_dimension(users: DataFrame) -> DataFrame:
 
 def fact_rows(transactions: DataFrame) -> DataFrame:
     """The facts with `src_order` in place of their surrogate key, which few reports need."""
-    columns = (name for name in FACTS.columns if name != FACTS.serial)
-    return transactions.withColumnRenamed("mcc", "mcc_id").select(SRC_ORDER, *columns)
+    return transactions.withColumnRenamed("mcc", "mcc_id").select(SRC_ORDER, *FACT_SOURCES)
 
 
 def number_facts(facts: DataFrame, start: int = 1) -> DataFrame:
@@ -68,5 +70,10 @@ def number_facts(facts: DataFrame, start: int = 1) -> DataFrame:
 
 
 def fact_table(transactions: DataFrame) -> DataFrame:
-    """One numbered fact per clean transaction, whether or not its ids match a dimension."""
+    """One numbered fact per clean transaction, whether or not its ids match a dimension.
+
+    Transactions that were given their `transaction_key` during cleaning aren't sorted again.
+    """
+    if FACTS.serial in transactions.columns:
+        return transactions.withColumnRenamed("mcc", "mcc_id")
     return number_facts(fact_rows(transactions))

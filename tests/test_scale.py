@@ -5,17 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning import CLEANERS
+from tallyhouse.cleaning import CLEANERS, TRANSACTIONS
 from tallyhouse.layers import Layers
 from tallyhouse.marts import queries as marts
 from tallyhouse.marts.definitions import MART_VIEWS
 from tallyhouse.models.recommendations import read_rankings
 from tallyhouse.operators.joins import lookup_join, null_safe_join, salted_lookups
-from tallyhouse.operators.ordered import with_earlier
+from tallyhouse.operators.ordered import number_ranges, with_earlier
 from tallyhouse.plans.queries import build_star_schema
 from tallyhouse.plans.views import publish_views
 from tallyhouse.risk.sequences import velocity_alerts
-from tallyhouse.schemas import DIM_CARDS, FACTS
+from tallyhouse.schemas import DIM_CARDS, FACTS, RAW_TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, physical_plan, table
 
@@ -135,3 +135,30 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, sample_dir, c
     output = capsys.readouterr().out
     assert not re.search(r"- Project \[.*RLIKE", output)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", output))) < 8000
+
+
+def test_one_range_shuffle_drops_repeated_transactions_and_sorts_the_rest(static, sample_dir):
+    rows = TRANSACTIONS.clean_in_ranges(Layers(static, sample_dir).raw(RAW_TRANSACTIONS))
+    assert re.findall(r"Exchange (\w+)", physical_plan(rows)) == ["rangepartitioning"]
+
+
+def test_a_hot_transaction_id_spans_ranges_and_is_numbered_like_any_other(static):
+    def transaction(place):
+        """A third of the rows share an id, and another third are copies of one row."""
+        id_, card = [(500, place % 2000), (900, 1), (place * 7 % 1999, 1)][place % 3]
+        return dict(id=f"{id_}.0" if place % 2 else str(id_), card_id=str(card))
+
+    rows = [transaction(place) for place in range(9000)]
+    first = dict.fromkeys((int(float(row["id"])), int(row["card_id"])) for row in rows)
+    ordered = sorted(first, key=lambda identity: identity[0])
+    raw = table(static, RAW_TRANSACTIONS, rows)
+    assert largest_share(TRANSACTIONS.clean_in_ranges(raw).select("id")) < 0.1
+    assert_same_rows(
+        TRANSACTIONS.numbered(raw, "number", ["card_id"]).collect(),
+        ((number, *identity) for number, identity in enumerate(ordered, 1)),
+    )
+
+
+def test_rows_that_do_not_lie_in_ranges_are_still_numbered_in_order(static):
+    numbered = number_ranges(static.range(200).repartition(5, "id"), ["id"], "number")
+    assert_same_rows(numbered.collect(), enumerate(range(200), 1))
