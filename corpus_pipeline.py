@@ -5,6 +5,10 @@ return the columns that they were given, whatever their names. Every stage reads
 turns an empty table into an empty one.
 """
 
+import argparse
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,11 @@ from tallyhouse.llm.queries import read_table, token_pieces
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.tasks import lean_writes
-from tallyhouse.sources.scratch import materialize_alone, release
+from tallyhouse.session import get_session
+from tallyhouse.sources import files
+from tallyhouse.sources.scratch import materialize_alone, release, scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,3 +89,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*superseded)
         superseded = [docs]
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """As `run`, but each result stays in `folder`, under its stage's name, and is made only once.
+
+    A result gets that name when it is whole, so a stopped run resumes with the stage that it was
+    in. What that had written stays in `_unfinished`. New documents need a new `folder`.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result, attempt = f"{folder}/{name}", f"{folder}/_unfinished/{name}-{uuid.uuid4().hex}"
+        if not files.exists(spark, result):
+            with scratch_scope(), lean_writes(spark):
+                stage(spark, docs, sf_dir).write.parquet(attempt)
+            files.move(spark, attempt, result)
+        docs = spark.read.parquet(files.escape_glob(result))
+        log.info("%s: %d rows", name, docs.count())
+    return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("results", help="the folder for each stage's result; reuse it to resume")
+    chosen = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run_into(get_session(), chosen.data, chosen.results)
+
+
+if __name__ == "__main__":
+    main()

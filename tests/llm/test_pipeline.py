@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm.tasks import stored
 from tallyhouse.sources.scratch import small_table
+from tests.faults import Stopped
 from tests.llm.corpus import assert_columns_survive, with_clashing_columns
 from tests.support import sql_rows
 
@@ -93,3 +94,28 @@ def test_a_run_keeps_most_documents_but_no_two_of_one_text(spark, sample_dir):
     texts = dict(sql_rows("SELECT doc_id, text FROM documents", sample_dir))
     packed = corpus_pipeline.run(spark, sample_dir).where("piece = 0").collect()
     assert 0.8 * len(texts) < len({texts[row.doc_id] for row in packed}) == len(packed) < len(texts)
+
+
+def test_a_stopped_run_repeats_only_its_unfinished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    folder, started, move = f"{tmp_path}/results [1]", [], corpus_pipeline.files.move
+
+    def dropping(divisor):
+        def stage(spark, docs, sf_dir):
+            started.append(divisor)
+            return docs.where(f"doc_id % {divisor} > 0")
+
+        return f"without_{divisor}", stage
+
+    def stop_after_writing_the_second(spark, source, target):
+        if len(started) == 2:
+            raise Stopped
+        move(spark, source, target)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(2), dropping(3)])
+    monkeypatch.setattr(corpus_pipeline.files, "move", stop_after_writing_the_second)
+    with pytest.raises(Stopped):
+        corpus_pipeline.main([sample_dir, folder])
+    kept = corpus_pipeline.run_into(spark, sample_dir, folder)
+    expected = "SELECT count(*) FROM documents WHERE doc_id % 6 IN (1, 5)"
+    assert [(kept.count(),)] == sql_rows(expected, sample_dir)
+    assert started == [2, 3, 3]
