@@ -155,8 +155,7 @@ def _frequencies(counts: DataFrame) -> DataFrame:
 
 def _stored_ngrams(model: KatzModel, counts: DataFrame, bucket_count: int) -> KeyedTable:
     """The counted n-grams. Counting has thinned out its buckets, so neighbours are merged."""
-    size = model.buckets * _ENTRIES_PER_BUCKET
-    merged = max(bucket_count // buckets.bucket_count(model.spark, size, _NGRAMS_PER_BUCKET), 1)
+    merged = max(bucket_count * _NGRAMS_PER_BUCKET // (model.buckets * _ENTRIES_PER_BUCKET), 1)
     bucket = F.floor(F.col("bucket") / merged).alias("bucket")
     rows = counts.dropna(subset="bucket").select(bucket, "records")
     return KeyedTable(rows, 3, lambda keys: buckets.bucket_of(keys, bucket_count) // merged)
