@@ -2,9 +2,11 @@
 
 As a Spark row, such a record would cost several times the word itself. So a task sends one row
 per bucket, with all its records for that bucket. Their bytes are laid out plane by plane, which
-lets shuffle compression remove what small or sorted numbers have in common.
+lets shuffle compression remove what sorted numbers have in common. Planes of zeros are left out:
+a row starts with one byte per field, whose bits tell which planes follow.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 
@@ -77,22 +79,40 @@ def pack(buckets: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
     if np.any(narrow[1:] < narrow[:-1]):
         order = np.argsort(narrow, kind="stable")
         narrow, fields = narrow[order], [field[order] for field in fields]
-    planes = np.empty((len(fields), 8, len(narrow)), np.uint8)
-    for own, field in zip(planes, fields):
-        own[:] = np.ascontiguousarray(field).view(np.uint8).reshape(-1, 8).T
-    starts = run_starts(narrow)
-    ranges = pairwise([*starts.tolist(), len(narrow)])
-    records = pa.array([planes[..., a:b].copy().tobytes() for a, b in ranges], pa.binary())
-    return pa.record_batch({"bucket": narrow[starts].astype(np.int64), "records": records})
+    return pack_runs(narrow, *fields)
+
+
+def pack_runs(buckets: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+    """As `pack`, without sorting: each run of records of one bucket becomes a row."""
+    fields = [np.ascontiguousarray(field).view(np.uint64) for field in fields]
+    is_used = np.array([np.bitwise_or.reduce(field) for field in fields]).view(np.uint8) > 0
+    # One plane always stays, to tell the number of records.
+    is_used[0] = True
+    planes = np.empty((is_used.sum(), len(buckets)), np.uint8)
+    for plane, number in zip(planes, np.flatnonzero(is_used)):
+        plane[:] = fields[number // 8].view(np.uint8)[number % 8 :: 8]
+    header, starts = np.packbits(is_used).tobytes(), run_starts(buckets)
+    ranges = pairwise([*starts.tolist(), len(buckets)])
+    records = pa.array([header + planes[:, a:b].copy().data for a, b in ranges], pa.binary())
+    return pa.record_batch({"bucket": buckets[starts].astype(np.int64), "records": records})
 
 
 def unpack(rows: pa.Table, width: int) -> np.ndarray:
     """The `width` fields of all records in `PACKED` rows, as unsigned numbers."""
-    parts = [b"", *rows["records"].to_numpy()]
-    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(8 * width, -1) for part in parts])
-    fields = np.empty((width, planes.shape[1], 8), np.uint8)
-    for number, plane in enumerate(planes):
-        fields[number // 8, :, number % 8] = plane
+    by_header = defaultdict(list)
+    for row in rows["records"].to_numpy():
+        by_header[row[:width]].append(row)
+    layouts = []
+    for header, own in by_header.items():
+        used = np.flatnonzero(np.unpackbits(np.frombuffer(header, np.uint8))).tolist()
+        parts = [np.frombuffer(row, np.uint8, -1, width).reshape(len(used), -1) for row in own]
+        layouts.append((used, np.concatenate(parts, axis=1)))
+
+    fields, done = np.zeros((width, sum(planes.shape[1] for _, planes in layouts), 8), np.uint8), 0
+    for used, planes in layouts:
+        for number, plane in zip(used, planes):
+            fields[number // 8, done : done + len(plane), number % 8] = plane
+        done += planes.shape[1]
     return fields.view(np.uint64)[:, :, 0]
 
 

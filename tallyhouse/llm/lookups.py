@@ -2,7 +2,7 @@
 
 A group of askers sends each of its distinct keys once, so a frequent key is no hot key. A question
 carries a ticket, with the group in its high half and the key's place among the group's sorted keys
-in the low one. Only tickets and values travel back, and only for the keys that were found.
+in the low one. Only places and values travel back, and only for the keys that were found.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,7 +27,7 @@ class Answers:
     """What a table has sent back to one group of askers."""
 
     def __init__(self, rows: pa.Table, fields: int):
-        self._tickets, *self._values = buckets.unpack(rows, fields + 1)
+        self._places, *self._values = buckets.unpack(rows, fields + 1)
 
     def to(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The fields of the distinct keys that were asked, 0 if absent, and each key's place."""
@@ -35,15 +35,14 @@ class Answers:
         places = np.empty_like(by_key)
         places[by_key] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
         fields = np.zeros((len(self._values), len(starts)), np.uint64)
-        found = (self._tickets & 0xFFFFFFFF).view(np.int64)
         for field, values in zip(fields, self._values):
-            field[found] = values
+            field[self._places.view(np.int64)] = values
         return fields, places
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """`PACKED` rows of records of `width` fields. The first is a unique key in its `home` bucket."""
+    """`PACKED` records of `width` fields. The first is a unique key, in its `home` bucket."""
 
     rows: DataFrame
     width: int
@@ -81,7 +80,7 @@ class KeyedTable:
             places = found.drop_null().to_numpy()
             tickets = tickets[found.is_valid().to_numpy(zero_copy_only=False)]
             values = (records[field].take(places) for field in fields)
-            return pa.table(buckets.pack(tickets >> 32, tickets, *values))
+            return pa.table(buckets.pack_runs(tickets >> 32, tickets & 0xFFFFFFFF, *values))
 
         def receive(rows: pa.Table, answers: pa.Table) -> pa.Table:
             return finish(rows, Answers(answers, len(fields)))

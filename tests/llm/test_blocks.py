@@ -46,6 +46,13 @@ def test_packed_records_arrive_unchanged_in_their_buckets(records):
     assert np.array_equal(buckets.unpack(packed, 3), fields[:, np.argsort(own, kind="stable")])
 
 
+def test_rows_that_left_out_different_planes_are_unpacked_together():
+    parts = np.array([[[0, 0], [0, 0]], [[1, 300], [0, 2**40]], [[2**63, 5], [7, 0]]], np.uint64)
+    packed = pa.Table.from_batches(buckets.pack(np.zeros(2, int), *part) for part in parts)
+    assert [len(row) for row in packed["records"].to_pylist()] == [4, 8, 8]
+    assert np.array_equal(buckets.unpack(packed, 2), np.hstack(parts))
+
+
 def test_a_block_exceeds_its_size_by_one_text_at_most(spark):
     def measure(texts):
         return [len(text) for text in texts], [sum(map(len, texts[:-1]))] * len(texts)
