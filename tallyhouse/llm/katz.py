@@ -64,8 +64,9 @@ class KatzModel:
     """A trained model in `folder`.
 
     Its table `entries` is partitioned into buckets by key. For each stored n-gram it has the count
-    and, where longer ones continue it, its total and log10 backoff weight as a context. The few
-    rows of `frequencies` tell how many n-grams of each order were seen how often, stored or not.
+    and, where longer ones continue it, its log10 backoff weight and the surplus of its total over
+    that count. The few rows of `frequencies` tell how many n-grams of each order were seen how
+    often, stored or not.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -78,7 +79,7 @@ class KatzModel:
         self.buckets = sum(row.stored for row in self._frequencies) // _ENTRIES_PER_BUCKET + 1
 
     def entries(self) -> KeyedTable:
-        """Records of key, count, total and log10 backoff weight."""
+        """Records of key, count, surplus and log10 backoff weight."""
         rows = self.spark.read.schema(buckets.PACKED).parquet(escape_glob(f"{self.folder}/entries"))
         return KeyedTable(rows, 4, partial(buckets.bucket_of, count=self.buckets))
 
@@ -111,7 +112,7 @@ def _suffixes(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
 def _count_ngrams(
     docs: DataFrame, order: int, min_count: int, own_keys: range, bucket_count: int
 ) -> DataFrame:
-    """The n-grams to store of a range of keys and, in rows without a bucket, `_FREQUENCIES` of all.
+    """A key range's n-grams to store and, in rows without a bucket, the `_FREQUENCIES` of all.
 
     A record has the key, the context's key and a tally: the count times `order`, plus n - 1.
     """
@@ -120,18 +121,18 @@ def _count_ngrams(
         keys, _ = _ngram_keys(texts, order)
         own = np.flatnonzero((keys >= own_keys[0]) & (keys <= own_keys[-1]) & (keys != _NOTHING))
         by_key, starts = buckets.group_equal(keys.take(own))
-        levels, tokens = np.divmod(own[by_key[starts]], keys.shape[1])
-        distinct = keys[levels, tokens]
-        contexts = np.where(levels > 0, keys[levels - 1, tokens - 1], _ROOT)
-        tallies = np.diff(starts, append=len(own)) * order + levels
+        at, before = own[by_key[starts]], np.roll(keys, (1, 1), axis=(0, 1))
+        before[0] = _ROOT
+        distinct, contexts = keys.take(at), before.take(at)
+        tallies = np.diff(starts, append=len(own)) * order + at // keys.shape[1]
         yield buckets.pack(buckets.bucket_of(distinct, bucket_count), distinct, contexts, tallies)
 
     def count_bucket(rows: pa.Table) -> pa.Table:
         keys, contexts, tallies = buckets.unpack(rows, 3)
-        counts, levels = np.divmod(tallies.view(np.int64), order)
+        tallies = tallies.view(np.int64)
         by_key, starts = buckets.group_equal(keys)
-        at, counts = by_key[starts], np.add.reduceat(counts[by_key], starts)
-        levels = levels[at]
+        at, counts = by_key[starts], np.add.reduceat(tallies[by_key] // order, starts)
+        levels = tallies[at] % order
         is_stored = (counts >= min_count) | (levels == 0)
 
         kinds = np.minimum(counts, MAX_DISCOUNTED + 2) * order + levels
@@ -227,11 +228,12 @@ def _entries(ngrams: KeyedTable, weights: KeyedTable, order: int, bucket_count:
 
     def merge(ngram_rows: pa.Table, weight_rows: pa.Table) -> pa.Table:
         (keys, _, tallies), contexts = buckets.unpack(ngram_rows, 3), buckets.unpack(weight_rows, 3)
-        counts = np.pad([keys, tallies // order], [(0, 2), (0, 0)])
-        fields = np.hstack([counts, np.insert(contexts, 1, 0, axis=0)])
+        counted = np.pad([keys, tallies // order], [(0, 2), (0, 0)])
+        fields = np.hstack([counted, np.insert(contexts, 1, 0, axis=0)])
         by_key, starts = buckets.group_equal(fields[0])
-        keys, *values = (np.bitwise_or.reduceat(field[by_key], starts) for field in fields)
-        return pa.table(buckets.pack(buckets.bucket_of(keys, bucket_count), keys, *values))
+        keys, counts, totals, logs = (np.bitwise_or.reduceat(own[by_key], starts) for own in fields)
+        homes, surplus = buckets.bucket_of(keys, bucket_count), np.maximum(totals, counts) - counts
+        return pa.table(buckets.pack(homes, keys, counts, surplus, logs))
 
     return ngrams.by_bucket().cogroup(weights.by_bucket()).applyInArrow(merge, buckets.PACKED)
 
@@ -297,7 +299,8 @@ class _Scorer:
         keys, lengths = self._keys(block)
         entries, places = answers.to(keys)
         root, ngrams = places[0], places[1:].reshape(self._order, -1)
-        counts, totals, log_backoffs = *entries[:2].view(np.int64), entries[2].view(np.float64)
+        counts, surplus, log_backoffs = *entries[:2].view(np.int64), entries[2].view(np.float64)
+        totals = counts + surplus
 
         def log_probabilities(order: int, tokens: np.ndarray) -> np.ndarray:
             if order == 0:
