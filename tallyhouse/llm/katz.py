@@ -9,17 +9,20 @@ also the context of its first word. N-grams are known by 64-bit hashes.
 
 No part of the model is broadcast or collected. Sums are taken within a block of texts or a bucket
 of n-grams before they are shuffled, and either asks for each distinct key once, so frequent words
-make no hot keys. Both jobs take several passes, each of which shuffles a part and frees it again.
+make no hot keys. All jobs take several passes, each of which shuffles a part and frees it again.
+
+`train_katz` stores a model, by which `score_texts` scores any texts later. Where the texts to score
+are known beforehand, `score_corpus` gives the same scores in much less scratch space.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import buckets
@@ -30,7 +33,7 @@ from tallyhouse.sources.files import escape_glob
 from tallyhouse.sources.scratch import release, scratch_folder
 
 ORDER = 3
-MIN_COUNT = 2
+MIN_COUNT = 1
 # Counts above this are taken as reliable and aren't discounted.
 MAX_DISCOUNTED = 5
 # With these, a pass of a trigram model shuffles about twice the size of the corpus as Parquet.
@@ -42,6 +45,7 @@ _ROOT, _NOTHING, _END = np.arange(3, dtype=np.uint64) << 62
 _RECORDS_PER_BUCKET, _NGRAMS_PER_BUCKET, _ENTRIES_PER_BUCKET = 1 << 19, 1 << 18, 1 << 15
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False}
 _BYTES_PER_WORD = 6
+_GROUPS_PER_CORE = 8
 _FREQUENCIES = ["order", "times", "ngrams", "occurrences", "stored"]
 _COUNTS = ", ".join([buckets.PACKED, *(f"{name} long" for name in _FREQUENCIES)])
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -60,7 +64,20 @@ def good_turing(ngrams_with_count: Mapping[int, int]) -> np.ndarray:
     return np.array([1, *np.where((factors > 0) & (factors < 1), factors, 1), 1], float)
 
 
-class KatzModel:
+class _Statistics:
+    """What follows from the `_FREQUENCIES` of a corpus alone."""
+
+    def __init__(self, frequencies: list[Row], order: int):
+        self._frequencies, self.order = frequencies, order
+        unigrams = [row for row in frequencies if row.order == 1]
+        self.tokens = sum(row.occurrences for row in unigrams)
+        self.vocabulary_size = sum(row.ngrams for row in unigrams)
+
+    def discounts(self, order: int) -> np.ndarray:
+        return good_turing({r.times: r.ngrams for r in self._frequencies if r.order == order})
+
+
+class KatzModel(_Statistics):
     """A trained model in `folder`.
 
     Its table `entries` is partitioned into buckets by key. For each stored n-gram it has the count
@@ -71,21 +88,15 @@ class KatzModel:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._frequencies = spark.read.parquet(escape_glob(f"{folder}/frequencies")).collect()
-        unigrams = [row for row in self._frequencies if row.order == 1]
-        self.order = max((row.order for row in self._frequencies), default=1)
-        self.tokens = sum(row.occurrences for row in unigrams)
-        self.vocabulary_size = sum(row.ngrams for row in unigrams)
-        self.buckets = sum(row.stored for row in self._frequencies) // _ENTRIES_PER_BUCKET + 1
+        frequencies = spark.read.parquet(escape_glob(f"{folder}/frequencies")).collect()
+        super().__init__(frequencies, max((row.order for row in frequencies), default=1))
+        self.buckets = sum(row.stored for row in frequencies) // _ENTRIES_PER_BUCKET + 1
 
     def entries(self) -> KeyedTable:
         """Records of key, count, surplus and log10 backoff weight."""
         rows = self.spark.read.schema(buckets.PACKED).parquet(escape_glob(f"{self.folder}/entries"))
         return KeyedTable(rows, 4, partial(buckets.bucket_of, count=self.buckets))
 
-    def discounts(self, order: int) -> np.ndarray:
-        return good_turing({r.times: r.ngrams for r in self._frequencies if r.order == order})
-
 
 def _ngram_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Per order, the key of the n-gram that ends at each token; and the tokens of each text.
@@ -109,6 +120,23 @@ def _suffixes(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return np.where(contexts == _ROOT, _ROOT, keys - buckets.scramble(contexts))
 
 
+def _block_keys(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """`_ngram_keys` of a block's texts, in one row that starts with the empty context."""
+    texts = block["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+    keys, lengths = _ngram_keys(texts, order)
+    return np.append(_ROOT, keys), lengths
+
+
+def _bucket_frequencies(
+    counts: np.ndarray, levels: np.ndarray, is_stored: np.ndarray, order: int
+) -> pa.Table:
+    kinds = np.minimum(counts, MAX_DISCOUNTED + 2) * order + levels
+    amounts = counts > 0, counts, is_stored
+    sums = np.array([np.bincount(kinds, each) for each in amounts], np.int64)
+    met = np.flatnonzero(sums[0])
+    return pa.table([met % order + 1, met // order, *sums[:, met]], _FREQUENCIES)
+
+
 def _count_ngrams(
     docs: DataFrame, order: int, min_count: int, own_keys: range, bucket_count: int
 ) -> DataFrame:
@@ -134,11 +162,7 @@ def _count_ngrams(
         at, counts = by_key[starts], np.add.reduceat(tallies[by_key] // order, starts)
         levels = tallies[at] % order
         is_stored = (counts >= min_count) | (levels == 0)
-
-        kinds = np.minimum(counts, MAX_DISCOUNTED + 2) * order + levels
-        sums = np.array([np.bincount(kinds, each) for each in (None, counts, is_stored)], np.int64)
-        met = np.flatnonzero(sums[0])
-        frequencies = pa.table([met % order + 1, met // order, *sums[:, met]], _FREQUENCIES)
+        frequencies = _bucket_frequencies(counts, levels, is_stored, order)
 
         at, tallies = at[is_stored], counts[is_stored] * order + levels[is_stored]
         homes = buckets.bucket_of(keys[at], bucket_count)
@@ -247,10 +271,10 @@ def train_katz(
 ) -> KatzModel:
     """Count every n-gram of every `text` and store the model in a new `folder`, or in scratch.
 
-    As Katz proposes, n-grams of two or more words seen fewer than `min_count` times are discounted
-    to zero. They still enter the Good-Turing statistics and their context's total, and their mass
-    goes to its backoff weight, so each context's probabilities sum to exactly 1. `min_count=1`
-    stores them all. The number of `passes` trades scans for scratch space and changes no result.
+    By default all are stored. With a higher `min_count`, rarer n-grams of two or more words are
+    discounted to zero. They still enter the Good-Turing statistics and their context's total, and
+    their mass goes to its backoff weight, so each context's probabilities sum to exactly 1. The
+    number of `passes` trades scans for scratch space and changes no result.
 
     A null text is empty, and repeated rows count each time. Without any row, all words are unknown.
     """
@@ -282,25 +306,31 @@ def train_katz(
 class _Scorer:
     """What a block of documents does before and after its n-grams are looked up."""
 
-    def __init__(self, model: KatzModel):
+    def __init__(self, model: _Statistics):
         self._order = model.order
         self._discounts = [model.discounts(n) for n in range(1, model.order + 1)]
         self._smoothed_tokens = model.tokens + model.vocabulary_size + 1
 
-    def _keys(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        texts = block["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-        keys, lengths = _ngram_keys(texts, self._order)
-        return np.append(_ROOT, keys), lengths
-
     def wanted(self, block: pa.Table) -> np.ndarray:
-        return self._keys(block)[0]
+        return _block_keys(block, self._order)[0]
 
     def score(self, block: pa.Table, answers: Answers) -> pa.Table:
-        keys, lengths = self._keys(block)
+        keys, lengths = _block_keys(block, self._order)
         entries, places = answers.to(keys)
-        root, ngrams = places[0], places[1:].reshape(self._order, -1)
         counts, surplus, log_backoffs = *entries[:2].view(np.int64), entries[2].view(np.float64)
-        totals = counts + surplus
+        return self.sum_up(block, lengths, places, counts, counts + surplus, log_backoffs)
+
+    def sum_up(
+        self,
+        block: pa.Table,
+        lengths: np.ndarray,
+        places: np.ndarray,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        log_backoffs: np.ndarray,
+    ) -> pa.Table:
+        """The `_SCORES`, from the entries of the distinct keys and each key's place among them."""
+        root, ngrams = places[0], places[1:].reshape(self._order, -1)
 
         def log_probabilities(order: int, tokens: np.ndarray) -> np.ndarray:
             if order == 0:
@@ -353,3 +383,177 @@ def score_texts(docs: DataFrame, model: KatzModel, passes: int = SCORING_PASSES)
         return stored(entries.look_up(own, scorer.wanted, [1, 2, 3], scorer.score, _SCORES, copies))
 
     return reduce(DataFrame.union, map(score_part, range(passes)))
+
+
+def _group_places(by_key: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct ones, from the result of `buckets.group_equal`."""
+    places = np.empty_like(by_key)
+    places[by_key] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(by_key)))
+    return places
+
+
+def _counts_for_blocks(
+    texts: DataFrame, order: int, part: int, passes: int, bucket_count: int
+) -> DataFrame:
+    """Count one key range, and tell each block the training count of each n-gram that it holds.
+
+    A record has a ticket, the key's place in the block's range times `passes` plus `part`, and four
+    times the count. To that, 2 is added if a held-out text has the n-gram, and 1 for exactly one
+    block, its owner. Rows without a bucket hold the `_FREQUENCIES`.
+    """
+    lowest, highest = 2**64 * part // passes, 2**64 * (part + 1) // passes - 1
+
+    def count_block(block: pa.Table) -> pa.Table:
+        keys, lengths = _block_keys(block, order)
+        trains = np.append(False, np.tile(np.repeat(block["trains"].to_numpy(), lengths), order))
+        trains &= keys != _NOTHING
+        own = np.flatnonzero((keys >= lowest) & (keys <= highest))
+        by_key, starts = buckets.group_equal(keys[own])
+        own = own[by_key]
+        at, counts = own[starts], np.add.reduceat(trains[own], starts, dtype=np.int64)
+        is_held_out = counts < np.diff(starts, append=len(own))
+        tallies = (counts * 2 + is_held_out) * order + np.maximum(at - 1, 0) // lengths.sum()
+        tickets = (block["bucket"][0].as_py() << 32) + np.arange(len(at)) * passes + part
+        keys = keys[at]
+        return pa.table(buckets.pack(buckets.bucket_of(keys, bucket_count), keys, tallies, tickets))
+
+    def count_bucket(rows: pa.Table) -> pa.Table:
+        keys, tallies, tickets = buckets.unpack(rows, 3)
+        by_key, starts = buckets.group_equal(keys)
+        tallies = tallies.view(np.int64)[by_key]
+        marked, levels = tallies // order, tallies[starts] % order
+        counts = np.add.reduceat(marked >> 1, starts)
+        is_held_out = np.bitwise_or.reduceat(marked, starts) & 1
+        replies = (counts * 4 + is_held_out * 2)[_group_places(by_key, starts)]
+        replies[by_key[starts]] += 1
+        sent = pa.table(buckets.pack_runs(tickets >> 32, tickets & 0xFFFFFFFF, replies))
+        frequencies = _bucket_frequencies(counts, levels, counts > 0, order)
+        return pa.concat_tables([sent, frequencies], promote_options="default").combine_chunks()
+
+    per_block = texts.groupBy("bucket").applyInArrow(count_block, buckets.PACKED)
+    return per_block.groupBy("bucket").applyInArrow(count_bucket, _COUNTS)
+
+
+class _CountedBlock:
+    """A block's distinct n-grams, with their counts and the places of their context and suffix."""
+
+    def __init__(self, block: pa.Table, count_rows: pa.Table, statistics: _Statistics, passes: int):
+        self._block, self._statistics = block, statistics
+        keys, self._lengths = _block_keys(block, statistics.order)
+        by_key, starts = buckets.group_equal(keys)
+        at, self._places = by_key[starts], _group_places(by_key, starts)
+
+        tickets, unordered = buckets.unpack(count_rows, 2).view(np.int64)
+        parts, replies = tickets % passes, np.empty(len(at), np.int64)
+        replies[offsets_of(np.bincount(parts))[parts] + tickets // passes] = unordered
+        self._counts = replies >> 2
+        self._is_held_out, self._is_owned = (replies & 2) > 0, (replies & 1) > 0
+        self._is_unseen = (self._counts == 0) & (at > 0) & (keys[at] != _NOTHING)
+
+        # One order lower, the suffix ends at the same token and the context at the one before.
+        tokens = self._lengths.sum()
+        levels, below = np.maximum(at - 1, 0) // tokens, at - tokens
+        before = np.where(at - 1 == levels * tokens, at - 1, below - 1)
+        self._suffixes, self._contexts = self._places.take([below, before], mode="clip")
+
+        discounts = np.array([statistics.discounts(n + 1) for n in range(statistics.order)])
+        self._kept = discounts[levels, np.minimum(self._counts, MAX_DISCOUNTED + 1)] * self._counts
+        self._counts[self._places[0]] = statistics.tokens
+        self._keys = keys[at]
+
+    def context_shares(self, bucket_count: int) -> pa.Table:
+        """Per context: its key, what the owned n-grams add to its two sums, a need and a ticket.
+
+        Only a held-out text can back off, so other contexts need no weight. Their total exceeds
+        their count only if nothing after them is discounted, which the undiscounted n-grams tell.
+        A need is twice the count of a context that the block depends on, plus 1 if it backs off.
+        """
+        size, contexts = len(self._keys), self._contexts
+        is_whole = (self._kept > 0) & (self._kept + 1e-9 >= self._counts)
+        given = np.flatnonzero(self._is_owned & (self._kept > 0))
+        given = given[is_whole[given] | self._is_held_out[contexts[given]]]
+        kept, covered = (
+            np.bincount(contexts[given], self._kept[ngrams], size).astype(np.float64)
+            for ngrams in (given, self._suffixes[given])
+        )
+        needs = np.zeros(size, np.int64)
+        for backs_off, needed in enumerate([contexts[is_whole], contexts[self._is_unseen]]):
+            needs[needed] = self._counts[needed] * 2 + backs_off
+        at = np.flatnonzero((kept > 0) | (needs > 1))
+        tickets = (self._block["bucket"][0].as_py() << 32) + at * (needs[at] > 1)
+        fields = self._keys[at], kept[at], covered[at], needs[at], tickets
+        return pa.table(buckets.pack(buckets.bucket_of(fields[0], bucket_count), *fields))
+
+    def score(self, sum_rows: pa.Table) -> pa.Table:
+        records = buckets.unpack(sum_rows, 3)
+        at, (kept, covered) = records[0].view(np.int64), records[1:].view(np.float64)
+        totals, logs = self._counts.copy(), np.zeros(len(self._keys))
+        totals[at] = _total(totals[at], kept)
+        shorter_totals = _total(totals[self._suffixes[at]], covered)
+        logs[at] = np.log10((1 - kept / totals[at]) / (1 - covered / shorter_totals))
+        scorer = _Scorer(self._statistics)
+        return scorer.sum_up(self._block, self._lengths, self._places, self._counts, totals, logs)
+
+
+def _sum_shares(rows: pa.Table) -> pa.Table:
+    """Send a context's sums to the blocks that back off there, or whose total they raise."""
+    keys, kept, covered, needs, tickets = buckets.unpack(rows, 5)
+    places = _group_places(*buckets.group_equal(keys))
+    kept, covered = (np.bincount(places, own.view(np.float64))[places] for own in (kept, covered))
+    counts, backs_off = needs.view(np.int64) >> 1, (needs & 1) > 0
+    at = np.flatnonzero((counts > 0) & (backs_off | (_total(counts, kept) > counts)))
+    tickets = tickets[at]
+    return pa.table(buckets.pack_runs(tickets >> 32, tickets & 0xFFFFFFFF, kept[at], covered[at]))
+
+
+def score_corpus(
+    docs: DataFrame, trains: Column, order: int = ORDER, passes: int = COUNTING_PASSES
+) -> DataFrame:
+    """`score_texts` of all rows, by the model of every n-gram of those where `trains` is true.
+
+    The further column `train_tokens` is that model's number of tokens. `trains` must be
+    deterministic; where it is null, the row is held out. The model is not stored under its keys,
+    which are most of its size. Each block is sent the counts of its own n-grams and the sums of the
+    contexts that it needs, and derives the keys from its texts again.
+    """
+    if min(order, passes) < 1:
+        raise ValueError("The order and the passes must be at least 1.")
+    spark, size = docs.sparkSession, buckets.text_bytes(docs)
+    expose_library(spark)
+    least = _GROUPS_PER_CORE * spark.sparkContext.defaultParallelism
+    bucket_count = max(size // _BYTES_PER_WORD // _RECORDS_PER_BUCKET + 1, least)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(size // BLOCK_BYTES + 1, least)))
+    is_training = trains.eqNullSafe(True).alias("trains")
+    texts = docs.select(block.alias("bucket"), F.col("doc_id").cast("long"), "text", is_training)
+
+    def in_passes(compute: Callable[..., pa.Table], schema: str, *tables) -> list[DataFrame]:
+        def one(part: int) -> DataFrame:
+            own = (t.where(F.col("bucket") % passes == part).groupBy("bucket") for t in tables)
+            return stored(reduce(lambda a, b: a.cogroup(b), own).applyInArrow(compute, schema))
+
+        return [one(part) for part in range(passes)]
+
+    count_parts = [
+        stored(_counts_for_blocks(texts, order, part, passes, bucket_count * order))
+        for part in range(passes)
+    ]
+    counted = reduce(DataFrame.union, count_parts)
+    statistics = _Statistics(_frequencies(counted).collect(), order)
+    counts = counted.dropna(subset="bucket").select("bucket", "records")
+
+    def share(block: pa.Table, rows: pa.Table) -> pa.Table:
+        return _CountedBlock(block, rows, statistics, passes).context_shares(bucket_count)
+
+    def score(block: pa.Table, rows: pa.Table) -> pa.Table:
+        is_sum = rows["is_sum"].to_numpy()
+        own = _CountedBlock(block, rows.filter(~is_sum), statistics, passes)
+        return own.score(rows.filter(is_sum))
+
+    shares = in_passes(share, buckets.PACKED, texts, counts)
+    sum_parts = in_passes(_sum_shares, buckets.PACKED, reduce(DataFrame.union, shares))
+    release(*shares)
+    sums = reduce(DataFrame.union, sum_parts).withColumn("is_sum", F.lit(True))
+    scores = in_passes(score, _SCORES, texts, counts.withColumn("is_sum", F.lit(False)).union(sums))
+    release(*count_parts, *sum_parts)
+    train_tokens = F.lit(statistics.tokens).cast("long")
+    return reduce(DataFrame.union, scores).withColumn("train_tokens", train_tokens)

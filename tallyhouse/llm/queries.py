@@ -52,13 +52,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(7)
-    model = katz.train_katz(docs.where(~held_out))
-    return katz.score_texts(docs, model).select(
+    return katz.score_corpus(docs, ~held_out).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "train_tokens",
         "base_score",
         "score",
     )

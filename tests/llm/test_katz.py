@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.katz import KatzModel, good_turing, score_texts, train_katz
+from tallyhouse.llm.katz import KatzModel, good_turing, score_corpus, score_texts, train_katz
 from tests.llm.corpus import documents_table, lower, odd_documents, words_of
 from tests.support import assert_same_rows, sql_rows
 
@@ -101,6 +102,31 @@ def test_scores_equal_the_textbook_model(scattered, documents, tmp_path, order,
     assert_same_rows(scores.collect(), scores_by_textbook(documents, training, order, min_count))
 
 
+@pytest.mark.parametrize("order, passes", [(3, 2), (4, 1), (1, 1)])
+def test_a_corpus_is_scored_by_the_whole_textbook_model(scattered, documents, order, passes):
+    # Nothing after "fixed" is discounted, and only one of the two phrases is also held out.
+    phrases = [(1, "a fixed phrase"), (3, "only fixed here too")] * 7 + [(2, "a fixed idea")]
+    documents = documents + phrases
+    training = [row for row in documents if row[0] is not None and row[0] % 2]
+    docs = documents_table(scattered, documents)
+    scores = score_corpus(docs, F.col("doc_id") % 2 != 0, order, passes).drop("train_tokens")
+    assert_same_rows(scores.collect(), scores_by_textbook(documents, training, order, 1))
+
+
+def test_a_corpus_may_be_empty_or_wholly_held_out(spark):
+    scores = score_corpus(documents_table(spark, [(1, "a b")]), F.lit(False), passes=1)
+    assert scores.collect() == [(1, 3, 0, 0, 0, 0)]
+    assert score_corpus(documents_table(spark, []), F.lit(True), passes=1).collect() == []
+
+
+def test_ngrams_seen_once_are_part_of_the_default_model(spark):
+    texts = [(1, "a b c d"), (2, "d c b a")]
+    model = train_katz(documents_table(spark, texts[:1]), passes=1)
+    seen, unseen = sorted(score_texts(documents_table(spark, texts), model, 1).collect())
+    assert seen.score > unseen.score
+    assert_same_rows([seen, unseen], scores_by_textbook(texts, texts[:1], 3, 1))
+
+
 def test_empty_tables_give_an_empty_model_and_no_scores(spark):
     model = train_katz(documents_table(spark, []), passes=1)
     scores = score_texts(documents_table(spark, [(1, "a b")]), model, 1)
@@ -113,6 +139,6 @@ def test_the_report_learns_nothing_from_held_out_texts_and_beats_unigrams_there(
     training = [row for row in documents if zlib.crc32(b"%d" % row[0]) % 7 != 2]
     rows = queries.document_probabilities(spark, sample_dir).collect()
     found = ((row.doc_id, row.n_tokens, row.n_known, row.base_score, row.score) for row in rows)
-    assert_same_rows(found, scores_by_textbook(documents, training, 3, 2))
+    assert_same_rows(found, scores_by_textbook(documents, training, 3, 1))
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
