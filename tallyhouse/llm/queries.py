@@ -125,11 +125,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are even in rows; one more would deal all anew."""
     text = F.coalesce("text", F.lit(""))
-    size, checksum = F.octet_length(text).cast("long") + 1, F.crc32(text)
-    docs = read_table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
-    return assign_shards(digests, SHARDS, order=digests.columns).select(
-        *digests.columns,
+    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -66,3 +66,14 @@ def test_the_report_covers_every_document_without_python(spark, sample_dir):
     assert_same_rows((row[:4] for row in rows), expected)
     assert_even_and_gapless(rows, queries.SHARDS)
     assert not re.search("Python|Pandas|Arrow|SinglePartition", physical_plan(report))
+
+
+def test_the_report_digests_the_texts_that_come_out_of_sharding(spark, sample_dir, monkeypatch):
+    def assign_and_mark(*arguments, **options):
+        return assign_shards(*arguments, **options).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", assign_and_mark)
+    rows = queries.document_shards(spark, sample_dir).collect()
+    texts = sql_rows("SELECT doc_id, encode(text || '!') FROM documents", sample_dir)
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts]
+    assert_same_rows((row[:3] for row in rows), expected)
