@@ -74,12 +74,16 @@ def read_rankings(reaches: DataFrame, rankings: DataFrame) -> DataFrame:
 
     Everybody reads the top of the same rankings. So readers are salted into groups, and each group
     gets its own copy of a ranking, as far down as its deepest reader goes.
+
+    Spark takes the expanded positions to be as small as the reaches that they come from, and would
+    gather them all on the driver for a broadcast. The hints keep both joins on the executors.
     """
     tasks = int(reaches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     readers = reaches.withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(tasks)))
     depths = readers.groupBy("salt", "first").agg(F.max("last").alias("last"))
-    copies = _in_pages(depths, "salt").join(rankings, "position")
-    return _in_pages(readers, "user_id", "salt").join(copies, ["position", "salt"]).drop("salt")
+    copies = _in_pages(depths, "salt").hint("merge").join(rankings, "position")
+    wanted = _in_pages(readers, "user_id", "salt").hint("merge")
+    return wanted.join(copies, ["position", "salt"]).drop("salt")
 
 
 def recommend_merchants(visits: DataFrame, count: int = 10) -> DataFrame:
@@ -93,9 +97,8 @@ def recommend_merchants(visits: DataFrame, count: int = 10) -> DataFrame:
     used = materialize(visits.select("user_id", "merchant_id").distinct())
     profiles = materialize(_profiles(visits, used))
     rankings = _rankings(used, profiles)
-    extents = rankings.groupBy("town").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
-    )
+    ends = F.min("position").alias("first"), F.max("position").alias("last")
+    extents = materialize(rankings.groupBy("town").agg(*ends))
     consulted = profiles.withColumn("town", F.explode(F.array("town", F.lit(_EVERYWHERE))))
     deepest = F.least("last", F.col("first") + F.col("merchants_used") + count - 1)
     join = salted_lookups(consulted, ["town"], spread_by=["user_id"])
@@ -104,7 +107,7 @@ def recommend_merchants(visits: DataFrame, count: int = 10) -> DataFrame:
         read_rankings(reaches, rankings)
         .groupBy("user_id", "merchant_id")
         .agg(F.max("score").alias("score"))
-        .join(used, ["user_id", "merchant_id"], "left_anti")
+        .join(used.hint("merge"), ["user_id", "merchant_id"], "left_anti")
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "merchant_id"], count, "place")
     return best.select("user_id", "place", "merchant_id")

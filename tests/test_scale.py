@@ -83,6 +83,12 @@ def test_the_top_of_a_ranking_is_read_by_many_tasks(static):
     assert dict(read.groupBy("position").count().collect()) == {1: 5000, 2: 5000, 3: 5000, 4: 2500}
 
 
+def test_the_positions_that_readers_want_are_never_broadcast(spark):
+    reaches = spark.range(100).selectExpr("id AS user_id", "1L AS first", "1000000L AS last")
+    read = read_rankings(reaches, spark.range(10**8).toDF("position"))
+    assert "Broadcast" not in physical_plan(read)
+
+
 def test_a_burst_within_one_second_is_spread_over_tasks(static):
     card = "if(id % 3 = 0, 0, id) AS card_id"
     rest = ("1L AS merchant_id", "1.00 AS amount", "false AS is_refund")
