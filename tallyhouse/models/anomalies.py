@@ -1,16 +1,22 @@
 """Scoring purchases without labels, by how unlike the customer's other purchases they are."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial, reduce
 from itertools import combinations
+from types import ModuleType
+from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import is_compromised, is_purchase, or_zero
 from tallyhouse.operators.joins import lookup_join, salted_lookups
 from tallyhouse.schemas import SRC_ORDER
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.session import expose_library
+from tallyhouse.sources.scratch import materialize
 
 # In a customer's profile, the habits of everybody weigh as much as this many own purchases.
 PRIOR_PURCHASES = 20
@@ -22,9 +28,17 @@ TERMS = {"+".join(own): own for size in (1, 2) for own in combinations(ASPECTS,
 PAIR_WEIGHT = 2 / len(ASPECTS)
 # A client's amounts are taken to spread by at least this many doublings.
 LEAST_SPREAD = 0.5
+# A task judges about this many purchases. A client who has more is spread over tasks.
+PURCHASES_PER_TASK = 250_000
 
+_COLUMNS = (SRC_ORDER, "id", "client_id", "card_id", "occurred_at", "amount")
+_SHARES = tuple(f"share_{aspect}" for aspect in ASPECTS)
 
-def _traits() -> Column:
+# One number per purchase. An unknown one is null in a column, and NaN in an array.
+Figure = TypeVar("Figure", Column, np.ndarray)
+
+
+def _traits() -> list[Column]:
     """Amounts are compared in doublings, times in three-hour spans, and the rest as they are."""
     values = (
         F.floor(F.log2(F.col("amount") + 1)),
@@ -33,98 +47,130 @@ def _traits() -> Column:
         F.col("use_chip"),
         F.col("mcc"),
     )
-    return F.struct(*(value.cast("string").alias(name) for name, value in zip(ASPECTS, values)))
-
-
-def _value(term: str) -> Column:
-    """The traits that a term looks at; null if one of them is unknown."""
-    values = [F.col("traits")[aspect] for aspect in TERMS[term]]
-    return F.when(F.concat(*values).isNotNull(), F.array(*values))
+    return [value.alias(f"trait_{name}") for name, value in zip(ASPECTS, values)]
 
 
-def _per_term(name: str, figure: Callable[[str], Column], terms: Iterable[str] = TERMS) -> Column:
-    return F.struct(*(figure(term).alias(term) for term in terms)).alias(name)
+def _with_priors(purchases: DataFrame) -> DataFrame:
+    """Add per aspect the part of `PRIOR_PURCHASES` that its value has among all purchases."""
+    traits = [f"trait_{aspect}" for aspect in ASPECTS]
+    per_trait = (purchases.dropna(subset=trait).groupBy(trait).count() for trait in traits)
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    counts = materialize(reduce(stack, per_trait))
+    totals = counts.agg(*(F.sum(F.when(F.isnotnull(t), F.col("count"))) for t in traits)).first()
+    for aspect, trait, total in zip(ASPECTS, traits, totals):
+        prior = (PRIOR_PURCHASES * F.col("count") / F.lit(total or 1)).alias(f"prior_{aspect}")
+        purchases = purchases.join(counts.dropna(subset=trait).select(trait, prior), trait, "left")
+    return purchases
 
 
-def _mean(value: Column) -> Column:
-    """The mean over the purchases that some kinds stand for."""
-    return F.sum(value * F.col("count")) / F.sum(F.when(value.isNotNull(), F.col("count")))
-
-
-def _occurrences(kinds: DataFrame) -> DataFrame:
-    """Per kind of purchase and term, how often its value occurs for the client and overall."""
-    numbers = {term: number for number, term in enumerate(TERMS)}
-    values = F.posexplode(F.array(*map(_value, TERMS))).alias("term", "value")
-    seen = kinds.select("kind", "client_id", "count", values).dropna()
-    key, is_single = ["client_id", "term", "value"], F.col("term") < len(ASPECTS)
-    own = seen.groupBy(key).agg(F.sum("count").alias("alike"))
-    overall = seen.where(is_single).groupBy(key[1:]).agg(F.sum("count").alias("everybody"))
-    counts = lookup_join(seen, own, key).unionByName(
-        lookup_join(seen.where(is_single), overall, key[1:]), allowMissingColumns=True
-    )
-
-    def of(column: str) -> Callable[[str], Column]:
-        return lambda term: F.max(F.when(F.col("term") == numbers[term], F.col(column)))
-
-    return counts.groupBy("kind").agg(
-        _per_term("alike", of("alike")), _per_term("everybody", of("everybody"), ASPECTS)
-    )
-
-
-def _with_bits(kinds: DataFrame) -> DataFrame:
-    """Add per term the `bits` of surprise, given the client's other purchases.
+def _bits(term: str, figure: Callable[[str], Figure], maths: ModuleType) -> Figure:
+    """The bits of surprise at a term, by the functions of `maths`, which are Spark's or NumPy's.
 
     An aspect's are those of its smoothed frequency. Amounts are ordered, so they add those of the
     chance of one so high, in a logistic fit to the client's. A pair's say how much rarer the two
-    values are together than their own frequencies lead one to expect.
+    values are together than their own frequencies lead one to expect. Per term, `figure` tells how
+    many of the client's purchases are `alike`, and for how many it is `known`.
     """
-    known = _per_term("known", lambda term: F.sum(F.when(_value(term).isNotNull(), F.col("count"))))
-    totals = kinds.agg(known).first()[0]
-    size = F.col("traits.amount").cast("double")
-    sizes = (_mean(size).alias("mean"), (_mean(size * size) - _mean(size) ** 2).alias("variance"))
-    rows = lookup_join(kinds, kinds.groupBy("client_id").agg(known, *sizes), "client_id")
-    height = (size - F.col("mean")) / F.sqrt(F.col("variance") + LEAST_SPREAD**2)
 
     # The purchase itself is left out, so that a first occurrence can't vouch for itself.
-    def chance(aspect: str) -> Column:
-        prior = PRIOR_PURCHASES * F.col("everybody")[aspect] / F.lit(totals[aspect])
-        return (F.col("alike")[aspect] - 1 + prior) / (F.col("known")[aspect] - 1 + PRIOR_PURCHASES)
-
-    def bits(term: str) -> Column:
-        if term == "amount":
-            return F.log2((1 + F.exp(height * math.pi / math.sqrt(3))) / chance(term))
-        if term in ASPECTS:
-            return -F.log2(chance(term))
-        one, other = map(chance, TERMS[term])
-        expected = (F.col("known")[term] - 1) * one * other
-        return PAIR_WEIGHT * F.log2((expected + 1) / F.col("alike")[term])
-
-    return rows.join(_occurrences(kinds), "kind").select(*kinds.columns, _per_term("bits", bits))
-
-
-def _judged(kinds: DataFrame) -> DataFrame:
-    """The score of each kind of purchase: its bits beyond the client's mean, over all terms."""
-
-    def share_of(aspect: str) -> Column:
-        """The aspect's own part of the score, and half of that of its pairs."""
-        excess = {t: F.col("bits")[t] - F.col("usual")[t] for t in TERMS if aspect in TERMS[t]}
-        return excess.pop(aspect) + sum(map(or_zero, excess.values())) / 2
-
-    means = kinds.groupBy("client_id").agg(_per_term("usual", lambda t: _mean(F.col("bits")[t])))
-    excess = F.array(*map(share_of, ASPECTS))
-    score = sum(or_zero(F.col("excess")[number]) for number in range(len(ASPECTS)))
-    main = F.array_position("excess", F.array_max("excess")).cast("int")
-    return (
-        lookup_join(kinds, means, "client_id")
-        .withColumn("excess", excess)
-        .select(
-            "kind_hash",
-            "client_id",
-            "traits",
-            F.round(score, 6).alias("anomaly_score"),
-            F.try_element_at(F.lit(list(ASPECTS)), main).alias("main_reason"),
-        )
-    )
+    def chance(aspect: str) -> Figure:
+        alike, known, prior = (figure(f"{name}_{aspect}") for name in ("alike", "known", "prior"))
+        return (alike - 1 + prior) / (known - 1 + PRIOR_PURCHASES)
+
+    if term == "amount":
+        variance = figure("mean_square") - figure("mean") ** 2
+        height = (figure("trait_amount") - figure("mean")) / maths.sqrt(variance + LEAST_SPREAD**2)
+        return maths.log2((1 + maths.exp(height * math.pi / math.sqrt(3))) / chance(term))
+    if term in ASPECTS:
+        return -maths.log2(chance(term))
+    one, other = map(chance, TERMS[term])
+    expected = (figure(f"known_{term}") - 1) * one * other
+    return PAIR_WEIGHT * maths.log2((expected + 1) / figure(f"alike_{term}"))
+
+
+def _shares(excess: Mapping[str, Figure], filled: Callable[[Figure], Figure]) -> list[Figure]:
+    """Each aspect's own part of the score, and half of that of its known pairs."""
+    return [
+        excess[aspect] + sum(filled(excess[t]) for t in TERMS if {aspect} < set(TERMS[t])) / 2
+        for aspect in ASPECTS
+    ]
+
+
+def _whole_clients(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches that are sorted by client, cut anew so that no client is split."""
+    waiting = []
+    for batch in filter(len, batches):
+        clients = batch["client_id"].to_numpy()
+        if last_start := int(np.searchsorted(clients, clients[-1])):
+            yield pa.Table.from_batches([*waiting, batch[:last_start]])
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    """Equal values as equal numbers, from 0 without gaps."""
+    return values.dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+
+
+def _judge_clients(rows: pa.Table) -> pa.RecordBatch:
+    """The `_SHARES` of all purchases of some clients."""
+    columns = {name: rows[name].combine_chunks() for name in rows.column_names}
+    clients = _codes(columns["client_id"])
+    codes = {aspect: _codes(columns[f"trait_{aspect}"]) for aspect in ASPECTS}
+    given = ("trait_amount", *(f"prior_{aspect}" for aspect in ASPECTS))
+    figures = {name: rows[name].to_numpy().astype(float) for name in given}
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        is_known = ~np.isnan(values)
+        sums = np.bincount(clients, np.where(is_known, values, 0))
+        return (sums / np.bincount(clients, is_known).clip(1))[clients]
+
+    for term, own in TERMS.items():
+        is_known = ~np.isnan(sum(figures[f"prior_{aspect}"] for aspect in own))
+        groups = clients
+        for aspect in own:
+            groups = _codes(pa.array(groups * len(rows) + codes[aspect]))
+        figures[f"alike_{term}"] = np.bincount(groups)[groups]
+        figures[f"known_{term}"] = np.bincount(clients, is_known)[clients]
+    size = figures["trait_amount"]
+    figures |= {"mean": mean(size), "mean_square": mean(size * size)}
+    bits = {term: _bits(term, figures.get, np) for term in TERMS}
+    shares = _shares({term: own - mean(own) for term, own in bits.items()}, np.nan_to_num)
+    found = {name: pa.array(share, from_pandas=True) for name, share in zip(_SHARES, shares)}
+    return pa.record_batch({name: columns[name] for name in _COLUMNS} | found)
+
+
+def _judged_in_tasks(purchases: DataFrame, tasks: int) -> DataFrame:
+    """Add the `_SHARES` in one shuffle, which brings each client's purchases to one task."""
+    expose_library(purchases.sparkSession)
+    shares = (F.lit(None).cast("double").alias(name) for name in _SHARES)
+    schema = purchases.select(*_COLUMNS, *shares).schema
+    ordered = purchases.repartition(tasks, "client_id").sortWithinPartitions("client_id")
+    return ordered.mapInArrow(lambda batches: map(_judge_clients, _whole_clients(batches)), schema)
+
+
+def _judged_by_joins(purchases: DataFrame) -> DataFrame:
+    """Add the `_SHARES` for clients of any size, whose purchases stay spread over tasks."""
+
+    # Stored, the figures of a few clients are known to be small, and are joined without a shuffle.
+    def join(rows: DataFrame, source: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
+        return rows.join(materialize(source.groupBy(keys).agg(*figures)), keys, "left")
+
+    rows, known, size = purchases, [], F.col("trait_amount").cast("double")
+    for term, own in TERMS.items():
+        keys = ["client_id", *(f"trait_{aspect}" for aspect in own)]
+        rows = join(rows, purchases, keys, F.count("*").alias(f"alike_{term}"))
+        priors = (F.col(f"prior_{aspect}") for aspect in own)
+        known.append(F.count(sum(priors)).alias(f"known_{term}"))
+    sizes = F.avg(size).alias("mean"), F.avg(size * size).alias("mean_square")
+    rows = join(rows, purchases, ["client_id"], *known, *sizes)
+    bits = (_bits(term, F.col, F).alias(f"bits_{term}") for term in TERMS)
+    rows = materialize(rows.select(*_COLUMNS, *bits))
+    rows = join(rows, rows, ["client_id"], *(F.avg(f"bits_{t}").alias(f"usual_{t}") for t in TERMS))
+    shares = _shares({t: F.col(f"bits_{t}") - F.col(f"usual_{t}") for t in TERMS}, or_zero)
+    return rows.select(*_COLUMNS, *(share.alias(name) for name, share in zip(_SHARES, shares)))
 
 
 def anomaly_scores(transactions: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
@@ -135,24 +181,31 @@ def anomaly_scores(transactions: DataFrame, cards: DataFrame, customers: DataFra
     an unusual combination stand out too. 0 is typical, and an unknown value adds nothing. Two flags
     give context without affecting the score.
 
-    A client's equal purchases are judged once, as one kind.
+    One shuffle brings a client's purchases together for all terms. Those of clients too large for
+    a task stay spread out, and get the same figures by joins.
     """
-    columns = (SRC_ORDER, "id", "client_id", "card_id", "occurred_at", "amount")
     purchases = materialize(
-        transactions.where(is_purchase() & F.col("client_id").isNotNull())
-        .select(*columns, _traits().alias("traits"))
-        .withColumn("kind_hash", F.xxhash64("client_id", "traits"))
+        transactions.where(is_purchase() & F.isnotnull("client_id")).select(*_COLUMNS, *_traits())
+    )
+    sizes = purchases.groupBy("client_id").count()
+    large = materialize(sizes.where(F.col("count") > PURCHASES_PER_TASK))
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    tasks = max(purchases.count() // PURCHASES_PER_TASK + 1, cores)
+    rows = _with_priors(purchases)
+    judged = _judged_in_tasks(rows.join(large, "client_id", "left_anti"), tasks)
+    if not large.isEmpty():
+        crowded = materialize(rows.join(large, "client_id", "left_semi"))
+        judged = judged.union(_judged_by_joins(crowded))
+
+    shares = F.array(*_SHARES)
+    main = F.array_position(shares, F.array_max(shares)).cast("int")
+    scored = judged.select(
+        *_COLUMNS,
+        F.round(sum(map(or_zero, _SHARES)), 6).alias("anomaly_score"),
+        F.try_element_at(F.lit(list(ASPECTS)), main).alias("main_reason"),
     )
-    kind = ["kind_hash", "client_id", "traits"]
-    counted = purchases.groupBy(kind).count().withColumn("kind", F.monotonically_increasing_id())
-    kinds = materialize(counted)
-    with_bits = materialize(_with_bits(kinds))
+    join = salted_lookups(purchases, ["client_id", "card_id"], spread_by=[SRC_ORDER])
     known = customers.select(F.col("id").alias("client_id"), F.lit(True).alias("known_customer"))
-    judged = materialize(lookup_join(_judged(with_bits), known, "client_id", "left"))
-    release(kinds, with_bits)
-
-    join = salted_lookups(purchases, ["kind_hash", "card_id"], spread_by=[SRC_ORDER])
     flags = cards.select(F.col("id").alias("card_id"), is_compromised().alias("compromised_card"))
-    flagged = join(join(purchases, judged, kind), flags, "card_id", "left")
-    results = ("anomaly_score", "main_reason", "known_customer", "compromised_card")
-    return flagged.select(*columns, *results).fillna(False)
+    flagged = join(join(scored, known, "client_id", "left"), flags, "card_id", "left")
+    return flagged.select(*scored.columns, "known_customer", "compromised_card").fillna(False)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import TableSpec
-from tallyhouse.sources.scratch import small_table
+from tallyhouse.sources.scratch import materialize, small_table
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -66,6 +67,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
+def materialized_plans(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[str]:
+    """A list that from now on gets the plan of each result that the module materializes."""
+    plans = []
+
+    def record(rows: DataFrame, **options) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(module, "materialize", record)
+    return plans
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

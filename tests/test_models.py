@@ -26,7 +26,7 @@ from tallyhouse.models import (
 )
 from tallyhouse.models.spend_factors import least_squares
 from tallyhouse.sources.scratch import materialize, small_table
-from tests.support import assert_same_rows, sql_rows, table
+from tests.support import assert_same_rows, materialized_plans, sql_rows, table
 
 # Per model: the SQL of its exactly defined columns, and its other columns.
 DEFINED = {
@@ -284,3 +284,20 @@ def test_anomaly_scores_equal_those_computed_row_by_row(scattered, awkward_dir):
     scores = queries.transaction_anomaly_scores(scattered, awkward_dir)
     found = dict(scores.select(schemas.SRC_ORDER, "anomaly_score").collect())
     assert found == pytest.approx(expected.to_dict(), abs=1e-6)
+
+
+def test_clients_too_large_for_a_task_or_a_batch_get_the_same_anomaly_scores(spark, monkeypatch):
+    rng, session = random.Random(2), spark.newSession()
+    choices = dict(client_id=[1, 1, 1, 2, 3], amount=[None, 5, 90, 900], mcc=[None, 1, 2])
+    choices |= dict(merchant_state=[None, "NY", "CA"], use_chip=["Chip", ""], is_refund=[False])
+    rows = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(300)]
+    expected = by_anomaly(session, rows)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(anomalies, "PURCHASES_PER_TASK", 100)
+    assert_same_rows(by_anomaly(session, rows), expected)
+
+
+def test_anomaly_scoring_makes_no_row_per_purchase_and_term(spark, monkeypatch):
+    plans = materialized_plans(monkeypatch, anomalies)
+    by_anomaly(spark, [dict(client_id=1, amount=5, is_refund=False)])
+    assert plans and not any("Generate" in plan for plan in plans)
