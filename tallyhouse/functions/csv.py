@@ -1,4 +1,4 @@
-"""Checking and splitting one CSV line.
+"""Checking, splitting and writing one CSV line.
 
 Spark's CSV reader guesses at broken quoting and skips empty lines. Loading must account for
 every line instead, so a line is well formed only if quotes enclose whole fields and are doubled
@@ -6,6 +6,8 @@ inside them. All repetition is possessive, which keeps matching linear on lines
 Lines without quotes, which are most, need no pattern at all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,16 @@ def split_fields(line: Column) -> Column:
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
+
+
+def join_fields(fields: Sequence[Column]) -> Column:
+    """A record in which null is empty. Just the fields with comma, quote, CR or LF are quoted."""
+
+    def quote(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(needs_quotes(field), quoted).otherwise(field)
+
+    def needs_quotes(text: Column) -> Column:
+        return text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
+
+    return F.concat_ws(",", *(quote(F.coalesce(field, F.lit(""))) for field in fields))

@@ -80,6 +80,29 @@ def _sum_before(column: Column | str, order: WindowSpec) -> Column:
     return or_zero(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)))
 
 
+def _with_count_before(rows: DataFrame, name: str, flag: Column) -> DataFrame:
+    """Count the earlier rows of the task whose `flag` is 1, without the shuffle of a window.
+
+    Numbering the rows again, with each flagged one twice, runs ahead of `read` by that count.
+    """
+    doubled = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), flag.cast("int"))))
+    counted = doubled.withColumn(name, F.monotonically_increasing_id() - F.col("read"))
+    return counted.where(F.col("copy") == 0).drop("copy")
+
+
+def _mark_lines(text: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each line with its number as `read`, and what its task has seen of quotes before it.
+
+    `odd_seen` counts the lines with an odd number of quotes, and `inside_seen` those that start
+    inside quotes if the task's first line doesn't.
+    """
+    quotes = F.octet_length("value") - F.octet_length(delete(F.col("value"), '"'))
+    lines = text.withColumns({"read": F.monotonically_increasing_id(), "odd_quotes": quotes % 2})
+    lines = _with_count_before(lines, "odd_seen", F.col("odd_quotes"))
+    lines = _with_count_before(lines, "inside_seen", F.col("odd_seen") % 2)
+    return lines.withColumn("fits", _fits(spec))
+
+
 def _place_splits(lines: DataFrame, folders: str, spec: TableSpec, multiline: bool) -> DataFrame:
     """Per split: its export, and what it takes to number its lines and to follow their quotes."""
     path = F.regexp_extract("file", rf"(.*)/([^/]*=)?{re.escape(file_name_of(spec))}(/|$)", 1)
@@ -87,6 +110,8 @@ def _place_splits(lines: DataFrame, folders: str, spec: TableSpec, multiline: bo
         F.count("*").alias("lines"),
         F.sum("odd_quotes").alias("odd_lines"),
         F.min("read").alias("first_read"),
+        F.min("odd_seen").alias("first_odd_seen"),
+        F.min_by("odd_quotes", "read").alias("first_is_odd"),
         F.min_by(F.xxhash64("value"), "read").alias("first_line"),
     )
     splits = splits.withColumns({"all": F.lit(0), "path": path, "name_length": F.length("file")})
@@ -101,6 +126,7 @@ def _place_splits(lines: DataFrame, folders: str, spec: TableSpec, multiline: bo
     is_later_part = (F.col("split_start") == 0) & (F.row_number().over(in_order) > 1)
     has_header = is_later_part & (F.col("first_line") == F.first("first_line").over(in_order))
     start = F.col("before") + 1
+    odd_seen_at_start = F.col("first_odd_seen") + F.col("skipped") * F.col("first_is_odd")
     name = F.substring_index("path", "/", -_name_depth(folders))
     return placed.withColumn("skipped", as_flag(has_header & multiline)).select(
         *_SPLIT,
@@ -108,7 +134,7 @@ def _place_splits(lines: DataFrame, folders: str, spec: TableSpec, multiline: bo
         F.min(start).over(export).alias("export"),
         (F.col("first_read") + F.col("skipped")).alias("first_kept"),
         (start - F.col("first_read") - F.sum("skipped").over(in_order)).alias("shift"),
-        _sum_before("odd_lines", in_order).alias("odd_before"),
+        (_sum_before("odd_lines", in_order) - odd_seen_at_start).alias("odd_shift"),
         F.sum("odd_lines").over(export).alias("odd_in_export"),
     )
 
@@ -119,23 +145,24 @@ def _join_quoted_breaks(lines: DataFrame, spec: TableSpec) -> DataFrame:
     Each line is validated first, with the quotes added that its neighbours hold. So a stray quote
     makes an export keep its lines, and never gathers the rest of it into one record.
     """
-    in_split = Window.partitionBy(_SPLIT).orderBy(SRC_ORDER)
     continues = F.col("continues")
     is_open = continues != F.col("odd_quotes")
     ending = F.when(is_open, F.concat("value", F.lit('"'))).otherwise(_line())
-    odd_before = F.col("odd_before") + _sum_before("odd_quotes", in_split)
-    traced = materialize(
-        lines.withColumn("continues", odd_before % 2)
+    inside = F.col("inside_seen")
+    continued = F.when(F.col("odd_shift") % 2 == 0, inside).otherwise(F.col("read") - inside)
+    traced = (
+        lines.withColumn("continues", (F.col("odd_seen") + F.col("odd_shift")) % 2)
         .withColumn("is_piece", (continues == 1) | is_open)
-        .withColumn("joined", F.sum(continues).over(in_split))
+        .withColumn("joined", continued + continues)
         .withColumn("valid", is_well_formed(F.concat(F.repeat(F.lit('"'), continues), ending)))
     )
     export = Window.partitionBy("export")
+    joined_before = _sum_before(F.sum(continues), export.orderBy(F.min(SRC_ORDER)))
     splits = traced.groupBy("export", *_SPLIT).agg(
         F.min(F.bool_and("valid")).over(export).alias("is_sound"),
-        _sum_before(F.sum(continues), export.orderBy(F.min(SRC_ORDER))).alias("joined_before"),
+        (joined_before - F.min(continued)).alias("joined_shift"),
     )
-    joined = F.when(F.col("is_sound"), F.col("joined_before") + F.col("joined")).otherwise(0)
+    joined = F.when(F.col("is_sound"), F.col("joined_shift") + F.col("joined")).otherwise(0)
     placed = traced.join(materialize(splits), ["export", *_SPLIT])
     placed = placed.withColumn(SRC_ORDER, F.col(SRC_ORDER) - joined)
 
@@ -147,7 +174,7 @@ def _join_quoted_breaks(lines: DataFrame, spec: TableSpec) -> DataFrame:
         .agg(F.array_join(pieces, "\n").alias("value"))
         .withColumn("fits", _fits(spec))
     )
-    return placed.where(~is_piece).select(records.columns).union(records)
+    return placed.where(~is_piece).select(records.columns).union(materialize(records, compact=True))
 
 
 def numbered_lines(
@@ -162,9 +189,7 @@ def numbered_lines(
     line breaks inside quotes don't end one; otherwise every line break does. Each part of such an
     export may repeat the header, as those of `write_export` do.
     """
-    quotes = F.octet_length("value") - F.octet_length(delete(F.col("value"), '"'))
-    marks = {"read": F.monotonically_increasing_id(), "odd_quotes": quotes % 2, "fits": _fits(spec)}
-    lines = materialize(text.withColumns(marks))
+    lines = materialize(_mark_lines(text, spec), compact=True)
     splits = materialize(_place_splits(lines, folders, spec, multiline))
     lines = lines.join(splits, _SPLIT).where(F.col("read") >= F.col("first_kept"))
     lines = lines.withColumn(SRC_ORDER, F.col("read") + F.col("shift"))

@@ -3,14 +3,15 @@
 import csv
 import gzip
 import random
+import re
 
 import pytest
 
 from tallyhouse.schemas import RAW_MCC, SRC_ORDER
-from tallyhouse.sources import ingest, readers
+from tallyhouse.sources import exports, ingest, readers
 from tallyhouse.sources.exports import read_lines, write_export
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, table, write_lines
+from tests.support import assert_same_rows, materialized_plans, table, write_lines
 
 HEADER = "code,description,notes,updated_by"
 LINES = ['1,"x,y", z,NA\r', "", '2,"""q""",""', "3,,,\\", '4,"open,a,b', "5,a,b,c,d", HEADER]
@@ -167,3 +168,11 @@ def test_many_drops_of_one_name_stay_apart(warehouse, tmp_path):
     expected = [(f"{month}/drop", "loaded" if month else "fallback", 1) for month in range(40)]
     assert_same_rows(found.collect(), expected)
     assert in_order(warehouse.read(RAW_MCC), "code") == [("2",), *[(" 1",)] * 39]
+
+
+def test_quoted_breaks_are_traced_without_shuffling_every_line(spark, tmp_path, monkeypatch):
+    plans, records = materialized_plans(monkeypatch, exports), ['1,"a\n\nb",c,"d\ne"', "2,a,b,c"]
+    write_lines(tmp_path / "mcc_data.csv", HEADER, *records)
+    lines = read_lines(spark, str(tmp_path), RAW_MCC, multiline=True)
+    assert in_order(lines, SRC_ORDER, "line") == list(enumerate([HEADER, *records], start=1))
+    assert plans and not any(re.search(r"Sort \[file#.*src_order#", plan) for plan in plans)
