@@ -1,4 +1,4 @@
-"""Profiles of a single table. Each takes one pass, however many columns it covers."""
+"""Profiles of a single table. Each takes one or two passes, however many columns it covers."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import Cleaner
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.functions.text import strip
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import SRC_ORDER, TEXT, TableSpec
 
 
@@ -33,17 +34,23 @@ def row_counts(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 
 def duplicate_counts(raw: DataFrame) -> DataFrame:
-    """Rows, distinct rows and surplus copies, comparing all text exactly."""
+    """Rows, distinct rows and surplus copies, comparing all text exactly.
+
+    A row whose hash occurs once has no copy. Only the others are grouped by their text, so a task
+    doesn't hold all the text that it reads.
+    """
     data = raw.drop(SRC_ORDER)
-    rows, distinct = or_zero(F.sum("count")), F.count("*")
-    return (
-        data.groupBy(*data.columns)
-        .count()
-        .agg(
-            rows.alias("row_count"),
-            distinct.alias("distinct_rows"),
-            (rows - distinct).alias("surplus_rows"),
-        )
+    hashed = data.withColumn("_hash", F.xxhash64(*data.columns))
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    copies = lookup_join(hashed, shared, "_hash", "left_semi").groupBy(*data.columns).count()
+    figures = row_count(raw).unionByName(
+        copies.agg(F.sum(F.col("count") - 1).alias("surplus_rows")), allowMissingColumns=True
+    )
+    rows, surplus = (or_zero(F.sum(name)) for name in figures.columns)
+    return figures.agg(
+        rows.alias("row_count"),
+        (rows - surplus).alias("distinct_rows"),
+        surplus.alias("surplus_rows"),
     )
 
 

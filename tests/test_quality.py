@@ -1,7 +1,9 @@
+import re
+
 from tallyhouse.cleaning import CARDS
-from tallyhouse.quality import queries, sql
+from tallyhouse.quality import profiles, queries, sql
 from tallyhouse.quality.quarantine import quarantine_of, store_quarantine
-from tests.support import assert_same_rows, jobs_with_sql, table
+from tests.support import assert_same_rows, jobs_with_sql, physical_plan, table
 
 
 @jobs_with_sql(
@@ -32,3 +34,11 @@ def test_the_quarantine_keeps_the_raw_text_and_is_replaced_on_a_rerun(spark, war
         warehouse.read(quarantine_of(CARDS)).select("id", "reason", "kept_src_order").collect(),
         [(" 1.0", "duplicate", 1), ("x", "bad_key", None), ("x", "bad_key", None)],
     )
+
+
+def test_only_rows_that_share_a_hash_are_compared_and_those_by_their_text(spark):
+    # A hash skips nulls, so the first three rows share theirs.
+    rows = [dict(id="1"), dict(id="1"), dict(client_id="1"), dict(id=""), {}, {}]
+    counts = profiles.duplicate_counts(table(spark, CARDS.source, rows))
+    assert re.search(r"(?s)HashAggregate\(keys=\[id#.*LeftSemi", physical_plan(counts))
+    assert counts.collect() == [(6, 4, 2)]
