@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv import is_well_formed
+from tallyhouse.functions.csv import is_well_formed, join_fields
 from tallyhouse.functions.measures import as_flag, or_zero
 from tallyhouse.functions.text import delete, without_suffix
 from tallyhouse.operators.ordered import with_earlier
@@ -21,13 +21,6 @@ from tallyhouse.schemas import SRC_ORDER, TableSpec
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, small_table
 
-# Quotes are escaped by doubling, and nothing is trimmed.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 _SPLIT = ["file", "split_start"]
 _LINES = "folder string, export long, src_order long, is_header boolean, line string, fits boolean"
 
@@ -187,7 +180,7 @@ def numbered_lines(
 
     With `multiline`, a line is a whole record. If an export's quoting is well formed throughout,
     line breaks inside quotes don't end one; otherwise every line break does. Each part of such an
-    export may repeat the header, as those of `write_export` do.
+    export may repeat the header.
     """
     lines = materialize(_mark_lines(text, spec), compact=True)
     splits = materialize(_place_splits(lines, folders, spec, multiline))
@@ -213,7 +206,16 @@ def read_lines(
     return numbered_lines(text, folders, spec, multiline)
 
 
-def write_export(raw: DataFrame, folder: str, spec: TableSpec) -> None:
-    """Write a raw table as a new export, in parts and in source order."""
-    ordered = raw.orderBy(SRC_ORDER).select(*spec.data_columns)
-    ordered.write.options(**_CSV_DIALECT, quoteAll=True).csv(f"{folder}/{file_name_of(spec)}")
+def write_export(raw: DataFrame, folder: str, spec: TableSpec, compression: str = "none") -> None:
+    """Write a raw table as a new export, in parts and in source order. The first has the header.
+
+    Records are put together before they are sorted, and quoted only where needed. The header is
+    quoted throughout, so that no record can be taken for a repeat of it. Parts that have a
+    `compression`, such as gzip, are read like any others, each by one task.
+    """
+    names = ",".join(f'"{name}"' for name in spec.data_columns)
+    record = join_fields([F.col(name) for name in spec.data_columns])
+    records = raw.select(F.lit(True).alias("in_body"), SRC_ORDER, record.alias("line"))
+    header = raw.sparkSession.range(0, 1, 1, 1).select(F.lit(False), F.lit(None), F.lit(names))
+    ordered = records.union(header).orderBy(SRC_ORDER, "in_body")
+    ordered.select("line").write.text(f"{folder}/{file_name_of(spec)}", compression)

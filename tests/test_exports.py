@@ -176,3 +176,19 @@ def test_quoted_breaks_are_traced_without_shuffling_every_line(spark, tmp_path,
     lines = read_lines(spark, str(tmp_path), RAW_MCC, multiline=True)
     assert in_order(lines, SRC_ORDER, "line") == list(enumerate([HEADER, *records], start=1))
     assert plans and not any(re.search(r"Sort \[file#.*src_order#", plan) for plan in plans)
+
+
+def test_an_export_quotes_only_where_needed_and_keeps_rows_like_its_header(scattered, tmp_path):
+    names = RAW_MCC.data_columns
+    write_export(table(scattered, RAW_MCC, [dict(zip(names, names))] * 20), str(tmp_path), RAW_MCC)
+    parts = sorted((tmp_path / "mcc_data.csv").glob("part-*"))
+    assert "".join(part.read_text() for part in parts).splitlines()[1:] == [HEADER] * 20
+    assert in_order(loaded(scattered, tmp_path)[1]) == [tuple(names)] * 20
+
+
+def test_a_compressed_export_loads_like_a_plain_one(scattered, tmp_path):
+    rows = [dict(code=str(number), notes="a\nb") for number in range(20)]
+    write_export(table(scattered, RAW_MCC, rows), str(tmp_path), RAW_MCC, "gzip")
+    assert {part.suffix for part in (tmp_path / "mcc_data.csv").glob("part-*")} == {".gz"}
+    found = in_order(loaded(scattered, tmp_path)[1], "code", "notes")
+    assert [row.asDict() for row in found] == rows

@@ -2,16 +2,18 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import CLEANERS, TRANSACTIONS
-from tallyhouse.layers import Layers
+from tallyhouse.layers import Layers, StoredLayers
 from tallyhouse.marts import queries as marts
 from tallyhouse.marts.definitions import MART_VIEWS
 from tallyhouse.models.recommendations import read_rankings
 from tallyhouse.operators.joins import lookup_join, null_safe_join, salted_lookups
-from tallyhouse.operators.ordered import number_ranges, with_earlier
+from tallyhouse.operators.ordered import number_files, number_ranges, with_earlier
 from tallyhouse.plans.queries import build_star_schema
 from tallyhouse.plans.views import publish_views
 from tallyhouse.risk.sequences import velocity_alerts
@@ -168,3 +170,19 @@ def test_a_hot_transaction_id_spans_ranges_and_is_numbered_like_any_other(static
 def test_rows_that_do_not_lie_in_ranges_are_still_numbered_in_order(static):
     numbered = number_ranges(static.range(200).repartition(5, "id"), ["id"], "number")
     assert_same_rows(numbered.collect(), enumerate(range(200), 1))
+
+
+def test_facts_are_numbered_straight_from_the_stored_clean_files(scattered):
+    warehouse, ids = Warehouse.at(scattered), [place * 7 % 100 for place in range(150)]
+    TRANSACTIONS.store(table(scattered, RAW_TRANSACTIONS, ({"id": str(i)} for i in ids)), warehouse)
+    facts = StoredLayers(warehouse).derive(FACTS)
+    assert all("/clean/transactions/" in path for path in facts.inputFiles())
+    assert not re.search(r"Exchange \w+partitioning", physical_plan(facts))
+    assert_same_rows(facts.select("transaction_key", "id").collect(), enumerate(range(100), 1))
+
+
+@pytest.mark.parametrize("files", [[[1, 3, 2, 4]], [[1, 3], [2, 4]]])
+def test_files_that_are_unsorted_or_overlap_are_not_numbered_by_place(spark, tmp_path, files):
+    for number, ids in enumerate(files):
+        pq.write_table(pa.table({"id": ids}), tmp_path / f"{number}.parquet")
+    assert number_files(spark.read.parquet(str(tmp_path)), ["id"], "number") is None
