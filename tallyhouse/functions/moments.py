@@ -8,15 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.functions.products import WIDE, sum_of_products
 from tallyhouse.schemas import LONG
 
 _SPLIT = 10**9
+_ROUNDING_ALLOWANCE = 1e-9
 
 # A square has up to 36 digits, so it is summed in two parts: high * 10^18 + low.
 MOMENT_COLUMNS = dict(n=LONG, cents=WIDE, squares_high=WIDE, squares_low=WIDE)
+# The same as longs, which are far quicker to sum: digits of base 10^9, lowest first, not carried.
+# Their sums hold three billion amounts of any size.
+DIGIT_COLUMNS = ("n", "cents_0", "cents_1", "squares_0", "squares_1", "squares_2", "squares_3")
 
 
 def to_cents(amount: Column) -> Column:
@@ -27,7 +32,7 @@ def to_cents(amount: Column) -> Column:
 def moments_of(cents: Column, copies: Column | None = None) -> dict[str, Column]:
     """What an amount adds to each of MOMENT_COLUMNS. A null amount adds zeros."""
     value = or_zero(cents)
-    high, low = F.call_function("div", value, F.lit(_SPLIT)), value % _SPLIT
+    low, high = _split(value)
     parts = dict(
         n=cents.isNotNull().cast(LONG),
         cents=value.cast(WIDE),
@@ -37,6 +42,18 @@ def moments_of(cents: Column, copies: Column | None = None) -> dict[str, Column]
     return parts if copies is None else {name: part * copies for name, part in parts.items()}
 
 
+def _split(value: Column) -> tuple[Column, Column]:
+    return value % _SPLIT, F.call_function("div", value, F.lit(_SPLIT))
+
+
+def digits_of(cents: Column) -> dict[str, Column]:
+    """What an amount that isn't null adds to each of DIGIT_COLUMNS."""
+    low, high = _split(cents)
+    lowest, middle, highest = map(_split, (low * low, low * high * 2, high * high))
+    squares = lowest[0], lowest[1] + middle[0], middle[1] + highest[0], highest[1]
+    return dict(zip(DIGIT_COLUMNS, (F.lit(1).cast(LONG), low, high, *squares), strict=True))
+
+
 @dataclass(frozen=True)
 class Moments:
     """Statistics of a set of amounts, given as the sums of their `moments_of`."""
@@ -54,6 +71,14 @@ class Moments:
     def in_struct(cls, struct: Column) -> "Moments":
         return cls(*(struct[name] for name in MOMENT_COLUMNS))
 
+    @classmethod
+    def in_digits(cls, kind: DataType = WIDE) -> "Moments":
+        """From the sums of DIGIT_COLUMNS."""
+        n, *digits = map(F.col, DIGIT_COLUMNS)
+        pairs = zip(digits[::2], digits[1::2])
+        cents, squares_low, squares_high = (high.cast(kind) * _SPLIT + low for low, high in pairs)
+        return cls(n, cents, squares_high, squares_low)
+
     def mean(self) -> Column:
         """The mean in dollars; null without amounts."""
         return F.try_divide(self.cents.cast("double"), self.n * 100.0)
@@ -74,6 +99,14 @@ class Moments:
         margin = sum_of_products((excess, excess, self.n - 1), *limit)
         return F.when((self.n >= 2) & (excess > 0), margin > 0).otherwise(False)
 
+    def may_be_exceeded_by(self, cents: Column, deviations: int) -> Column:
+        """A quick test for moments in doubles. It holds wherever `is_exceeded_by` does."""
+        excess = F.greatest(cents.cast("double") * self.n - self.cents, F.lit(0.0))
+        squares = self.squares_high * float(_SPLIT**2) + self.squares_low
+        weight = self.n * deviations**2
+        reached = excess * excess * (self.n - 1) + weight * self.cents * self.cents
+        return reached >= weight * squares * self.n * (1 - _ROUNDING_ALLOWANCE)
+
     def _scatter(self, weight: Column) -> list[tuple[Column, ...]]:
         """The terms of weight * n * (n - 1) times the variance."""
         return [

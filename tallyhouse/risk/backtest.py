@@ -13,23 +13,35 @@ from tallyhouse.risk.outliers import trailing_outliers
 from tallyhouse.risk.sequences import double_charges, velocity_alerts
 from tallyhouse.schemas import SRC_ORDER
 
+# What the rules read of a clean transaction.
+COLUMNS = (
+    *(SRC_ORDER, "id", "client_id", "card_id", "merchant_id"),
+    *("date", "occurred_at", "amount", "is_refund", "errors"),
+)
+_RULES = (
+    *("amount_outlier", "compromised_card", "error_recorded", "trailing_amount_outliers"),
+    *("card_velocity_alerts", "card_misuse_flags", "double_charges"),
+)
+_BITS = {rule: 1 << number for number, rule in enumerate(_RULES)}
 _KEY = "transaction_key"
 
 
-def _alerts_by_rule(transactions: DataFrame, cards: DataFrame) -> dict[str, DataFrame]:
-    """The `src_order` of the rows that each rule flags. As a key, it spares a sort."""
+def _alerts(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """The `src_order` of flagged rows, with their rules' `bits`. As a key, it spares a sort."""
     facts = transactions.withColumn(_KEY, F.col(SRC_ORDER))
     scored = scored_purchases(facts, cards, salted_lookups(facts, ["client_id", "card_id"], [_KEY]))
+    score_bits = F.col("is_amount_outlier") * _BITS["amount_outlier"]
+    score_bits += F.col("is_card_compromised") * _BITS["compromised_card"]
     alerts = {
-        "amount_outlier": scored.where("is_amount_outlier = 1").select(_KEY),
-        "compromised_card": scored.where("is_card_compromised = 1").select(_KEY),
         "error_recorded": facts.dropna(subset="errors").select(_KEY),
         "trailing_amount_outliers": trailing_outliers(facts).select(_KEY),
         "card_velocity_alerts": velocity_alerts(transactions).select(SRC_ORDER),
         "card_misuse_flags": misuse_flags(facts, cards).select(_KEY),
         "double_charges": double_charges(transactions).select(SRC_ORDER),
     }
-    return {rule: rows.toDF(SRC_ORDER) for rule, rows in alerts.items()}
+    marks = (rows.withColumn("bits", F.lit(_BITS[rule])) for rule, rows in alerts.items())
+    risky = scored.where("risk_score > 0").select(_KEY, score_bits)
+    return reduce(DataFrame.union, marks, risky).toDF(SRC_ORDER, "bits")
 
 
 def _figures(rule: str, bit: int) -> Column:
@@ -54,14 +66,11 @@ def backtest_rules(transactions: DataFrame, cards: DataFrame, labels: DataFrame)
     `labels` has one `label` per transaction `id`, which is null while undecided. Unlabelled alerts
     count as alerts, but not toward precision. Reads its inputs many times.
     """
-    alerts = _alerts_by_rule(transactions, cards)
-    bits = {rule: 1 << number for number, rule in enumerate(alerts)}
-    marks = (rows.withColumn("bit", F.lit(bits[rule])) for rule, rows in alerts.items())
-    flagged = reduce(DataFrame.union, marks).groupBy(SRC_ORDER).agg(F.bit_or("bit").alias("rules"))
+    flagged = _alerts(transactions, cards).groupBy(SRC_ORDER).agg(F.bit_or("bits").alias("rules"))
     purchases = lookup_join(transactions.where(is_purchase()), labels, "id", "left")
     return (
         purchases.join(flagged, SRC_ORDER, "left")
         .withColumn("rules", or_zero("rules"))
-        .agg(F.array(*(_figures(rule, bit) for rule, bit in bits.items())).alias("figures"))
+        .agg(F.array(*(_figures(rule, bit) for rule, bit in _BITS.items())).alias("figures"))
         .select(F.inline("figures"))
     )

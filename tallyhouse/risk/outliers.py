@@ -4,9 +4,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tallyhouse.functions.measures import is_purchase
-from tallyhouse.functions.moments import MOMENT_COLUMNS, Moments, moments_of, to_cents
+from tallyhouse.functions.moments import DIGIT_COLUMNS, Moments, digits_of, moments_of, to_cents
 from tallyhouse.marts.customer import OUTLIER_DEVIATIONS
 from tallyhouse.operators.dedup import top_per_group
 from tallyhouse.operators.trailing import sum_between
@@ -19,23 +20,25 @@ def trailing_outliers(facts: DataFrame, days: int = 90, min_history: int = 5) ->
 
     The day itself doesn't count, so all of a client's purchases of one day share their history.
     It is computed from daily sums, and joined back only for days whose highest amount stands out.
+    Those days are picked generously in doubles; each purchase is then tested exactly.
     """
     purchases = facts.where(is_purchase()).dropna(subset=["client_id", "date", "amount"])
-    cents, history = to_cents(F.col("amount")), Moments.in_columns()
+    cents, history = to_cents(F.col("amount")), Moments.in_digits()
     daily = (
         purchases.select("client_id", "date", cents.alias("value"))
         .groupBy("client_id", "date")
         .agg(
             F.max("value").alias("highest"),
-            *(F.sum(part).alias(name) for name, part in moments_of(F.col("value")).items()),
+            *(F.sum(part).alias(name) for name, part in digits_of(F.col("value")).items()),
         )
     )
+    rough = Moments.in_digits(DoubleType())
     striking_days = (
         daily.withColumns(
-            {name: sum_between(name, ["client_id"], -days, -1) for name in MOMENT_COLUMNS}
+            {name: sum_between(name, ["client_id"], -days, -1) for name in DIGIT_COLUMNS}
         )
         .where(history.n >= min_history)
-        .where(history.is_exceeded_by(F.col("highest"), OUTLIER_DEVIATIONS))
+        .where(rough.may_be_exceeded_by(F.col("highest"), OUTLIER_DEVIATIONS))
     )
     return (
         purchases.join(materialize(striking_days), ["client_id", "date"])

@@ -60,7 +60,8 @@ def trimmed_customer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert rule's alerts, and the reviewed fraud that it catches and misses."""
     layers = open_layers(spark, data_dir)
-    transactions, cards = map(layers.shared, (layers.transactions(), layers.cards()))
+    needed = layers.transactions().select(*backtest.COLUMNS)
+    transactions, cards = map(layers.shared, (needed, layers.cards()))
     return backtest.backtest_rules(transactions, cards, verdicts(layers.raw(FRAUD_REVIEWS)))
 
 

@@ -1,12 +1,13 @@
+import re
 import statistics
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tallyhouse.risk import outliers, queries, sequences, sql
-from tallyhouse.schemas import FACTS, TIMED_TRANSACTIONS
-from tests.support import assert_same_rows, jobs_with_sql, table
+from tallyhouse.risk import backtest, outliers, queries, sequences, sql
+from tallyhouse.schemas import DIM_CARDS, FACTS, TIMED_TRANSACTIONS
+from tests.support import assert_same_rows, jobs_with_sql, materialized_plans, physical_plan, table
 
 
 @jobs_with_sql(
@@ -76,3 +77,23 @@ def test_trimming_goes_on_until_nothing_is_extreme(spark, amounts_per_pass):
     found = outliers.trimmed_baselines(table(spark, FACTS, rows), amounts_per_pass=amounts_per_pass)
     baseline = (statistics.fmean(kept), statistics.stdev(kept), max(kept))
     assert_same_rows(found.collect(), [(1, len(kept), len(amounts) - len(kept), steps, *baseline)])
+
+
+def test_trailing_sums_need_no_wide_decimals_to_be_exact_to_the_cent(spark, monkeypatch):
+    plans, rows = materialized_plans(monkeypatch, outliers), []
+    # The history has a deviation of one dollar, so the limit is two dollars above its mean.
+    for client, mean in enumerate([10, 9 * 10**15 + 123_456_789]):
+        for key, more in enumerate(["-1", "-1", "0", "1", "1", "2", "2.01"]):
+            row = dict(transaction_key=key, client_id=client, amount=mean + Decimal(more))
+            rows.append(row | dict(date=date(2022, 1, 1 + min(key, 5)), is_refund=False))
+    found = outliers.trailing_outliers(table(spark, FACTS, rows))
+    found = found.select("client_id", "transaction_key", "history_stdev")
+    assert_same_rows(found.collect(), [(0, 6, 1.0), (1, 6, 1.0)])
+    assert plans and not any("decimal(38,0)" in plan for plan in plans)
+
+
+def test_a_backtest_scores_the_purchases_once_for_both_rules_of_the_score(scattered):
+    labels = scattered.range(1).selectExpr("id", "true AS label")
+    rows = table(scattered, TIMED_TRANSACTIONS, [dict(client_id=1, card_id=1, is_refund=False)])
+    report = backtest.backtest_rules(rows, table(scattered, DIM_CARDS, [dict(id=1)]), labels)
+    assert len(re.findall(r"Join \[client_id#\d+L\], ", physical_plan(report))) == 1
