@@ -7,6 +7,7 @@ from tallyhouse.functions.measures import percent, purchase_amount, refund_amoun
 from tallyhouse.marts import customer
 from tallyhouse.operators.trailing import sum_between
 from tallyhouse.schemas import DATE, DIM_USERS, LONG, MEAN, MONEY, PERCENT, TEXT, TOTAL, TableSpec
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import bucket_of, merged_with_stored, store_batch
 
@@ -98,22 +99,28 @@ def update_lifetime_value(warehouse: Warehouse, new: DataFrame, label: str) -> N
     store_batch(table, customer.with_average_purchase(known), label)
 
 
-def _days_around(days: DataFrame, new_days: DataFrame) -> DataFrame:
-    """The rows of `days` from the week before a new day of their merchant to the week after."""
+def _days_around(days: DataFrame, centres: DataFrame) -> DataFrame:
+    """The `days` from the week before one of their merchant's `centres` to the week after."""
     week = F.floor(F.unix_date("date") / ERROR_WINDOW_DAYS)
-    weeks = new_days.select("merchant_id", F.explode(F.sequence(week - 1, week + 1)).alias("week"))
-    return days.withColumn("week", week).join(weeks.distinct(), weeks.columns, "left_semi")
+    weeks = centres.select("merchant_id", F.explode(F.sequence(week - 1, week + 1)).alias("week"))
+    return days.withColumn("week", week).join(
+        materialize(weeks.distinct()), weeks.columns, "left_semi"
+    )
 
 
 def _changed_windows(days: DataFrame, new_days: DataFrame) -> DataFrame:
-    """The windows that hold both an error and a new day, summed afresh from all daily counts."""
+    """The windows that hold both an error and a new day, summed afresh from all daily counts.
+
+    Days far from any error lie in no such window, and are dropped before anything is summed.
+    """
+    erring = days.where(F.col("errors") > 0)
+    touched = erring.join(new_days.select("merchant_id").distinct(), "merchant_id", "left_semi")
     marks = new_days.select("merchant_id", "date", F.lit(1).alias("changes"))
     # The day on which a window starts may have no row. Each error adds empty ones for its windows.
     reach = F.when(F.col("errors") > 0, ERROR_WINDOW_DAYS - 1).otherwise(0)
     counts = ("transactions", "errors", "changes")
     calendar = (
-        _days_around(days, new_days)
-        .unionByName(marks, allowMissingColumns=True)
+        _days_around(days.unionByName(marks, allowMissingColumns=True), touched)
         .withColumn("back", F.explode(F.sequence(F.lit(0), reach)))
         .groupBy("merchant_id", F.date_sub("date", "back").alias("date"))
         .agg(*(F.sum(F.when(F.col("back") == 0, F.col(name))).alias(name) for name in counts))

@@ -149,3 +149,19 @@ def test_watched_rows_follow_the_loaded_ones_also_on_a_replay(warehouse, tmp_pat
     assert sorted(row.src_order for row in raw.collect()) == [2, 3, 5]
     assert warehouse.read(rejected_lines_of(spec)).collect() == [("a", 6, "cut")]
     assert sorted(row.amount for row in TRANSACTIONS.clean(raw).collect()) == [1, 2]
+
+
+def test_only_days_near_an_error_are_summed_into_windows(spark, warehouse, monkeypatch):
+    days_around, summed = marts._days_around, set()
+
+    def record(*tables):
+        days = days_around(*tables)
+        summed.update(row.date.month for row in days.collect())
+        return days
+
+    monkeypatch.setattr(marts, "_days_around", record)
+    rows = [dict(merchant_id=1, date=datetime(2022, month, 15).date()) for month in range(1, 13)]
+    rows[4]["errors"] = "Bad PIN"
+    marts.update_error_windows(warehouse, table(spark, schemas.TIMED_TRANSACTIONS, rows), "first")
+    assert summed == {5}
+    assert warehouse.read(marts.ERROR_WINDOWS).count() == marts.ERROR_WINDOW_DAYS
