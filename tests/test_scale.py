@@ -12,12 +12,14 @@ from tallyhouse.layers import Layers, StoredLayers
 from tallyhouse.marts import queries as marts
 from tallyhouse.marts.definitions import MART_VIEWS
 from tallyhouse.models.recommendations import read_rankings
+from tallyhouse.operators.dedup import without_known
 from tallyhouse.operators.joins import lookup_join, null_safe_join, salted_lookups
 from tallyhouse.operators.ordered import number_files, number_ranges, with_earlier
 from tallyhouse.plans.queries import build_star_schema
 from tallyhouse.plans.views import publish_views
 from tallyhouse.risk.sequences import velocity_alerts
 from tallyhouse.schemas import DIM_CARDS, FACTS, RAW_TRANSACTIONS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, physical_plan, table
 
@@ -186,3 +188,11 @@ def test_files_that_are_unsorted_or_overlap_are_not_numbered_by_place(spark, tmp
     for number, ids in enumerate(files):
         pq.write_table(pa.table({"id": ids}), tmp_path / f"{number}.parquet")
     assert number_files(spark.read.parquet(str(tmp_path)), ["id"], "number") is None
+
+
+def test_stored_rows_are_not_shuffled_for_a_small_delivery_of_a_large_feed(static):
+    static.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    feed = materialize(static.range(100_000).selectExpr("id", "id % 1000 AS day"))
+    new = without_known(feed.where("day = 7"), static.range(99_000), ["id"])
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", physical_plan(new))
+    assert new.collect() == [(99_007, 7)]
