@@ -30,7 +30,7 @@ from tallyhouse.llm.lookups import Answers, KeyedTable, values_of
 from tallyhouse.llm.tasks import BLOCK_BYTES, expose_library, lean_writes, map_texts, stored
 from tallyhouse.llm.words import SPACED_LOWER, Words, offsets_of
 from tallyhouse.sources.files import escape_glob
-from tallyhouse.sources.scratch import release, scratch_folder
+from tallyhouse.sources.scratch import materialize_parts, release, scratch_folder
 
 ORDER = 3
 MIN_COUNT = 1
@@ -506,6 +506,18 @@ def _sum_shares(rows: pa.Table) -> pa.Table:
     return pa.table(buckets.pack_runs(tickets >> 32, tickets & 0xFFFFFFFF, kept[at], covered[at]))
 
 
+def _summed_shares(shares: list[DataFrame], passes: int) -> list[DataFrame]:
+    """The stored `_sum_shares`. Each pass frees the shares that it read, to make room for sums."""
+    with lean_writes(shares[0].sparkSession):
+        parts = [materialize_parts(rows, F.col("bucket"), passes) for rows in shares]
+    sums = []
+    for due in zip(*parts):
+        by_bucket = reduce(DataFrame.union, due).groupBy("bucket")
+        sums.append(stored(by_bucket.applyInArrow(_sum_shares, buckets.PACKED)))
+        release(*due)
+    return sums
+
+
 def score_corpus(
     docs: DataFrame, trains: Column, order: int = ORDER, passes: int = COUNTING_PASSES
 ) -> DataFrame:
@@ -526,10 +538,11 @@ def score_corpus(
     is_training = trains.eqNullSafe(True).alias("trains")
     texts = docs.select(block.alias("bucket"), F.col("doc_id").cast("long"), "text", is_training)
 
-    def in_passes(compute: Callable[..., pa.Table], schema: str, *tables) -> list[DataFrame]:
+    def in_passes(compute: Callable, schema: str, rows: DataFrame) -> list[DataFrame]:
         def one(part: int) -> DataFrame:
-            own = (t.where(F.col("bucket") % passes == part).groupBy("bucket") for t in tables)
-            return stored(reduce(lambda a, b: a.cogroup(b), own).applyInArrow(compute, schema))
+            is_due = F.col("bucket") % passes == part
+            blocks, own = (table.where(is_due).groupBy("bucket") for table in (texts, rows))
+            return blocks.cogroup(own).applyInArrow(compute, schema)
 
         return [one(part) for part in range(passes)]
 
@@ -549,11 +562,10 @@ def score_corpus(
         own = _CountedBlock(block, rows.filter(~is_sum), statistics, passes)
         return own.score(rows.filter(is_sum))
 
-    shares = in_passes(share, buckets.PACKED, texts, counts)
-    sum_parts = in_passes(_sum_shares, buckets.PACKED, reduce(DataFrame.union, shares))
-    release(*shares)
+    sum_parts = _summed_shares(in_passes(share, buckets.PACKED, counts), passes)
     sums = reduce(DataFrame.union, sum_parts).withColumn("is_sum", F.lit(True))
-    scores = in_passes(score, _SCORES, texts, counts.withColumn("is_sum", F.lit(False)).union(sums))
+    model = counts.withColumn("is_sum", F.lit(False)).union(sums)
+    scores = [stored(part) for part in in_passes(score, _SCORES, model)]
     release(*count_parts, *sum_parts)
     train_tokens = F.lit(statistics.tokens).cast("long")
     return reduce(DataFrame.union, scores).withColumn("train_tokens", train_tokens)

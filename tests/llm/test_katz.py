@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import katz, queries
 from tallyhouse.llm.katz import KatzModel, good_turing, score_corpus, score_texts, train_katz
 from tests.llm.corpus import documents_table, lower, odd_documents, words_of
 from tests.support import assert_same_rows, sql_rows
@@ -113,6 +113,16 @@ def test_a_corpus_is_scored_by_the_whole_textbook_model(scattered, documents, or
     assert_same_rows(scores.collect(), scores_by_textbook(documents, training, order, 1))
 
 
+def test_each_pass_frees_its_shares_before_the_next_stores_sums(spark, monkeypatch):
+    steps, stored, release = [], katz.stored, katz.release
+    monkeypatch.setattr(katz, "stored", lambda rows: steps.append("store") or stored(rows))
+    monkeypatch.setattr(katz, "release", lambda *scans: steps.append("free") or release(*scans))
+    texts = [(1, "a b c a b")]
+    scores = score_corpus(documents_table(spark, texts), F.lit(True), passes=2)
+    assert "store free store free" in " ".join(steps)
+    assert_same_rows(scores.drop("train_tokens").collect(), scores_by_textbook(texts, texts, 3, 1))
+
+
 def test_a_corpus_may_be_empty_or_wholly_held_out(spark):
     scores = score_corpus(documents_table(spark, [(1, "a b")]), F.lit(False), passes=1)
     assert scores.collect() == [(1, 3, 0, 0, 0, 0)]
