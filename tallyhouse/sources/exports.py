@@ -218,4 +218,7 @@ def write_export(raw: DataFrame, folder: str, spec: TableSpec, compression: str
     records = raw.select(F.lit(True).alias("in_body"), SRC_ORDER, record.alias("line"))
     header = raw.sparkSession.range(0, 1, 1, 1).select(F.lit(False), F.lit(None), F.lit(names))
     ordered = records.union(header).orderBy(SRC_ORDER, "in_body")
-    ordered.select("line").write.text(f"{folder}/{file_name_of(spec)}", compression)
+    # Readers drop a byte order mark that starts a part, so a first field with one is quoted.
+    quoted = F.regexp_replace("line", r"\A[^,]*", '"$0"')
+    line = F.when(F.col("line").startswith("\ufeff"), quoted).otherwise(F.col("line"))
+    ordered.select(line).write.text(f"{folder}/{file_name_of(spec)}", compression)
