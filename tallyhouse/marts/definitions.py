@@ -1,8 +1,8 @@
 """The twelve marts as Spark SQL, for views that are resolved afresh by each query.
 
 A view made from a DataFrame is tied to the files that existed then, and ends with its application.
-These statements give the same rows by the same plan shapes. In them, `{facts}`, `{customers}`,
-`{cards}`, `{merchants}` and `{transactions}` stand for the stored tables.
+These statements give the same rows. In them, `{facts}`, `{customers}`, `{cards}`, `{merchants}` and
+`{transactions}` stand for the stored tables.
 """
 
 from decimal import Decimal
@@ -13,7 +13,7 @@ from tallyhouse.marts.customer import LTV_ATTRIBUTES, OUTLIER_DEVIATIONS
 from tallyhouse.operators.joins import SALTS
 from tallyhouse.schemas import FINE_PERCENT, MEAN, PERCENT, TOTAL
 
-# So many of the busiest clients and cards are salted, with one salt per so many of their purchases.
+# So many of the busiest pairs of client and card are salted, with one salt per so many purchases.
 _BUSIEST, _PURCHASES_PER_SALT = 1000, 32
 
 
@@ -50,25 +50,6 @@ def _gross_sales(place: str, known: str) -> str:
     """
 
 
-def _salted_join(rows: str, lookup: str, key: str) -> str:
-    """An inner join that spreads the rows of the busiest keys, of which few are broadcast."""
-    return f"""
-        WITH busiest AS (
-            SELECT {key}, least(count(*) div {_PURCHASES_PER_SALT} + 1, {SALTS}) AS salts
-            FROM purchases GROUP BY {key} ORDER BY count(*) DESC, {key} LIMIT {_BUSIEST}
-        )
-        SELECT * EXCEPT (salt) FROM (
-            SELECT /*+ BROADCAST(busiest) */ {rows}.*,
-                pmod(hash(transaction_key), coalesce(salts, 1)) AS salt
-            FROM {rows} LEFT JOIN busiest ON {rows}.{key} = busiest.{key}
-        ) JOIN (
-            SELECT /*+ BROADCAST(busiest) */ {lookup}.*,
-                explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
-            FROM {lookup} LEFT JOIN busiest ON {lookup}.{key} = busiest.{key}
-        ) USING ({key}, salt)
-    """
-
-
 _MONTH = "year(date) AS year, month(date) AS month"
 _MONTH_NAME = "date_format(make_date(2000, month, 1), 'MMMM') AS month_name"
 _NET_SALES = """
@@ -136,21 +117,41 @@ MART_VIEWS = {
             GROUP BY client_id
         ) JOIN {customers} ON client_id = id
     """,
+    # Habits and card flags are joined per pair of client and card, so purchases are shuffled once.
     "customer_suspicious_transactions": f"""
         WITH purchases AS (SELECT * FROM {{facts}} WHERE NOT is_refund AND client_id IS NOT NULL),
         habits AS (
             SELECT client_id, avg(amount) AS avg_amount, stddev_samp(amount) AS stdev_amount
             FROM purchases GROUP BY client_id
         ),
-        flags AS (SELECT id AS card_id, card_on_dark_web FROM {{cards}}),
-        compared AS ({_salted_join("purchases", "habits", "client_id")}),
+        pairs AS (
+            SELECT client_id, card_id, count(*) AS uses
+            FROM purchases WHERE card_id IS NOT NULL GROUP BY client_id, card_id
+        ),
+        busiest AS (
+            SELECT client_id, card_id, least(uses div {_PURCHASES_PER_SALT} + 1, {SALTS}) AS salts
+            FROM pairs ORDER BY uses DESC, client_id, card_id LIMIT {_BUSIEST}
+        ),
+        profiles AS (
+            SELECT /*+ BROADCAST(busiest) */ client_id, card_id, card_on_dark_web, avg_amount,
+                stdev_amount, explode(sequence(0, least(coalesce(salts, 1), uses) - 1)) AS salt
+            FROM pairs
+                JOIN (SELECT /*+ REBALANCE */ * FROM habits) USING (client_id)
+                JOIN (SELECT id AS card_id, card_on_dark_web FROM {{cards}}) USING (card_id)
+                LEFT JOIN busiest USING (client_id, card_id)
+        ),
+        salted AS (
+            SELECT /*+ BROADCAST(busiest) */ *,
+                pmod(hash(transaction_key), coalesce(salts, 1)) AS salt
+            FROM purchases LEFT JOIN busiest USING (client_id, card_id)
+        ),
         scored AS (
-            SELECT transaction_key, client_id, card_id, merchant_id, date, amount, card_on_dark_web,
-                avg_amount, stdev_amount,
+            SELECT /*+ SHUFFLE_HASH(profiles) */ transaction_key, client_id, card_id, merchant_id,
+                date, amount, card_on_dark_web, avg_amount, stdev_amount,
                 if(amount - avg_amount > {OUTLIER_DEVIATIONS} * stdev_amount, 1, 0)
                     AS is_amount_outlier,
                 if(card_on_dark_web = 'Yes', 1, 0) AS is_card_compromised
-            FROM ({_salted_join("compared", "flags", "card_id")})
+            FROM salted JOIN profiles USING (client_id, card_id, salt)
         )
         SELECT *, is_amount_outlier + is_card_compromised AS risk_score FROM scored
     """,

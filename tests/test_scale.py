@@ -196,3 +196,31 @@ def test_stored_rows_are_not_shuffled_for_a_small_delivery_of_a_large_feed(stati
     new = without_known(feed.where("day = 7"), static.range(99_000), ["id"])
     assert re.search(r"BroadcastHashJoin .*LeftSemi", physical_plan(new))
     assert new.collect() == [(99_007, 7)]
+
+
+def test_the_published_view_shuffles_single_purchases_only_once(static):
+    warehouse = Warehouse.at(static)
+    columns = ("id AS transaction_key", "id % 5 AS client_id", "id % 7 + 1 AS card_id")
+    rows = static.range(1, 101).selectExpr("id", *columns, "false AS is_refund")
+    for spec in (FACTS, DIM_CARDS):
+        warehouse.table(spec).replace(rows.unionByName(table(static, spec, []), True))
+    name = "customer_suspicious_transactions"
+    publish_views(warehouse, {name: MART_VIEWS[name]})
+    scored = static.table(name).select("transaction_key")
+    # One exchange for the purchases, and one for what is known of their clients and cards.
+    assert len(re.findall(r"Exchange hashpartitioning\(.*salt", physical_plan(scored))) == 2
+    assert_same_rows(scored.collect(), zip(range(1, 101)))
+
+
+def test_only_sampled_ids_are_parsed_to_find_the_hot_ones(static, monkeypatch):
+    raw, plans = table(static, RAW_TRANSACTIONS, [dict(id="1")]), []
+    first = type(raw).first
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return first(rows)
+
+    monkeypatch.setattr(type(raw), "first", record)
+    TRANSACTIONS.clean_in_ranges(raw)
+    after_sampling, before_sampling = plans[0].split("Sample ")
+    assert "RLIKE" in after_sampling and "RLIKE" not in before_sampling
