@@ -2,32 +2,32 @@
 
 `dropDuplicates` keeps an arbitrary row among those of one batch, and shuffles all copies of a key
 to one task. Here the state store holds only the keys, behind a map-side aggregation. It emits a
-ticket for each key that a batch brings for the first time, and the batch keeps the rows that have
-one. A batch therefore costs the same however much has been loaded before it.
+veto for each key of a batch that an earlier batch has brought, and the batch keeps the first row of
+every other key. A batch therefore costs the same however much has been loaded before it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.dedup import top_per_group
 from tallyhouse.schemas import SRC_ORDER
 
-_IS_TICKET = "_is_ticket"
+_IS_VETO = "_is_veto"
 
 
-def with_tickets(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream's rows, and a ticket for the first of each key. Run it in update mode."""
+def with_vetoes(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream's rows, and a veto for each key that comes again later. Run it in update mode."""
     # In a stream this is the time of the batch, which a replayed batch gets again.
     arrivals = stream.select(*keys, SRC_ORDER, F.current_timestamp().alias("batch"))
     seen = arrivals.groupBy(*keys).agg(
-        F.min(SRC_ORDER).alias(SRC_ORDER), (F.min("batch") == F.max("batch")).alias(_IS_TICKET)
+        F.min(SRC_ORDER).alias(SRC_ORDER), (F.min("batch") != F.max("batch")).alias(_IS_VETO)
     )
-    return stream.unionByName(seen.where(_IS_TICKET), allowMissingColumns=True)
+    return stream.unionByName(seen.where(_IS_VETO), allowMissingColumns=True)
 
 
-def ticketed_rows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that have a ticket, from one batch of `with_tickets`."""
-    ticket_first = Window.partitionBy(SRC_ORDER, *keys).orderBy(F.desc_nulls_last(_IS_TICKET))
-    paired = batch.withColumn("_has_ticket", F.lag(_IS_TICKET).over(ticket_first))
-    return paired.where("_has_ticket").drop(_IS_TICKET, "_has_ticket")
+def first_arrivals(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key that has no veto, from one batch of `with_vetoes`."""
+    first = top_per_group(batch, keys, [F.desc_nulls_last(_IS_VETO), SRC_ORDER], 1, "_place")
+    return first.where(F.isnull(_IS_VETO)).drop(_IS_VETO, "_place")

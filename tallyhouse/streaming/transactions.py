@@ -11,7 +11,7 @@ from tallyhouse.schemas import RAW_TRANSACTIONS, SRC_ORDER
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import file_stream, for_each_batch, store_batch
-from tallyhouse.streaming.dedup import ticketed_rows, with_tickets
+from tallyhouse.streaming.dedup import first_arrivals, with_vetoes
 
 LIVE_TRANSACTIONS = replace(TRANSACTIONS.target, layer="live")
 
@@ -50,9 +50,9 @@ def process_transactions(
             # The rows are stored, but Spark saves the state only if the batch runs to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            store_batch(table, ticketed_rows(batch, identity), label)
+            store_batch(table, first_arrivals(batch, identity), label)
         new = table.read_load(label)
         run_together(warehouse.spark, lambda update: update(warehouse, new, label), updaters)
 
-    stream = with_tickets(TRANSACTIONS.readable(raw).drop(*unused), identity)
+    stream = with_vetoes(TRANSACTIONS.readable(raw).drop(*unused), identity)
     return for_each_batch(stream, warehouse, "transactions", process, until_caught_up)

@@ -165,3 +165,27 @@ def test_only_days_near_an_error_are_summed_into_windows(spark, warehouse, monke
     marts.update_error_windows(warehouse, table(spark, schemas.TIMED_TRANSACTIONS, rows), "first")
     assert summed == {5}
     assert warehouse.read(marts.ERROR_WINDOWS).count() == marts.ERROR_WINDOW_DAYS
+
+
+def test_the_state_reports_only_keys_that_come_again(spark, warehouse, tmp_path, monkeypatch):
+    sizes, landing = [], tmp_path / "in"
+
+    def count_rows(stream, warehouse, name, _, until_caught_up):
+        def count(batch, _):
+            sizes.append(batch.count())
+
+        return batches.for_each_batch(stream, warehouse, name, count, until_caught_up)
+
+    monkeypatch.setattr(transactions, "for_each_batch", count_rows)
+    for ids in ("1231", "345"):
+        (landing / ids).mkdir(parents=True)
+        write_table(landing / ids, schemas.RAW_TRANSACTIONS, [dict(id=id_) for id_ in ids])
+        stream = transactions.landed_transactions(spark, str(landing))
+        transactions.process_transactions(stream, warehouse, [], True, []).awaitTermination()
+    assert sizes == [4, 3 + 1]
+
+
+def test_a_restart_has_no_log_of_keys_to_insert_again(streamed):
+    saved = Path(streamed.progress_folder("transactions"), "state").rglob("*")
+    kinds = {path.suffix for path in saved}
+    assert ".sst" in kinds and ".changelog" not in kinds
