@@ -46,6 +46,8 @@ _RECORDS_PER_BUCKET, _NGRAMS_PER_BUCKET, _ENTRIES_PER_BUCKET = 1 << 19, 1 << 18,
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False}
 _BYTES_PER_WORD = 6
 _GROUPS_PER_CORE = 8
+# Tallies stay below this, and the bits of a positive sum of discounted counts never do.
+_TALLY_LIMIT = 1 << 52
 _FREQUENCIES = ["order", "times", "ngrams", "occurrences", "stored"]
 _COUNTS = ", ".join([buckets.PACKED, *(f"{name} long" for name in _FREQUENCIES)])
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -76,6 +78,11 @@ class _Statistics:
     def discounts(self, order: int) -> np.ndarray:
         return good_turing({r.times: r.ngrams for r in self._frequencies if r.order == order})
 
+    def discounted(self, counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """What n-grams keep of their counts. A level is n - 1."""
+        discounts = np.array([self.discounts(n + 1) for n in range(self.order)])
+        return discounts[levels, np.minimum(counts, MAX_DISCOUNTED + 1)] * counts
+
 
 class KatzModel(_Statistics):
     """A trained model in `folder`.
@@ -456,8 +463,8 @@ class _CountedBlock:
         before = np.where(at - 1 == levels * tokens, at - 1, below - 1)
         self._suffixes, self._contexts = self._places.take([below, before], mode="clip")
 
-        discounts = np.array([statistics.discounts(n + 1) for n in range(statistics.order)])
-        self._kept = discounts[levels, np.minimum(self._counts, MAX_DISCOUNTED + 1)] * self._counts
+        self._kept = statistics.discounted(self._counts, levels)
+        self._tallies = self._counts * statistics.order + levels
         self._counts[self._places[0]] = statistics.tokens
         self._keys = keys[at]
 
@@ -467,22 +474,33 @@ class _CountedBlock:
         Only a held-out text can back off, so other contexts need no weight. Their total exceeds
         their count only if nothing after them is discounted, which the undiscounted n-grams tell.
         A need is twice the count of a context that the block depends on, plus 1 if it backs off.
+
+        Most contexts have one owned n-gram or none. In place of two doubles, they get its tally and
+        that of its suffix: the count times the order, plus n - 1. These take about a byte each.
         """
         size, contexts = len(self._keys), self._contexts
         is_whole = (self._kept > 0) & (self._kept + 1e-9 >= self._counts)
         given = np.flatnonzero(self._is_owned & (self._kept > 0))
         given = given[is_whole[given] | self._is_held_out[contexts[given]]]
-        kept, covered = (
-            np.bincount(contexts[given], self._kept[ngrams], size).astype(np.float64)
-            for ngrams in (given, self._suffixes[given])
-        )
+        continued, terms = contexts[given], (given, self._suffixes[given])
+        ngram_counts = np.bincount(continued, minlength=size)
+        sums = [np.bincount(continued, self._kept[own], size).astype(np.float64) for own in terms]
+        tallies = np.zeros((len(terms), size), np.int64)
+        for tally, own in zip(tallies, terms):
+            tally[continued] = self._tallies[own]
         needs = np.zeros(size, np.int64)
         for backs_off, needed in enumerate([contexts[is_whole], contexts[self._is_unseen]]):
             needs[needed] = self._counts[needed] * 2 + backs_off
-        at = np.flatnonzero((kept > 0) | (needs > 1))
-        tickets = (self._block["bucket"][0].as_py() << 32) + at * (needs[at] > 1)
-        fields = self._keys[at], kept[at], covered[at], needs[at], tickets
-        return pa.table(buckets.pack(buckets.bucket_of(fields[0], bucket_count), *fields))
+
+        def packed(at: np.ndarray, kept: np.ndarray, covered: np.ndarray) -> pa.RecordBatch:
+            tickets = (self._block["bucket"][0].as_py() << 32) + at * (needs[at] > 1)
+            fields = self._keys[at], kept[at], covered[at], needs[at], tickets
+            return buckets.pack(buckets.bucket_of(fields[0], bucket_count), *fields)
+
+        sent = np.flatnonzero((ngram_counts > 0) | (needs > 1))
+        is_sum = ngram_counts[sent] > 1
+        batches = packed(sent[~is_sum], *tallies), packed(sent[is_sum], *sums)
+        return pa.Table.from_batches(batches).combine_chunks()
 
     def score(self, sum_rows: pa.Table) -> pa.Table:
         records = buckets.unpack(sum_rows, 3)
@@ -495,25 +513,40 @@ class _CountedBlock:
         return scorer.sum_up(self._block, self._lengths, self._places, self._counts, totals, logs)
 
 
-def _sum_shares(rows: pa.Table) -> pa.Table:
+def _share_values(shares: np.ndarray, statistics: _Statistics) -> np.ndarray:
+    """The doubles that one field of `context_shares` holds or has a tally for."""
+    values, at = shares.view(np.float64).copy(), np.flatnonzero(shares < _TALLY_LIMIT)
+    values[at] = statistics.discounted(*np.divmod(shares[at].view(np.int64), statistics.order))
+    return values
+
+
+def _sum_shares(rows: pa.Table, statistics: _Statistics) -> pa.Table:
     """Send a context's sums to the blocks that back off there, or whose total they raise."""
     keys, kept, covered, needs, tickets = buckets.unpack(rows, 5)
     places = _group_places(*buckets.group_equal(keys))
-    kept, covered = (np.bincount(places, own.view(np.float64))[places] for own in (kept, covered))
+    kept, covered = (
+        np.bincount(places, _share_values(own, statistics))[places] for own in (kept, covered)
+    )
     counts, backs_off = needs.view(np.int64) >> 1, (needs & 1) > 0
     at = np.flatnonzero((counts > 0) & (backs_off | (_total(counts, kept) > counts)))
     tickets = tickets[at]
     return pa.table(buckets.pack_runs(tickets >> 32, tickets & 0xFFFFFFFF, kept[at], covered[at]))
 
 
-def _summed_shares(shares: list[DataFrame], passes: int) -> list[DataFrame]:
+def _summed_shares(
+    shares: list[DataFrame], statistics: _Statistics, passes: int
+) -> list[DataFrame]:
     """The stored `_sum_shares`. Each pass frees the shares that it read, to make room for sums."""
+
+    def sum_bucket(rows: pa.Table) -> pa.Table:
+        return _sum_shares(rows, statistics)
+
     with lean_writes(shares[0].sparkSession):
         parts = [materialize_parts(rows, F.col("bucket"), passes) for rows in shares]
     sums = []
     for due in zip(*parts):
         by_bucket = reduce(DataFrame.union, due).groupBy("bucket")
-        sums.append(stored(by_bucket.applyInArrow(_sum_shares, buckets.PACKED)))
+        sums.append(stored(by_bucket.applyInArrow(sum_bucket, buckets.PACKED)))
         release(*due)
     return sums
 
@@ -562,7 +595,7 @@ def score_corpus(
         own = _CountedBlock(block, rows.filter(~is_sum), statistics, passes)
         return own.score(rows.filter(is_sum))
 
-    sum_parts = _summed_shares(in_passes(share, buckets.PACKED, counts), passes)
+    sum_parts = _summed_shares(in_passes(share, buckets.PACKED, counts), statistics, passes)
     sums = reduce(DataFrame.union, sum_parts).withColumn("is_sum", F.lit(True))
     model = counts.withColumn("is_sum", F.lit(False)).union(sums)
     scores = [stored(part) for part in in_passes(score, _SCORES, model)]

@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import katz, queries
+from tallyhouse.llm import buckets, katz, queries
 from tallyhouse.llm.katz import KatzModel, good_turing, score_corpus, score_texts, train_katz
 from tests.llm.corpus import documents_table, lower, odd_documents, words_of
 from tests.support import assert_same_rows, sql_rows
@@ -152,3 +152,27 @@ def test_the_report_learns_nothing_from_held_out_texts_and_beats_unigrams_there(
     assert_same_rows(found, scores_by_textbook(documents, training, 3, 1))
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_a_context_with_one_ngram_shares_no_doubles(spark, monkeypatch):
+    shares, summed_shares = [], katz._summed_shares
+
+    def record(parts, *others):
+        shares.extend(part.toArrow() for part in parts)
+        return summed_shares(parts, *others)
+
+    monkeypatch.setattr(katz, "_summed_shares", record)
+    # Made-up texts in which each word has one successor, and rare ones outnumber frequent ones.
+    training = [
+        (1, " ".join(f"w{times}x{text}x{word}" for word in range(20)))
+        for times, texts in enumerate([90, 30, 14, 8, 5, 3], start=1)
+        for text in range(texts)
+        for _ in range(times)
+    ]
+    documents = training + [(2, f"{text} unseen") for _, text in dict.fromkeys(training)]
+    scores = score_corpus(documents_table(spark, documents), F.col("doc_id") == 1, passes=1)
+    expected = scores_by_textbook(documents, training, 3, 1)
+    assert_same_rows(scores.drop("train_tokens").collect(), expected)
+    (rows,) = shares
+    size = sum(len(row) - 5 for row in rows["records"].to_pylist())
+    assert size / buckets.unpack(rows, 5).shape[1] < 18
